@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The most scores that a task holds at once.
 MATRIX_CELLS = 1 << 22
 
+Rows = pa.Table | pa.RecordBatch
+
 
 def _dot(a: Column, b: Column) -> Column:
     products = F.zip_with(a, b, lambda x, y: F.coalesce(x.cast("double") * y, F.lit(0.0)))
@@ -57,7 +59,12 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarr
     return matrix, is_set
 
 
-def row_chunks[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, cells_per_row: int) -> list[Rows]:
+def unit_embeddings(rows: Rows) -> np.ndarray:
+    """The ``embedding`` column of ``rows`` as a matrix of unit vectors."""
+    return unit_rows(rows["embedding"], longest(rows["embedding"]))[0]
+
+
+def row_chunks(rows: Rows, cells_per_row: int) -> list[Rows]:
     """Cut ``rows`` into slices whose matrices stay within ``MATRIX_CELLS``."""
     size = max(1, MATRIX_CELLS // max(1, cells_per_row))
     return [rows.slice(start, size) for start in range(0, len(rows), size)]

@@ -1,8 +1,8 @@
 """Finding each question's closest differently worded one, without comparing all pairs.
 
-The distinct vectors are grouped into cells about randomly chosen ones, and a vector is compared only
-with the members of its nearest cells. How many cells to visit is not a guess: a sample of vectors is
-searched exhaustively, and the number is the least that serves the wanted share of that sample.
+The distinct vectors are grouped into cells about randomly chosen centres, and a vector is compared only
+with the members of its nearest cells. How many cells to visit is not a guess: some questions are searched
+exhaustively first, and the number is the least that serves the wanted share of them.
 """
 
 from __future__ import annotations
@@ -16,49 +16,60 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.vectors import is_complete, row_chunks, unit_rows
+from smeltery.functions.vectors import is_complete, row_chunks, unit_embeddings
 from smeltery.operators.grid import GRID_CELL, deal_to_columns, deal_to_rows
 from smeltery.operators.joins import look_up
 from smeltery.workspace import materialize
 
+# These two bound what is broadcast: the centres, and the questions that are searched exhaustively.
 _MAX_CELLS = 1 << 16
-_SAMPLE_SIZE = 500
-_TILE_VECTORS = 20_000
-_FOUND = "vector_id bigint, similar_request_id bigint, score double"
+_TRIAL_QUESTIONS = 500
 
 
 def similar_questions(
-    questions: DataFrame, *, dimensions: int = 32, recall: float = 0.97, tolerance: float = 0.01
+    questions: DataFrame,
+    *,
+    dimensions: int = 32,
+    recall: float = 0.97,
+    tolerance: float = 0.01,
+    tile_vectors: int = 20_000,
 ) -> DataFrame:
     """For each question with a complete embedding: a close question with another text, and their cosine.
 
-    For about the share ``recall`` of them, the score is within ``tolerance`` of the best there is.
+    For about the share ``recall`` of them, the score is within ``tolerance`` of the best there is. One
+    task compares about ``tile_vectors`` vectors with as many, however crowded a cell is.
     """
-    asked = questions.filter(is_complete(F.col("embedding"), dimensions)).selectExpr(
-        "request_id",
-        "embedding",
-        "xxhash64(user_message) AS wording",
-        "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS vector_key",
+    complete = questions.filter(is_complete(F.col("embedding"), dimensions))
+    asked = materialize(
+        complete.selectExpr(
+            "request_id",
+            "embedding",
+            "xxhash64(user_message) AS wording",
+            "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS vector_key",
+        ),
+        "asked",
     )
-    asked = materialize(asked, "asked")
     vectors = materialize(_distinct_vectors(asked), "vectors")
-    found = _search(vectors.select("vector_id", "only_wording", "wording", "other_id", "embedding"), dimensions, recall, tolerance)
+    centres = _draw_centres(vectors)
+    trial = asked.orderBy(F.xxhash64("request_id")).limit(_TRIAL_QUESTIONS).toArrow()
+    visits = _visits_needed(vectors, centres, trial, recall, tolerance) if len(trial) else 1
+    found = _search_cells(_locate(vectors.drop("vector_key"), centres, visits), tile_vectors)
 
     # Where two wordings share a vector, each is the other's perfect match.
-    answers = vectors.join(found, "vector_id", "left").selectExpr(
+    matches = vectors.join(found, "vector_id", "left").selectExpr(
         "vector_key",
-        "wording AS first_wording",
-        "vector_id",
-        "coalesce(other_id, similar_request_id) AS match_for_first",
+        "wording AS own_wording",
+        "coalesce(other_id, similar_request_id) AS match_for_own",
+        "vector_id AS match_for_others",
         "if(other_id IS NULL, score, 1.0D) AS score",
     )
-    return look_up(asked.drop("embedding"), materialize(answers, "neighbours"), "vector_key").selectExpr(
-        "request_id", "if(wording = first_wording, match_for_first, vector_id) AS similar_request_id", "score"
+    return look_up(asked.drop("embedding"), materialize(matches, "neighbours"), "vector_key").selectExpr(
+        "request_id", "if(wording = own_wording, match_for_own, match_for_others) AS similar_request_id", "score"
     )
 
 
 def _distinct_vectors(asked: DataFrame) -> DataFrame:
-    """Each vector once, named after one of its questions, with a differently worded one if there is any."""
+    """Each vector once, with the id and wording of one of its questions and the id of one worded otherwise."""
     question = F.struct("wording", "request_id")
     return (
         asked.groupBy("vector_key")
@@ -67,107 +78,111 @@ def _distinct_vectors(asked: DataFrame) -> DataFrame:
             "vector_key",
             "one.request_id AS vector_id",
             "one.wording AS wording",
-            "one.wording = other.wording AS only_wording",
             "if(one.wording = other.wording, NULL, other.request_id) AS other_id",
             "embedding",
         )
     )
 
 
-def _search(vectors: DataFrame, dimensions: int, recall: float, tolerance: float) -> DataFrame:
-    """The best match found for each vector that has only one wording."""
+def _draw_centres(vectors: DataFrame) -> Broadcast:
+    """The square root of the vectors' number of them. Dense regions get more, which keeps cells even."""
     cells = min(_MAX_CELLS, math.isqrt(vectors.count()))
-    drawn = vectors.orderBy(F.xxhash64("vector_id")).limit(cells + _SAMPLE_SIZE).toArrow()
-    context = vectors.sparkSession.sparkContext
-    centres = context.broadcast(unit_rows(drawn["embedding"][:cells], dimensions)[0])
-    visits = _visits_needed(vectors, centres, drawn[-_SAMPLE_SIZE:], recall, tolerance)
+    drawn = vectors.orderBy("vector_key").select("embedding").limit(cells).toArrow()
+    return vectors.sparkSession.sparkContext.broadcast(unit_embeddings(drawn))
+
+
+def _scores(seekers: pa.Table, candidates: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Cosines of seekers and candidates, or minus infinity where a candidate has only the seeker's wording."""
+    scores = unit_embeddings(seekers) @ unit_embeddings(candidates).T
+    is_same = np.asarray(seekers["wording"])[:, None] == np.asarray(candidates["wording"])
+    scores[is_same & np.asarray(candidates["other_id"].is_null())] = -np.inf
+    return scores
+
+
+def _visits_needed(vectors: DataFrame, centres: Broadcast, trial: pa.Table, recall: float, tolerance: float) -> int:
+    """How many of its nearest cells a question must visit for ``recall`` of the trial to find a good match."""
+
+    def improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each trial question, the visits at which its best score among this task's vectors rises."""
+        best_in_cell = np.full((len(centres.value), len(trial)), -np.inf, np.float32)
+        for batch in batches:
+            for chunk in row_chunks(batch, max(best_in_cell.shape)):
+                home = (unit_embeddings(chunk) @ centres.value.T).argmax(axis=1)
+                for cell, scores in zip(home, _scores(trial, chunk).T):
+                    np.maximum(best_in_cell[cell], scores, out=best_in_cell[cell])
+        for seeker, vector in enumerate(unit_embeddings(trial)):
+            so_far = np.maximum.accumulate(best_in_cell[np.argsort(-centres.value @ vector), seeker])
+            rises = np.flatnonzero(so_far > np.append(-np.inf, so_far[:-1]))
+            yield pa.record_batch({"seeker": np.full_like(rises, seeker), "visits": rises + 1, "score": so_far[rises]})
+
+    is_good = F.col("score") >= F.max("score").over(Window.partitionBy("seeker")) - tolerance
+    (needed,) = (
+        vectors.mapInArrow(improvements, "seeker bigint, visits bigint, score float")
+        .select("seeker", F.when(is_good, F.col("visits")).alias("visits"))
+        .groupBy("seeker")
+        .agg(F.min("visits").alias("visits"))
+        .select(F.percentile_approx("visits", recall))
+        .first()
+    )
+    return needed or 1
+
+
+def _locate(vectors: DataFrame, centres: Broadcast, visits: int) -> DataFrame:
+    """Add each vector's ``home`` cell and the nearest cells, which it has ``to_visit``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in row_chunks(batch, cells):
-                distance = -unit_rows(chunk["embedding"], dimensions)[0] @ centres.value.T
-                nearest = np.argpartition(distance, visits - 1, axis=1)[:, :visits]
-                visited = pa.FixedSizeListArray.from_arrays(nearest.ravel(), visits).cast(pa.list_(pa.int64()))
-                yield chunk.append_column("home", pa.array(distance.argmin(axis=1))).append_column("visited", visited)
-
-    def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _best_matches(visitors, members, dimensions) if len(visitors) and len(members) else pa.table({})
-
-    schema = f"{vectors.schema.toDDL()}, home bigint, visited array<bigint>"
-    located = materialize(vectors.mapInArrow(locate, schema), "cells")
-    members = located.withColumnRenamed("home", "cell").drop("visited")
-    visitors = located.filter("only_wording").select("vector_id", "wording", "embedding", F.explode("visited").alias("cell"))
-
-    # A crowded cell is spread over a grid of tasks. The table of grids has one row per cell.
-    grids = F.broadcast(
+            for chunk in row_chunks(batch, len(centres.value)):
+                closeness = unit_embeddings(chunk) @ centres.value.T
+                nearest = np.argpartition(-closeness, visits - 1, axis=1)[:, :visits]
+                to_visit = pa.FixedSizeListArray.from_arrays(nearest.ravel(), visits).cast(pa.list_(pa.int64()))
+                home = pa.array(closeness.argmax(axis=1))
+                yield chunk.append_column("home", home).append_column("to_visit", to_visit)
+
+    schema = f"{vectors.schema.toDDL()}, home bigint, to_visit array<bigint>"
+    return materialize(vectors.mapInArrow(locate, schema), "cells")
+
+
+def _search_cells(located: DataFrame, tile_vectors: int) -> DataFrame:
+    """The best match, in the cells that it visits, of each vector that has only one wording."""
+    members = located.drop("to_visit").withColumnRenamed("home", "cell")
+    visitors = located.filter("other_id IS NULL").selectExpr(
+        "vector_id", "wording", "embedding", "explode(to_visit) AS cell"
+    )
+    grids = (
         visitors.selectExpr("cell", "true AS is_visitor")
         .union(members.selectExpr("cell", "false"))
         .groupBy("cell")
         .agg(
-            F.expr(f"count_if(is_visitor) DIV {_TILE_VECTORS} + 1 AS grid_rows"),
-            F.expr(f"count_if(NOT is_visitor) DIV {_TILE_VECTORS} + 1 AS grid_columns"),
+            F.expr(f"count_if(is_visitor) DIV {tile_vectors} + 1 AS grid_rows"),
+            F.expr(f"count_if(NOT is_visitor) DIV {tile_vectors} + 1 AS grid_columns"),
         )
     )
+    # There is one grid for each of at most _MAX_CELLS cells.
     grid = F.col("grid_rows"), F.col("grid_columns")
-    dealt_members = deal_to_columns(members.join(grids, "cell"), *grid)
+    visitors = deal_to_rows(visitors.join(F.broadcast(grids), "cell"), *grid)
+    members = deal_to_columns(members.join(F.broadcast(grids), "cell"), *grid)
     # Both sides stem from one table. Renaming gives one of them columns that Spark can tell apart.
-    dealt_members = dealt_members.toDF(*dealt_members.columns)
+    members = members.toDF(*members.columns)
     return (
-        deal_to_rows(visitors.join(grids, "cell"), *grid)
-        .groupBy("cell", *GRID_CELL)
-        .cogroup(dealt_members.groupBy("cell", *GRID_CELL))
-        .applyInArrow(compare, _FOUND)
+        visitors.groupBy("cell", *GRID_CELL)
+        .cogroup(members.groupBy("cell", *GRID_CELL))
+        .applyInArrow(_best_in_tile, "vector_id bigint, similar_request_id bigint, score double")
         .groupBy("vector_id")
         .agg(F.expr("max(struct(score, similar_request_id)) AS best"))
         .select("vector_id", "best.*")
     )
 
 
-def _scores(seekers: pa.Table, candidates: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
-    """Cosines of seekers and candidates, or minus infinity where a candidate has only the seeker's wording."""
-    scores = unit_rows(seekers["embedding"], dimensions)[0] @ unit_rows(candidates["embedding"], dimensions)[0].T
-    is_same = np.asarray(seekers["wording"])[:, None] == np.asarray(candidates["wording"])
-    scores[is_same & np.asarray(candidates["only_wording"])] = -np.inf
-    return scores
-
-
-def _best_matches(visitors: pa.Table, members: pa.Table, dimensions: int) -> pa.Table:
+def _best_in_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
+    if not len(visitors) or not len(members):
+        return pa.table({})
     found = []
     for chunk in row_chunks(visitors, len(members)):
-        scores = _scores(chunk, members, dimensions)
+        scores = _scores(chunk, members)
         best, score = members.take(scores.argmax(axis=1)), scores.max(axis=1)
         is_same = np.asarray(chunk["wording"]) == np.asarray(best["wording"])
         similar = np.where(is_same, best["other_id"].fill_null(0), best["vector_id"])
         matches = pa.table({"vector_id": chunk["vector_id"], "similar_request_id": similar, "score": score})
         found.append(matches.filter(score > -np.inf))
     return pa.concat_tables(found)
-
-
-def _visits_needed(vectors: DataFrame, centres: Broadcast, sample: pa.Table, recall: float, tolerance: float) -> int:
-    """How many of its nearest cells a vector must visit for ``recall`` of the sample to find a good match."""
-    sample = sample.filter(sample["only_wording"])
-    if not len(sample):
-        return 1
-
-    def best_per_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, dimensions = centres.value.shape
-        best = np.full((cells, len(sample)), -np.inf, np.float32)
-        for batch in batches:
-            for chunk in row_chunks(batch, max(cells, len(sample))):
-                home = (unit_rows(chunk["embedding"], dimensions)[0] @ centres.value.T).argmax(axis=1)
-                np.maximum.at(best, home, _scores(sample, chunk, dimensions).T.astype(np.float32))
-        for seeker, vector in enumerate(unit_rows(sample["embedding"], dimensions)[0]):
-            so_far = np.maximum.accumulate(best[np.argsort(-centres.value @ vector), seeker])
-            scores, visits = np.unique(so_far[so_far > -np.inf], return_index=True)
-            visits += 1 + np.count_nonzero(so_far == -np.inf)
-            yield pa.record_batch({"seeker": np.full(len(scores), seeker), "visits": visits, "score": scores})
-
-    (needed,) = (
-        vectors.mapInArrow(best_per_visit, "seeker bigint, visits bigint, score float")
-        .withColumn("best", F.max("score").over(Window.partitionBy("seeker")))
-        .groupBy("seeker")
-        .agg(F.min(F.when(F.col("score") >= F.col("best") - tolerance, F.col("visits"))).alias("visits"))
-        .select(F.percentile_approx("visits", recall))
-        .first()
-    )
-    return needed or 1

@@ -52,7 +52,7 @@ def suspect_prices(predicted: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def _slot(columns: tuple[str, ...]) -> Column:
     """The slot of a row's level. Case and white space do not tell levels apart."""
-    levels = (rf"lower(translate(coalesce({name}, ''), ' \t ', ''))" for name in columns)
+    levels = (rf"lower(translate(coalesce({name}, ''), ' \t\u00a0', ''))" for name in columns)
     return F.expr(f"pmod(hash({', '.join(['0', *levels])}), {_SLOTS}) AS slot")
 
 

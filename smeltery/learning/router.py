@@ -1,51 +1,58 @@
-"""Learning which messages need SQL and which are small talk, so that small talk can skip the model."""
+"""Learning which messages need SQL and which are small talk, so that small talk can skip the model.
+
+The router is naive Bayes over a message's set of words, which takes one pass over the history. A word's
+weight is the log of how much more often it occurs in one label than in the other, as a share of each
+label's messages. The rarer label is therefore recalled as well as the common one.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import words
 from smeltery.operators.requests import questions
 from smeltery.operators.responses import extract_responses, latest_calls
-from smeltery.workspace import small_frame
+from smeltery.workspace import read_stored, store
 
-_WORD_SLOTS = 1 << 14
+# Words are hashed into this many slots, which bounds the model for broadcasting.
+_SLOTS = 1 << 20
+# Every message has this slot. Its weight is 0 unless the history holds only one label.
+_ANY_MESSAGE = -1
+_WEIGHTS = "slot int, weight double"
 
 
 def labelled_questions(requests: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Each question with its ``label``: the action of its last call if that was read as ``query`` or ``chat``."""
+    """Each question with its ``label``: the action of its last call if that reads ``query`` or ``chat``."""
     label = "if(kind IN ('sql', 'chat') AND action IN ('query', 'chat'), action, NULL) AS label"
-    labels = latest_calls(extract_responses(outputs).selectExpr("request_id", "call_id", label)).drop("call_id")
-    return questions(requests, "received_at", "user_message").join(labels, "request_id", "left")
+    labels = latest_calls(extract_responses(outputs).selectExpr("request_id", "call_id", label))
+    return questions(requests, "received_at", "user_message").join(labels.drop("call_id"), "request_id", "left")
 
 
 def fit_router(history: DataFrame, path: str) -> None:
-    """Fit a logistic regression on the words of the labelled questions, and store it at ``path``.
-
-    Both labels weigh the same, so that the rarer one is recalled as well as the other.
-    """
-    # A wordless example of each label keeps the fit defined without history, and makes it answer 'query'.
-    priors = small_frame(history.sparkSession, [("", 1.0, 0.002), ("", 0.0, 0.001)], "user_message string, label double, weight double")
-    sizes = history.selectExpr("count_if(label = 'query')", "count_if(label = 'chat')").first()
-    query_weight, chat_weight = (sum(sizes) / max(size, 1) for size in sizes)
-    examples = history.filter("label IS NOT NULL").selectExpr(
-        "user_message", "double(label = 'query') AS label", f"if(label = 'query', {query_weight}D, {chat_weight}D) AS weight"
-    )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=15)
-    regression.fit(_with_features(examples.union(priors.coalesce(1)))).write().overwrite().save(path)
+    """Learn from the questions that have a ``label``, and store the word weights at ``path``."""
+    queries, chats = history.selectExpr("count_if(label = 'query')", "count_if(label = 'chat')").first()
+    smoothing = 0.5 / max(queries + chats, 1)
+
+    def share(label: str, messages: int) -> Column:
+        return F.count_if(F.col("label") == label) / max(messages, 1) + smoothing
+
+    occurrences = history.filter("label IS NOT NULL").select("label", _each_slot())
+    store(occurrences.groupBy("slot").agg(F.ln(share("query", queries) / share("chat", chats)).alias("weight")), path)
 
 
 def route_questions(questions: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted``, ``query`` or ``chat``, using the model stored at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(questions))
-    return scored.select(*questions.columns, F.expr("if(prediction = 1, 'query', 'chat') AS predicted"))
+    """Replace each question's message by ``predicted``, using the model at ``path``. In doubt it is ``query``."""
+    weights = read_stored(questions.sparkSession, path, _WEIGHTS)
+    kept = questions.drop("user_message").columns
+    return (
+        questions.select(*kept, _each_slot())
+        .join(F.broadcast(weights), "slot", "left")
+        .groupBy(*kept)
+        .agg(F.expr("if(sum(weight) < 0, 'chat', 'query') AS predicted"))
+    )
 
 
-def _with_features(df: DataFrame) -> DataFrame:
-    """The set of words, scaled to length 1 so that a long pasted text does not outweigh a short question."""
-    hashing = HashingTF(inputCol="_words", outputCol="_slots", numFeatures=_WORD_SLOTS, binary=True)
-    hashed = hashing.transform(df.withColumn("_words", words("user_message")))
-    return Normalizer(inputCol="_slots", outputCol="features").transform(hashed)
+def _each_slot() -> Column:
+    slots = F.transform(words("user_message"), lambda word: F.pmod(F.hash(word), _SLOTS))
+    return F.explode(F.array_union(slots, F.lit([_ANY_MESSAGE]))).alias("slot")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.vectors import is_complete, unit_rows
+from smeltery.functions.vectors import is_complete, unit_embeddings
 from smeltery.workspace import materialize, small_frame, store
 
 _CENTRES = "topic int, centre array<double>, mean array<double>"
@@ -29,7 +29,7 @@ def question_topics(
     complete = questions.filter(is_complete(F.col("embedding"), dimensions)).select("request_id", "embedding")
     points = materialize(complete, "topic-points")
     seeds = points.groupBy("embedding").agg(F.min("request_id").alias("first")).orderBy("first").limit(topics)
-    centres, means = _fit(points, unit_rows(seeds.toArrow()["embedding"], dimensions)[0], settled)
+    centres, means = _fit(points, unit_embeddings(seeds.toArrow()), settled)
     fitted = zip(range(len(centres)), centres.tolist(), means.tolist())
     store(small_frame(spark, fitted, _CENTRES).coalesce(1), centres_path)
     if not len(centres):
@@ -37,14 +37,15 @@ def question_topics(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, _ = unit_rows(batch["embedding"], dimensions)
+            matrix = unit_embeddings(batch)
             topic = _nearest(matrix, centres)
             distance = np.linalg.norm(matrix - means[topic], axis=1).round(12)
             yield pa.record_batch({"request_id": batch["request_id"], "topic": topic, "distance": distance})
 
     assigned = points.mapInArrow(assign, "request_id bigint, topic int, distance double")
     typical = assigned.groupBy("topic").agg(F.expr("min(struct(distance, request_id)).request_id AS typical_id"))
-    return assigned.join(F.broadcast(typical), "topic").selectExpr("request_id", "topic", "request_id = typical_id AS is_typical")
+    flagged = assigned.join(F.broadcast(typical), "topic")
+    return flagged.selectExpr("request_id", "topic", "request_id = typical_id AS is_typical")
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def _step(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((topics, dimensions + 2))
         for batch in batches:
-            matrix, _ = unit_rows(batch["embedding"], dimensions)
+            matrix = unit_embeddings(batch)
             topic = _nearest(matrix, centres)
             has_moved = topic != _nearest(matrix, previous)
             totals += np.eye(topics)[topic].T @ np.column_stack([matrix, np.ones(len(matrix)), has_moved])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.operators.products import MONEY
 
+BRAND_SUMMARY_SCHEMA = "brand string, products bigint, revenue decimal(28,2), avg_profit double, avg_rating double"
 SPEC_DIMENSIONS = ("brand", "memory", "storage")
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 

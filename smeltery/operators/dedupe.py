@@ -63,13 +63,13 @@ def dedupe_by_key(
     # A null flag before each value makes nulls sort last. The constant keeps the struct from being empty.
     rank = ", ".join(f"{term} IS NULL AS n{place}, {term} AS v{place}" for place, term in enumerate(terms))
 
-    picks = [F.min("_rank").alias("_rank"), *(value.alias(name) for name, value in aggregates.items())]
-    origins = {name: f"_rank.v{terms.index(quote(name))}" for name in carried if quote(name) in terms}
+    picks = [F.min("__rank").alias("__rank"), *(value.alias(name) for name, value in aggregates.items())]
+    origins = {name: f"__rank.v{terms.index(quote(name))}" for name in carried if quote(name) in terms}
     if unsortable := [name for name in carried if name not in origins]:
-        picks.append(F.expr(f"min_by(struct({', '.join(map(quote, unsortable))}), _rank) AS _unsortable"))
+        picks.append(F.expr(f"min_by(struct({', '.join(map(quote, unsortable))}), __rank) AS _unsortable"))
         origins |= {name: f"_unsortable.{quote(name)}" for name in unsortable}
     return (
-        df.selectExpr("*", f"struct({rank or 'true'}) AS _rank")
+        df.selectExpr("*", f"struct({rank or 'true'}) AS __rank")
         .groupBy(*map(quote, keys))
         .agg(*picks)
         .selectExpr(*(f"{origins.get(name, quote(name))} AS {quote(name)}" for name in columns))

@@ -15,9 +15,9 @@ from smeltery.functions.sql_text import quote
 from smeltery.functions.text import words
 
 # Takes a batch of texts and returns one vector for each.
-type Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
+Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
 
-BUCKETS = 256
+_BUCKET_NAMES = [f"{bucket:02x}" for bucket in range(256)]
 
 
 def embed_text(df: DataFrame, column: str, embedder: Embedder | None = None, batch_size: int = 64) -> DataFrame:
@@ -32,7 +32,7 @@ def embed_text(df: DataFrame, column: str, embedder: Embedder | None = None, bat
 
     # A word's bucket is the first 32 bits of its MD5 modulo 256: the seventh and eighth hex digits.
     buckets = F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.substring(F.md5(word), 7, 2))
-    counter = CountVectorizerModel.from_vocabulary([f"{bucket:02x}" for bucket in range(BUCKETS)], "_buckets", "_counts")
+    counter = CountVectorizerModel.from_vocabulary(_BUCKET_NAMES, "_buckets", "_counts")
     return (
         counter.transform(df.withColumn("_buckets", buckets))
         .withColumn("embedding", F.when(text.isNotNull(), vector_to_array("_counts", "float32")))

@@ -9,7 +9,6 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
 
 from smeltery.workspace import store
 
@@ -56,6 +55,6 @@ def generate_responses(
                     .drop_columns("prompt")
                 )
 
-    schema = StructType([*prompts.drop("prompt").schema]).add("output_text", StringType()).add("error_text", StringType())
+    schema = prompts.drop("prompt").schema.toNullable().add("output_text", "string").add("error_text", "string")
     spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
-    return store(spread.mapInArrow(respond, schema.toNullable()), path)
+    return store(spread.mapInArrow(respond, schema), path)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.sql_text import distinct_names, quote
 from smeltery.operators.cleaning import INGEST_DATE
 from smeltery.operators.grid import GRID_CELL, deal_to_columns, deal_to_rows
-from smeltery.workspace import estimated_bytes
+from smeltery.workspace import fits_broadcast
 
-BROADCAST_BYTES = 10 << 20
 HOT_KEY_ROWS = 20_000
 _MAX_SPLITS = 2048
 # Any further key holds under 1% of the rows. It joins unsalted, where adaptive execution can split it.
@@ -91,26 +90,18 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def balanced_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """A left equi-join in which no key, null included, overloads a task. Column names must differ.
 
-    A right side within ``broadcast_bytes`` is broadcast. Otherwise the keys are counted first, and
+    Unless the right side is small enough for Spark to broadcast, the keys are counted first, and
     each hot one is laid over a grid of tasks: its left rows are dealt to the grid's rows and its right
     rows to the grid's columns. Adaptive execution alone cannot split the right side of a left join.
     """
     left_value, right_value = _common_keys(left, right, left_key, right_key)
     matches = left_value == right_value
-    if estimated_bytes(right) <= broadcast_bytes:
-        return left.join(F.broadcast(right), matches, "left")
-
-    grids = _hot_key_grids(left.select(left_value), right.select(right_value), hot_key_rows)
+    left_keys, right_keys = left.select(left_value), right.select(right_value)
+    grids = [] if fits_broadcast(right) else _hot_key_grids(left_keys, right_keys, hot_key_rows)
     if not grids:
         return left.join(right, matches, "left")
 

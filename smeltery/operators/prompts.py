@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.products import OFFER_COLUMNS
 from smeltery.operators.retrieval import nearest_examples
+from smeltery.workspace import small_frame
 
 QUESTION_LABEL = "User question: "
 FIGURES_LABEL = "Figures: "
@@ -22,9 +23,22 @@ _INSIGHT_INSTRUCTIONS = (
     "In at most two sentences, tell a retail manager what stands out in this phone brand's revenue, profit "
     "and rating. Profit is selling price minus list price, so a discount is negative. Use only these figures."
 )
+_STARTERS = {
+    "Which phones are rated above 4.5?": "SELECT brand, model, rating FROM gold WHERE rating > 4.5",
+    "Show the five dearest phones": "SELECT brand, model, selling_price FROM gold ORDER BY selling_price DESC LIMIT 5",
+    "Which phones earn us the most?": "SELECT brand, model, profit FROM gold ORDER BY profit DESC LIMIT 5",
+    "How much revenue does each brand bring?": "SELECT brand, sum(selling_price) AS revenue FROM gold GROUP BY brand",
+    "What do we sell with 8 GB of memory?": "SELECT brand, model, storage FROM gold WHERE memory = '8 GB'",
+}
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
+def starter_examples(spark: SparkSession) -> DataFrame:
+    """A first bank of examples, with their SQL, for a lake that has not collected its own yet."""
+    examples = ((number, question, None, None, None, sql) for number, (question, sql) in enumerate(_STARTERS.items()))
+    return small_frame(spark, examples, f"example_id bigint, {' string, '.join(EXAMPLE_FIELDS)} string, sql string")
+
+
 def build_prompts(
     questions: DataFrame, examples: DataFrame, table_description: str = GOLD_DESCRIPTION, k: int = 2
 ) -> DataFrame:

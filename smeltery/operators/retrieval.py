@@ -7,14 +7,13 @@ with it, so nothing is shuffled. A larger bank is compared tile by tile on a gri
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from smeltery.functions.vectors import cosine, longest, row_chunks, unit_rows
 from smeltery.operators.grid import GRID_CELL, deal_to_columns, deal_to_rows
@@ -36,9 +35,12 @@ def score_examples(
     questions: DataFrame, examples: DataFrame, broadcast_bytes: int = BANK_BROADCAST_BYTES
 ) -> DataFrame:
     """The ``score`` of every question against every example, null if either vector is null."""
-    matched, _ = _match(
-        questions.select("request_id", "embedding"), examples.select("example_id", "embedding"), None, broadcast_bytes
-    )
+    questions, examples = questions.select("request_id", "embedding"), examples.select("example_id", "embedding")
+    tiles, tile_examples = _measure_bank(examples, broadcast_bytes)
+    if tiles == 1:
+        matched = _match_broadcast(questions, examples, None)
+    else:
+        matched = _match_tiles(questions, examples, None, tiles, _TILE_MATCHES // tile_examples)
     return matched.select("request_id", F.inline("matches"))
 
 
@@ -50,20 +52,10 @@ def nearest_examples(
     A match is a struct of the example's other columns and its ``score``. There is no threshold, and the
     lower example id wins a tie. Null vectors match nothing.
     """
-    matched, is_tiled = _match(questions, examples, k, broadcast_bytes)
-    if not is_tiled:
-        return matched
-    best_first = Window.partitionBy("request_id").orderBy(F.round("match.score", SCORE_DECIMALS).desc(), "match.example_id")
-    carried = [F.first(name).alias(name) for name in matched.columns if name not in ("request_id", "matches")]
-    matches = "array_compact(array_sort(collect_list(struct(place, match)), (a, b) -> a.place - b.place).match)"
-    return (
-        matched.withColumn("match", F.explode_outer("matches"))
-        .withColumn("place", F.row_number().over(best_first))
-        .filter(F.col("place") <= k)
-        .groupBy("request_id")
-        .agg(*carried, F.expr(matches).alias("matches"))
-        .select(matched.columns)
-    )
+    tiles, _ = _measure_bank(examples, broadcast_bytes)
+    if tiles == 1:
+        return _match_broadcast(questions, examples, k)
+    return _best_of_tiles(_match_tiles(questions, examples, k, tiles, _TILE_MATCHES // k), k)
 
 
 def top_k_similar(
@@ -90,34 +82,63 @@ def example_usage(picks: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def _match(questions: DataFrame, examples: DataFrame, k: int | None, broadcast_bytes: int) -> tuple[DataFrame, bool]:
-    """Questions with their ``matches``, and whether each comes once per tile of the bank instead of once."""
-    match = StructType([*examples.drop("embedding").schema]).add("score", DoubleType())
-    schema = StructType([*questions.drop("embedding").schema]).add("matches", ArrayType(match)).toNullable()
-    bank_rows, bank_bytes = examples.selectExpr(
+def _measure_bank(examples: DataFrame, tile_bytes: int) -> tuple[int, int]:
+    """Into how many tiles of ``tile_bytes`` the bank falls, as a padded matrix, and the examples in each."""
+    rows, width, other_bytes = examples.selectExpr(
         "count(*)",
-        """count(*) * 8 * coalesce(max(array_size(embedding)), 0)
-           + coalesce(sum(octet_length(to_json(struct(* EXCEPT (embedding))))), 0)""",
+        "coalesce(max(array_size(embedding)), 0)",
+        "coalesce(sum(octet_length(to_json(struct(* EXCEPT (embedding))))), 0)",
     ).first()
+    tiles = (rows * width * 8 + other_bytes) // tile_bytes + 1
+    return tiles, rows // tiles + 1
+
+
+def _matched_schema(questions: DataFrame, examples: DataFrame) -> StructType:
+    match = examples.drop("embedding").schema.toNullable().add("score", "double")
+    return questions.drop("embedding").schema.toNullable().add("matches", ArrayType(match))
+
+
+def _match_broadcast(questions: DataFrame, examples: DataFrame, k: int | None) -> DataFrame:
+    bank = questions.sparkSession.sparkContext.broadcast(examples.toArrow())
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_matches(batches, bank.value, k)
 
-    if bank_bytes <= broadcast_bytes:
-        bank = questions.sparkSession.sparkContext.broadcast(examples.toArrow())
+    return questions.mapInArrow(match, _matched_schema(questions, examples))
 
-        def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _with_matches(batches, bank.value, k)
 
-        return questions.mapInArrow(match_batches, schema), False
+def _match_tiles(
+    questions: DataFrame, examples: DataFrame, k: int | None, tiles: int, tile_questions: int
+) -> DataFrame:
+    """Each question once per tile of the bank, with its matches in that tile."""
 
-    def match_tile(asked: pa.Table, tile: pa.Table) -> pa.Table:
+    def match(asked: pa.Table, tile: pa.Table) -> pa.Table:
         batches = list(_with_matches(asked.drop_columns(GRID_CELL).to_batches(), tile.drop_columns(GRID_CELL), k))
         return pa.Table.from_batches(batches) if batches else pa.table({})
 
     questions = materialize(questions, "questions")
-    tiles = math.ceil(bank_bytes / broadcast_bytes)
-    tile_questions = max(1, min(_TILE_QUESTIONS, _TILE_MATCHES // (k or math.ceil(bank_rows / tiles))))
-    grid = F.lit(questions.count() // tile_questions + 1), F.lit(tiles)
-    cells = deal_to_rows(questions, *grid).groupBy(*GRID_CELL)
-    return cells.cogroup(deal_to_columns(examples, *grid).groupBy(*GRID_CELL)).applyInArrow(match_tile, schema), True
+    grid = F.lit(questions.count() // min(tile_questions + 1, _TILE_QUESTIONS) + 1), F.lit(tiles)
+    return (
+        deal_to_rows(questions, *grid)
+        .groupBy(*GRID_CELL)
+        .cogroup(deal_to_columns(examples, *grid).groupBy(*GRID_CELL))
+        .applyInArrow(match, _matched_schema(questions, examples))
+    )
+
+
+def _best_of_tiles(matched: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("request_id").orderBy(
+        F.round("match.score", SCORE_DECIMALS).desc(), "match.example_id"
+    )
+    carried = [F.first(name).alias(name) for name in matched.drop("request_id", "matches").columns]
+    matches = "array_compact(array_sort(collect_list(struct(place, match)), (a, b) -> a.place - b.place).match)"
+    return (
+        matched.withColumn("match", F.explode_outer("matches"))
+        .withColumn("place", F.row_number().over(best_first))
+        .filter(F.col("place") <= k)
+        .groupBy("request_id")
+        .agg(*carried, F.expr(matches).alias("matches"))
+    )
 
 
 def _with_matches(batches: Iterator[pa.RecordBatch], bank: pa.Table, k: int | None) -> Iterator[pa.RecordBatch]:

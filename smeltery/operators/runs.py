@@ -95,8 +95,9 @@ def stale_gold_runs(log: DataFrame) -> DataFrame:
 def overdue_runs(runs: DataFrame, patience: timedelta = timedelta(minutes=15)) -> DataFrame:
     """The folded runs that have no end and began more than ``patience`` before the latest record."""
     clock = runs.select(F.max("last_logged_at")).scalar()
+    open_seconds = seconds_between(F.col("started_at"), clock).cast("double")
     return (
         runs.filter(f"job_run_id != '{NOT_APPLICABLE}' AND ended_at IS NULL")
-        .select(*RUN_KEY, "started_at", seconds_between(F.col("started_at"), clock).cast("double").alias("open_seconds"))
+        .select(*RUN_KEY, "started_at", open_seconds.alias("open_seconds"))
         .filter(F.col("open_seconds") > patience.total_seconds())
     )

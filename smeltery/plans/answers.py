@@ -20,7 +20,7 @@ from smeltery.plans.statements import run_statements
 from smeltery.workspace import store
 
 # Takes the prompts and a path to store at, and gives each request's output_text and error_text.
-type Responder = Callable[[DataFrame, str], DataFrame]
+Responder = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -78,20 +78,23 @@ def answer_questions(
         examples = embed_examples(examples, f"{folder}/examples", embedder)
     prompts = store(build_prompts(asked, examples), f"{folder}/prompts")
 
-    outputs = model(prompts.select("request_id", "prompt"), f"{folder}/outputs")
+    extracted = extract_responses(model(prompts.select("request_id", "prompt"), f"{folder}/outputs"))
     responses = store(
-        extract_responses(outputs).selectExpr("request_id", "reply AS model_reply", "if(runs_sql, sql_text, NULL) AS sql_text"),
+        extracted.selectExpr("request_id", "reply AS model_reply", "if(runs_sql, sql_text, NULL) AS sql_text"),
         f"{folder}/responses",
     )
     results = run_statements(responses, _as_answer_rows, f"{folder}/results", database)
+    replies = store(_replies(requests, responses, results.statements), f"{folder}/replies")
+    return Answers(replies, results.rows, prompts)
 
+
+def _replies(requests: DataFrame, responses: DataFrame, statements: DataFrame) -> DataFrame:
+    responses = responses.withColumn("statement_id", F.sha2("sql_text", 256)).drop("sql_text")
     routed = classify_requests(requests).join(responses, "request_id", "left")
     outcome = """
         CASE WHEN route != 'query' THEN route WHEN model_reply IS NULL THEN 'unanswered'
              WHEN statement_id IS NULL THEN 'chat' WHEN error IS NULL THEN 'answered' ELSE 'failed' END"""
-    replies = look_up(
-        routed.withColumn("statement_id", F.sha2("sql_text", 256)), results.statements.drop("sql_text"), "statement_id"
-    ).selectExpr(
+    return look_up(routed, statements.select("statement_id", "error", "row_count"), "statement_id").selectExpr(
         "request_id",
         "status_code",
         f"{outcome} AS outcome",
@@ -100,7 +103,6 @@ def answer_questions(
         "statement_id",
         "error",
     )
-    return Answers(store(replies, f"{folder}/replies"), results.rows, prompts)
 
 
 def _as_answer_rows(result: DataFrame) -> DataFrame:

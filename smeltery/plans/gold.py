@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from smeltery import filesystem
 from smeltery.operators import analytics
 from smeltery.operators.generation import LanguageModel, generate_responses
 from smeltery.operators.products import to_gold
@@ -19,7 +20,7 @@ from smeltery.sources.versioned import VersionedTable
 from smeltery.workspace import scratch_folder, store
 
 # Takes gold's rows and returns them, perhaps with further rules or with assertions that fail the load.
-type GoldCheck = Callable[[DataFrame], DataFrame]
+GoldCheck = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def silver_to_gold(silver: DataFrame, lake: Lake, check: GoldCheck | None = None
 
 def validate_measures(silver: DataFrame, lake: Lake) -> DataFrame:
     """Store the measures that gold cannot take as they are in a side table. Their products stay in gold."""
-    return store(measure_findings(silver), lake.rejects("gold_findings"))
+    return store(measure_findings(silver), lake.rejects("gold_findings"), "overwrite")
 
 
 def publish_brand_insights(brand_summary: DataFrame, model: LanguageModel, lake: Lake) -> DataFrame:
@@ -60,6 +61,15 @@ def publish_brand_insights(brand_summary: DataFrame, model: LanguageModel, lake:
     return publish(comments.withColumnRenamed("output_text", "insight"), lake, "brand_insights")
 
 
+def attach_gold(spark: SparkSession, lake: Lake) -> list[str]:
+    """Catalog a lake's published tables in a session that has no lasting metastore, and name them."""
+    tables = {entry.name: VersionedTable(spark, entry.path) for entry in filesystem.children(spark, lake.gold_root)}
+    published = sorted(name for name, table in tables.items() if table.is_compact())
+    for name in published:
+        _register(tables[name].read(), lake, name)
+    return published
+
+
 def _register(stored: DataFrame, lake: Lake, name: str) -> None:
     spark = stored.sparkSession
     location = VersionedTable(spark, lake.gold(name)).location()

@@ -22,6 +22,11 @@ class Lake:
     silver_database: str = "silver_db"
     gold_database: str = GOLD_DATABASE
 
+    @property
+    def bronze_root(self) -> str:
+        """The folder of the ingested sources."""
+        return f"{self.root}/bronze"
+
     @property
     def silver_root(self) -> str:
         """The folder of the cleaned and the joined tables."""
@@ -34,7 +39,7 @@ class Lake:
 
     def bronze(self, name: str) -> str:
         """Where an ingested source is stored."""
-        return f"{self.root}/bronze/{name}"
+        return f"{self.bronze_root}/{name}"
 
     def silver(self, name: str) -> str:
         """Where a cleaned table is stored."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
+from smeltery.errors import SPARK_ERRORS
 from smeltery.operators.cleaning import INGEST_DATE
 from smeltery.operators.joins import parse_join_map
 from smeltery.operators.runs import GOLD_TABLE, NOT_APPLICABLE
@@ -16,10 +17,10 @@ from smeltery.plans.gold import GoldCheck, silver_to_gold
 from smeltery.plans.lake import BRONZE_PREFIX, Lake
 from smeltery.plans.silver import Load, Source, as_sources, bronze_to_silver
 from smeltery.sources import catalog
-from smeltery.sources.crawler import crawl_sources
+from smeltery.sources.crawler import crawl_source
 from smeltery.sources.layouts import Layout
 from smeltery.sources.run_log import new_run_id
-from smeltery.sources.scans import scan_auto
+from smeltery.sources.scans import Scan, scan_auto
 from smeltery.workspace import run_concurrently
 
 # The reply that the front end expects when there is nothing to refresh.
@@ -54,15 +55,22 @@ def refresh_lake(
     if gold_source not in sources:
         raise ValueError(f"The gold source {gold_source!r} is not one of {sorted(sources)}.")
     parse_join_map(join_map, sources)
-    if not any(_has_rows(spark, source) for source in sources.values()):
+    bronze_tables = catalog.table_identifiers(lake.bronze_database, (BRONZE_PREFIX + name for name in sources))
+
+    scans = run_concurrently(spark, lambda source: scan_auto(spark, source.path, source.layout), sources.values())
+    if all(map(_is_empty, scans)):
         return Refresh(NO_DATA_REPLY)
+    sources = {name: replace(sources[name], layout=scan.layout) for name, scan in zip(sources, scans)}
 
     log = lake.log(spark)
     run_ids = {"silver": new_run_id(), "gold": new_run_id()}
     with log.run("crawl-bronze", NOT_APPLICABLE):
-        catalog.create_database(spark, lake.bronze_database, lake.bronze(""))
-        paths = {name: source.path for name, source in sources.items()}
-        tables = crawl_sources(spark, paths, lake.bronze_database, BRONZE_PREFIX).tables
+        catalog.create_database(spark, lake.bronze_database, lake.bronze_root)
+        tables = [
+            table
+            for table, source in zip(bronze_tables, sources.values())
+            if source.layout and crawl_source(spark, source.path, table, source.layout)
+        ]
 
     loads = bronze_to_silver(spark, sources, lake, ingest_date, join_map, run_id=run_ids["silver"])
     with log.run("crawl-silver", NOT_APPLICABLE):
@@ -76,9 +84,12 @@ def refresh_lake(
     return Refresh("The lake is up to date.", run_ids, tables)
 
 
-def _has_rows(spark: SparkSession, source: Source) -> bool:
-    rows = scan_auto(spark, source.path).rows
-    return rows is not None and not rows.isEmpty()
+def _is_empty(scan: Scan) -> bool:
+    """Whether a source has no rows. An unreadable one may have some, so it is for the loads to report."""
+    try:
+        return scan.error is None and (scan.rows is None or scan.rows.isEmpty())
+    except SPARK_ERRORS:
+        return False
 
 
 def _catalog_silver(spark: SparkSession, load: Load, lake: Lake) -> str | None:

@@ -18,6 +18,7 @@ from smeltery.operators.dedupe import infer_key
 from smeltery.operators.joins import JoinRule, left_join, parse_join_map
 from smeltery.operators.runs import SILVER_TABLE
 from smeltery.plans.lake import Lake
+from smeltery.sources.layouts import Layout
 from smeltery.sources.lines import CORRUPT_RECORD, OBJECT_KEY
 from smeltery.sources.scans import scan_auto
 from smeltery.sources.sinks import write_joined, write_snapshot
@@ -31,11 +32,15 @@ _LOAD_REPORT = """
 
 @dataclass(frozen=True)
 class Source:
-    """A bronze folder, with its key if the id-named columns are not it, and what picks a key's survivor."""
+    """A bronze folder, and whatever about it is not to be inferred."""
 
     path: str
+    # The columns that identify a row, instead of the id-named ones.
     keys: Sequence[str] | None = None
+    # The columns that pick a key's survivor, ahead of the others in table order.
     prefer: Sequence[str] = ()
+    # The format and schema, which spares a pass over the files.
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
@@ -99,10 +104,10 @@ def load_silver(
     spark: SparkSession, name: str, source: Source, lake: Lake, ingest_date: date, keep_history: bool = False
 ) -> Load:
     """Clean one source into its silver table. Malformed JSON lines go to the lake's rejects."""
-    scan = scan_auto(spark, source.path)
+    scan = scan_auto(spark, source.path, source.layout)
     if scan.rows is None:
         return Load(name, error=scan.error)
-    rows = _set_malformed_aside(scan.rows, lake.rejects(name)) if scan.file_format == "json" else scan.rows
+    rows = _set_malformed_aside(scan.rows, lake.rejects(name)) if scan.layout.file_format == "json" else scan.rows
     rows = rows.drop(OBJECT_KEY)
     try:
         census = take_census(rows)
@@ -139,7 +144,7 @@ def load_report(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
 def _set_malformed_aside(records: DataFrame, path: str) -> DataFrame:
     """Parse the files once, into a table from which the side table and the cleaning steps read."""
     parsed = materialize(records, "parsed")
-    store(parsed.filter(f"{CORRUPT_RECORD} IS NOT NULL").select(OBJECT_KEY, CORRUPT_RECORD), path)
+    store(parsed.filter(f"{CORRUPT_RECORD} IS NOT NULL").select(OBJECT_KEY, CORRUPT_RECORD), path, "overwrite")
     return parsed.filter(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
 
 

@@ -30,7 +30,7 @@ class LiveContacts:
         """Merge delivery number ``batch``. Rows that have values but no id go to the lake's rejects."""
         rows = tidy(delivery)
         writes = (
-            lambda: store(rows.filter("id IS NULL"), f"{self._rejects}/batch={batch}"),
+            lambda: store(rows.filter("id IS NULL"), f"{self._rejects}/batch={batch}", "overwrite"),
             lambda: self._table.merge(rows.filter("id IS NOT NULL").withColumn("first_batch", F.lit(batch))),
         )
         run_concurrently(delivery.sparkSession, lambda write: write(), writes)
@@ -66,7 +66,7 @@ class LiveGold:
 
     def brand_summary(self) -> DataFrame:
         """The figures of each brand that has a product now."""
-        return self._summary.read()
+        return self._summary.read_or_empty(analytics.BRAND_SUMMARY_SCHEMA)
 
     @staticmethod
     def _newest_versions(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from smeltery.sources import catalog, sinks
 from smeltery.tables import BRONZE_TABLES, load_table, table_path
 from smeltery.workspace import run_concurrently, scratch_folder
 
+# A fixed date keeps these reports repeatable. The jobs themselves take any.
 INGEST_DATE = date(2025, 4, 1)
 JOIN_MAP = """{
     "crm_contacts": {"join_with": "db_accounts", "left_key": "crm_id", "right_key": "customer_id"},
@@ -26,6 +27,10 @@ JOIN_MAP = """{
 _CONTACT_PREFERENCE = ("name", "email", "phone", "stage", "updated_at", "landed_at", "address.city")
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "phone_products")
+
+
 def _bronze_sources(data_dir: str, *more: str) -> dict[str, str]:
     return {name: table_path(data_dir, name) for name in (*BRONZE_TABLES, *more)}
 
@@ -55,11 +60,9 @@ def silver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the stored join of silver contacts with their silver accounts."""
-    return write_joined(spark, data_dir).selectExpr(
-        *("id", "crm_id", "name", "email", "updated_at"),
-        *("account_id", "customer_id", "db_accounts_name", "plan_code", "balance", "db_accounts_updated_at"),
-        "ingest_date",
-    )
+    contact = ("id", "crm_id", "name", "email", "updated_at")
+    account = ("account_id", "customer_id", "db_accounts_name", "plan_code", "balance", "db_accounts_updated_at")
+    return write_joined(spark, data_dir).selectExpr(*contact, *account, "ingest_date")
 
 
 def write_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +73,14 @@ def write_joined(spark: SparkSession, data_dir: str) -> DataFrame:
         # Accounts come from a table with a primary key, so there are no repeats to shuffle for.
         "db_accounts": tidy(load_table(spark, data_dir, "db_accounts")),
     }
-    stored = run_concurrently(spark, lambda name: sinks.write_snapshot(cleaned[name], lake.silver(name), INGEST_DATE), cleaned)
-    ((rule, joined),) = joins.join_by_map(dict(zip(cleaned, stored)), JOIN_MAP).items()
-    return sinks.write_joined(joined, lake.silver_root, rule.left, rule.right, INGEST_DATE).drop("address", "tags", "extras")
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, sinks.write_snapshot(cleaned[name], lake.silver(name), INGEST_DATE)
+
+    tables = dict(run_concurrently(spark, write, cleaned))
+    ((rule, joined),) = joins.join_by_map(tables, JOIN_MAP).items()
+    stored = sinks.write_joined(joined, lake.silver_root, rule.left, rule.right, INGEST_DATE)
+    return stored.drop("address", "tags", "extras")
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,11 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.silver_to_gold(load.rows(spark), lake).products
 
 
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold products, published as ``gold_db.gold`` straight from the feed without storing silver."""
+    return gold.publish(products.gold_products(_feed(spark, data_dir)), scratch_lake(spark), "gold")
+
+
 def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all three layers, and measure every table through the catalog."""
     done = refresh.refresh_lake(spark, _bronze_sources(data_dir), scratch_lake(spark), INGEST_DATE, "phone_products")
@@ -91,18 +104,18 @@ def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figures for every combination of brand, memory and storage, with subtotals."""
-    cube = analytics.spec_cube(products.gold_products(load_table(spark, data_dir, "phone_products")))
+    cube = analytics.spec_cube(products.gold_products(_feed(spark, data_dir)))
     return gold.publish(cube, scratch_lake(spark), "spec_cube")
 
 
 def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of ratings and prices that are missing, unreadable or off the scale."""
-    survivors = products.silver_products(load_table(spark, data_dir, "phone_products"))
+    survivors = products.silver_products(_feed(spark, data_dir))
     return gold.validate_measures(survivors, scratch_lake(spark))
 
 
 def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products rated above 4.5, with their remarks, as read back from a CSV export."""
-    rated = analytics.filter_by_rating(products.gold_products(load_table(spark, data_dir, "phone_products"), ["remarks"]))
+    rated = analytics.filter_by_rating(products.gold_products(_feed(spark, data_dir), ["remarks"]))
     result = rated.selectExpr("product_id", "brand", "model", "rating", "selling_price", "profit", "remarks")
     return sinks.export_result(result, scratch_folder(spark, "export"), "csv")

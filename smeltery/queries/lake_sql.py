@@ -65,6 +65,7 @@ REFRESH_LAKE = f"""
     WHERE (SELECT sum(rows_in) FROM sizes) > 0"""
 
 SILVER_TO_GOLD = GOLD_PRODUCTS
+PUBLISH_GOLD = GOLD_PRODUCTS
 
 SPEC_CUBE = f"""
     SELECT concat_ws(',', if(grouping(brand) = 0, 'brand', NULL), if(grouping(memory) = 0, 'memory', NULL),

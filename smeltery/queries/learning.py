@@ -34,7 +34,7 @@ def learned_action_router(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, model_path = materialize(labelled, "labelled"), scratch_folder(spark, "router")
     router.fit_router(labelled.filter(f"received_at < {TRAINING_END}"), model_path)
     routed = router.route_questions(labelled.filter(f"received_at >= {TRAINING_END}"), model_path)
-    return routed.select("request_id", "label", "predicted")
+    return routed.drop("received_at")
 
 
 def learned_selling_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ def _top_five(measure: str) -> str:
 
 SILVER_PRODUCTS = surviving_versions()
 GOLD_PRODUCTS = f"SELECT product_id, {OFFER}, profit FROM ({typed(SILVER_PRODUCTS)})"
+NEWEST_PRODUCTS = f"SELECT product_id, {OFFER}, profit, updated_at FROM ({typed(surviving_versions(NEWEST_VERSION))})"
 CONFORM_PRODUCTS = f"SELECT product_id, {OFFER}, updated_at FROM ({typed('FROM phone_products')})"
 
 FILTER_BY_RATING = f"SELECT * FROM ({GOLD_PRODUCTS}) WHERE rating > 4.5"

@@ -22,7 +22,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every bronze column, to judge whether the inferred keys are keys."""
+    """Estimated distinct values of every bronze column, to see whether the inferred keys are keys."""
     return profiling.approx_column_cardinality(_load_all(spark, data_dir, BRONZE_TABLES))
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators import embedding, prompts, requests, responses, retrieval
-from smeltery.operators.products import gold_products
 from smeltery.plans import answers, statements
-from smeltery.plans.gold import publish
-from smeltery.plans.lake import scratch_lake
+from smeltery.queries.lake import publish_gold
 from smeltery.tables import load_table
 from smeltery.workspace import materialize, scratch_folder
 
@@ -21,11 +19,6 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "prompt_examples")
 
 
-def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the phone feed queryable as ``gold_db.gold``."""
-    return publish(gold_products(load_table(spark, data_dir, "phone_products")), scratch_lake(spark), "gold")
-
-
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's route, status code and, if it is rejected, reply."""
     return requests.classify_requests(load_table(spark, data_dir, "chat_requests"))

@@ -63,16 +63,20 @@ RETRIEVE_EXAMPLES_BY_TEXT = _best_two(f"""
                FROM ({EMBED_TEXT})),
          e AS (SELECT *, weight / sqrt(sum(weight::DOUBLE * weight) OVER (PARTITION BY example_id)) AS unit
                FROM ({_word_counts("FROM prompt_examples", "example_id", "example_input_question")})),
-         shared AS (SELECT request_id, example_id, sum(q.unit * e.unit) AS dot FROM q JOIN e USING (bucket) GROUP BY ALL)
+         shared AS (SELECT request_id, example_id, sum(q.unit * e.unit) AS dot
+                    FROM q JOIN e USING (bucket) GROUP BY ALL)
     SELECT request_id, example_id, coalesce(dot, 0) AS score
-    FROM (SELECT request_id, example_id FROM ({QUESTIONS}), prompt_examples) LEFT JOIN shared USING (request_id, example_id)""")
+    FROM (SELECT request_id, example_id FROM ({QUESTIONS}), prompt_examples)
+         LEFT JOIN shared USING (request_id, example_id)""")
 
 EXAMPLE_USAGE = f"""
-    SELECT example_id, count(place) AS times_picked, count(*) FILTER (place = 1) AS times_first, avg(score) AS mean_score
+    SELECT example_id, count(place) AS times_picked, count(*) FILTER (place = 1) AS times_first,
+           avg(score) AS mean_score
     FROM prompt_examples LEFT JOIN ({TOP_K_SIMILAR}) USING (example_id) GROUP BY example_id"""
 
 _PARSED_OUTPUTS = f"""
-    SELECT *, if(error_text IS NULL AND {is_json_object("output_text")}, output_text, NULL) AS parsed FROM model_outputs"""
+    SELECT *, if(error_text IS NULL AND {is_json_object("output_text")}, output_text, NULL) AS parsed
+    FROM model_outputs"""
 
 EXTRACT_RESPONSES = f"""
     SELECT call_id, request_id,

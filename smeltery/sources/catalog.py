@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from smeltery import filesystem
 from smeltery.functions.sql_text import distinct_names, literal, quote
 from smeltery.functions.strict_json import STANDARD_SYNTAX
-from smeltery import filesystem
 from smeltery.sources.inventory import file_inventory, folder_column_sql, object_key_sql
 from smeltery.sources.layouts import Layout
 from smeltery.sources.scans import CSV_OPTIONS
@@ -28,6 +29,14 @@ def table_identifier(database: str, name: str) -> str:
     return f"{database}.{re.sub(r'[^a-z0-9_]', '_', name.lower())}"
 
 
+def table_identifiers(database: str, names: Iterable[str]) -> list[str]:
+    """The identifier for each name. Raises if two of them would be one table."""
+    tables = [table_identifier(database, name) for name in names]
+    if shared := [table for table, count in Counter(tables).items() if count > 1]:
+        raise ValueError(f"Several sources would become the table {shared[0]}.")
+    return tables
+
+
 def _quoted(table: str) -> str:
     return ".".join(map(quote, table.split(".")))
 
@@ -50,7 +59,6 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout) -
 
     location = filesystem.qualified(spark, path)
     schema = _table_schema(layout)
-    partition_columns = ", ".join(map(quote, layout.folder_schema.names))
     description = _description(spark, path, layout)
 
     if _stored_description(spark, table) == description and read_table(spark, table).schema == schema:
@@ -60,10 +68,11 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout) -
     else:
         unregister_table(spark, table)
         options = {**_READER_OPTIONS[layout.file_format], "recursiveFileLookup": str(not layout.is_partitioned)}
+        option_list = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
+        partitioning = f"PARTITIONED BY ({', '.join(map(quote, layout.folder_schema.names))})"
         spark.sql(f"""
-            CREATE TABLE {_quoted(table)} ({schema.toDDL()}) USING {layout.file_format}
-            OPTIONS ({", ".join(f"{name} {literal(value)}" for name, value in options.items())})
-            {f"PARTITIONED BY ({partition_columns})" if layout.is_partitioned else ""}
+            CREATE TABLE {_quoted(table)} ({schema.toDDL()}) USING {layout.file_format} OPTIONS ({option_list})
+            {partitioning if layout.is_partitioned else ""}
             COMMENT {literal(description)} LOCATION {literal(location)}""")
     if layout.is_partitioned:
         _add_partitions(spark, table, location, layout)
@@ -79,7 +88,7 @@ def unregister_table(spark: SparkSession, table: str) -> None:
 
 
 def partition_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The partitions that hold a data file: their ``folder``, their values and their ``file_count``."""
+    """The partitions that hold a data file: their ``_folder``, their values and their ``file_count``."""
     values = (F.expr(folder_column_sql("object_key", field)) for field in layout.folder_schema)
     folder = F.regexp_replace("object_key", "/[^/]*$", "").alias("_folder")
     return file_inventory(spark, path).groupBy(folder, *values).agg(F.count("*").alias("file_count"))
@@ -136,10 +145,12 @@ def _stored_description(spark: SparkSession, table: str) -> str | None:
 def _add_partitions(spark: SparkSession, table: str, location: str, layout: Layout) -> None:
     """Register the folders that hold data. Recovering partitions would take empty ones too."""
 
-    def clause(partition) -> str:
-        values = ((name, partition[name]) for name in layout.folder_schema.names)
-        spec = ", ".join(f"{quote(name)} = {'NULL' if value is None else literal(str(value))}" for name, value in values)
-        return f"PARTITION ({spec}) LOCATION {literal(location + '/' + partition['_folder'])}"
+    def constant(value: object) -> str:
+        return "NULL" if value is None else literal(str(value))
+
+    def clause(partition: Row) -> str:
+        values = ", ".join(f"{quote(name)} = {constant(partition[name])}" for name in layout.folder_schema.names)
+        return f"PARTITION ({values}) LOCATION {literal(location + '/' + partition['_folder'])}"
 
     for partitions in batched(partition_files(spark, location, layout).toLocalIterator(), _PARTITIONS_PER_COMMAND):
         spark.sql(f"ALTER TABLE {_quoted(table)} ADD IF NOT EXISTS {' '.join(map(clause, partitions))}")

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField
 
-from smeltery.functions.sql_text import literal, quote
 from smeltery import filesystem
+from smeltery.functions.sql_text import literal, quote
 from smeltery.workspace import small_frame
 
 _INVENTORY = "object_key string, source_name string, size_bytes bigint, modified_at timestamp_ntz"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _unescaped_sql(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+    return f"coalesce(if(contains({text}, '%'), try_url_decode(replace({text}, '+', '%2B')), NULL), {text})"
 
 
-def object_key_sql(spark: SparkSession, root: str) -> str:
+def object_key_sql(spark: SparkSession, root: str, file_path: str = "_metadata.file_path") -> str:
     """SQL for the path below ``root`` of the file that a scanned row comes from."""
     skipped = len(filesystem.qualified(spark, root).rstrip("/")) + 1
-    return f"substring({_unescaped_sql('_metadata.file_path')}, {skipped + 1})"
+    return f"substring({_unescaped_sql(file_path)}, {skipped + 1})"
 
 
 def is_visible_sql(spark: SparkSession, root: str) -> str:
@@ -31,16 +32,17 @@ def is_visible_sql(spark: SparkSession, root: str) -> str:
 
 def iso_date_sql(text: str) -> str:
     """SQL for ``text`` as a date if it is a valid ``yyyy-mm-dd``, else null."""
-    return f"if({text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$', try_cast({text} AS date), NULL)"
+    return f"try_cast(regexp_substr({text}, '^{_ISO_DATE}$') AS date)"
 
 
 def folder_column_sql(object_key: str, field: StructField) -> str:
     """SQL for a column held in a ``key=value`` folder name, null where that is absent or invalid."""
-    pattern = literal(rf"(?:^|/)\Q{field.name}\E=(?!{_NULL_FOLDER_VALUE}/)([^/]+)/")
-    value = f"nullif(regexp_extract({object_key}, {pattern}, 1), '')"
-    if isinstance(field.dataType, DateType):
-        return f"{iso_date_sql(value)} AS {quote(field.name)}"
-    return f"try_cast({_unescaped_sql(value)} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
+    is_date = isinstance(field.dataType, DateType)
+    pattern = rf"(?:^|/)\Q{field.name}\E=(?!{_NULL_FOLDER_VALUE}/)({_ISO_DATE if is_date else '[^/]+'})/"
+    value = f"regexp_extract({object_key}, {literal(pattern)})"
+    if not is_date:
+        value = f"nullif({_unescaped_sql(value)}, '')"
+    return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
 
 
 def has_data(spark: SparkSession, path: str) -> bool:

@@ -24,9 +24,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from smeltery import filesystem
 from smeltery.functions.sql_text import distinct_names
 from smeltery.functions.strict_json import is_json_object, parse_members
-from smeltery import filesystem
 from smeltery.sources.inventory import file_inventory, iso_date_sql, object_key_sql
 from smeltery.sources.lines import read_text
 
@@ -34,7 +34,7 @@ PARQUET_OPTIONS = {"recursiveFileLookup": "true", "mergeSchema": "true"}
 _PARQUET_SIGNATURE = b"PAR1"
 
 # For each folder above a file: its key, or null if it is not named key=value, and whether the value is a date.
-type FolderChain = tuple[tuple[str | None, bool], ...]
+FolderChain = tuple[tuple[str | None, bool], ...]
 
 
 @dataclass(frozen=True)
@@ -102,17 +102,17 @@ def _kinds_of_file(spark: SparkSession, path: str) -> DataFrame:
     return (
         read_text(spark, path)
         .select(
-            F.expr(object_key_sql(spark, path)).alias("object_key"),
+            "_metadata.file_path",
             line,
             F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"),
             F.when(is_json_object(line), record).alias("record"),
         )
-        .groupBy("object_key")
+        .groupBy("file_path")
         .agg(F.schema_of_variant_agg("record").alias("members"), F.min_by(line, "position").alias("first_line"))
         .groupBy(
             "members",
             F.expr("if(members = 'VOID', first_line, NULL) AS header"),
-            _folder_chain("object_key").alias("folders"),
+            _folder_chain(object_key_sql(spark, path, "file_path")).alias("folders"),
         )
         .agg(F.count("*").alias("files"))
     )
@@ -177,6 +177,9 @@ def _widen(one: DataType, other: DataType) -> DataType:
 
 def _readable(shape: DataType) -> DataType:
     """The column type for a shape: fractions are doubles, and mixed or never-set values are text."""
+    if isinstance(shape, StructType) and shape.names != distinct_names(shape.names):
+        # Members that Spark could not tell apart stay JSON text.
+        return StringType()
     if isinstance(shape, StructType):
         # Parquet cannot store a struct without fields, so an object that is always {} gets a null one.
         fields = [StructField(member.name, _readable(member.dataType)) for member in shape]

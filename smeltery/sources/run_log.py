@@ -11,9 +11,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery import filesystem
 from smeltery.errors import error_message
 from smeltery.operators.runs import FAILED, NOT_APPLICABLE, STARTED, SUCCEEDED
-from smeltery import filesystem
 from smeltery.workspace import small_frame, store
 
 LOG_SCHEMA = """
@@ -79,10 +79,17 @@ class RunLog:
 
 
 def audited_write(
-    df: DataFrame, path: str, log: RunLog, job_name: str, run_id: str, table_name: str | None = None
+    df: DataFrame,
+    path: str,
+    log: RunLog,
+    job_name: str,
+    run_id: str,
+    table_name: str | None = None,
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Store ``df`` as Parquet under the log's eye. The logged count comes from the stored files' footers."""
+    """Store ``df`` as Parquet and log the load. The logged count comes from the stored files' footers."""
     with log.run(job_name, run_id, table_name) as run:
-        stored = store(df, path)
+        stored = store(df, path, "overwrite" if overwrite else "errorifexists")
         run.row_count = stored.count()
     return stored

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.errors import SPARK_ERRORS, error_message
 from smeltery import filesystem
+from smeltery.errors import SPARK_ERRORS, error_message
 from smeltery.sources.inventory import folder_column_sql, is_visible_sql, object_key_sql
 from smeltery.sources.layouts import PARQUET_OPTIONS, Layout, detect_layout, text_layout
 from smeltery.sources.lines import OBJECT_KEY, parse_json_lines, read_text
@@ -25,15 +25,14 @@ logger = logging.getLogger(__name__)
 
 # A header line, and quotes that are escaped by doubling them.
 CSV_OPTIONS = {"header": "true", "escape": '"'}
-SKIPPED = "skipped"
 _SOURCE_REPORT = "source_name string, file_format string, record_count bigint"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A source's detected format and its rows. A skipped one has none, and an ``error`` if it is unreadable."""
+    """A source's layout and rows. A skipped source has neither, and has an ``error`` if it is unreadable."""
 
-    file_format: str
+    layout: Layout | None = None
     rows: DataFrame | None = None
     error: str | None = None
 
@@ -83,20 +82,23 @@ def scan_csv(
     return _add_folder_columns(records, layout)
 
 
-def scan_auto(spark: SparkSession, path: str) -> Scan:
-    """Read a source in whichever format its content shows. An empty or unreadable one is skipped."""
+def scan_auto(spark: SparkSession, path: str, layout: Layout | None = None) -> Scan:
+    """Read a source in whichever format its content shows, unless its ``layout`` is known already.
+
+    An empty or unreadable source is skipped with a warning.
+    """
     try:
-        layout = detect_layout(spark, path)
+        layout = layout or detect_layout(spark, path)
     except SPARK_ERRORS as error:
         logger.warning("Skipping the unreadable source at %s: %s", path, error_message(error))
-        return Scan(SKIPPED, error=error_message(error))
+        return Scan(error=error_message(error))
     if layout is None:
         logger.warning("Skipping the source at %s: no data files", path)
-        return Scan(SKIPPED)
+        return Scan()
     if layout.file_format == "parquet":
-        return Scan("parquet", scan_parquet(spark, path, layout.schema))
+        return Scan(layout, scan_parquet(spark, path, layout.schema))
     scan = scan_json if layout.file_format == "json" else scan_csv
-    return Scan(layout.file_format, scan(spark, path, layout.schema, folder_schema=layout.folder_schema))
+    return Scan(layout, scan(spark, path, layout.schema, folder_schema=layout.folder_schema))
 
 
 def source_report(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -105,8 +107,8 @@ def source_report(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
     def describe(name: str) -> DataFrame:
         scan = scan_auto(spark, sources[name])
         if scan.rows is None:
-            return small_frame(spark, [(name, SKIPPED, 0)], _SOURCE_REPORT)
-        return scan.rows.select(F.lit(name), F.lit(scan.file_format), F.count("*"))
+            return small_frame(spark, [(name, "skipped", 0)], _SOURCE_REPORT)
+        return scan.rows.select(F.lit(name), F.lit(scan.layout.file_format), F.count("*"))
 
     return union_all(spark, run_concurrently(spark, describe, sources), _SOURCE_REPORT)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.cleaning import INGEST_DATE, stamp_ingest_date
 from smeltery import filesystem
+from smeltery.operators.cleaning import INGEST_DATE, stamp_ingest_date
 from smeltery.workspace import store
 
 _MICROSECOND_TIMES = {
@@ -45,7 +45,7 @@ def write_snapshot(df: DataFrame, path: str, ingest_date: date, keep_history: bo
     stamped.write.save(path, "parquet", "overwrite", INGEST_DATE, partitionOverwriteMode=overwrite)
     if earlier_file and filesystem.exists(spark, earlier_file.path):
         # A dynamic overwrite without rows touches no partition, so the date is emptied explicitly.
-        store(stamped.drop(INGEST_DATE).filter("false"), partition)
+        store(stamped.drop(INGEST_DATE).filter("false"), partition, "overwrite")
     return read_snapshots(spark, path, stamped.schema).filter(F.col(INGEST_DATE) == ingest_date)
 
 
@@ -56,14 +56,15 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType | None = N
 
 def write_joined(df: DataFrame, silver_root: str, left: str, right: str, ingest_date: date) -> DataFrame:
     """Replace the unpartitioned table ``joined/<left>_<right>`` and return the stored rows."""
-    return store(stamp_ingest_date(df.drop(INGEST_DATE), ingest_date), f"{silver_root}/joined/{left}_{right}")
+    stamped = stamp_ingest_date(df.drop(INGEST_DATE), ingest_date)
+    return store(stamped, f"{silver_root}/joined/{left}_{right}", "overwrite")
 
 
 def export_result(df: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Store a whole result so that other tools read it back intact, and return what the files hold.
+    """Store a whole result in a new folder so that other tools read it back intact, and return what it holds.
 
     CSV is UTF-8 with a header and doubled quotes. It stores both null and ``''`` as an empty field.
     """
     options = _EXPORT_OPTIONS.get(file_format, {})
-    df.write.save(path, file_format, "overwrite", **options)
+    df.write.save(path, file_format, **options)
     return df.sparkSession.read.load(filesystem.without_globs(path), file_format, df.schema, **options)

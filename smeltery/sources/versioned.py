@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.sql_text import quote
 from smeltery import filesystem
+from smeltery.functions.sql_text import quote
+from smeltery.workspace import small_frame, union_by_name
 
 _CHANGES = "-changes"
 _VERSION = re.compile(rf"v(\d{{8}})({_CHANGES})?")
@@ -34,6 +34,10 @@ class VersionedTable:
         """Whether any write has completed."""
         return bool(self._live_folders())
 
+    def is_compact(self) -> bool:
+        """Whether ``location`` alone holds the table's whole content, so that any tool can read it."""
+        return len(self._live_folders()) == 1
+
     def location(self) -> str:
         """The folder of the latest complete version."""
         if live := self._live_folders():
@@ -44,6 +48,10 @@ class VersionedTable:
         """The current rows. They stay readable after later writes."""
         return self._read(self.location())
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or an empty table of ``schema`` if no write has completed yet."""
+        return self.read() if self.exists() else small_frame(self.spark, [], schema)
+
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's content and return the stored rows."""
         return self._read(self._write(df))
@@ -114,11 +122,11 @@ class MergedTable(VersionedTable):
         pending = [self._read(folder) for folder in self._live_folders()[1:]]
         if not pending:
             return base
-        changes = _stack(pending)
+        changes = union_by_name(pending)
         changed = changes.select(F.struct(*map(quote, self.keys)).alias("_changed")).distinct()
         has_changed = F.struct(*map(quote, self.keys)) == F.col("_changed")
-        contested = self.resolve(_stack([base.join(changed, has_changed, "semi"), changes]))
-        return _stack([base.join(changed, has_changed, "anti"), contested])
+        contested = self.resolve(union_by_name([base.join(changed, has_changed, "semi"), changes]))
+        return union_by_name([base.join(changed, has_changed, "anti"), contested])
 
     def merge(self, rows: DataFrame) -> None:
         """Let ``rows`` compete with the stored rows of their keys."""
@@ -127,8 +135,4 @@ class MergedTable(VersionedTable):
         if base_bytes > self.rewrite_bytes and sum(pending_bytes) < self.change_share * base_bytes:
             self._write(self.resolve(rows), _CHANGES)
         else:
-            self._write(self.resolve(_stack([*map(self._read, live), rows])))
-
-
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+            self._write(self.resolve(union_by_name([*map(self._read, live), rows])))

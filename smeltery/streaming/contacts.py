@@ -23,7 +23,8 @@ def stream_contacts_join(spark: SparkSession, contacts: FileFeed, accounts: Data
     )
 
     def join(new_pairs: DataFrame, batch_id: int) -> None:
-        append_batch(balanced_left_join(new_pairs, accounts, "crm_id", "customer_id").drop("customer_id"), path, batch_id)
+        joined = balanced_left_join(new_pairs, accounts, "crm_id", "customer_id")
+        append_batch(joined.drop("customer_id"), path, batch_id)
 
     for_each_new_key(pairs, CONTACT_KEY, lake.checkpoint("contacts-join"), join)
     return read_batches(spark, path, f"{pairs.schema.toDDL()}, {accounts.drop('customer_id').schema.toDDL()}")

@@ -7,7 +7,8 @@ late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,15 @@ class FileFeed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The feed's rows as a stream."""
-        return spark.readStream.load(
-            self.path,
-            self.file_format,
-            self.schema,
-            **_FORMAT_OPTIONS.get(self.file_format, {})
-            | {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, "maxBytesPerTrigger": self.batch_bytes},
-        )
+        options = self._options() | {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(self.batch_bytes)}
+        return spark.readStream.load(self.path, self.file_format, self.schema, **options)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that have landed so far, as a table."""
+        return spark.read.load(self.path, self.file_format, self.schema, **self._options())
+
+    def _options(self) -> dict[str, str]:
+        return {"recursiveFileLookup": "true", **_FORMAT_OPTIONS.get(self.file_format, {})}
 
 
 def load_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -82,11 +85,21 @@ def for_each_new_key(
     )
 
     def handle_new(updated: DataFrame, batch_id: int) -> None:
-        handle(updated.filter("_is_new").selectExpr(*map(quote, stream.columns)), batch_id)
+        with cached(updated.filter("_is_new").selectExpr(*map(quote, stream.columns))) as new:
+            handle(new, batch_id)
 
     for_each_batch(seen, checkpoint, handle_new, "update")
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch at hand while several jobs read it, so that the stream computes it once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch to a Parquet table. Each has a folder of its own, so a repeated batch replaces itself."""
     rows.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:08d}")

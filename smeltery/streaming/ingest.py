@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from smeltery.functions.sql_text import quote
 from smeltery.plans.lake import Lake
 from smeltery.sources.lines import CORRUPT_RECORD, OBJECT_KEY, data_lines, parse_json_lines
-from smeltery.streaming.files import FileFeed, append_batch, for_each_batch, load_available, read_batches
+from smeltery.streaming.files import FileFeed, append_batch, cached, for_each_batch, load_available, read_batches
 from smeltery.workspace import as_struct, read_stored, run_concurrently
 
 
@@ -42,7 +42,8 @@ def ingest_incremental(spark: SparkSession, feeds: Mapping[str, FileFeed], lake:
 
     def ingest(name: str) -> DataFrame:
         stream = feeds[name].stream(spark)
-        load_available(stream.writeStream.format("parquet").option("path", lake.bronze(name)), lake.checkpoint(f"ingest-{name}"))
+        sink = stream.writeStream.format("parquet").option("path", lake.bronze(name))
+        load_available(sink, lake.checkpoint(f"ingest-{name}"))
         return read_stored(spark, lake.bronze(name), stream.schema)
 
     return dict(zip(feeds, run_concurrently(spark, ingest, feeds)))
@@ -65,12 +66,9 @@ def ingest_json_files(
         return rows.filter(f"{CORRUPT_RECORD} IS NOT NULL").select(OBJECT_KEY, CORRUPT_RECORD)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             append_batch(loaded(batch), lake.bronze(name), batch_id)
             append_batch(quarantined(batch), lake.rejects(name), batch_id)
-        finally:
-            batch.unpersist()
 
     for_each_batch(records, lake.checkpoint(f"ingest-{name}"), split)
     return JsonLoad(

@@ -14,17 +14,17 @@ from smeltery.sources.versioned import MergedTable, VersionedTable
 from smeltery.streaming.files import FileFeed, for_each_batch
 
 
-def stream_hourly_landings(spark: SparkSession, feeds: Mapping[str, FileFeed], lake: Lake) -> VersionedTable:
+def stream_hourly_landings(spark: SparkSession, feeds: Mapping[str, FileFeed], lake: Lake) -> DataFrame:
     """Keep each feed's volume and lateness per hour of change. The state is one row per feed and hour."""
     table = VersionedTable(spark, lake.gold("hourly_landings"))
     figures = hourly_lateness({name: feed.stream(spark) for name, feed in feeds.items()})
     for_each_batch(figures, lake.checkpoint("hourly-landings"), lambda rows, _: table.replace(rows), "complete")
-    return table
+    return table.read_or_empty(figures.schema)
 
 
 def stream_overdue_runs(
     spark: SparkSession, log: FileFeed, lake: Lake, patience: timedelta = timedelta(minutes=15)
-) -> VersionedTable:
+) -> DataFrame:
     """Keep the list of runs that began more than ``patience`` before the latest record and have not ended.
 
     Ended runs are remembered, so an end clears its run even if it lands before the start.
@@ -37,4 +37,4 @@ def stream_overdue_runs(
         overdue.replace(overdue_runs(runs.read(), patience))
 
     for_each_batch(run_facts(log.stream(spark)), lake.checkpoint("overdue-runs"), update)
-    return overdue
+    return overdue.read_or_empty(f"{' string, '.join(RUN_KEY)} string, started_at timestamp_ntz, open_seconds double")

@@ -13,18 +13,18 @@ from smeltery.sources.versioned import MergedTable
 from smeltery.streaming.files import FileFeed, for_each_batch
 
 
-def stream_silver_products(spark: SparkSession, feed: FileFeed, lake: Lake) -> MergedTable:
+def stream_silver_products(spark: SparkSession, feed: FileFeed, lake: Lake) -> DataFrame:
     """Merge new deliveries into a silver table that always equals what the batch job would write.
 
     The stored table is the only state, so copies are recognised however far apart they arrive.
     """
     table = MergedTable(spark, lake.silver("live_products"), PRODUCT_KEY, lambda rows: dedupe_by_key(rows, PRODUCT_KEY))
     for_each_batch(tidy(feed.stream(spark)), lake.checkpoint("silver-products"), lambda batch, _: table.merge(batch))
-    return table
+    return table.read_or_empty(feed.schema)
 
 
-def stream_brand_summary(spark: SparkSession, feed: FileFeed, lake: Lake) -> LiveGold:
-    """Merge new deliveries into gold and its brand summary. A replaced version stops counting."""
+def stream_brand_summary(spark: SparkSession, feed: FileFeed, lake: Lake) -> DataFrame:
+    """Merge new deliveries into gold and return its stored brand summary. A replaced version stops counting."""
     gold = LiveGold(spark, lake)
     for_each_batch(feed.stream(spark), lake.checkpoint("brand-summary"), lambda batch, _: gold.merge(batch))
-    return gold
+    return gold.brand_summary()

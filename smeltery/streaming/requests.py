@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from smeltery.sources.versioned import MergedTable
 from smeltery.streaming.files import FileFeed, append_batch, for_each_batch, for_each_new_key, read_batches
 
 _MATCHES = "request_id bigint, first_example_id bigint, second_example_id bigint, best_score double"
+_CALLS = "request_id bigint, call_id bigint, received_at timestamp_ntz, returned_at timestamp_ntz, status string"
 _INVALID = "request_id bigint, received_at timestamp_ntz, action string, user_message string"
 
 
@@ -46,19 +48,15 @@ def stream_example_retrieval(spark: SparkSession, requests: FileFeed, examples:
     )
 
     def retrieve(new: DataFrame, batch_id: int) -> None:
-        new.persist()
-        try:
-            append_batch(new.filter("invalid IS NOT NULL").select("request_id", "invalid.*"), invalid_path, batch_id)
-            matched = nearest_examples(new.filter("invalid IS NULL").drop("invalid"), examples.select("example_id", "embedding"))
-            best = matched.selectExpr(
-                "request_id",
-                "get(matches, 0).example_id AS first_example_id",
-                "get(matches, 1).example_id AS second_example_id",
-                "get(matches, 0).score AS best_score",
-            )
-            append_batch(best, matches_path, batch_id)
-        finally:
-            new.unpersist()
+        append_batch(new.filter("invalid IS NOT NULL").select("request_id", "invalid.*"), invalid_path, batch_id)
+        asked = new.filter("invalid IS NULL").drop("invalid")
+        matches = nearest_examples(asked, examples.select("example_id", "embedding")).selectExpr(
+            "request_id",
+            "get(matches, 0).example_id AS first_example_id",
+            "get(matches, 1).example_id AS second_example_id",
+            "get(matches, 0).score AS best_score",
+        )
+        append_batch(matches, matches_path, batch_id)
 
     for_each_new_key(routed, ["request_id"], lake.checkpoint("example-retrieval"), retrieve)
     return Retrievals(read_batches(spark, matches_path, _MATCHES), read_batches(spark, invalid_path, _INVALID))
@@ -76,13 +74,13 @@ def stream_request_outputs(
     calls = outputs.stream(spark).selectExpr(
         "request_id", "call_id", "returned_at", "if(error_text IS NULL, 'returned', 'error') AS status"
     )
-    table = MergedTable(spark, lake.silver("request_outputs"), ["request_id"], lambda rows: _match_calls(rows, patience))
+    table = MergedTable(spark, lake.silver("request_outputs"), ["request_id"], partial(_match_calls, patience))
     events = asked.unionByName(calls, allowMissingColumns=True)
     for_each_batch(events, lake.checkpoint("request-outputs"), lambda batch, _: table.merge(batch))
-    return table.read().filter("received_at IS NOT NULL")
+    return table.read_or_empty(_CALLS).filter("received_at IS NOT NULL")
 
 
-def _match_calls(rows: DataFrame, patience: timedelta) -> DataFrame:
+def _match_calls(patience: timedelta, rows: DataFrame) -> DataFrame:
     """From questions, calls and earlier matches: the matches, the timeouts and the calls still waiting."""
     asked = rows.filter("received_at IS NOT NULL").select("request_id", "received_at").distinct()
     calls = rows.filter("call_id IS NOT NULL").drop("received_at").distinct()

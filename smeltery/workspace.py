@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ from smeltery import filesystem
 
 CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -50,9 +54,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, **opti
     return spark.read.load(filesystem.without_globs(path), "parquet", schema, **options)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+def store(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path`` and return the stored rows."""
+    df.write.parquet(path, mode)
     return read_stored(df.sparkSession, path, df.schema)
 
 
@@ -73,14 +77,18 @@ def union_all(spark: SparkSession, frames: Iterable[DataFrame], schema: str) ->
     return reduce(DataFrame.union, frames, small_frame(spark, [], schema))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark plans with. For a stored table it follows from the sizes of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack one or more DataFrames by column name, with nulls for the columns that one lacks."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` in a join, going by the size of its files and the session's limit."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def run_concurrently[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, so that none leaves the cluster idle for the others.
 
     Results keep the order of ``items``. The first failure is raised once every job has ended.
