@@ -8,12 +8,13 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.errors import SPARK_ERRORS, error_message
 from smeltery.operators.prompts import starter_examples
 from smeltery.operators.runs import run_status
 from smeltery.plans.answers import answer_questions, live_model
@@ -123,7 +124,8 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     attach_gold(spark, args.lake)
     examples = spark.read.parquet(args.examples) if args.examples else starter_examples(spark)
     requests = spark.read.parquet(args.requests)
-    return answer_questions(requests, examples, live_model(args.model), args.folder, embedder=args.embedder).replies
+    options = {"embedder": args.embedder, "time_limit": timedelta(minutes=args.minutes)}
+    return answer_questions(requests, examples, live_model(args.model), args.folder, **options).replies
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -198,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("folder", help="new folder for the prompts, replies and result rows")
     options.add_argument("--model", type=resolve_name, required=True, metavar="MODULE:NAME")
     options.add_argument("--embedder", type=resolve_name, metavar="MODULE:NAME")
+    options.add_argument("--minutes", type=float, default=30, help="time limit of each statement (default: 30)")
     options.add_argument("--examples", help="Parquet table of examples (default: a small built-in bank)")
 
     command("runs", _runs).add_argument("lake", type=Lake)
@@ -215,10 +218,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
-    if result is None:
-        return
-    if args.output:
-        export_result(result, args.output, args.format)
-    else:
-        result.show(truncate=80)
+    try:
+        result = args.run(build_session(args.master), args)
+        if result is not None and args.output:
+            export_result(result, args.output, args.format)
+        elif result is not None:
+            result.show(truncate=80)
+    except (ValueError, *SPARK_ERRORS) as error:
+        raise SystemExit(f"smeltery: {error_message(error)}") from error

@@ -26,9 +26,10 @@ def deal_to_columns(df: DataFrame, rows: Column, columns: Column) -> DataFrame:
 
 
 def _one_of(df: DataFrame, count: Column) -> Column:
-    # Hashing the record, unlike a random number, sends it to the same cell when its task is retried.
-    record = F.xxhash64(*(quote(field.name) for field in df.schema if is_comparable(field.dataType)))
-    return F.pmod(record, count).cast("int")
+    # Unlike a random number, this hash sends a record to the same cell when its task is retried.
+    # The partition id spreads exact copies too.
+    values = (quote(field.name) for field in df.schema if is_comparable(field.dataType))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *values), count).cast("int")
 
 
 def _each_of(count: Column) -> Column:

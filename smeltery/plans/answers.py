@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +65,14 @@ def answer_questions(
     *,
     embedder: Embedder | None = None,
     database: str = GOLD_DATABASE,
+    time_limit: timedelta | None = None,
 ) -> Answers:
     """Route the requests, prompt ``model`` with each question, run the SQL it writes, and reply.
 
     Questions and examples are compared by their ``embedding`` columns. They are embedded from their text
     if an ``embedder`` is given or a column is missing. ``etl`` and invalid requests never reach the model,
-    and a failed statement fails only its own requests. Every step is stored below a new ``folder``.
+    and a statement that fails or runs over ``time_limit`` fails only its own requests. Every step is stored
+    below a new ``folder``.
     """
     if embedder is None and "embedding" in requests.columns and "embedding" in examples.columns:
         asked = questions(requests, "user_message", "embedding")
@@ -83,7 +86,7 @@ def answer_questions(
         extracted.selectExpr("request_id", "reply AS model_reply", "if(runs_sql, sql_text, NULL) AS sql_text"),
         f"{folder}/responses",
     )
-    results = run_statements(responses, _as_answer_rows, f"{folder}/results", database)
+    results = run_statements(responses, _as_answer_rows, f"{folder}/results", database, time_limit)
     replies = store(_replies(requests, responses, results.statements), f"{folder}/replies")
     return Answers(replies, results.rows, prompts)
 

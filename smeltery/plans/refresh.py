@@ -44,6 +44,7 @@ def refresh_lake(
     gold_source: str,
     join_map: str | Mapping | None = None,
     *,
+    keep_history: bool = False,
     check_gold: GoldCheck | None = None,
 ) -> Refresh:
     """Catalog bronze, build and catalog silver, then build and catalog gold from ``gold_source``.
@@ -54,33 +55,25 @@ def refresh_lake(
     sources = as_sources(sources)
     if gold_source not in sources:
         raise ValueError(f"The gold source {gold_source!r} is not one of {sorted(sources)}.")
+    # A bad join map is refused before any work is done.
     parse_join_map(join_map, sources)
-    bronze_tables = catalog.table_identifiers(lake.bronze_database, (BRONZE_PREFIX + name for name in sources))
 
     scans = run_concurrently(spark, lambda source: scan_auto(spark, source.path, source.layout), sources.values())
     if all(map(_is_empty, scans)):
         return Refresh(NO_DATA_REPLY)
     sources = {name: replace(sources[name], layout=scan.layout) for name, scan in zip(sources, scans)}
 
-    log = lake.log(spark)
-    run_ids = {"silver": new_run_id(), "gold": new_run_id()}
+    log, run_ids = lake.log(spark), {"silver": new_run_id(), "gold": new_run_id()}
     with log.run("crawl-bronze", NOT_APPLICABLE):
-        catalog.create_database(spark, lake.bronze_database, lake.bronze_root)
-        tables = [
-            table
-            for table, source in zip(bronze_tables, sources.values())
-            if source.layout and crawl_source(spark, source.path, table, source.layout)
-        ]
-
-    loads = bronze_to_silver(spark, sources, lake, ingest_date, join_map, run_id=run_ids["silver"])
+        tables = _catalog_bronze(spark, sources, lake)
+    loads = bronze_to_silver(
+        spark, sources, lake, ingest_date, join_map, keep_history=keep_history, run_id=run_ids["silver"]
+    )
     with log.run("crawl-silver", NOT_APPLICABLE):
-        catalog.create_database(spark, lake.silver_database, lake.silver_root)
-        tables += filter(None, run_concurrently(spark, lambda load: _catalog_silver(spark, load, lake), loads.values()))
-
+        tables += _catalog_silver(spark, loads, lake)
     with log.run("to-gold", run_ids["gold"], GOLD_TABLE) as run:
-        gold = silver_to_gold(_gold_input(spark, loads[gold_source]), lake, check_gold)
-        run.row_count = gold.products.count()
-    tables += [f"{lake.gold_database}.gold", f"{lake.gold_database}.brand_summary"]
+        run.row_count = silver_to_gold(_gold_input(spark, loads[gold_source]), lake, check_gold).products.count()
+        tables += [f"{lake.gold_database}.gold", f"{lake.gold_database}.brand_summary"]
     return Refresh("The lake is up to date.", run_ids, tables)
 
 
@@ -92,20 +85,37 @@ def _is_empty(scan: Scan) -> bool:
         return False
 
 
-def _catalog_silver(spark: SparkSession, load: Load, lake: Lake) -> str | None:
-    """Register a written table. An emptied source loses its table; an unreadable one keeps the last."""
-    table = catalog.table_identifier(lake.silver_database, load.table_name)
-    if load.stored is None:
-        if load.error is None:
+def _catalog_bronze(spark: SparkSession, sources: Mapping[str, Source], lake: Lake) -> list[str]:
+    tables = catalog.table_identifiers(lake.bronze_database, (BRONZE_PREFIX + name for name in sources))
+    catalog.create_database(spark, lake.bronze_database, lake.bronze_root)
+    return [
+        table
+        for table, source in zip(tables, sources.values())
+        if source.layout and crawl_source(spark, source.path, table, source.layout)
+    ]
+
+
+def _catalog_silver(spark: SparkSession, loads: Mapping[str, Load], lake: Lake) -> list[str]:
+    """Register the written tables. An emptied source loses its table; an unreadable one keeps its last."""
+    tables = dict(zip(catalog.table_identifiers(lake.silver_database, loads), loads.values()))
+
+    def update(table: str) -> None:
+        load = tables[table]
+        if load.stored is not None:
+            catalog.register_table(spark, table, lake.silver(load.table_name), _silver_layout(load))
+        elif load.error is None:
             catalog.unregister_table(spark, table)
-        return None
+
+    catalog.create_database(spark, lake.silver_database, lake.silver_root)
+    run_concurrently(spark, update, tables)
+    return [table for table, load in tables.items() if load.stored is not None]
+
+
+def _silver_layout(load: Load) -> Layout:
     if load.table_name.startswith("joined/"):
-        layout = Layout("parquet", load.stored.schema)
-    else:
-        by_date = StructType().add(INGEST_DATE, DateType())
-        layout = Layout("parquet", load.stored.drop(INGEST_DATE).schema, by_date, is_partitioned=True)
-    catalog.register_table(spark, table, lake.silver(load.table_name), layout)
-    return table
+        return Layout("parquet", load.stored.schema)
+    by_date = StructType().add(INGEST_DATE, DateType())
+    return Layout("parquet", load.stored.drop(INGEST_DATE).schema, by_date, is_partitioned=True)
 
 
 def _gold_input(spark: SparkSession, load: Load) -> DataFrame:

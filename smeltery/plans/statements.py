@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import batched
+from threading import Event, Thread
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +42,7 @@ _OUTCOMES = "statement_id string, sql_text string, status string, error string"
 
 
 class RefusedStatement(ValueError):
-    """A query that would run code outside Spark SQL."""
+    """Text that is not a single query, or a query that would run code outside Spark SQL."""
 
 
 @dataclass(frozen=True)
@@ -59,12 +64,17 @@ def run_sql(spark: SparkSession, sql: str, database: str = GOLD_DATABASE) -> Dat
 
 
 def run_statements(
-    statements: DataFrame, render: Callable[[DataFrame], DataFrame], folder: str, database: str = GOLD_DATABASE
+    statements: DataFrame,
+    render: Callable[[DataFrame], DataFrame],
+    folder: str,
+    database: str = GOLD_DATABASE,
+    time_limit: timedelta | None = None,
 ) -> StatementResults:
     """Run each distinct ``sql_text`` once, as a Spark job of its own, and store the results in a new ``folder``.
 
-    ``render`` brings any result to one schema. A statement that fails keeps its error and affects no
-    other. Only statement texts pass through this process, a batch at a time; result rows never do.
+    ``render`` brings any result to one schema. A statement that fails, or is cancelled for running over
+    ``time_limit``, keeps its error and affects no other. Only statement texts pass through this process,
+    a batch at a time; result rows never do.
     """
     spark = statements.sparkSession
     if filesystem.exists(spark, folder):
@@ -74,7 +84,8 @@ def run_statements(
     def execute(sql: str) -> tuple[str, str, str, str | None]:
         statement_id = hashlib.sha256(sql.encode()).hexdigest()
         try:
-            render(_plan_query(session, sql)).write.parquet(f"{folder}/rows/statement_id={statement_id}")
+            with _cancelled_after(session, time_limit):
+                render(_plan_query(session, sql)).write.parquet(f"{folder}/rows/statement_id={statement_id}")
         except (RefusedStatement, *SPARK_ERRORS) as error:
             return statement_id, sql, FAILED, error_message(error)
         return statement_id, sql, SUCCEEDED, None
@@ -104,9 +115,36 @@ def _guarded_session(spark: SparkSession, database: str) -> SparkSession:
     return session
 
 
+@contextmanager
+def _cancelled_after(session: SparkSession, time_limit: timedelta | None) -> Iterator[None]:
+    """Cancel the Spark jobs of the enclosed block once it has run for ``time_limit``."""
+    if time_limit is None:
+        yield
+        return
+    context, tag, finished = session.sparkContext, uuid.uuid4().hex, Event()
+
+    def watch() -> None:
+        finished.wait(time_limit.total_seconds())
+        # A query is a series of jobs, and one cancellation could fall between two of them.
+        while not finished.is_set():
+            context.cancelJobsWithTag(tag)
+            finished.wait(1)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def _plan_query(session: SparkSession, sql: str) -> DataFrame:
-    # spark.sql() runs commands at once. DESCRIBE QUERY runs nothing, and parses nothing but one query.
-    session.sql(f"DESCRIBE QUERY {sql}")
+    try:
+        # spark.sql() runs commands at once. DESCRIBE QUERY runs nothing, and parses nothing but one query.
+        session.sql(f"DESCRIBE QUERY {sql}")
+    except ParseException as error:
+        raise RefusedStatement(f"Not a single query: {error_message(error).partition(' SQLSTATE')[0]}") from error
     if _MAY_CALL_OUT.search(sql) and _CALLS_OUT.search(session.sql(f"EXPLAIN EXTENDED {sql}").first().plan):
         raise RefusedStatement("Queries may not run scripts or call Java methods.")
     return session.sql(sql)

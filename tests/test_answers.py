@@ -1,6 +1,7 @@
 """All questions, models and their outputs here are made up for the tests."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -44,9 +45,8 @@ def gold(frame, lake):
 
 
 def test_a_query_runs_on_its_database_and_leaves_the_session_alone(spark, gold, lake):
-    assert run_sql(
-        spark, "SELECT count(*) FROM gold WHERE model != 'drop; it'; -- done", lake.gold_database
-    ).first()[0] == 4
+    result = run_sql(spark, "SELECT count(*) FROM gold WHERE model != 'drop; it'; -- done", lake.gold_database)
+    assert result.collect() == [(4,)]
     assert spark.catalog.currentDatabase() == "default"
 
 
@@ -71,6 +71,13 @@ def test_failures_are_kept_apart_and_change_nothing(spark, frame, gold, lake, tm
     assert bag(spark.table(f"{lake.gold_database}.gold")) == bag(gold)
 
 
+def test_a_runaway_statement_is_cancelled(frame, gold, lake, new_folder):
+    endless = "SELECT max(xxhash64(id)) FROM range(0, 9000000000000000000, 1, 1)"
+    statements = frame("sql_text string", (endless,), ("SELECT 1",))
+    results = run_statements(statements, as_cells, new_folder, lake.gold_database, timedelta(seconds=8))
+    assert bag(results.statements.select("sql_text", "status")) == bag([(endless, "FAILED"), ("SELECT 1", "SUCCEEDED")])
+
+
 def test_recorded_statements_give_the_rows_that_duckdb_gives(spark, small_tables):
     connection = duckdb_over(small_tables)
     connection.execute("CREATE SCHEMA gold_db")
@@ -107,7 +114,7 @@ def test_no_requests_give_no_answers(spark, empty_tables):
     assert reports.run_sql(spark, empty_tables).isEmpty()
 
 
-def test_a_live_model_leads_to_ordered_deduplicated_rows(spark, frame, gold, lake, tmp_path):
+def test_a_live_model_leads_to_ordered_deduplicated_rows(spark, frame, gold, lake, new_folder):
     def echo_model(prompt, **settings):
         return json.dumps({"action": "query", "sql": prompt.partition(QUESTION_LABEL)[2].partition("\n")[0]})
 
@@ -118,9 +125,7 @@ def test_a_live_model_leads_to_ordered_deduplicated_rows(spark, frame, gold, lak
         (3, "query", "SELECT quantity FROM gold"),
     )
     answers = answer_questions(
-        requests, starter_examples(spark), live_model(echo_model), str(
-            tmp_path / "answers"
-        ), database=lake.gold_database
+        requests, starter_examples(spark), live_model(echo_model), new_folder, database=lake.gold_database
     )
     assert [json.loads(row.row_json) for row in answers.data_of(1).collect()] == [
         {"brand": "", "model": "Y", "profit": "4.00", "color": "RED"},

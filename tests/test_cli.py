@@ -43,6 +43,9 @@ def test_from_landed_files_to_an_answer(spark, run, write_files, tmp_path):
     run("--output", tmp_path / "export", "sql", lake, "SELECT sum(selling_price) AS revenue FROM gold")
     assert [file.read_text() for file in (tmp_path / "export").glob("*.csv")] == ["revenue\n17.00\n"]
 
+    with pytest.raises(SystemExit, match="Not a single query"):
+        run("sql", lake, "DROP TABLE gold")
+
     requests = tmp_path / "requests.parquet"
     write_table(requests, "request_id bigint, action string, user_message string", [(1, "query", "How many phones?")])
     assert "answered" in run("ask", lake, requests, tmp_path / "answers", f"--model={__name__}:counting_model")

@@ -22,9 +22,8 @@ _INCOMPLETE = [
 
 
 def _complete_questions(data_dir):
-    rows = duckdb_over(data_dir).sql(
-        f"SELECT request_id, user_message, embedding FROM ({QUESTIONS}) ORDER BY 1"
-    ).fetchall()
+    asked = f"SELECT request_id, user_message, embedding FROM ({QUESTIONS}) ORDER BY request_id"
+    rows = duckdb_over(data_dir).sql(asked).fetchall()
     return [
         row
         for row in rows
@@ -130,15 +129,11 @@ def test_the_router_copes_with_little_history(frame, new_folder, labels, expecte
 
 
 def test_learned_prices_beat_one_markdown_for_all(spark, medium_tables):
-    connection, gold = duckdb_over(medium_tables), f"({typed(SILVER_PRODUCTS)}) WHERE original_price > 0"
-    ((markdown,),) = connection.sql(
-        f"SELECT median(selling_price / original_price) FROM {gold} AND selling_price > 0 AND updated_at < '2025-03-24'"
-    ).fetchall()
-    listed = dict(
-        connection.sql(
-            f"SELECT product_id, original_price::DOUBLE FROM {gold} AND updated_at >= '2025-03-24'"
-        ).fetchall()
-    )
+    gold = f"({typed(SILVER_PRODUCTS)}) WHERE original_price > 0"
+    earlier, later = f"{gold} AND updated_at < '2025-03-24'", f"{gold} AND updated_at >= '2025-03-24'"
+    sql = duckdb_over(medium_tables).sql
+    markdown = np.median(sql(f"SELECT selling_price / original_price FROM {earlier} AND selling_price > 0").fetchall())
+    listed = dict(sql(f"SELECT product_id, original_price::DOUBLE FROM {later}").fetchall())
     rows = learning.learned_selling_price(spark, medium_tables).collect()
     assert bag([(row.product_id,) for row in rows]) == bag(list(zip(listed)))
     sold = [row for row in rows if (row.selling_price or 0) > 0]
