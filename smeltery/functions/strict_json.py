@@ -1,33 +1,53 @@
 """JSON parsing that accepts the standard and nothing else.
 
-Spark's parsers take single quotes and ``NaN`` and ignore whatever follows the first value. That
-would run SQL found in a garbled model reply, and would load half of a doubled line.
+Spark's parsers take single quotes and ``NaN`` and ignore whatever follows the first value. That would
+run SQL found in a garbled model reply, and would load half of a doubled line. Options turn off the
+first two. Against the third, a seal that holds the text's own hash is put at its end: the parser meets
+the seal in the expected place only if the text ends where its object does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL, _MISFIT = "__seal", "__misfit"
 
 
 def parse_members(text: Column, schema: DataType | str) -> Column:
-    """Read members of a JSON object. One of the wrong kind is null and leaves the others intact."""
-    return F.from_json(text, schema, {**STANDARD_SYNTAX, "columnNameOfCorruptRecord": "\0"})
+    """Read members of the first JSON value. One of the wrong kind is null and leaves the others intact."""
+    return F.from_json(text, schema, {**STANDARD_SYNTAX, "columnNameOfCorruptRecord": _MISFIT})
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object, with at most white space on either side.
+    """Whether ``text`` is exactly one JSON object, with at most white space on either side."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    found = F.get(parse_members(sealed, f"array<struct<{_SEAL}: bigint>>"), 1)[_SEAL]
+    opens_object = text.startswith("{") | text.rlike(r"^[ \t\r\n]++\{")
+    return F.when(opens_object, found.eqNullSafe(seal)).otherwise(False)
+
+
+def parse_object(text: Column, members: StructType) -> Column:
+    """A struct that starts with ``members`` if ``text`` is exactly one JSON object, else null.
 
-    The text is parsed as the first element of an array whose second element carries the text's own
-    hash. The parser finds that seal in second place only if the text ends where its object does.
+    Most texts are parsed once, with the seal as their last member. Only those that this leaves in
+    doubt, such as malformed, padded or mistyped ones, are checked and read separately.
     """
+    schema = StructType([*members]).add(_SEAL, "long").add(_MISFIT, "string")
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]"))
-    found = F.get(parse_members(sealed, "array<struct<__seal: bigint>>"), 1)["__seal"]
-    return F.when(text.rlike(r"^[ \t\r\n]*+\{"), found.eqNullSafe(seal)).otherwise(False)
+    reopened = F.left(text.cast("binary"), F.octet_length(text) - 1).cast("string")
+    sealed = F.concat(reopened, F.lit(f',"{_SEAL}":'), seal.cast("string"), F.lit("}"))
+    attempt = F.when(text.endswith("}"), F.array(parse_members(sealed, schema)))
+    settled = F.filter(attempt, lambda parsed: (parsed[_SEAL] == seal) & parsed[_MISFIT].isNull())
+    return F.coalesce(F.get(settled, 0), F.when(is_json_object(text), parse_members(text, schema)))
+
+
+def evaluated_once(parsed: Column) -> Column:
+    """``parsed``, in a form that Spark does not copy into each later filter that reads it."""
+    return F.explode(F.array(parsed))
 
 
 def string_member(member: Column) -> Column:

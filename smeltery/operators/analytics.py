@@ -115,8 +115,8 @@ def top_by_rating(gold: DataFrame, n: int = 5) -> DataFrame:
 def top_by_profit_per_brand(gold: DataFrame, n: int = 5) -> DataFrame:
     """Each brand's most profitable products, showing colour variants once.
 
-    Spark applies the limit on ``place`` in every task before it shuffles by brand, so a dominant
-    brand sends ``n`` rows per task.
+    For ``n`` up to 1,000, Spark applies the limit in every task before it shuffles by brand, so a
+    dominant brand sends ``n`` rows per task.
     """
     variants = dedupe_by_key(
         gold.filter("profit IS NOT NULL").select("brand", "product_id", "model", "color", "profit"),

@@ -19,7 +19,10 @@ _REMEMBERED_PROMPTS = 1024
 
 
 class LanguageModel(Protocol):
-    """Anything picklable that completes a prompt. It runs on the executors, from several threads."""
+    """Anything picklable that completes a prompt.
+
+    Each task gets its own copy and calls it from several threads, so it may open a client on first use.
+    """
 
     def __call__(self, prompt: str, *, temperature: float, max_tokens: int) -> str:
         """Return the model's text, or raise."""

@@ -12,6 +12,7 @@ from smeltery.functions.numbers import decimal_sql
 from smeltery.functions.sql_text import quote
 from smeltery.operators.cleaning import clean
 
+# The columns of the gold table, in order, and the types of its measures.
 MONEY = "decimal(18,2)"
 PRODUCT_KEY = ("product_id",)
 LABELS = ("brand", "model", "color", "memory", "storage")

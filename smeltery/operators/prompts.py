@@ -9,6 +9,7 @@ from smeltery.operators.products import OFFER_COLUMNS
 from smeltery.operators.retrieval import nearest_examples
 from smeltery.workspace import small_frame
 
+# The labels by which a model finds its input in a prompt, and the fields that it is shown of an example.
 QUESTION_LABEL = "User question: "
 FIGURES_LABEL = "Figures: "
 EXAMPLE_FIELDS = ("example_input_question", "brand", "model", "profit")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from smeltery.functions.strict_json import is_json_object, parse_members, string_member
+from smeltery.functions.strict_json import evaluated_once, parse_object, string_member
 from smeltery.functions.times import seconds_between
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.operators.requests import ROUTE
@@ -13,6 +14,8 @@ from smeltery.operators.requests import ROUTE
 # How the front end expects the reply to a failed model call to begin.
 ERROR_PREFIX = "Error calling LLM: "
 
+_MEMBERS = StructType([StructField(name, VariantType()) for name in ("action", "sql", "reply")])
+
 
 def error_reply() -> Column:
     """The reply for a call with an ``error_text``, else null."""
@@ -26,17 +29,16 @@ def extract_responses(outputs: DataFrame) -> DataFrame:
     so its SQL never runs. ``kind`` tells ``sql``, ``chat``, ``unparsed`` and ``model_error`` apart.
     """
     text = F.col("output_text")
-    is_read = F.col("error_text").isNull() & is_json_object(text)
-    members = parse_members(text, "action variant, sql variant, reply variant")
+    members = F.when(F.col("error_text").isNull(), parse_object(text, _MEMBERS))
 
     def member(name: str, fallback: Column) -> Column:
-        return F.when(F.col("_is_read"), string_member(F.col(f"_members.{name}"))).otherwise(fallback)
+        return F.when(F.col("_members").isNull(), fallback).otherwise(string_member(F.col(f"_members.{name}")))
 
     kind = """
-        CASE WHEN error_text IS NOT NULL THEN 'model_error' WHEN NOT _is_read THEN 'unparsed'
+        CASE WHEN error_text IS NOT NULL THEN 'model_error' WHEN _members IS NULL THEN 'unparsed'
              WHEN runs_sql THEN 'sql' ELSE 'chat' END"""
     return (
-        outputs.withColumns({"_is_read": is_read, "_members": members})
+        outputs.withColumn("_members", evaluated_once(members))
         .withColumns(
             {
                 "action": member("action", F.lit("chat")),
@@ -46,7 +48,7 @@ def extract_responses(outputs: DataFrame) -> DataFrame:
         )
         .withColumn("runs_sql", F.expr("(action = 'query' AND sql_text != '') IS TRUE"))
         .withColumn("kind", F.expr(kind))
-        .drop("output_text", "error_text", "_is_read", "_members")
+        .drop("output_text", "error_text", "_members")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.sql_text import literal, quote
 
+# The front end shows rows that agree in these columns once.
 RESULT_KEY = ("brand", "model", "profit")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from smeltery.sources.run_log import RunLog
 from smeltery.workspace import scratch_folder
 
+# The names under which users and the model find the tables.
 BRONZE_PREFIX = "bronze_"
 GOLD_DATABASE = "gold_db"
 

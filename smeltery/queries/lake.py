@@ -1,6 +1,7 @@
 """Reports that build part of a lake from the input tables and return what was stored.
 
-Each run builds in a fresh folder of the cluster's scratch space.
+Each run builds in a fresh folder of the cluster's scratch space. Its tables are cataloged under the default
+database names, so do not run these reports against a metastore that holds a lake of those names.
 """
 
 from __future__ import annotations

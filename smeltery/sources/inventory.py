@@ -63,6 +63,8 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.read.load(filesystem.without_globs(root), "binaryFile", recursiveFileLookup=True)
         .filter(f"length > 0 AND {is_visible_sql(spark, root)}")
+        # Spark plans tasks by file size, but a listing costs the same for any size.
+        .coalesce(spark.sparkContext.defaultParallelism)
         .selectExpr(
             f"{object_key} AS object_key",
             f"substring_index({object_key}, '/', 1) AS source_name",

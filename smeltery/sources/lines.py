@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType, VariantType
+from pyspark.sql.types import DecimalType, StructType, VariantType
 
 from smeltery import filesystem
 from smeltery.functions.numbers import decimal_sql
 from smeltery.functions.sql_text import distinct_names, quote
-from smeltery.functions.strict_json import is_json_object, parse_members
+from smeltery.functions.strict_json import evaluated_once, parse_object
 from smeltery.sources.inventory import is_visible_sql, object_key_sql
 
 OBJECT_KEY = "_object_key"
 CORRUPT_RECORD = "_corrupt_record"
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# Most lines are settled by their first byte, without a pattern match.
+_IS_NOT_BLANK = r"(value >= '!' OR value RLIKE '[^ \t\r]')"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +26,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def data_lines(text: DataFrame, path: str) -> DataFrame:
     """Leave blank lines and hidden files out of a text scan or stream of ``path``."""
-    return text.filter(rf"value RLIKE '[^ \t\r]' AND {is_visible_sql(text.sparkSession, path)}")
+    return text.filter(f"{_IS_NOT_BLANK} AND {is_visible_sql(text.sparkSession, path)}")
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, root: str) -> DataFrame:
@@ -33,25 +35,22 @@ def parse_json_lines(lines: DataFrame, schema: StructType, root: str) -> DataFra
     A line that is not exactly one JSON object has null members and its text in ``_corrupt_record``.
     Decimal members take numbers or numeric text; Spark's own reader would take ``"1,2"`` for 12.
     """
+    is_decimal = [isinstance(field.dataType, DecimalType) for field in schema]
+    members = StructType()
+    for field, read_exactly in zip(schema, is_decimal):
+        members.add(field.name, VariantType() if read_exactly else field.dataType)
     line = F.col("value")
-    names = distinct_names(schema.names, taken=[OBJECT_KEY, CORRUPT_RECORD])
-    kinds = [VariantType() if isinstance(field.dataType, DecimalType) else field.dataType for field in schema]
-    as_written = StructType([StructField(*member) for member in zip(schema.names, kinds)])
-    as_columns = StructType([StructField(*column) for column in zip(names, kinds)])
-
-    def column(name: str, field: StructField) -> str:
-        value = f"record.{quote(name)}"
-        if isinstance(field.dataType, DecimalType):
-            value = decimal_sql(value, field.dataType.simpleString())
-        return f"{value} AS {quote(name)}"
-
-    object_key = F.expr(object_key_sql(lines.sparkSession, root))
-    return (
-        lines.select(object_key.alias(OBJECT_KEY), line, is_json_object(line).alias("is_object"))
-        .select(
-            OBJECT_KEY,
-            F.when(F.col("is_object"), parse_members(line, as_written).cast(as_columns)).alias("record"),
-            F.when(~F.col("is_object"), line).alias(CORRUPT_RECORD),
-        )
-        .selectExpr(OBJECT_KEY, *map(column, names, schema), CORRUPT_RECORD)
+    parsed = lines.select(
+        F.expr(object_key_sql(lines.sparkSession, root)).alias(OBJECT_KEY),
+        line,
+        evaluated_once(parse_object(line, members)).alias("record"),
     )
+
+    # Members are taken by position, because Spark cannot tell names apart that differ only in case.
+    names = distinct_names(parsed.schema["record"].dataType.names, taken=[OBJECT_KEY, CORRUPT_RECORD])
+    flat = parsed.selectExpr(OBJECT_KEY, "if(record IS NULL, value, NULL)", "record.*")
+    columns = (
+        f"{decimal_sql(name, field.dataType.simpleString())} AS {name}" if read_exactly else name
+        for name, field, read_exactly in zip(map(quote, names), schema, is_decimal)
+    )
+    return flat.toDF(OBJECT_KEY, CORRUPT_RECORD, *names).selectExpr(OBJECT_KEY, *columns, CORRUPT_RECORD)

@@ -97,7 +97,8 @@ class MergedTable(VersionedTable):
 
     Up to ``rewrite_bytes``, a merge rewrites the table. A larger table stores just the delivery's
     resolved rows, and readers apply them. Once these change sets reach ``change_share`` of the table,
-    the next merge folds them in. The cost of merging so follows the deliveries, not the table.
+    the next merge folds them in. Writing then costs in proportion to the deliveries, not the table, at
+    the price of a join for readers while changes are pending.
     """
 
     def __init__(

@@ -53,11 +53,3 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert result.columns == list(expected.columns)
         assert_same_rows(result, expected.fetchall())
-
-
-def duckdb_result(connection: duckdb.DuckDBPyConnection, sql: str) -> list[tuple] | None:
-    """The rows of a single query, or ``None`` for anything that fails or is not one."""
-    try:
-        return connection.sql(f"SELECT * FROM ({sql.rstrip(';')})").fetchall()
-    except duckdb.Error:
-        return None

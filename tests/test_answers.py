@@ -2,8 +2,10 @@
 
 import json
 from datetime import timedelta
+from functools import cache
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -16,8 +18,8 @@ from smeltery.plans.gold import publish, publish_brand_insights
 from smeltery.plans.statements import RefusedStatement, as_cells, run_sql, run_statements
 from smeltery.queries import questions as reports
 from smeltery.queries.products_sql import GOLD_PRODUCTS
-from smeltery.queries.questions_sql import EXTRACT_RESPONSES
-from tests.comparing import bag, duckdb_over, duckdb_result
+from smeltery.queries.questions_sql import EXTRACT_RESPONSES, QUESTIONS
+from tests.comparing import bag, duckdb_over
 
 _COMMANDS = [
     "DROP TABLE gold",
@@ -78,19 +80,49 @@ def test_a_runaway_statement_is_cancelled(frame, gold, lake, new_folder):
     assert bag(results.statements.select("sql_text", "status")) == bag([(endless, "FAILED"), ("SELECT 1", "SUCCEEDED")])
 
 
-def test_recorded_statements_give_the_rows_that_duckdb_gives(spark, small_tables):
-    connection = duckdb_over(small_tables)
+def _duckdb_with_gold(data_dir):
+    connection = duckdb_over(data_dir)
     connection.execute("CREATE SCHEMA gold_db")
     for name in ("gold", "gold_db.gold"):
         connection.execute(f"CREATE TABLE {name} AS {GOLD_PRODUCTS}")
-    expected = []
+    return connection
+
+
+@cache
+def _duckdb_cells(connection, sql):
+    """The rows of a single query as text by column, or ``None`` for anything that fails or is not one."""
+    try:
+        result = connection.sql(f"SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({sql.rstrip(';')})")
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    except duckdb.Error:
+        return None
+
+
+def test_recorded_statements_give_the_rows_that_duckdb_gives(spark, small_tables):
+    connection, expected = _duckdb_with_gold(small_tables), []
     for (sql,) in connection.sql(f"SELECT DISTINCT sql_text FROM ({EXTRACT_RESPONSES}) WHERE runs_sql").fetchall():
-        rows = duckdb_result(connection, sql)
-        cells = ["|".join("" if value is None else str(value) for value in row) for row in rows or []]
+        rows = _duckdb_cells(connection, sql)
+        cells = ["|".join(row.values()) for row in rows or []]
         expected += [(sql, "FAILED" if rows is None else "SUCCEEDED", text) for text in cells or [None]]
     assert bag(reports.run_sql(spark, small_tables)) == bag(expected)
 
 
+def test_recorded_answers_match_answering_one_by_one(spark, small_tables):
+    connection, expected = _duckdb_with_gold(small_tables), []
+    last_calls = f"""
+        SELECT request_id, reply, if(runs_sql, sql_text, NULL)
+        FROM ({QUESTIONS}) JOIN ({EXTRACT_RESPONSES}) USING (request_id)
+        QUALIFY call_id = max(call_id) OVER (PARTITION BY request_id)"""
+    for request_id, reply, sql in connection.sql(last_calls).fetchall():
+        rows = _duckdb_cells(connection, sql) if sql else None
+        outcome = "chat" if sql is None else "failed" if rows is None else "answered"
+        if rows and rows[0].keys() >= {"brand", "model", "profit"}:
+            rows = {(row["brand"], row["model"], row["profit"]) for row in rows}
+        expected.append((request_id, 200, outcome, reply, len(rows or [])))
+    replies = reports.answer_questions(spark, small_tables)
+    assert bag(replies.filter("outcome IN ('chat', 'failed', 'answered')")) == bag(expected)
+
+
 def test_recorded_outputs_answer_every_kind_of_request(spark, awkward_tables):
     assert bag(reports.answer_questions(spark, awkward_tables)) == bag(
         [

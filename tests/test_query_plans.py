@@ -56,6 +56,11 @@ def test_versions_are_combined_and_long_remarks_dropped_before_the_shuffle(spark
     assert "trim(remarks" not in plan and "remarks" not in ranked[ranked.index(") Sort") :]
 
 
+def test_a_filter_does_not_parse_model_outputs_again(spark, small_tables, plan_of):
+    responses = REPORTS["extract_responses"](spark, small_tables)
+    assert plan_of(responses.filter("runs_sql")).count("from_json") == plan_of(responses).count("from_json")
+
+
 def test_rankings_are_cut_in_each_task(spark, small_tables, plan_of):
     gold = REPORTS["gold_products"](spark, small_tables)
     assert "TakeOrderedAndProject" in plan_of(analytics.top_by_price(gold))

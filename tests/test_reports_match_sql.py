@@ -1,23 +1,36 @@
 """Every report that SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from smeltery.cli import REPORTS
-from smeltery.queries import learning
+from smeltery.queries import cleaning_sql, lake_sql, products_sql, quality_sql, questions_sql, runs_sql
 from tests.comparing import assert_matches_sql
 
+# A report's SQL is the constant of the same name in capitals.
 STATED_IN_SQL = {
-    name: sql
-    for name, report in REPORTS.items()
-    if report.__module__ != learning.__name__
-    and (sql := getattr(import_module(f"{report.__module__}_sql"), name.upper(), None))
+    name: getattr(module, name.upper())
+    for module in (cleaning_sql, lake_sql, products_sql, quality_sql, questions_sql, runs_sql)
+    for name in REPORTS
+    if hasattr(module, name.upper())
 }
+_SHARING_THE_CATALOG = {"publish_gold", "refresh_lake", "silver_to_gold", "spec_cube"}
+
+
+@pytest.fixture(scope="module", params=["small_tables", "awkward_tables", "empty_tables"])
+def comparisons(spark, request):
+    """The comparison of each report, started side by side because tiny jobs leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(REPORTS[name](spark, data_dir), STATED_IN_SQL[name], data_dir)
+
+    with ThreadPoolExecutor(3) as together, ThreadPoolExecutor(1) as in_turn:
+        pools = {name: in_turn if name in _SHARING_THE_CATALOG else together for name in STATED_IN_SQL}
+        yield {name: pool.submit(compare, name) for name, pool in pools.items()}
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_report_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(REPORTS[name](spark, data_dir), STATED_IN_SQL[name], data_dir)
+def test_report_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -24,6 +24,11 @@ _OUTPUTS = [
     '{"action":"query","sql":"SELECT 1","n":01}',
     '{"action":"query","sql":"SELECT\t1"}',
     '{"action":"query","sql":"SELECT 1"',
+    '{"action":"query","sql":"SELECT 1"}}',
+    '{"action":"query","notes":{"sql":"SELECT 1"}',
+    '{"action":"query","sql":"SELECT 1}',
+    '[{"action":"query","sql":"SELECT 1"}',
+    '{"action":"query","sql":"SELECT 1","__seal":"x"}',
     '{action:"query"}',
     "{'action':'query','sql':'SELECT 1'}",
     '```json\n{"action":"query","sql":"SELECT 1"}\n```',
