@@ -24,10 +24,13 @@ def fit_price_model(gold: DataFrame, path: str) -> None:
     unexplained = gold.filter("selling_price > 0 AND original_price > 0").withColumn(
         "_log_ratio", F.expr("ln(selling_price) - ln(original_price)")
     )
+    # In steps of 0.1%, a level's ratios are a histogram of bounded size however many products it has, and
+    # the median does not depend on how they are partitioned.
+    median = F.expr("median(floor(_log_ratio * 1000 + 0.5)) / 1000 AS effect")
     for name, columns in FACTORS.items():
         medians = (
             unexplained.groupBy(_slot(columns))
-            .agg(F.percentile_approx("_log_ratio", 0.5, 1000).alias("effect"), F.count("*").alias("products"))
+            .agg(median, F.count("*").alias("products"))
             .filter(F.col("products") >= _MIN_PRODUCTS)
         )
         effects = store(medians.drop("products"), f"{path}/{name}")

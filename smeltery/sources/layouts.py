@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 import csv
-import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    NullType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from smeltery import filesystem
+from smeltery.errors import SPARK_ERRORS, error_message
 from smeltery.functions.sql_text import distinct_names
-from smeltery.functions.strict_json import is_json_object, parse_members
+from smeltery.sources import json_shapes
 from smeltery.sources.inventory import file_inventory, iso_date_sql, object_key_sql
 from smeltery.sources.lines import read_text
 
@@ -37,6 +25,10 @@ _PARQUET_SIGNATURE = b"PAR1"
 FolderChain = tuple[tuple[str | None, bool], ...]
 
 
+class UnreadableSource(ValueError):
+    """A source whose files are damaged or of mixed formats."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How the files of one table are to be read."""
@@ -60,29 +52,31 @@ def detect_layout(spark: SparkSession, path: str) -> Layout | None:
     sample = filesystem.first_data_file(spark, path)
     if sample is None:
         return None
-    if filesystem.leading_bytes(spark, sample.path, len(_PARQUET_SIGNATURE)) == _PARQUET_SIGNATURE:
+    try:
+        if filesystem.leading_bytes(spark, sample.path, len(_PARQUET_SIGNATURE)) != _PARQUET_SIGNATURE:
+            return text_layout(spark, path)
         files = spark.read.options(**PARQUET_OPTIONS).parquet(filesystem.without_globs(path))
-        return Layout("parquet", files.schema)
-    return text_layout(spark, path)
+    except (csv.Error, *SPARK_ERRORS) as error:
+        raise UnreadableSource(error_message(error)) from error
+    return Layout("parquet", files.schema)
 
 
 def text_layout(spark: SparkSession, path: str, file_format: str | None = None) -> Layout:
     """Describe a source of text files in one distributed pass, detecting the format unless it is given."""
-    members: DataType = NullType()
+    shape = StructType()
     headers: Counter[str] = Counter()
     chains: set[FolderChain] = set()
     for kind in _kinds_of_file(spark, path).toLocalIterator():
-        if kind.members != "VOID":
-            members = _widen(members, _parse_shape(kind.members))
+        chains.add(tuple(map(tuple, kind.folders)))
+        if kind.shape is not None:
+            file_format = file_format or "json"
+            shape = json_shapes.widen(shape, json_shapes.parse_shape(kind.shape))
         if kind.header is not None:
             headers[kind.header] += kind.files
-        chains.add(tuple(map(tuple, kind.folders)))
-
-    has_objects = isinstance(members, StructType)
-    if file_format == "json" or (file_format is None and has_objects):
-        fields = [StructField(member.name, _readable(member.dataType)) for member in members] if has_objects else []
-        return _with_folders(Layout("json", StructType(fields)), chains)
-    return _with_folders(_csv_layout(headers), chains)
+    if any(header.startswith(_PARQUET_SIGNATURE.decode()) for header in headers):
+        raise UnreadableSource("Parquet files lie among the text files.")
+    layout = Layout("json", json_shapes.as_schema(shape)) if file_format == "json" else _csv_layout(headers)
+    return _with_folders(layout, chains)
 
 
 def with_folder_columns(spark: SparkSession, path: str, layout: Layout) -> Layout:
@@ -95,25 +89,15 @@ def with_folder_columns(spark: SparkSession, path: str, layout: Layout) -> Layou
 
 def _kinds_of_file(spark: SparkSession, path: str) -> DataFrame:
     """The distinct combinations of JSON shape, CSV header and folder chain, with their numbers of files."""
-    line = F.col("value")
-    # A variant cannot hold a member name twice. Zipping the members with nothing drops the repeats.
-    members = F.map_zip_with(parse_members(line, "map<string, variant>"), F.create_map(), lambda _, v, __: v)
-    record = F.coalesce(F.try_parse_json(line), F.to_variant_object(members), F.parse_json(F.lit("{}")))
+    position = "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"
+    header = F.expr("if(shape IS NULL, make_valid_utf8(first_line), NULL) AS header")
+    folders = _folder_chain(object_key_sql(spark, path, "file_path")).alias("folders")
     return (
         read_text(spark, path)
-        .select(
-            "_metadata.file_path",
-            line,
-            F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"),
-            F.when(is_json_object(line), record).alias("record"),
-        )
+        .selectExpr("_metadata.file_path", "value", position)
         .groupBy("file_path")
-        .agg(F.schema_of_variant_agg("record").alias("members"), F.min_by(line, "position").alias("first_line"))
-        .groupBy(
-            "members",
-            F.expr("if(members = 'VOID', first_line, NULL) AS header"),
-            _folder_chain(object_key_sql(spark, path, "file_path")).alias("folders"),
-        )
+        .agg(json_shapes.shape_of(F.col("value")).alias("shape"), F.min_by("value", "position").alias("first_line"))
+        .groupBy("shape", header, folders)
         .agg(F.count("*").alias("files"))
     )
 
@@ -150,42 +134,3 @@ def _csv_layout(headers: Counter[str]) -> Layout:
     strays = dict.fromkeys(name for header in parsed for name in header if name and name not in names)
     schema = StructType([StructField(name, StringType()) for name in distinct_names(names)])
     return Layout("csv", schema, stray_columns=tuple(strays))
-
-
-def _parse_shape(shape: str) -> DataType:
-    """Read the output of ``schema_of_variant_agg``, which writes OBJECT for STRUCT outside quoted names."""
-    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape))
-
-
-def _widen(one: DataType, other: DataType) -> DataType:
-    """A type that holds the JSON values of both."""
-    if isinstance(one, NullType) or one == other:
-        return other
-    if isinstance(other, NullType):
-        return one
-    if isinstance(one, NumericType) and isinstance(other, NumericType):
-        return DoubleType()
-    if isinstance(one, ArrayType) and isinstance(other, ArrayType):
-        return ArrayType(_widen(one.elementType, other.elementType))
-    if isinstance(one, StructType) and isinstance(other, StructType):
-        members: dict[str, DataType] = {}
-        for member in (*one, *other):
-            members[member.name] = _widen(members.get(member.name, NullType()), member.dataType)
-        return StructType([StructField(name, members[name]) for name in sorted(members)])
-    return StringType()
-
-
-def _readable(shape: DataType) -> DataType:
-    """The column type for a shape: fractions are doubles, and mixed or never-set values are text."""
-    if isinstance(shape, StructType) and shape.names != distinct_names(shape.names):
-        # Members that Spark could not tell apart stay JSON text.
-        return StringType()
-    if isinstance(shape, StructType):
-        # Parquet cannot store a struct without fields, so an object that is always {} gets a null one.
-        fields = [StructField(member.name, _readable(member.dataType)) for member in shape]
-        return StructType(fields or [StructField("_empty", StringType())])
-    if isinstance(shape, ArrayType):
-        return ArrayType(_readable(shape.elementType))
-    if isinstance(shape, DecimalType):
-        return DoubleType()
-    return StringType() if isinstance(shape, (NullType, VariantType)) else shape

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import filesystem
-from smeltery.errors import SPARK_ERRORS, error_message
 from smeltery.sources.inventory import folder_column_sql, is_visible_sql, object_key_sql
-from smeltery.sources.layouts import PARQUET_OPTIONS, Layout, detect_layout, text_layout
+from smeltery.sources.layouts import PARQUET_OPTIONS, Layout, UnreadableSource, detect_layout, text_layout
 from smeltery.sources.lines import OBJECT_KEY, parse_json_lines, read_text
 from smeltery.workspace import as_struct, run_concurrently, small_frame, union_all
 
@@ -42,7 +41,10 @@ def scan_parquet(
 ) -> DataFrame:
     """Read Parquet files under the union of their schemas. Folder names add no columns."""
     files = spark.read.load(filesystem.without_globs(path), "parquet", schema, **PARQUET_OPTIONS)
-    return files.selectExpr(f"{object_key_sql(spark, root or path)} AS {OBJECT_KEY}", *_data_columns(files))
+    if OBJECT_KEY in files.columns:
+        # Rows that were ingested from text files keep the name of their original file.
+        return files
+    return files.selectExpr(f"{object_key_sql(spark, root or path)} AS {OBJECT_KEY}", "*")
 
 
 def scan_json(
@@ -89,9 +91,9 @@ def scan_auto(spark: SparkSession, path: str, layout: Layout | None = None) -> S
     """
     try:
         layout = layout or detect_layout(spark, path)
-    except SPARK_ERRORS as error:
-        logger.warning("Skipping the unreadable source at %s: %s", path, error_message(error))
-        return Scan(error=error_message(error))
+    except UnreadableSource as error:
+        logger.warning("Skipping the unreadable source at %s: %s", path, error)
+        return Scan(error=str(error))
     if layout is None:
         logger.warning("Skipping the source at %s: no data files", path)
         return Scan()
@@ -120,10 +122,6 @@ def folder_report(scanned: DataFrame, *measures: Column) -> DataFrame:
     return scanned.groupBy(folder).agg(F.count("*").alias("row_count"), *measures, column_count)
 
 
-def _data_columns(files: DataFrame) -> list[str]:
-    return [f"* EXCEPT ({OBJECT_KEY})" if OBJECT_KEY in files.columns else "*"]
-
-
 def _declared_or_discovered(
     spark: SparkSession,
     path: str,

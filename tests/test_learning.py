@@ -148,9 +148,20 @@ def test_typos_are_spotted_without_bending_the_model(frame, new_folder):
     gold = to_gold(frame("brand string, selling_price int, original_price int", *rows, *[("B", 50, 100)] * 20))
     prices.fit_price_model(gold, new_folder)
     suspects = prices.suspect_prices(prices.predict_prices(gold, new_folder))
-    assert_same_rows(
-        suspects.select("suspicion", "predicted_price"), [("too_high", 80.0), ("too_low", 80.0), ("missing", 80.0)]
+    likely = pytest.approx(80, rel=0.001)
+    assert dict(suspects.select("suspicion", "predicted_price").collect()) == dict.fromkeys(
+        ["too_high", "too_low", "missing"], likely
     )
+    assert suspects.count() == 3
+
+
+def test_the_price_model_does_not_depend_on_partitioning(spark, new_folder):
+    offers = spark.range(30_000).selectExpr("string(id % 3) AS brand", "1000 AS original_price", "id AS selling_price")
+    effects = []
+    for partitions in (1, 7):
+        prices.fit_price_model(to_gold(offers.repartition(partitions)), f"{new_folder}/{partitions}")
+        effects.append(bag(spark.read.parquet(f"{new_folder}/{partitions}", recursiveFileLookup=True)))
+    assert effects[0] == effects[1]
 
 
 def test_without_training_rows_the_list_price_is_predicted(frame, new_folder):

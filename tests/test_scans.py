@@ -1,16 +1,17 @@
 """The files here are made up for the tests, and some are corrupted on purpose."""
 
 import gzip
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from smeltery.sources.inventory import file_inventory, has_data, list_sources
-from smeltery.sources.layouts import detect_layout
+from smeltery.sources.layouts import UnreadableSource, detect_layout, text_layout
 from smeltery.sources.scans import folder_report, scan_auto, scan_csv, scan_json, scan_parquet, source_report
 from tests.awkward import write_table
-from tests.comparing import bag
+from tests.comparing import assert_same_rows, bag
 
 
 def test_inventory_lists_only_data_files(spark, write_files):
@@ -73,6 +74,19 @@ def test_json_types_are_discovered_from_all_files(spark, write_files):
     }
 
 
+def test_ids_beyond_bigint_keep_every_digit(spark, write_files):
+    root = write_files({"a": '{"id":18446744073709551615,"n":2.0}\n{"id":1,"n":1}', "b": '{"id":2,"n":3}'})
+    assert_same_rows(
+        scan_json(spark, root).select("id", "n"), [(Decimal(2**64 - 1), 2.0), (Decimal(1), 1.0), (Decimal(2), 3.0)]
+    )
+
+
+def test_json_members_may_have_any_name(spark, write_files):
+    names = ["select", "null", "1st", "é", "a`b", "value", "record", "it's"]
+    rows = scan_json(spark, write_files({"a": json.dumps(dict.fromkeys(names, 1))}))
+    assert rows.first().asDict() == {"_object_key": "a", **dict.fromkeys(names, 1), "_corrupt_record": None}
+
+
 def test_json_members_that_differ_in_case_are_both_kept(spark, write_files):
     rows = scan_json(spark, write_files({"a": '{"Name":"x","name":"y"}'}))
     assert rows.select("Name", "name_1").collect() == [("x", "y")]
@@ -124,3 +138,11 @@ def test_formats_are_told_by_content(spark, write_files, tmp_path):
         ]
     )
     assert scan_auto(spark, f"{root}/broken").error
+
+
+def test_parquet_among_text_files_is_unreadable_whichever_is_met_first(spark, write_files, tmp_path):
+    root = write_files({"notes.txt": "a\n1\n"})
+    write_table(tmp_path / "files" / "rows", "id int", [(1,)])
+    assert scan_auto(spark, root).error
+    with pytest.raises(UnreadableSource):
+        text_layout(spark, root)
