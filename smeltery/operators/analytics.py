@@ -18,18 +18,19 @@ PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # Exact totals that can be added up again, and the published figures that follow from them.
 _TOTALS = {
     "products": "count(*)",
-    "revenue": "sum(selling_price)",
+    "price_sum": "sum(selling_price)",
+    "price_count": "count(selling_price)",
     "profit_sum": "sum(profit)",
     "profit_count": "count(profit)",
     "rating_sum": "sum(rating)",
     "rating_count": "count(rating)",
 }
-_FIGURES = (
-    "products",
-    "cast(revenue AS decimal(28,2)) AS revenue",
-    "try_divide(double(profit_sum), profit_count) AS avg_profit",
-    "try_divide(double(rating_sum), rating_count) AS avg_rating",
-)
+_FIGURES = {
+    "products": "products",
+    "revenue": "if(price_count > 0, cast(price_sum AS decimal(28,2)), NULL)",
+    "avg_profit": "try_divide(double(profit_sum), profit_count)",
+    "avg_rating": "try_divide(double(rating_sum), rating_count)",
+}
 
 
 def filter_by_rating(gold: DataFrame, above: float | Decimal = 4.5) -> DataFrame:
@@ -49,9 +50,31 @@ def _totals(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gold.groupBy(*keys).agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()))
 
 
+def _added_up() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
+
+
+def brand_totals(gold: DataFrame) -> DataFrame:
+    """The exact sums and counts behind each brand's figures."""
+    return _totals(gold, ["brand"])
+
+
+def adjust_brand_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The totals after some products have been removed and others added. An emptied brand disappears."""
+    debits = brand_totals(removed).selectExpr("brand", *(f"-{name} AS {name}" for name in _TOTALS))
+    credits = brand_totals(added)
+    entries = totals.select(credits.columns).union(debits).union(credits)
+    return entries.groupBy("brand").agg(*_added_up()).filter("products > 0")
+
+
+def with_figures(totals: DataFrame) -> DataFrame:
+    """Add the published figures to a table of totals."""
+    return totals.withColumns({name: F.expr(figure) for name, figure in _FIGURES.items()})
+
+
 def brand_summary(gold: DataFrame) -> DataFrame:
     """Product count, revenue, mean profit and mean rating per brand. Sums and means skip nulls."""
-    return _totals(gold, ["brand"]).selectExpr("brand", *_FIGURES)
+    return with_figures(brand_totals(gold)).selectExpr("brand", *_FIGURES)
 
 
 def revenue_by_brand(gold: DataFrame) -> DataFrame:
@@ -75,12 +98,8 @@ def spec_cube(gold: DataFrame, dimensions: Sequence[str] = SPEC_DIMENSIONS) -> D
     Subtotals are added up from the finest groups, so products are not expanded once per subset.
     """
     subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    return (
-        _totals(gold, dimensions)
-        .cube(*dimensions)
-        .agg(subset.alias("grouped_by"), *(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
-        .selectExpr("grouped_by", *dimensions, *_FIGURES)
-    )
+    subtotals = _totals(gold, dimensions).cube(*dimensions).agg(subset.alias("grouped_by"), *_added_up())
+    return with_figures(subtotals).selectExpr("grouped_by", *dimensions, *_FIGURES)
 
 
 def _best_first(measure: str) -> list[Column]:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import analytics
-from smeltery.operators.cleaning import tidy
+from smeltery.operators.cleaning import select_schema, tidy
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.operators.products import GOLD_COLUMNS, LABELS, MEASURE_TYPES, PRODUCT_KEY, to_gold
 from smeltery.plans.lake import Lake
 from smeltery.sources.versioned import MergedTable, VersionedTable
-from smeltery.workspace import run_concurrently, store
+from smeltery.workspace import materialize, run_concurrently, store
 
 _MEASURE_TEXTS = {f"{name}_text": name for name in MEASURE_TYPES}
 
@@ -47,18 +47,33 @@ class LiveContacts:
 class LiveGold:
     """A gold table with the newest version of each product, and a brand summary kept in step with it.
 
-    The table also stores each measure's source text, which settles ties between equally new versions.
+    The table also stores each measure's source text, which settles ties between equally new versions. The
+    summary also stores its exact totals, and the revision of the table that they describe.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake):
-        self._products = MergedTable(spark, lake.gold("live_products"), PRODUCT_KEY, self._newest_versions)
+    def __init__(self, spark: SparkSession, lake: Lake, **table_options: float):
+        path = lake.gold("live_products")
+        self._products = MergedTable(spark, path, PRODUCT_KEY, self._newest_versions, **table_options)
         self._summary = VersionedTable(spark, lake.gold("live_brand_summary"))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge rows of the raw phone feed, then summarise the stored table."""
-        rows = tidy(delivery).selectExpr("*", *(f"string({name}) AS {text}" for text, name in _MEASURE_TEXTS.items()))
-        self._products.merge(to_gold(rows, carry=["updated_at", *_MEASURE_TEXTS]))
-        self._summary.replace(analytics.brand_summary(self._products.read()))
+        """Merge rows of the raw phone feed, and adjust the summary by the products that they touch.
+
+        The summary is added up afresh only when the table has just been rewritten anyway, or when an
+        earlier merge stopped before it could be updated.
+        """
+        texts = (f"string({name}) AS {text}" for text, name in _MEASURE_TEXTS.items())
+        rows = to_gold(tidy(delivery).selectExpr("*", *texts), carry=["updated_at", *_MEASURE_TEXTS])
+        earlier_revision = self._products.revision()
+        self._products.merge(rows)
+
+        if self._products.is_compact() or self._summarised_revision() != earlier_revision:
+            totals = analytics.brand_totals(self._products.read())
+        else:
+            before = materialize(self._products.read_keys_of(rows, before_last_change=True), "touched-products")
+            after = self._newest_versions(before.unionByName(rows))
+            totals = analytics.adjust_brand_totals(self._summary.read(), removed=before, added=after)
+        self._summary.replace(analytics.with_figures(totals).withColumn("revision", F.lit(self._products.revision())))
 
     def products(self) -> DataFrame:
         """One row per product, with the ``updated_at`` of its version."""
@@ -66,7 +81,11 @@ class LiveGold:
 
     def brand_summary(self) -> DataFrame:
         """The figures of each brand that has a product now."""
-        return self._summary.read_or_empty(analytics.BRAND_SUMMARY_SCHEMA)
+        schema = analytics.BRAND_SUMMARY_SCHEMA
+        return select_schema(self._summary.read_or_empty(schema), schema)
+
+    def _summarised_revision(self) -> str | None:
+        return self._summary.read_or_empty("revision string").agg(F.max("revision")).first()[0]
 
     @staticmethod
     def _newest_versions(rows: DataFrame) -> DataFrame:

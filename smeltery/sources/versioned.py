@@ -17,6 +17,8 @@ from smeltery import filesystem
 from smeltery.functions.sql_text import quote
 from smeltery.workspace import small_frame, union_by_name
 
+REWRITE_BYTES = 1 << 30
+
 _CHANGES = "-changes"
 _VERSION = re.compile(rf"v(\d{{8}})({_CHANGES})?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -34,6 +36,11 @@ class VersionedTable:
         """Whether any write has completed."""
         return bool(self._live_folders())
 
+    def revision(self) -> str | None:
+        """A name for the table's present content, which every completed write changes."""
+        live = self._live_folders()
+        return live[-1].rpartition("/")[2] if live else None
+
     def is_compact(self) -> bool:
         """Whether ``location`` alone holds the table's whole content, so that any tool can read it."""
         return len(self._live_folders()) == 1
@@ -108,7 +115,7 @@ class MergedTable(VersionedTable):
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         *,
-        rewrite_bytes: int = 1 << 30,
+        rewrite_bytes: int = REWRITE_BYTES,
         change_share: float = 0.1,
     ):
         super().__init__(spark, path)
@@ -124,10 +131,13 @@ class MergedTable(VersionedTable):
         if not pending:
             return base
         changes = union_by_name(pending)
-        changed = changes.select(F.struct(*map(quote, self.keys)).alias("_changed")).distinct()
-        has_changed = F.struct(*map(quote, self.keys)) == F.col("_changed")
-        contested = self.resolve(union_by_name([base.join(changed, has_changed, "semi"), changes]))
-        return union_by_name([base.join(changed, has_changed, "anti"), contested])
+        return union_by_name([self._join_keys(base, changes, "anti"), self.read_keys_of(changes)])
+
+    def read_keys_of(self, rows: DataFrame, before_last_change: bool = False) -> DataFrame:
+        """The table's rows for the keys that occur in ``rows``, now or before the latest change set."""
+        live = self._live_folders()
+        stored = union_by_name(map(self._read, live[:-1] if before_last_change else live))
+        return self.resolve(self._join_keys(stored, rows, "semi"))
 
     def merge(self, rows: DataFrame) -> None:
         """Let ``rows`` compete with the stored rows of their keys."""
@@ -137,3 +147,8 @@ class MergedTable(VersionedTable):
             self._write(self.resolve(rows), _CHANGES)
         else:
             self._write(self.resolve(union_by_name([*map(self._read, live), rows])))
+
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        # Inside a struct, null keys equal each other.
+        key = F.struct(*map(quote, self.keys))
+        return stored.join(rows.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), how)
