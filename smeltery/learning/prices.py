@@ -14,7 +14,7 @@ from smeltery.workspace import read_stored, store
 
 FACTORS = {"overall": (), "brand": ("brand",), "specification": ("memory", "storage")}
 # Levels are hashed into this many slots, which bounds every table of the model for broadcasting.
-_SLOTS = 1 << 18
+_SLOTS = 1 << 20
 _MIN_PRODUCTS = 3
 _EFFECTS = "slot int, effect double"
 

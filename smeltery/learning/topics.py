@@ -44,6 +44,7 @@ def question_topics(
 
     assigned = points.mapInArrow(assign, "request_id bigint, topic int, distance double")
     typical = assigned.groupBy("topic").agg(F.expr("min(struct(distance, request_id)).request_id AS typical_id"))
+    # There is one typical question for each of the few topics.
     flagged = assigned.join(F.broadcast(typical), "topic")
     return flagged.selectExpr("request_id", "topic", "request_id = typical_id AS is_typical")
 

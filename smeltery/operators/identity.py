@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import look_up
 from smeltery.workspace import materialize
 
-LOCAL_EDGES = 100_000
+LOCAL_EDGES = 50_000
 
 
 def contact_identity_groups(contacts: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:

@@ -132,8 +132,9 @@ def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, hot_key_rows: in
     """For the hottest keys: the key's hash, and into how many parts its left and right rows are dealt."""
     on_left = left_keys.toDF("key").selectExpr("key", "true AS is_left")
     on_right = right_keys.toDF("key").filter("key IS NOT NULL").selectExpr("key", "false AS is_left")
+    # Parts are a quarter of the limit, because several of them may hash to one task.
     parts = (
-        f"int(least(greatest(ceil({rows} / {hot_key_rows}), 1), {_MAX_SPLITS}))"
+        f"if({rows} > {hot_key_rows}, least(ceil(4 * {rows} / {hot_key_rows}), {_MAX_SPLITS}), 1)"
         for rows in ("left_rows", "right_rows")
     )
     return (

@@ -60,8 +60,11 @@ class Load:
 
 
 def as_sources(sources: Mapping[str, Source | str]) -> dict[str, Source]:
-    """Sources given either in full or by their path alone."""
-    return {name: Source(source) if isinstance(source, str) else source for name, source in sources.items()}
+    """Sources given either in full or by their path alone. Each name must be fit for a silver folder of its own."""
+    for name in sources:
+        if name in ("", "joined") or name.startswith(".") or "/" in name:
+            raise ValueError(f"A source cannot be named {name!r}.")
+    return {name: source if isinstance(source, Source) else Source(str(source)) for name, source in sources.items()}
 
 
 def bronze_to_silver(
@@ -87,7 +90,9 @@ def bronze_to_silver(
             return write()
         with lake.log(spark).run(f"to-silver/{name}", run_id, SILVER_TABLE) as run:
             load = write()
-            run.row_count = 0 if load.stored is None else load.stored.count()
+            if load.error is None:
+                run.row_count = load.rows(spark).count()
+            run.error = load.error
         return load
 
     def load_source(name: str) -> Load:
@@ -123,8 +128,10 @@ def load_silver(
 
     keys = infer_key(kept) if source.keys is None else source.keys
     logger.info("Cleaning %s with the key %s, dropping the columns %s", name, keys, census.null_columns)
-    cleaned = clean(rows.drop(*set(census.null_columns) - set(keys)), keys, prefer=source.prefer, columns=kept)
-    return Load(name, census.rows, write_snapshot(cleaned, lake.silver(name), ingest_date, keep_history), keys, dropped)
+    unused = (column for column in census.null_columns if column not in keys)
+    cleaned = clean(rows.drop(*unused), keys, prefer=source.prefer, columns=kept)
+    stored = write_snapshot(cleaned, lake.silver(name), ingest_date, keep_history)
+    return Load(name, census.rows, stored, keys, dropped)
 
 
 def load_report(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
@@ -150,7 +157,8 @@ def _set_malformed_aside(records: DataFrame, path: str) -> DataFrame:
 
 def _load_join(rule: JoinRule, loads: Mapping[str, Load], lake: Lake, ingest_date: date) -> Load:
     left, right = loads[rule.left], loads[rule.right]
-    name, rows_in = f"joined/{rule.name}", 0 if left.stored is None else left.stored.count()
+    name = f"joined/{rule.name}"
+    rows_in = 0 if left.stored is None else left.stored.count()
     if left.stored is None or right.stored is None:
         logger.warning("Skipping %s: one of its tables was skipped", name)
         return Load(name, rows_in)

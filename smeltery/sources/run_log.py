@@ -23,12 +23,13 @@ LOG_SCHEMA = """
 
 @dataclass
 class Run:
-    """A load in progress. The job sets ``row_count`` once it knows how many rows it wrote."""
+    """A load in progress. The job sets ``row_count``, or ``error`` for a failure that it can go on from."""
 
     job_name: str
     job_run_id: str
     table_name: str
     row_count: int | None = None
+    error: str | None = None
 
 
 def new_run_id() -> str:
@@ -61,10 +62,10 @@ class RunLog:
         try:
             yield run
         except BaseException as error:
-            run.row_count = None
-            self._append(run, FAILED, max(started_at, _utc_now()), error_message(error))
+            run.row_count, run.error = None, error_message(error)
             raise
-        self._append(run, SUCCEEDED, max(started_at, _utc_now()))
+        finally:
+            self._append(run, SUCCEEDED if run.error is None else FAILED, max(started_at, _utc_now()))
 
     def read(self) -> DataFrame:
         """Every record so far."""
@@ -72,8 +73,8 @@ class RunLog:
             return small_frame(self.spark, [], LOG_SCHEMA)
         return self.spark.read.json(filesystem.without_globs(self.path), LOG_SCHEMA)
 
-    def _append(self, run: Run, status: str, time: datetime, error: str | None = None) -> None:
-        record = asdict(run) | {"status": status, "logged_at": time.isoformat(), "lake": self.lake, "error": error}
+    def _append(self, run: Run, status: str, time: datetime) -> None:
+        record = asdict(run) | {"status": status, "logged_at": time.isoformat(), "lake": self.lake}
         name = f"{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json"
         filesystem.create_file(self.spark, self.path, name, json.dumps(record) + "\n")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from smeltery.functions.sql_text import quote
 from smeltery.functions.strict_json import STANDARD_SYNTAX
 from smeltery.sources.lines import TEXT_OPTIONS
 from smeltery.sources.scans import CSV_OPTIONS
-from smeltery.workspace import read_stored
+from smeltery.workspace import is_local, read_stored
 
 _FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": STANDARD_SYNTAX, "text": TEXT_OPTIONS}
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -50,20 +52,37 @@ class FileFeed:
         return {"recursiveFileLookup": "true", **_FORMAT_OPTIONS.get(self.file_format, {})}
 
 
-def load_available(writer: DataStreamWriter, checkpoint: str) -> None:
+def load_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with _fitting_partitions(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, let a stream start with at most one partition per core.
+
+    Adaptive execution cannot merge partitions of state, and each of them writes files in every batch.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    with _STARTING:
+        configured = int(spark.conf.get(setting))
+        spark.conf.set(setting, min(configured, cores) if is_local(spark) else configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
     """Give each available batch to ``handle``, which must tolerate getting a batch again after a crash."""
-    load_available(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
+    load_available(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
 
 
 def for_each_new_key(

@@ -43,7 +43,7 @@ def ingest_incremental(spark: SparkSession, feeds: Mapping[str, FileFeed], lake:
     def ingest(name: str) -> DataFrame:
         stream = feeds[name].stream(spark)
         sink = stream.writeStream.format("parquet").option("path", lake.bronze(name))
-        load_available(sink, lake.checkpoint(f"ingest-{name}"))
+        load_available(spark, sink, lake.checkpoint(f"ingest-{name}"))
         return read_stored(spark, lake.bronze(name), stream.schema)
 
     return dict(zip(feeds, run_concurrently(spark, ingest, feeds)))

@@ -56,6 +56,12 @@ def test_a_declared_key_overrides_the_names(spark, write_files, lake):
     assert bag(load_silver(spark, "chats", source, lake, TODAY).stored) == bag([("1", "1", TODAY), ("1", "2", TODAY)])
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b", "joined"])
+def test_a_source_name_cannot_reach_other_folders(spark, lake, name):
+    with pytest.raises(ValueError, match="cannot be named"):
+        bronze_to_silver(spark, {name: "anywhere"}, lake, TODAY)
+
+
 def test_empty_bronze_leaves_no_trace(spark, write_files, lake):
     sources = list_sources(spark, write_files({"phones/header-only": _PHONES, "other/empty": ""}))
     assert refresh_lake(spark, sources, lake, TODAY, "phones") == Refresh(NO_DATA_REPLY)
@@ -108,8 +114,9 @@ def test_gold_stays_published_through_failures(spark, write_files, lake):
     with pytest.raises(RuntimeError, match="unreadable"):
         refresh()
     assert brands() == [["A", "B"], ["A", "B"]]
-    gold_runs = run_status(lake.log(spark).read()).filter("job_name = 'to-gold'").orderBy("started_at")
-    assert [run.status for run in gold_runs.collect()] == ["SUCCEEDED", "FAILED", "SUCCEEDED", "FAILED"]
+    runs = run_status(lake.log(spark).read()).orderBy("started_at").collect()
+    assert [run.status for run in runs if run.job_name == "to-gold"] == ["SUCCEEDED", "FAILED", "SUCCEEDED", "FAILED"]
+    assert [run.status for run in runs if run.job_name == "to-silver/phones"] == ["SUCCEEDED"] * 3 + ["FAILED"]
 
 
 def test_a_diff_finds_added_changed_and_removed_keys(frame):
