@@ -116,7 +116,7 @@ def test_the_survivor_keeps_its_own_map(frame):
 _TEXTS = st.sampled_from([None, "", "a", "B", "é", "\uffff", "\U0001f4f1"])
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), _TEXTS, _TEXTS), max_size=15), st.integers(1, 4))
 def test_the_least_row_survives_under_any_partitioning(frame, rows, partitions):
     def nulls_last(row):

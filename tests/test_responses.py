@@ -67,7 +67,7 @@ def test_only_one_standard_object_is_read(frame):
     _assert_read_like_python(frame, _OUTPUTS)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
         st.tuples(st.integers(0, 50), st.integers(0, 2), st.text('{}[]",:\\ 1e-n', max_size=2)),
