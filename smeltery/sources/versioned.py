@@ -64,7 +64,7 @@ class VersionedTable:
         return self._read(self._write(df))
 
     def superseded(self) -> list[str]:
-        """Older folders, which a retention job may remove once their readers have finished."""
+        """Older folders, which a retention job may remove once no reader or catalog table uses them."""
         current = self.location()
         return [folder for folder in self._folders() if folder < current]
 

@@ -13,6 +13,9 @@ from smeltery.plans.lake import Lake
 from smeltery.sources.versioned import MergedTable, VersionedTable
 from smeltery.streaming.files import FileFeed, for_each_batch
 
+_OVERDUE = """
+    lake string, job_name string, job_run_id string, table_name string, started_at timestamp_ntz, open_seconds double"""
+
 
 def stream_hourly_landings(spark: SparkSession, feeds: Mapping[str, FileFeed], lake: Lake) -> DataFrame:
     """Keep each feed's volume and lateness per hour of change. The state is one row per feed and hour."""
@@ -29,7 +32,7 @@ def stream_overdue_runs(
 
     Ended runs are remembered, so an end clears its run even if it lands before the start.
     """
-    runs = MergedTable(spark, lake.silver("runs"), RUN_KEY, fold_runs)
+    runs = MergedTable(spark, lake.silver("live_runs"), RUN_KEY, fold_runs)
     overdue = VersionedTable(spark, lake.gold("overdue_runs"))
 
     def update(facts: DataFrame, _: int) -> None:
@@ -37,4 +40,4 @@ def stream_overdue_runs(
         overdue.replace(overdue_runs(runs.read(), patience))
 
     for_each_batch(run_facts(log.stream(spark)), lake.checkpoint("overdue-runs"), update)
-    return overdue.read_or_empty(f"{' string, '.join(RUN_KEY)} string, started_at timestamp_ntz, open_seconds double")
+    return overdue.read_or_empty(_OVERDUE)

@@ -35,7 +35,7 @@ def stream_example_retrieval(spark: SparkSession, requests: FileFeed, examples:
 
     A request that is delivered again adds nothing.
     """
-    matches_path, invalid_path = lake.silver("example_matches"), lake.rejects("invalid_requests")
+    matches_path, invalid_path = lake.silver("live_example_matches"), lake.rejects("invalid_requests")
     routed = (
         requests.stream(spark)
         .selectExpr("*", ROUTE)
@@ -74,7 +74,7 @@ def stream_request_outputs(
     calls = outputs.stream(spark).selectExpr(
         "request_id", "call_id", "returned_at", "if(error_text IS NULL, 'returned', 'error') AS status"
     )
-    table = MergedTable(spark, lake.silver("request_outputs"), ["request_id"], partial(_match_calls, patience))
+    table = MergedTable(spark, lake.silver("live_request_outputs"), ["request_id"], partial(_match_calls, patience))
     events = asked.unionByName(calls, allowMissingColumns=True)
     for_each_batch(events, lake.checkpoint("request-outputs"), lambda batch, _: table.merge(batch))
     return table.read_or_empty(_CALLS).filter("received_at IS NOT NULL")

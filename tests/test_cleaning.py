@@ -50,6 +50,11 @@ def test_wide_tables_are_filtered(spark):
     assert drop_null_rows(wide).count() == 1
 
 
+def test_wide_tables_are_ranked_to_their_last_column(spark):
+    wide = spark.range(2).selectExpr("1 AS id", *(f"'x' AS c{number}" for number in range(300)), "-id AS last")
+    assert dedupe_by_key(wide).select("last").collect() == [(-1,)]
+
+
 def test_only_spaces_of_top_level_strings_are_trimmed(frame):
     df = frame("`a``b` string, list array<string>", ("  x ", [" y"]), ("\tx\xa0", None), ("  ", []), (None, None))
     assert trim_strings(df).collect() == [("x", [" y"]), ("\tx\xa0", None), ("", []), (None, None)]
