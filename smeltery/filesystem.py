@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -87,6 +88,15 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def create_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name in ``parent``, which is removed again when the application ends."""
+    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     files, location = _locate(spark, target)
@@ -95,13 +105,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def create_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
     """Add a small file to a folder. It is written under a hidden name, so readers see all of it or none."""
     unfinished = f"{folder}/.{name}"
     files, location = _locate(spark, unfinished)
     stream = files.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     move(spark, unfinished, f"{folder}/{name}")

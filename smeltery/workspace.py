@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, reduce
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from smeltery import filesystem
 
 CONCURRENT_JOBS = 8
+SCRATCH_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,22 +28,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="smeltery-", ignore_cleanup_errors=True)
-
-
 def _scratch_root(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
+    if shared := spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _local_scratch().name
+    warehouse = filesystem.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not is_local(spark):
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach.")
+    spark.sparkContext.setCheckpointDir(filesystem.create_transient_folder(spark, warehouse))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    """Name a fresh folder under ``spark.checkpoint.dir``, or in the warehouse where that is unset."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             # Tiny tables never repay the optimizing compiler's time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "scratch"),
             # A zone with a daylight saving gap in the data's month shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
