@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.components import connected_components
 from smeltery.operators.joins import look_up
 from smeltery.workspace import materialize
 
-LOCAL_EDGES = 50_000
-
 
-def contact_identity_groups(contacts: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def contact_identity_groups(contacts: DataFrame) -> DataFrame:
     """Group the ids that shared emails or phones link, through chains of any length.
 
     Each id gets the least id of its group and the group's size. Holders of a value are linked to its
@@ -35,7 +31,7 @@ def contact_identity_groups(contacts: DataFrame, local_edges: int = LOCAL_EDGES)
     shared = materialize(holders.filter("holders > 1").drop("holders"), "shared-handles")
     links = look_up(handles, shared, "handle").selectExpr("id AS a", "anchor AS b")
 
-    members = connected_components(links, local_edges)
+    members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = look_up(members, groups, "component").selectExpr("node AS id", "group_id", "group_size")
     alone = identified.selectExpr("id", "id AS group_id", "1L AS group_size")
@@ -44,55 +40,3 @@ def contact_identity_groups(contacts: DataFrame, local_edges: int = LOCAL_EDGES)
         .groupBy("id")
         .agg(F.min("group_id").alias("group_id"), F.max("group_size").alias("group_size"))
     )
-
-
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """Label the nodes of the edges ``(a, b)``, a != b, so that connected nodes share a ``component``.
-
-    The graph is contracted step by step: every node joins a leader among itself and its neighbours.
-    Leading by least id collapses stars at once. Leading by least hash shortens chains by a constant
-    factor, which keeps the number of steps logarithmic (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). One task finishes once ``local_edges`` or fewer edges remain.
-    """
-    contractions = []
-    edges = _distinct_edges(edges)
-    while edges.count() > local_edges:
-        leaders = _choose_leaders(edges, step=len(contractions))
-        contractions.append(leaders)
-        for end in ("a", "b"):
-            edges = look_up(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges)
-
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"), "components")
-    for leaders in reversed(contractions):
-        expanded = look_up(leaders, labels.toDF("leader", "component"), "leader")
-        labels = materialize(expanded.selectExpr("node", "coalesce(component, leader) AS component"), "components")
-    return labels
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    priority = "candidate" if step % 2 == 0 else f"xxhash64(candidate, {step})"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
-        "node", "explode(array(a, b)) AS candidate"
-    )
-    return materialize(candidates.groupBy("node").agg(F.expr(f"min_by(candidate, {priority}) AS leader")), "leaders")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(b)] = root(a)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
