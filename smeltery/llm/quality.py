@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import string
 from collections import Counter
 from dataclasses import dataclass
 
@@ -17,6 +19,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 REPEAT_WINDOW = 5
 
 _SYMBOLS = b"#*$%&|<>"
+_PUNCTUATION = string.punctuation.encode()
+_FINGERPRINTS = 32
+_DESCRIPTION = ", ".join(f"{name} long" for name in (*MEASURES, "n_terms")) + ", fingerprints array<long>"
 # White space and the continuation bytes of UTF-8: every other byte starts a character of a word.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # The standard deviation of a normal distribution, in units of its median absolute deviation.
@@ -46,29 +51,33 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     ``n_symbols``, the characters of ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier
     one; and ``n_repeat_words``, the words inside any five-word window that occurs twice. ``base_failed`` marks
     too few or too many repeated words. Any other document is kept if its perplexity lies between
-    ``min_perplexity`` and ``max_perplexity``, ends included. Gibberish lies above that band, lists below it.
+    ``min_perplexity`` and ``max_perplexity``, ends included. Bare punctuation costs bits but does not count as a
+    word there, so menus lie above the band along with gibberish; monotonous text lies below it.
 
-    Without a ``model``, one is trained on all of ``docs``. Bands come from all documents that pass the base
-    rules, with copies counted once, and a null language has its own. A null or empty text has zero measures
-    and no perplexity, and is not kept. Texts of any length are scored whole.
+    Without a ``model``, one is trained on all of ``docs``. It then knows much-copied passages by heart, which is no
+    fault of theirs: the lower limit applies only to the share of a document that is its own, and near copies
+    count once towards a band. A null language has its own band. A null or empty text has zero measures and no
+    perplexity, and is not kept. Texts of any length are scored whole.
     """
     scored = score_texts(docs.select("doc_id", "text", "lang"), model or train_model(docs))
-    measured = map_rows(scored, measure, ", ".join(f"{name} long" for name in MEASURES), utf8("text")).select(
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    measured = map_rows(scored, _describe, _DESCRIPTION, utf8("text")).select(
         document_key("lang"),
-        F.struct(F.col("lang").cast("string")).alias("language"),
+        F.xxhash64("lang").alias("language"),
         *MEASURES,
-        F.expr(
-            f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed"
-        ),
-        F.try_divide("bits", "n_words").alias("rate"),
+        "fingerprints",
+        ((F.col("n_words") < rules.min_words) | is_repetitive).alias("base_failed"),
+        F.try_divide("bits", "n_terms").alias("rate"),
+        F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0))).alias("noise"),
     )
-    measured = materialize(measured.distinct(), "quality-scores")
-
-    noise = F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0)))
-    passed = measured.filter("NOT base_failed").select("language", "rate", "n_words").distinct()
-    width = noise * F.greatest(rules.deviations * _NORMAL_SCALE * F.col("spread"), rules.min_width * F.col("centre"))
-    low, high = F.col("centre") - width, F.col("centre") + width
-    verdicts = measured.join(_bands(passed, noise), "language", "left").select(
+    measured = materialize(measured, "quality-scores")
+
+    reach = F.greatest(rules.deviations * _NORMAL_SCALE * F.col("spread"), rules.min_width * F.col("centre"))
+    low, high = F.col("centre") - F.col("noise") * reach, F.col("centre") + F.col("noise") * reach
+    banded = measured.join(_bands(measured.filter("NOT base_failed")), "language", "left")
+    copied = _copied_shares(banded.filter(F.col("rate") < low))
+    low *= 1 - F.coalesce("copied", F.lit(0.0))
+    verdicts = banded.join(copied, "key", "left").select(
         "key",
         *MEASURES,
         "base_failed",
@@ -77,39 +86,50 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
         F.pow(2.0, low).alias("min_perplexity"),
         F.pow(2.0, high).alias("max_perplexity"),
     )
-    return attach(docs, verdicts, "lang")
+    return attach(docs, verdicts.dropDuplicates(["key"]), "lang")
 
 
-def _bands(scores: DataFrame, noise: Column) -> DataFrame:
+def _bands(scores: DataFrame) -> DataFrame:
     """Each language's median bits per word as ``centre``, and the median distance from it as ``spread``."""
 
     def median(bits: Column) -> Column:
         # Spark keeps one count per different value, so rounding bounds the state of even the largest language.
         return F.median(F.round(bits, 2))
 
+    families = scores.groupBy("language", F.get("fingerprints", 0).alias("family"))
+    scores = families.agg(F.max("rate").alias("rate"), F.max("noise").alias("noise"))
     centres = materialize(scores.groupBy("language").agg(median(F.col("rate")).alias("centre")), "centres")
-    spread = median(F.abs(F.col("rate") - F.col("centre")) / noise).alias("spread")
+    spread = median(F.abs(F.col("rate") - F.col("centre")) / F.col("noise")).alias("spread")
     return materialize(scores.join(centres, "language").groupBy("language", "centre").agg(spread), "bands")
 
 
-def measure(text: bytes) -> tuple[int, ...]:
-    """The ``MEASURES`` of one text."""
+def _copied_shares(predictable: DataFrame) -> DataFrame:
+    """The share of each document's windows that is ``copied`` in another of these rows, going by its fingerprints."""
+    prints = predictable.selectExpr("key", "size(fingerprints) AS size", "explode(fingerprints) AS fingerprint")
+    shared = prints.groupBy("fingerprint").count().filter("count > 1").drop("count")
+    copied = prints.join(materialize(shared, "shared-windows"), "fingerprint").distinct()
+    return copied.groupBy("key").agg((F.count("*") / F.max("size")).alias("copied"))
+
+
+def _describe(text: bytes) -> tuple:
+    """A text's ``MEASURES``, its words that are more than punctuation, and the least hashes of its windows."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
+    shifted = [words[offset:] for offset in range(REPEAT_WINDOW)]
+    # Spark gives all its workers the same seed for this hash.
+    hashes = set(map(hash, zip(*shifted)))
     return (
         len(words),
         len(text.translate(None, _NOT_WORD_CHARACTERS)),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
-        _repeated_words(words),
+        _repeated_words(shifted) if len(hashes) < len(shifted[-1]) else 0,
+        len(text.translate(None, _PUNCTUATION).split()),
+        heapq.nsmallest(_FINGERPRINTS, hashes),
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    shifted = [words[offset:] for offset in range(REPEAT_WINDOW)]
-    # Most texts repeat no window, which their hashes prove without the windows being kept.
-    if len(set(map(hash, zip(*shifted)))) == len(shifted[-1]):
-        return 0
+def _repeated_words(shifted: list[list[bytes]]) -> int:
     counts = Counter(zip(*shifted))
     is_repeated = np.fromiter(map(counts.get, zip(*shifted)), np.int64) > 1
     return int(np.count_nonzero(np.convolve(is_repeated, np.ones(REPEAT_WINDOW))))
