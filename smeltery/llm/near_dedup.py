@@ -188,7 +188,8 @@ def _links_in_tiles(tiled: DataFrame, bodies: DataFrame, similarity: Similarity)
     def link(cell: pa.Table) -> pa.Table:
         registers = _registers(cell["bands"].combine_chunks())
         bands = registers.view("<i8") & _BAND_MASK
-        nodes, sizes, tiles, labels = (np.array(cell[name]) for name in ("node", "n_shingles", "tile", "label"))
+        nodes, sizes, tiles = (cell[name].to_numpy() for name in ("node", "n_shingles", "tile"))
+        labels = cell["label"].to_numpy().copy()
         shingles = lru_cache(maxsize=None)(lambda row: similarity.shingles(_words(cell["text"][row].as_py())))
         is_partner, pairs = tiles == cell["high"][0].as_py(), []
         for row in np.flatnonzero(tiles == cell["low"][0].as_py()):
