@@ -104,11 +104,14 @@ def _bands(scores: DataFrame) -> DataFrame:
 
 
 def _copied_shares(predictable: DataFrame) -> DataFrame:
-    """The share of each document's windows that is ``copied`` in another of these rows, going by its fingerprints."""
+    """How much of each document may be ``copied`` in another of these rows, going by its fingerprints.
+
+    Those are only a sample of its windows, so the share is raised by two standard errors.
+    """
     prints = predictable.selectExpr("key", "size(fingerprints) AS size", "explode(fingerprints) AS fingerprint")
     shared = prints.groupBy("fingerprint").count().filter("count > 1").drop("count")
     copied = prints.join(materialize(shared, "shared-windows"), "fingerprint").distinct()
-    return copied.groupBy("key").agg((F.count("*") / F.max("size")).alias("copied"))
+    return copied.groupBy("key").agg(F.expr("least((count(*) + 2 * sqrt(count(*))) / max(size), 1.0D) AS copied"))
 
 
 def _describe(text: bytes) -> tuple:

@@ -63,6 +63,8 @@ class TagPath:
         self.is_declared = tag in ("article", "main") or bool(parent and parent.is_declared)
         starts_region = parent is None or (is_layout and not parent.in_article)
         self.region = self if starts_region else parent.region
+        self.has_paragraphs = False
+        self.region.has_paragraphs |= tag == "p"
 
 
 class Block(NamedTuple):
@@ -173,8 +175,8 @@ class Page:
         label = (attributes.get("class") or attributes.get("id", "")) if tag in _LAYOUT else None
         if tag == "section":
             label = attributes.get("class", "")
-        elif tag == "td" and parent.region.tag in ("body", "center"):
-            # A table outside every container lays out the page, so each of its cells is a region.
+        elif tag == "td" and parent.region.tag in ("body", "center") and not parent.region.has_paragraphs:
+            # A table outside every container and before any paragraph lays out the page: each cell is a region.
             label = len(self._paths)
         is_suspect |= tag == "form" or (tag == "header" and not parent.is_declared)
         is_suspect |= tag == "article" and parent.in_article
