@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.sql_text import distinct_names, quote
 from smeltery.operators.cleaning import INGEST_DATE
 from smeltery.operators.grid import GRID_CELL, deal_to_columns, deal_to_rows
-from smeltery.workspace import fits_broadcast
+from smeltery.workspace import fits_broadcast, materialize
 
 HOT_KEY_ROWS = 20_000
-_MAX_SPLITS = 2048
-# Any further key holds under 1% of the rows. It joins unsalted, where adaptive execution can split it.
-_MAX_SALTED_KEYS = 100
 
 
 @dataclass(frozen=True)
@@ -100,23 +97,24 @@ def balanced_left_join(
     """
     left_value, right_value = _common_keys(left, right, left_key, right_key)
     matches = left_value == right_value
-    left_keys, right_keys = left.select(left_value), right.select(right_value)
-    grids = [] if fits_broadcast(right) else _hot_key_grids(left_keys, right_keys, hot_key_rows)
-    if not grids:
+    if fits_broadcast(right):
+        return left.join(right, matches, "left")
+    grids = _hot_key_grids(left.select(left_value), right.select(right_value), hot_key_rows)
+    if grids.isEmpty():
         return left.join(right, matches, "left")
 
-    def grid(key: Column) -> Column:
-        sizes = ", ".join(f"{key_hash}L, array({rows}, {columns})" for key_hash, rows, columns in grids)
-        return F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), F.xxhash64(key)), F.lit([1, 1]))
+    def with_grid(side: DataFrame, key: Column) -> DataFrame:
+        sized = side.join(grids, F.xxhash64(key) == F.col("_hot_key"), "left")
+        return sized.drop("_hot_key").withColumn("_grid", F.coalesce("_grid", F.lit([1, 1])))
 
-    left_grid, right_grid = grid(left_value), grid(right_value)
-    cell = F.struct(*GRID_CELL)
-    dealt_left = deal_to_rows(left, left_grid[0], left_grid[1])
-    dealt_right = deal_to_columns(right, right_grid[0], right_grid[1]).withColumn("_cell", cell).drop(*GRID_CELL)
+    rows, columns, cell = F.col("_grid")[0], F.col("_grid")[1], F.struct(*GRID_CELL)
+    dealt_left = deal_to_rows(with_grid(left, left_value), rows, columns)
+    dealt_right = deal_to_columns(with_grid(right, right_value), rows, columns)
+    dealt_right = dealt_right.withColumn("_cell", cell).drop("_grid", *GRID_CELL)
     # A key with several grid columns has matches, so a copy that met none in its own cell is surplus.
-    is_wanted = F.col("_cell").isNotNull() | (left_grid[1] == 1)
+    is_wanted = F.col("_cell").isNotNull() | (columns == 1)
     joined = dealt_left.join(dealt_right, matches & (cell == F.col("_cell")), "left")
-    return joined.filter(is_wanted).drop("_cell", *GRID_CELL)
+    return joined.filter(is_wanted).drop("_cell", "_grid", *GRID_CELL)
 
 
 def _common_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[Column, Column]:
@@ -128,22 +126,20 @@ def _common_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     return left_value.try_cast(common), right_value.try_cast(common)
 
 
-def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, hot_key_rows: int) -> list[tuple[int, int, int]]:
-    """For the hottest keys: the key's hash, and into how many parts its left and right rows are dealt."""
+def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, hot_key_rows: int) -> DataFrame:
+    """For every hot key: its hash, and into how many parts its left and right rows are dealt.
+
+    The table is stored, so Spark knows its size: it broadcasts a small one, and splits the join with a large one.
+    """
     on_left = left_keys.toDF("key").selectExpr("key", "true AS is_left")
     on_right = right_keys.toDF("key").filter("key IS NOT NULL").selectExpr("key", "false AS is_left")
     # Parts are a quarter of the limit, because several of them may hash to one task.
-    parts = (
-        f"if({rows} > {hot_key_rows}, least(ceil(4 * {rows} / {hot_key_rows}), {_MAX_SPLITS}), 1)"
-        for rows in ("left_rows", "right_rows")
-    )
-    return (
+    parts = (f"if({rows} > {hot_key_rows}, ceil(4 * {rows} / {hot_key_rows}), 1)" for rows in ("lefts", "rights"))
+    grids = (
         on_left.union(on_right)
-        .groupBy("key")
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
-        .filter(F.greatest("left_rows", "right_rows") > hot_key_rows)
-        .orderBy(F.expr("left_rows + right_rows").desc())
-        .limit(_MAX_SALTED_KEYS)
-        .selectExpr("xxhash64(key)", *parts)
-        .collect()
+        .groupBy(F.xxhash64("key").alias("_hot_key"))
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .filter(F.greatest("lefts", "rights") > hot_key_rows)
+        .selectExpr("_hot_key", f"array({', '.join(parts)}) AS _grid")
     )
+    return materialize(grids, "hot-keys")

@@ -70,3 +70,11 @@ def test_a_hot_key_is_spread_over_tasks(shuffling_spark, hot_side):
     joined = balanced_left_join(left.toDF("l", "a"), right.toDF("r", "b"), "a", "b", hot_key_rows=100)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000 and max(sizes) < 9000 / 4
+
+
+def test_any_number_of_hot_keys_is_split(shuffling_spark):
+    left = shuffling_spark.range(150).toDF("a")
+    right = shuffling_spark.range(15_000).selectExpr("id AS r", "id % 150 AS b")
+    joined = balanced_left_join(left, right, "a", "b", hot_key_rows=20).withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("a").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+    assert spread.filter("rows = 100 AND tasks > 2").count() == 150
