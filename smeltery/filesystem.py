@@ -72,12 +72,6 @@ def first_data_file(spark: SparkSession, path: str) -> Entry | None:
     return None
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything below ``path``."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The first ``count`` bytes of a file, or all of a shorter one."""
     files, location = _locate(spark, path)
@@ -105,6 +99,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def swap_in(spark: SparkSession, source: str, target: str, archive: str) -> None:
+    """Put ``source`` in the place of ``target``. Whatever was there is kept, inside the folder ``archive``."""
+    if exists(spark, target):
+        move(spark, target, f"{archive}/{target.rstrip('/').rpartition('/')[2]}")
+    move(spark, source, target)
+
+
 def create_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
     """Add a small file to a folder. It is written under a hidden name, so readers see all of it or none."""
     unfinished = f"{folder}/.{name}"

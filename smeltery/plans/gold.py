@@ -16,7 +16,7 @@ from smeltery.operators.quality import measure_findings
 from smeltery.plans.lake import Lake
 from smeltery.sources import catalog
 from smeltery.sources.layouts import Layout
-from smeltery.sources.versioned import VersionedTable
+from smeltery.sources.versioned import VersionedTable, open_table
 from smeltery.workspace import scratch_folder, store
 
 # Takes gold's rows and returns them, perhaps with further rules or with assertions that fail the load.
@@ -34,7 +34,7 @@ class Gold:
 def publish(df: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Replace the table ``name`` of the gold database and return the stored rows."""
     stored = VersionedTable(df.sparkSession, lake.gold(name)).replace(df)
-    _register(stored, lake, name)
+    register_gold(stored, lake, name)
     return stored
 
 
@@ -44,8 +44,8 @@ def silver_to_gold(silver: DataFrame, lake: Lake, check: GoldCheck | None = None
     rows = to_gold(silver)
     products = VersionedTable(spark, lake.gold("gold")).replace(check(rows) if check else rows)
     summary = VersionedTable(spark, lake.gold("brand_summary")).replace(analytics.brand_summary(products))
-    _register(products, lake, "gold")
-    _register(summary, lake, "brand_summary")
+    register_gold(products, lake, "gold")
+    register_gold(summary, lake, "brand_summary")
     return Gold(products, summary)
 
 
@@ -62,16 +62,17 @@ def publish_brand_insights(brand_summary: DataFrame, model: LanguageModel, lake:
 
 
 def attach_gold(spark: SparkSession, lake: Lake) -> list[str]:
-    """Catalog a lake's published tables in a session that has no lasting metastore, and name them."""
-    tables = {entry.name: VersionedTable(spark, entry.path) for entry in filesystem.children(spark, lake.gold_root)}
-    published = sorted(name for name, table in tables.items() if table.is_compact())
+    """Catalog a lake's published and live tables in a session that has no lasting metastore, and name them."""
+    tables = {entry.name: open_table(spark, entry.path) for entry in filesystem.children(spark, lake.gold_root)}
+    published = sorted(name for name, table in tables.items() if table.exists())
     for name in published:
-        _register(tables[name].read(), lake, name)
+        register_gold(tables[name].read(), lake, name)
     return published
 
 
-def _register(stored: DataFrame, lake: Lake, name: str) -> None:
+def register_gold(stored: DataFrame, lake: Lake, name: str) -> None:
+    """Point the gold database's table ``name`` at its ``stored`` rows."""
     spark = stored.sparkSession
-    location = VersionedTable(spark, lake.gold(name)).location()
+    location = open_table(spark, lake.gold(name)).location()
     catalog.create_database(spark, lake.gold_database, lake.gold_root)
     catalog.register_table(spark, f"{lake.gold_database}.{name}", location, Layout("parquet", stored.schema))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from smeltery.sources.run_log import RunLog
+from smeltery.sources.versioned import BUCKETS
 from smeltery.workspace import scratch_folder
 
 # The names under which users and the model find the tables.
@@ -22,6 +23,8 @@ class Lake:
     bronze_database: str = "datalake_dev"
     silver_database: str = "silver_db"
     gold_database: str = GOLD_DATABASE
+    # The number of key buckets that a new live table gets.
+    buckets: int = BUCKETS
 
     @property
     def bronze_root(self) -> str:
@@ -55,7 +58,7 @@ class Lake:
         return f"{self.root}/rejects/{name}"
 
     def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its progress."""
+        """Where a streaming job or a crawl keeps its progress."""
         return f"{self.root}/checkpoints/{job}"
 
     def log(self, spark: SparkSession) -> RunLog:

@@ -12,10 +12,12 @@ from smeltery.operators import analytics
 from smeltery.operators.cleaning import select_schema, tidy
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.operators.products import GOLD_COLUMNS, LABELS, MEASURE_TYPES, PRODUCT_KEY, to_gold
+from smeltery.plans.gold import register_gold
 from smeltery.plans.lake import Lake
 from smeltery.sources.versioned import MergedTable, VersionedTable
 from smeltery.workspace import materialize, run_concurrently, store
 
+_PRODUCTS, _SUMMARY = "live_products", "live_brand_summary"
 _MEASURE_TEXTS = {f"{name}_text": name for name in MEASURE_TYPES}
 
 
@@ -23,7 +25,7 @@ class LiveContacts:
     """A silver table with the newest version of each contact, and the batch that first brought its id."""
 
     def __init__(self, spark: SparkSession, lake: Lake, name: str = "live_contacts"):
-        self._table = MergedTable(spark, lake.silver(name), ["id"], self._newest_versions)
+        self._table = MergedTable(spark, lake.silver(name), ["id"], self._newest_versions, lake.buckets)
         self._rejects = lake.rejects(name)
 
     def merge(self, delivery: DataFrame, batch: int) -> None:
@@ -51,29 +53,30 @@ class LiveGold:
     summary also stores its exact totals, and the revision of the table that they describe.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, **table_options: float):
-        path = lake.gold("live_products")
-        self._products = MergedTable(spark, path, PRODUCT_KEY, self._newest_versions, **table_options)
-        self._summary = VersionedTable(spark, lake.gold("live_brand_summary"))
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self._lake = lake
+        self._products = MergedTable(spark, lake.gold(_PRODUCTS), PRODUCT_KEY, self._newest_versions, lake.buckets)
+        self._summary = VersionedTable(spark, lake.gold(_SUMMARY))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge rows of the raw phone feed, and adjust the summary by the products that they touch.
+        """Merge rows of the raw phone feed, adjust the summary by the products that they touch, and catalog both.
 
-        The summary is added up afresh only when the table has just been rewritten anyway, or when an
-        earlier merge stopped before it could be updated.
+        The summary is added up afresh only the first time, or when an earlier merge stopped before updating it.
         """
         texts = (f"string({name}) AS {text}" for text, name in _MEASURE_TEXTS.items())
         rows = to_gold(tidy(delivery).selectExpr("*", *texts), carry=["updated_at", *_MEASURE_TEXTS])
-        earlier_revision = self._products.revision()
+        is_in_step = self._summary.exists() and self._summarised_revision() == self._products.merges.revision()
+        before = materialize(self._products.read_keys_of(rows), "touched-products") if is_in_step else None
         self._products.merge(rows)
+        register_gold(self._products.read(), self._lake, _PRODUCTS)
 
-        if self._products.is_compact() or self._summarised_revision() != earlier_revision:
-            totals = analytics.brand_totals(self._products.read())
-        else:
-            before = materialize(self._products.read_keys_of(rows, before_last_change=True), "touched-products")
+        if is_in_step:
             after = self._newest_versions(before.unionByName(rows))
             totals = analytics.adjust_brand_totals(self._summary.read(), removed=before, added=after)
-        self._summary.replace(analytics.with_figures(totals).withColumn("revision", F.lit(self._products.revision())))
+        else:
+            totals = analytics.brand_totals(self._products.read())
+        summary = analytics.with_figures(totals).withColumn("revision", F.lit(self._products.merges.revision()))
+        register_gold(self._summary.replace(summary), self._lake, _SUMMARY)
 
     def products(self) -> DataFrame:
         """One row per product, with the ``updated_at`` of its version."""
@@ -85,7 +88,7 @@ class LiveGold:
         return select_schema(self._summary.read_or_empty(schema), schema)
 
     def _summarised_revision(self) -> str | None:
-        return self._summary.read_or_empty("revision string").agg(F.max("revision")).first()[0]
+        return self._summary.read().agg(F.max("revision")).first()[0]
 
     @staticmethod
     def _newest_versions(rows: DataFrame) -> DataFrame:

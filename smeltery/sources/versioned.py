@@ -1,4 +1,4 @@
-"""Parquet tables that stay readable while they are replaced or merged into.
+"""Parquet tables that survive a failed write, whether they are replaced or merged into.
 
 Every write goes to a new numbered folder, which counts once Spark has marked it complete. A write
 that fails leaves the table as it was, and the next one takes the next number. Nothing is deleted.
@@ -9,18 +9,18 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import filesystem
 from smeltery.functions.sql_text import quote
-from smeltery.workspace import small_frame, union_by_name
+from smeltery.workspace import materialize, small_frame, union_by_name
 
-REWRITE_BYTES = 1 << 30
+BUCKETS = 8
 
-_CHANGES = "-changes"
-_VERSION = re.compile(rf"v(\d{{8}})({_CHANGES})?")
+_VERSION = re.compile(r"v(\d{8})")
+_BUCKET = re.compile(r"bucket_of_(\d+)=\d+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -34,21 +34,17 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_folders())
+        return self.revision() is not None
 
     def revision(self) -> str | None:
         """A name for the table's present content, which every completed write changes."""
-        live = self._live_folders()
-        return live[-1].rpartition("/")[2] if live else None
-
-    def is_compact(self) -> bool:
-        """Whether ``location`` alone holds the table's whole content, so that any tool can read it."""
-        return len(self._live_folders()) == 1
+        complete = (name for name in self._versions() if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+        return next(complete, None)
 
     def location(self) -> str:
         """The folder of the latest complete version."""
-        if live := self._live_folders():
-            return live[0]
+        if revision := self.revision():
+            return f"{self.path}/{revision}"
         raise FileNotFoundError(f"No complete version of the table at {self.path}.")
 
     def read(self) -> DataFrame:
@@ -61,94 +57,123 @@ class VersionedTable:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's content and return the stored rows."""
-        return self._read(self._write(df))
+        return self._read(self.write(df))
+
+    def write(self, df: DataFrame, partition_by: str | None = None) -> str:
+        """Store ``df`` as the next version and return its folder."""
+        folder = f"{self.path}/v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
+        df.write.options(**_MARK_SUCCESS).parquet(folder, partitionBy=partition_by)
+        self._schemas[folder] = df.schema
+        return folder
 
     def superseded(self) -> list[str]:
         """Older folders, which a retention job may remove once no reader or catalog table uses them."""
-        current = self.location()
-        return [folder for folder in self._folders() if folder < current]
+        current = self.revision() or ""
+        return sorted(f"{self.path}/{name}" for name in self._versions() if name < current)
 
-    def _folders(self) -> list[str]:
+    def _versions(self) -> list[str]:
         names = (entry.name for entry in filesystem.children(self.spark, self.path))
-        return sorted(f"{self.path}/{name}" for name in names if _VERSION.fullmatch(name))
-
-    def _live_folders(self) -> list[str]:
-        """The latest complete full version, followed by the complete change sets after it."""
-        live = []
-        for folder in reversed(self._folders()):
-            if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if not folder.endswith(_CHANGES):
-                    break
-        return live
+        return sorted(filter(_VERSION.fullmatch, names), reverse=True)
 
     def _read(self, folder: str) -> DataFrame:
         rows = self.spark.read.load(filesystem.without_globs(folder), "parquet", self._schemas.get(folder))
         self._schemas[folder] = rows.schema
         return rows
 
-    def _write(self, df: DataFrame, suffix: str = "") -> str:
-        numbers = (int(_VERSION.fullmatch(folder.rpartition("/")[2])[1]) for folder in self._folders())
-        folder = f"{self.path}/v{max(numbers, default=0) + 1:08d}{suffix}"
-        df.write.options(**_MARK_SUCCESS).parquet(folder)
-        self._schemas[folder] = df.schema
-        return folder
 
+class MergedTable:
+    """A table that deliveries are merged into: plain Parquet, with one folder for each hash bucket of its keys.
 
-class MergedTable(VersionedTable):
-    """A table that deliveries are merged into.
-
-    ``resolve`` reduces all candidate rows of each key to the ones that the table should hold. Its
+    ``resolve`` reduces all candidate rows of each key to the one or more that the table should hold. Its
     result must not depend on the order, grouping or repetition of rows; that is what makes replayed
     and interrupted merges harmless.
 
-    Up to ``rewrite_bytes``, a merge rewrites the table. A larger table stores just the delivery's
-    resolved rows, and readers apply them. Once these change sets reach ``change_share`` of the table,
-    the next merge folds them in. Writing then costs in proportion to the deliveries, not the table, at
-    the price of a join for readers while changes are pending.
+    A merge reads and rewrites only the buckets of its keys. It writes them aside, as a version below
+    ``_merges``, and then swaps them in; a swap that is cut short is finished at the table's next use. The
+    first merge fixes the number of ``buckets``, which should be large enough that a delivery misses most.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
-        *,
-        rewrite_bytes: int = REWRITE_BYTES,
-        change_share: float = 0.1,
+        keys: Sequence[str] = (),
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: int = BUCKETS,
     ):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.path = path
         self.keys = keys
         self.resolve = resolve
-        self.rewrite_bytes = rewrite_bytes
-        self.change_share = change_share
+        self.buckets = buckets
+        self.merges = VersionedTable(spark, f"{path}/_merges")
+        self._schemas: dict[str | None, StructType] = {}
+
+    def exists(self) -> bool:
+        """Whether any merge has completed."""
+        return self.merges.exists()
+
+    def location(self) -> str:
+        """The folder whose visible files, at any depth, are the table."""
+        return self.path
 
     def read(self) -> DataFrame:
-        """The current rows. Only the keys with pending changes are resolved again."""
-        base = self._read(self.location())
-        pending = [self._read(folder) for folder in self._live_folders()[1:]]
-        if not pending:
-            return base
-        changes = union_by_name(pending)
-        return union_by_name([self._join_keys(base, changes, "anti"), self.read_keys_of(changes)])
-
-    def read_keys_of(self, rows: DataFrame, before_last_change: bool = False) -> DataFrame:
-        """The table's rows for the keys that occur in ``rows``, now or before the latest change set."""
-        live = self._live_folders()
-        stored = union_by_name(map(self._read, live[:-1] if before_last_change else live))
-        return self.resolve(self._join_keys(stored, rows, "semi"))
+        """The current rows. Read them again after a merge."""
+        self._finish_swap()
+        return self._read([self.path])
 
-    def merge(self, rows: DataFrame) -> None:
-        """Let ``rows`` compete with the stored rows of their keys."""
-        live = self._live_folders()
-        base_bytes, *pending_bytes = [filesystem.total_bytes(self.spark, folder) for folder in live] or [0]
-        if base_bytes > self.rewrite_bytes and sum(pending_bytes) < self.change_share * base_bytes:
-            self._write(self.resolve(rows), _CHANGES)
-        else:
-            self._write(self.resolve(union_by_name([*map(self._read, live), rows])))
-
-    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or an empty table of ``schema`` if no merge has completed yet."""
+        return self.read() if self.exists() else small_frame(self.spark, [], schema)
+
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The table's rows for the keys that occur in ``rows``. Only their buckets are read."""
         # Inside a struct, null keys equal each other.
         key = F.struct(*map(quote, self.keys))
-        return stored.join(rows.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), how)
+        wanted = rows.select(key.alias("_wanted")).distinct()
+        return self._read_buckets_of(rows).join(wanted, key == F.col("_wanted"), "semi")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Let ``rows`` compete with the stored rows of their keys."""
+        rows = materialize(rows, "delivery")
+        merged = self.resolve(union_by_name([self._read_buckets_of(rows), rows]))
+        if not self.exists() and rows.isEmpty():
+            # Without rows there are no buckets, and readers still need the columns.
+            merged.write.parquet(f"{self.path}/columns", "append")
+        bucket = f"bucket_of_{self.buckets}"
+        self.merges.write(merged.withColumn(bucket, self._bucket()).hint("rebalance", bucket), bucket)
+        self._schemas = {self.merges.revision(): merged.schema}
+        self._finish_swap()
+
+    def _bucket(self) -> Column:
+        # As text, a key stays in its bucket when a later delivery widens its type.
+        return F.pmod(F.xxhash64(*(F.col(quote(key)).cast("string") for key in self.keys)), F.lit(self.buckets))
+
+    def _read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        self._finish_swap()
+        stored = {entry.name for entry in filesystem.children(self.spark, self.path) if _BUCKET.fullmatch(entry.name)}
+        if not stored:
+            return rows.limit(0)
+        self.buckets = int(_BUCKET.fullmatch(min(stored))[1])
+        numbers = rows.select(self._bucket()).distinct().collect()
+        touched = stored.intersection(f"bucket_of_{self.buckets}={number}" for (number,) in numbers)
+        return self._read([f"{self.path}/{name}" for name in touched]) if touched else self.read().limit(0)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader, revision = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True), self.merges.revision()
+        if revision not in self._schemas:
+            self._schemas = {revision: reader.parquet(filesystem.without_globs(self.path)).schema}
+        return reader.schema(self._schemas[revision]).parquet(*map(filesystem.without_globs, folders))
+
+    def _finish_swap(self) -> None:
+        if self.exists():
+            staged = self.merges.location()
+            for entry in list(filesystem.children(self.spark, staged)):
+                if _BUCKET.fullmatch(entry.name):
+                    filesystem.swap_in(self.spark, entry.path, f"{self.path}/{entry.name}", f"{staged}/_replaced")
+
+
+def open_table(spark: SparkSession, path: str) -> MergedTable | VersionedTable:
+    """The table at ``path`` for reading, of whichever kind it is."""
+    merged = MergedTable(spark, path)
+    return merged if merged.exists() else VersionedTable(spark, path)

@@ -10,23 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smeltery.functions.sql_text import quote
 from smeltery.functions.strict_json import STANDARD_SYNTAX
 from smeltery.sources.lines import TEXT_OPTIONS
-from smeltery.sources.scans import CSV_OPTIONS
-from smeltery.workspace import is_local, read_stored
+from smeltery.workspace import read_stored
 
-_FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": STANDARD_SYNTAX, "text": TEXT_OPTIONS}
+_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"'}, "json": STANDARD_SYNTAX, "text": TEXT_OPTIONS}
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-_STARTING = Lock()
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -54,30 +51,13 @@ class FileFeed:
 
 def load_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop."""
-    with _fitting_partitions(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, let a stream start with at most one partition per core.
-
-    Adaptive execution cannot merge partitions of state, and each of them writes files in every batch.
-    """
-    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    with _STARTING:
-        configured = int(spark.conf.get(setting))
-        spark.conf.set(setting, min(configured, cores) if is_local(spark) else configured)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, configured)
-
-
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
@@ -90,24 +70,17 @@ def for_each_new_key(
 ) -> None:
     """Give ``handle`` one row of each key, in the batch in which the key first comes. Null keys are equal.
 
-    A streaming ``dropDuplicates`` sends every copy of a hot key to one task. An aggregate combines copies
-    before the shuffle, and a key is new if the first and the last batch that held it are the same.
+    The state holds keys only. Copies are first dropped within salted shares of the input, so that the task of
+    a hot key gets one row from each share instead of them all.
     """
-    others = [quote(name) for name in stream.columns if name not in keys]
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(quote, keys))
-        .agg(
-            F.expr("min(_batch_time) = max(_batch_time) AS _is_new"),
-            *(F.expr(f"first({name}) AS {name}") for name in others),
-        )
-    )
-
-    def handle_new(updated: DataFrame, batch_id: int) -> None:
-        with cached(updated.filter("_is_new").selectExpr(*map(quote, stream.columns))) as new:
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    firsts = salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as new:
             handle(new, batch_id)
 
-    for_each_batch(seen, checkpoint, handle_new, "update")
+    for_each_batch(firsts, checkpoint, handle_new)
 
 
 @contextmanager

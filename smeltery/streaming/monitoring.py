@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.operators.feeds import hourly_lateness
 from smeltery.operators.runs import RUN_KEY, fold_runs, overdue_runs, run_facts
@@ -30,14 +31,18 @@ def stream_overdue_runs(
 ) -> DataFrame:
     """Keep the list of runs that began more than ``patience`` before the latest record and have not ended.
 
-    Ended runs are remembered, so an end clears its run even if it lands before the start.
+    Ended runs are remembered, so an end clears its run even if it lands before the start. A batch
+    looks only at its own runs and those that were open or latest before it.
     """
-    runs = MergedTable(spark, lake.silver("live_runs"), RUN_KEY, fold_runs)
+    runs = MergedTable(spark, lake.silver("live_runs"), RUN_KEY, fold_runs, lake.buckets)
+    watched = VersionedTable(spark, lake.silver("live_open_runs"))
     overdue = VersionedTable(spark, lake.gold("overdue_runs"))
 
     def update(facts: DataFrame, _: int) -> None:
         runs.merge(facts)
-        overdue.replace(overdue_runs(runs.read(), patience))
+        current = fold_runs(runs.read_keys_of(facts).unionByName(watched.read_or_empty(facts.schema)))
+        is_latest = F.col("last_logged_at") == current.select(F.max("last_logged_at")).scalar()
+        overdue.replace(overdue_runs(watched.replace(current.filter(F.isnull("ended_at") | is_latest)), patience))
 
     for_each_batch(run_facts(log.stream(spark)), lake.checkpoint("overdue-runs"), update)
     return overdue.read_or_empty(_OVERDUE)

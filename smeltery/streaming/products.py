@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.cleaning import tidy
@@ -18,7 +20,8 @@ def stream_silver_products(spark: SparkSession, feed: FileFeed, lake: Lake) -> D
 
     The stored table is the only state, so copies are recognised however far apart they arrive.
     """
-    table = MergedTable(spark, lake.silver("live_products"), PRODUCT_KEY, lambda rows: dedupe_by_key(rows, PRODUCT_KEY))
+    survivors = partial(dedupe_by_key, keys=PRODUCT_KEY)
+    table = MergedTable(spark, lake.silver("live_products"), PRODUCT_KEY, survivors, lake.buckets)
     for_each_batch(tidy(feed.stream(spark)), lake.checkpoint("silver-products"), lambda batch, _: table.merge(batch))
     return table.read_or_empty(feed.schema)
 

@@ -74,7 +74,8 @@ def stream_request_outputs(
     calls = outputs.stream(spark).selectExpr(
         "request_id", "call_id", "returned_at", "if(error_text IS NULL, 'returned', 'error') AS status"
     )
-    table = MergedTable(spark, lake.silver("live_request_outputs"), ["request_id"], partial(_match_calls, patience))
+    match = partial(_match_calls, patience)
+    table = MergedTable(spark, lake.silver("live_request_outputs"), ["request_id"], match, lake.buckets)
     events = asked.unionByName(calls, allowMissingColumns=True)
     for_each_batch(events, lake.checkpoint("request-outputs"), lambda batch, _: table.merge(batch))
     return table.read_or_empty(_CALLS).filter("received_at IS NOT NULL")

@@ -23,16 +23,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _scratch_root(spark: SparkSession) -> str:
     if shared := spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared.rstrip("/")
     warehouse = filesystem.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if warehouse.startswith("file:") and not is_local(spark):
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(filesystem.create_transient_folder(spark, warehouse))
     return spark.sparkContext.getCheckpointDir()
@@ -89,11 +84,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark jobs side by side, so that none leaves the cluster idle for the others.
 
     Results keep the order of ``items``. The first failure is raised once every job has ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -8,7 +8,6 @@ import pytest
 from smeltery.operators.feeds import daily_volume, hourly_lateness
 from smeltery.queries.lake_sql import JOIN_BY_MAP
 from smeltery.queries.products_sql import FIGURES, NEWEST_PRODUCTS, SILVER_PRODUCTS
-from smeltery.session import side_session
 from smeltery.streaming.contacts import stream_contacts_join
 from smeltery.streaming.files import FileFeed, append_batch, for_each_new_key, read_batches
 from smeltery.streaming.ingest import ingest_incremental, ingest_json_files
@@ -74,14 +73,13 @@ def test_a_batch_that_crashed_after_writing_is_not_doubled(spark, tmp_path, lake
     assert bag(read_batches(spark, path, feed.schema)) == bag([(1,), (2,), (None,)])
 
 
-def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, tmp_path, lake):
-    session = side_session(spark, {"spark.sql.shuffle.partitions": "999"})
-    write_table(tmp_path / "feed" / "a", "id int", [(1,)])
-    stream = FileFeed(str(tmp_path / "feed"), "id int").stream(session)
-    for_each_new_key(stream, ["id"], lake.checkpoint("ids"), lambda rows, _: rows.count())
-    stores = list(Path(lake.checkpoint("ids")).glob("state/0/[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "999"
+def test_the_state_of_new_keys_holds_no_other_column(spark, tmp_path, lake):
+    feed = FileFeed(str(tmp_path / "feed"), "id int, message string")
+    write_table(tmp_path / "feed" / "a", feed.schema, [(1, "payload")])
+    for_each_new_key(feed.stream(spark), ["id"], lake.checkpoint("ids"), lambda rows, _: rows.count())
+    for operator in Path(lake.checkpoint("ids")).glob("state/*"):
+        (state,) = spark.read.load(lake.checkpoint("ids"), "statestore", operatorId=operator.name).collect()
+        assert state.key.id == 1 and "payload" not in str(state)
 
 
 def test_silver_ends_like_the_batch_job(spark, deliveries, lake, awkward_tables):

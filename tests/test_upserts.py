@@ -2,6 +2,7 @@ import pytest
 
 from smeltery.errors import SPARK_ERRORS
 from smeltery.operators.analytics import brand_summary
+from smeltery.plans.gold import attach_gold
 from smeltery.plans.upserts import LiveContacts, LiveGold
 from smeltery.queries.products_sql import NEWEST_PRODUCTS
 from smeltery.sources.versioned import VersionedTable
@@ -30,23 +31,33 @@ def test_gold_and_its_summary_stay_in_step_through_a_stopped_merge(spark, awkwar
     feed = load_table(spark, awkward_tables, "phone_products")
     early, late = feed.filter("day(landed_at) < 20"), feed.filter("(day(landed_at) < 20) IS NOT TRUE")
     gold = LiveGold(spark, lake)
+
+    def assert_catalog_is_current():
+        products = gold.products()
+        assert bag(spark.table(f"{lake.gold_database}.live_products").select(products.columns)) == bag(products)
+
     gold.merge(early)
+    assert_catalog_is_current()
     with pytest.raises(SPARK_ERRORS):
         gold.merge(late.filter("assert_true(product_id != 8) IS NULL"))
+    spark.sql(f"DROP TABLE {lake.gold_database}.live_products")
+    assert attach_gold(spark, lake) == ["live_brand_summary", "live_products"]
+    assert_catalog_is_current()
     for delivery in (late, early):
         gold.merge(delivery)
+        assert_catalog_is_current()
         assert_matches_sql(gold.products(), NEWEST_PRODUCTS, awkward_tables)
         assert_same_rows(gold.brand_summary(), brand_summary(gold.products()).collect())
 
 
 @pytest.mark.parametrize("stops_after_writing_gold", [False, True])
-def test_a_large_table_has_its_summary_adjusted(spark, awkward_tables, lake, monkeypatch, stops_after_writing_gold):
+def test_the_summary_is_adjusted_or_else_added_up_again(spark, awkward_tables, lake, monkeypatch, stops_after_writing_gold):
     def stop(*_):
         raise OSError("made to fail")
 
     feed = load_table(spark, awkward_tables, "phone_products")
     early, late = feed.filter("day(landed_at) < 10"), feed.filter("(day(landed_at) < 10) IS NOT TRUE")
-    gold = LiveGold(spark, lake, rewrite_bytes=0, change_share=100)
+    gold = LiveGold(spark, lake)
     gold.merge(early)
     if stops_after_writing_gold:
         with monkeypatch.context() as patched, pytest.raises(OSError):
@@ -60,7 +71,7 @@ def test_a_large_table_has_its_summary_adjusted(spark, awkward_tables, lake, mon
 
 def test_a_brand_that_loses_its_last_price_has_no_revenue(spark, frame, lake):
     schema = "product_id int, brand string, updated_at timestamp_ntz, rating int, selling_price int, original_price int"
-    gold = LiveGold(spark, lake, rewrite_bytes=0, change_share=100)
+    gold = LiveGold(spark, lake)
     gold.merge(frame(schema, (1, "A", march(1), 5, 10, 10), (2, "B", march(1), 5, 10, 10)))
     gold.merge(frame(schema, (1, "A", march(2), None, None, None), (2, "A", march(2), None, None, None)))
     assert gold.brand_summary().collect() == [("A", 2, None, None, None)]

@@ -2,11 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from smeltery import filesystem
 from smeltery.workspace import run_concurrently, scratch_folder
 
 
 def _session(master, **settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder():
@@ -15,10 +19,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder():
     assert scratch_folder(session, "a") != scratch_folder(session, "a")
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    assert scratch_folder(_session("local[2]"), "a")
+def test_the_warehouse_stands_in_only_where_all_executors_share_it(monkeypatch):
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: path)
+    monkeypatch.setattr(filesystem, "create_transient_folder", lambda _, parent: f"{parent}/own")
+    for master, warehouse in (("local[2]", "file:/tables"), ("yarn", "hdfs:///tables")):
+        session = _session(master, **{"spark.sql.warehouse.dir": warehouse})
+        assert scratch_folder(session, "a").startswith(f"{warehouse}/own/a-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(_session("yarn"), "a")
+        scratch_folder(_session("yarn", **{"spark.sql.warehouse.dir": "file:/tables"}), "a")
 
 
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
