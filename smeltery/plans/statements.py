@@ -7,16 +7,16 @@ still read every table of the catalog, so run it as a user who may see no more t
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import batched
 from threading import Event, Thread
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from smeltery.operators.results import cell_sql
 from smeltery.operators.runs import FAILED, SUCCEEDED
 from smeltery.plans.lake import GOLD_DATABASE
 from smeltery.session import side_session
-from smeltery.workspace import read_stored, run_concurrently, small_frame, store
+from smeltery.workspace import CONCURRENT_JOBS, read_stored, run_concurrently, scratch_folder, small_frame, store
 
 _GUARDED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -35,9 +35,9 @@ _GUARDED_SETTINGS = {
     "spark.sql.scripting.enabled": "false",
     "spark.sql.variable.substitute": "false",
 }
-_MAY_CALL_OUT = re.compile(r"reflect|java_method|using|identifier", re.IGNORECASE)
-_CALLS_OUT = re.compile(r"ScriptTransformation|\b(?:try_reflect|reflect|java_method)\(")
-_STATEMENTS_PER_WRITE = 1000
+_JAVA_CALLERS = ("java_method", "reflect", "try_reflect")
+_NO_OUTSIDE_CODE = "Queries may not run scripts or call Java methods."
+_STATEMENTS_PER_BATCH = 1000
 _OUTCOMES = "statement_id string, sql_text string, status string, error string"
 
 
@@ -47,7 +47,7 @@ class RefusedStatement(ValueError):
 
 @dataclass(frozen=True)
 class StatementResults:
-    """Each statement's status, error and ``row_count``, and the rows of all of them by ``statement_id``."""
+    """Each text's status, error and ``row_count``, and all rows by ``statement_id``, which equal plans share."""
 
     statements: DataFrame
     rows: DataFrame
@@ -69,38 +69,80 @@ def run_statements(
     folder: str,
     database: str = GOLD_DATABASE,
     time_limit: timedelta | None = None,
+    *,
+    cached_tables: Sequence[str] = ("gold",),
+    at_once: int = CONCURRENT_JOBS,
 ) -> StatementResults:
-    """Run each distinct ``sql_text`` once, as a Spark job of its own, and store the results in a new ``folder``.
+    """Run each distinct plan among the ``sql_text`` values once, and store the results in a new ``folder``.
 
     ``render`` brings any result to one schema. A statement that fails, or is cancelled for running over
-    ``time_limit``, keeps its error and affects no other. Only statement texts pass through this process,
-    a batch at a time; result rows never do.
+    ``time_limit``, keeps its error and affects no other. Statements run ``at_once`` side by side and share
+    one reading of the ``cached_tables``. Only their texts pass through this process, a batch at a time, with
+    those that differ in case or spacing next to each other; result rows never do.
     """
     spark = statements.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"Results need a folder of their own, but {folder} exists.")
     session = _guarded_session(spark, database)
+    row_schema = f"{render(spark.range(0)).schema.toNullable().toDDL()}, statement_id string"
+
+    def run_batch(texts: Sequence[str]) -> None:
+        pieces = scratch_folder(spark, "statement-rows")
+
+        def execute(statement: _Statement) -> None:
+            with statement.keeping_errors(), _cancelled_after(session, time_limit):
+                render(statement.result).write.parquet(f"{pieces}/statement_id={statement.id}")
+
+        planned = run_concurrently(spark, lambda sql: _Statement(session, sql), texts, at_once)
+        firsts = list(_first_equals(planned))
+        run_concurrently(spark, execute, (first for first in dict.fromkeys(firsts) if not first.error), at_once)
+        outcomes = [
+            (first.id, sql, FAILED if first.error else SUCCEEDED, first.error) for sql, first in zip(texts, firsts)
+        ]
+        small_frame(spark, outcomes, _OUTCOMES).coalesce(1).write.parquet(f"{folder}/outcomes", "append")
+        # Spark reads many small files in one task, so copying the rows also compacts them.
+        read_stored(spark, pieces, row_schema).write.parquet(f"{folder}/rows", "append")
+
+    spelling = F.lower(F.regexp_replace("sql_text", r"[\s;]", ""))
+    distinct = statements.select("sql_text").dropna().distinct().repartition(spelling)
+    with _caching(session, cached_tables):
+        for batch in batched(distinct.sortWithinPartitions(spelling, "sql_text").toLocalIterator(), _STATEMENTS_PER_BATCH):
+            run_batch([row.sql_text for row in batch])
+
+    rows = read_stored(spark, f"{folder}/rows", row_schema)
+    outcomes = read_stored(spark, f"{folder}/outcomes", _OUTCOMES)
+    counts = rows.groupBy("statement_id").agg(F.count("*").alias("row_count"))
+    counted = outcomes.join(counts, "statement_id", "left").fillna({"row_count": 0})
+    return StatementResults(store(counted, f"{folder}/statements"), rows)
+
 
-    def execute(sql: str) -> tuple[str, str, str, str | None]:
-        statement_id = hashlib.sha256(sql.encode()).hexdigest()
+class _Statement:
+    """A text with its analysed ``result``, or with the ``error`` that planning or running it gave."""
+
+    def __init__(self, session: SparkSession, sql: str):
+        self.id = hashlib.sha256(sql.encode()).hexdigest()
+        self.error: str | None = None
+        with self.keeping_errors():
+            self.result = _plan_query(session, sql)
+            self.outline = self.result.semanticHash(), *self.result.columns
+
+    @contextmanager
+    def keeping_errors(self) -> Iterator[None]:
         try:
-            with _cancelled_after(session, time_limit):
-                render(_plan_query(session, sql)).write.parquet(f"{folder}/rows/statement_id={statement_id}")
+            yield
         except (RefusedStatement, *SPARK_ERRORS) as error:
-            return statement_id, sql, FAILED, error_message(error)
-        return statement_id, sql, SUCCEEDED, None
+            self.error = error_message(error)
 
-    texts = (row.sql_text for row in statements.select("sql_text").dropna().distinct().toLocalIterator())
-    for batch in batched(texts, _STATEMENTS_PER_WRITE):
-        outcomes = small_frame(spark, run_concurrently(spark, execute, batch), _OUTCOMES)
-        outcomes.coalesce(1).write.parquet(f"{folder}/outcomes", mode="append")
 
-    rendered = render(spark.range(0)).schema.toNullable().toDDL()
-    rows = read_stored(spark, f"{folder}/rows", f"{rendered}, statement_id string")
-    outcomes = read_stored(spark, f"{folder}/outcomes", _OUTCOMES)
-    counts = rows.groupBy("statement_id").agg(F.count("*").alias("row_count"))
-    counted = outcomes.join(counts, "statement_id", "left").fillna({"row_count": 0})
-    return StatementResults(store(counted, f"{folder}/statements"), rows)
+def _first_equals(statements: Sequence[_Statement]) -> Iterator[_Statement]:
+    """For each statement, the first one with the same plan and column labels."""
+    seen = defaultdict(list)
+    for statement in statements:
+        similar = [] if statement.error else seen[statement.outline]
+        first = next((other for other in similar if other.result.sameSemantics(statement.result)), statement)
+        if first is statement:
+            similar.append(statement)
+        yield first
 
 
 def as_cells(result: DataFrame) -> DataFrame:
@@ -112,9 +154,24 @@ def as_cells(result: DataFrame) -> DataFrame:
 def _guarded_session(spark: SparkSession, database: str) -> SparkSession:
     session = side_session(spark, _GUARDED_SETTINGS)
     session.catalog.setCurrentDatabase(database)
+    # A function that this session does not know cannot be reached by any spelling, not even during analysis.
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _JAVA_CALLERS:
+        functions.dropFunction(getattr(session._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")(name))
     return session
 
 
+@contextmanager
+def _caching(session: SparkSession, tables: Sequence[str]) -> Iterator[None]:
+    uncached = [name for name in tables if session.catalog.tableExists(name) and not session.catalog.isCached(name)]
+    cached = [session.table(name).persist() for name in uncached]
+    try:
+        yield
+    finally:
+        for table in cached:
+            table.unpersist()
+
+
 @contextmanager
 def _cancelled_after(session: SparkSession, time_limit: timedelta | None) -> Iterator[None]:
     """Cancel the Spark jobs of the enclosed block once it has run for ``time_limit``."""
@@ -141,10 +198,31 @@ def _cancelled_after(session: SparkSession, time_limit: timedelta | None) -> Ite
 
 def _plan_query(session: SparkSession, sql: str) -> DataFrame:
     try:
-        # spark.sql() runs commands at once. DESCRIBE QUERY runs nothing, and parses nothing but one query.
-        session.sql(f"DESCRIBE QUERY {sql}")
+        # spark.sql() runs commands at once. The grammar of DESCRIBE QUERY admits nothing but one query.
+        parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(f"DESCRIBE QUERY {sql}")
     except ParseException as error:
         raise RefusedStatement(f"Not a single query: {error_message(error).partition(' SQLSTATE')[0]}") from error
-    if _MAY_CALL_OUT.search(sql) and _CALLS_OUT.search(session.sql(f"EXPLAIN EXTENDED {sql}").first().plan):
-        raise RefusedStatement("Queries may not run scripts or call Java methods.")
-    return session.sql(sql)
+    if parsed.nodeName() != "DescribeQueryCommand":
+        raise RefusedStatement("Not a single query.")
+    try:
+        result = session.sql(sql)
+    except AnalysisException as error:
+        unknown = (error.getMessageParameters() or {}).get("routineName", "")
+        if unknown.rpartition(".")[2].strip("`").lower() in _JAVA_CALLERS:
+            raise RefusedStatement(_NO_OUTSIDE_CODE) from error
+        raise
+    if _runs_a_script(result):
+        raise RefusedStatement(_NO_OUTSIDE_CODE)
+    return result
+
+
+def _runs_a_script(result: DataFrame) -> bool:
+    """Whether the analysed plan has a ``TRANSFORM`` anywhere, be it in a view, a CTE or a subquery."""
+    plans = [result._jdf.queryExecution().analyzed()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "ScriptTransformation":
+            return True
+        for below in (plan.children(), plan.subqueries()):
+            plans += map(below.apply, range(below.size()))
+    return False
