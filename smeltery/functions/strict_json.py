@@ -12,24 +12,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from smeltery.functions.sql_text import literal
+
 STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL, _MISFIT = "__seal", "__misfit"
+_OPTIONS = {**STANDARD_SYNTAX, "columnNameOfCorruptRecord": _MISFIT}
+_SEALED = f"array<struct<{_SEAL}: bigint>>"
+_OPENS_OBJECT = r"^[ \t\r\n]*+\{"
 
 
 def parse_members(text: Column, schema: DataType | str) -> Column:
     """Read members of the first JSON value. One of the wrong kind is null and leaves the others intact."""
-    return F.from_json(text, schema, {**STANDARD_SYNTAX, "columnNameOfCorruptRecord": _MISFIT})
+    return F.from_json(text, schema, _OPTIONS)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, with at most white space on either side."""
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    found = F.get(parse_members(sealed, f"array<struct<{_SEAL}: bigint>>"), 1)[_SEAL]
-    opens_object = text.startswith("{") | text.rlike(r"^[ \t\r\n]++\{")
+    found = F.get(parse_members(sealed, _SEALED), 1)[_SEAL]
+    opens_object = text.startswith("{") | text.rlike(_OPENS_OBJECT)
     return F.when(opens_object, found.eqNullSafe(seal)).otherwise(False)
 
 
+def parse_members_sql(text: str, schema: str) -> str:
+    """``parse_members`` as SQL text, for views."""
+    options = ", ".join(literal(part) for option in _OPTIONS.items() for part in option)
+    return f"from_json({text}, {literal(schema)}, map({options}))"
+
+
+def is_json_object_sql(text: str) -> str:
+    """``is_json_object`` as SQL text, for views."""
+    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":', xxhash64({text}), '}}]')"""
+    found = f"get({parse_members_sql(sealed, _SEALED)}, 1).{_SEAL}"
+    return f"({text} RLIKE {literal(_OPENS_OBJECT)} AND {found} <=> xxhash64({text}))"
+
+
 def parse_object(text: Column, members: StructType) -> Column:
     """A struct that starts with ``members`` if ``text`` is exactly one JSON object, else null.
 

@@ -1,26 +1,33 @@
-"""Registering folders as external tables of the Spark catalog."""
+"""Registering folders in the Spark catalog.
+
+Parquet becomes an external table. JSON Lines and CSV become a view over an external table of their lines,
+which parses them as strictly as the scans do.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from smeltery import filesystem
 from smeltery.functions.sql_text import distinct_names, literal, quote
-from smeltery.functions.strict_json import STANDARD_SYNTAX
-from smeltery.sources.inventory import file_inventory, folder_column_sql, object_key_sql
+from smeltery.functions.strict_json import is_json_object_sql, parse_members_sql
+from smeltery.sources import csv_records
+from smeltery.sources.inventory import file_inventory, folder_column_sql, is_visible_sql, object_key_sql
 from smeltery.sources.layouts import Layout
-from smeltery.sources.scans import CSV_OPTIONS
+from smeltery.sources.lines import OBJECT_KEY, TEXT_OPTIONS, header_rank_sql
 from smeltery.workspace import union_all
 
-_READER_OPTIONS = {"csv": CSV_OPTIONS, "json": STANDARD_SYNTAX, "parquet": {}}
+# The endings of the tables that a view reads.
+_FILES, _HEADERS = "__files", "__headers"
+_LINES = StructType().add("_line", "string")
 _PARTITIONS_PER_COMMAND = 500
 
 
@@ -48,15 +55,27 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, table: str, path: str, layout: Layout) -> None:
-    """Create or update the external table ``database.name`` over the files at ``path``.
-
-    A table whose definition is unchanged is only pointed at ``path``, in one catalog operation, so
-    readers see the old files or the new ones. Files are never touched.
-    """
-    if layout.folder_schema and not layout.is_partitioned:
+    """Create or update ``database.name`` over the files at ``path``. Files are never touched."""
+    if _needs_view(layout):
         _register_view(spark, table, path, layout)
-        return
+    else:
+        _register_files(spark, table, path, layout, {})
+
+
+def _needs_view(layout: Layout) -> bool:
+    # Catalog partitions must nest evenly; the names of uneven folders are read by a view.
+    return layout.file_format != "parquet" or bool(layout.folder_schema and not layout.is_partitioned)
+
+
+def _files_layout(layout: Layout) -> Layout:
+    """The layout of the table below a view."""
+    file_format = "text" if layout.file_format == "json" else layout.file_format
+    folders = layout.folder_schema if layout.is_partitioned else StructType()
+    return Layout(file_format, layout.schema if file_format == "parquet" else _LINES, folders, layout.is_partitioned)
+
 
+def _register_files(spark: SparkSession, table: str, path: str, layout: Layout, options: Mapping[str, str]) -> None:
+    """A table whose definition is unchanged is only pointed at ``path``, so readers see the old files or the new."""
     location = filesystem.qualified(spark, path)
     schema = _table_schema(layout)
     description = _description(spark, path, layout)
@@ -67,7 +86,7 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout) -
             spark.sql(f"MSCK REPAIR TABLE {_quoted(table)} DROP PARTITIONS")
     else:
         unregister_table(spark, table)
-        options = {**_READER_OPTIONS[layout.file_format], "recursiveFileLookup": str(not layout.is_partitioned)}
+        options = {**options, "recursiveFileLookup": str(not layout.is_partitioned)}
         option_list = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
         partitioning = f"PARTITIONED BY ({', '.join(map(quote, layout.folder_schema.names))})"
         spark.sql(f"""
@@ -96,6 +115,8 @@ def partition_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame
 
 def registered_partitions(spark: SparkSession, table: str, path: str, layout: Layout) -> DataFrame | None:
     """The values of the partitions that the catalog knows now, or ``None`` if ``table`` is not over them."""
+    if _needs_view(layout):
+        table, layout = table + _FILES, _files_layout(layout)
     if _stored_description(spark, table) != _description(spark, path, layout):
         return None
     values = (folder_column_sql("concat(partition, '/')", field) for field in layout.folder_schema)
@@ -124,8 +145,7 @@ def table_sizes(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
 
 
 def _table_schema(layout: Layout) -> StructType:
-    strays = (StructField(name, StringType()) for name in layout.stray_columns)
-    fields = [*layout.schema, *strays, *layout.folder_schema]
+    fields = [*layout.schema, *layout.folder_schema]
     names = distinct_names(field.name for field in fields)
     return StructType([StructField(name, field.dataType) for name, field in zip(names, fields)]).toNullable()
 
@@ -157,10 +177,25 @@ def _add_partitions(spark: SparkSession, table: str, location: str, layout: Layo
 
 
 def _register_view(spark: SparkSession, table: str, path: str, layout: Layout) -> None:
-    """Catalog partitions must nest evenly. Uneven folders get a view that reads their names instead."""
-    files = f"{table}_files"
-    register_table(spark, files, path, replace(layout, folder_schema=StructType()))
-    object_key = object_key_sql(spark, path)
-    folder_columns = ", ".join(folder_column_sql(object_key, field) for field in layout.folder_schema)
+    options = {"csv": csv_records.LINE_OPTIONS, "json": TEXT_OPTIONS}.get(layout.file_format, {})
+    _register_files(spark, table + _FILES, path, _files_layout(layout), options)
+    object_key = f"{object_key_sql(spark, path)} AS {OBJECT_KEY}"
+    rows = f"(SELECT *, {object_key} FROM {_quoted(table + _FILES)} WHERE {is_visible_sql(spark, path)})"
+    columns = list(map(quote, distinct_names(layout.schema.names, taken=[OBJECT_KEY, "_line"])))
+
+    if layout.file_format == "json":
+        members = f"inline(array({parse_members_sql('_line', layout.schema.json())})) AS ({', '.join(columns)})"
+        rows = f"(SELECT *, {members} FROM {rows} WHERE {is_json_object_sql('_line')})"
+    elif layout.file_format == "csv":
+        if layout.other_headers:
+            _register_files(spark, table + _HEADERS, path, Layout("text", _LINES), TEXT_OPTIONS)
+            ranked = f"SELECT {object_key}, _line, {header_rank_sql('_line')} AS rank FROM {_quoted(table + _HEADERS)}"
+            headers = f"SELECT {OBJECT_KEY}, make_valid_utf8(min_by(_line, rank)) AS _header FROM ({ranked}) GROUP BY 1"
+            rows = f"{rows} JOIN ({headers}) USING ({OBJECT_KEY})"
+        rows = f"(SELECT *, {csv_records.fields_sql('_line', layout)} FROM {rows})"
+        columns = csv_records.columns_sql(layout)
+
+    for field in layout.folder_schema:
+        columns.append(quote(field.name) if layout.is_partitioned else folder_column_sql(OBJECT_KEY, field))
     unregister_table(spark, table)
-    spark.sql(f"CREATE VIEW {_quoted(table)} AS SELECT *, {folder_columns} FROM {_quoted(files)}")
+    spark.sql(f"CREATE VIEW {_quoted(table)} AS SELECT {', '.join(columns)} FROM {rows}")

@@ -9,6 +9,8 @@ from smeltery import filesystem
 from smeltery.functions.sql_text import literal, quote
 from smeltery.workspace import small_frame
 
+MODIFIED_AT = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), timestamp_ntz'1970-01-01')"
+
 _INVENTORY = "object_key string, source_name string, size_bytes bigint, modified_at timestamp_ntz"
 _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -69,6 +71,6 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
             f"{object_key} AS object_key",
             f"substring_index({object_key}, '/', 1) AS source_name",
             "length AS size_bytes",
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01') AS modified_at",
+            f"{MODIFIED_AT} AS modified_at",
         )
     )

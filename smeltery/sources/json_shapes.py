@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smeltery.functions.sql_text import distinct_names
-from smeltery.functions.strict_json import is_json_object, parse_members
+from smeltery.functions.strict_json import is_json_object
+
+# Without this, a variant refuses a whole line in which any object repeats a name.
+SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _LONG_INTEGER = T.DecimalType(38, 0)
 
 
 def shape_of(line: Column) -> Column:
-    """An aggregate: the shape, as text, of the lines that are one JSON object, or null if none is."""
+    """An aggregate: the shape, as text, of the lines that are one JSON object, or null. It needs ``SETTINGS``."""
     # A variant forgets the point in 2.0, so such a fraction is given another digit.
     pointed = F.regexp_replace(line, r"\.(?=0++\s*+[,}\]])", ".1")
-    # A variant cannot hold a member name twice. Zipping the members with nothing drops the repeats.
-    members = parse_members(pointed, "map<string, variant>")
-    unrepeated = F.to_variant_object(F.map_zip_with(members, F.create_map(), lambda name, value, _: value))
-    record = F.coalesce(F.try_parse_json(pointed), unrepeated, F.parse_json(F.lit("{}")))
-    return F.nullif(F.schema_of_variant_agg(F.when(is_json_object(line), record)), F.lit("VOID"))
+    record = F.when(is_json_object(line), F.coalesce(F.try_parse_json(pointed), F.parse_json(F.lit("{}"))))
+    return F.nullif(F.schema_of_variant_agg(record), F.lit("VOID"))
 
 
 def parse_shape(text: str) -> T.DataType:

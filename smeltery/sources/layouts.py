@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from smeltery import filesystem
-from smeltery.errors import SPARK_ERRORS, error_message
+from smeltery.errors import SPARK_ERRORS, blames_files, error_message
 from smeltery.functions.sql_text import distinct_names
+from smeltery.session import side_session
 from smeltery.sources import json_shapes
-from smeltery.sources.inventory import file_inventory, iso_date_sql, object_key_sql
-from smeltery.sources.lines import read_text
+from smeltery.sources.inventory import MODIFIED_AT, file_inventory, is_visible_sql, iso_date_sql, object_key_sql
+from smeltery.sources.lines import TEXT_OPTIONS, header_rank_sql
+from smeltery.sources.versioned import VersionedTable
+from smeltery.workspace import materialize
 
 PARQUET_OPTIONS = {"recursiveFileLookup": "true", "mergeSchema": "true"}
 _PARQUET_SIGNATURE = b"PAR1"
+_FILE_VERSION = ["object_key", "size_bytes", "modified_at"]
 
 # For each folder above a file: its key, or null if it is not named key=value, and whether the value is a date.
 FolderChain = tuple[tuple[str | None, bool], ...]
@@ -41,32 +45,37 @@ class Layout:
     is_partitioned: bool = False
     # CSV names found only in headers that differ from the prevailing one.
     stray_columns: tuple[str, ...] = ()
+    # Those differing header lines. Their files are read by name.
+    other_headers: tuple[str, ...] = ()
 
 
-def detect_layout(spark: SparkSession, path: str) -> Layout | None:
+def detect_layout(spark: SparkSession, path: str, memory: str | None = None) -> Layout | None:
     """Describe the source at ``path``, or return ``None`` if it has no data file.
 
     It is Parquet if it reads as Parquet, else JSON Lines if any line is one JSON object, else CSV
-    with a header. File names play no part. A Parquet source is described by its footers alone.
+    with a header. File names play no part. A Parquet source is described by its footers alone, and
+    text files that the folder ``memory`` remembers are not read again.
     """
     sample = filesystem.first_data_file(spark, path)
     if sample is None:
         return None
     try:
         if filesystem.leading_bytes(spark, sample.path, len(_PARQUET_SIGNATURE)) != _PARQUET_SIGNATURE:
-            return text_layout(spark, path)
+            return text_layout(spark, path, memory=memory)
         files = spark.read.options(**PARQUET_OPTIONS).parquet(filesystem.without_globs(path))
     except (csv.Error, *SPARK_ERRORS) as error:
-        raise UnreadableSource(error_message(error)) from error
+        if isinstance(error, csv.Error) or blames_files(error):
+            raise UnreadableSource(error_message(error)) from error
+        raise
     return Layout("parquet", files.schema)
 
 
-def text_layout(spark: SparkSession, path: str, file_format: str | None = None) -> Layout:
+def text_layout(spark: SparkSession, path: str, file_format: str | None = None, memory: str | None = None) -> Layout:
     """Describe a source of text files in one distributed pass, detecting the format unless it is given."""
     shape = StructType()
     headers: Counter[str] = Counter()
     chains: set[FolderChain] = set()
-    for kind in _kinds_of_file(spark, path).toLocalIterator():
+    for kind in _kinds_of_file(describe_files(spark, path, memory)).toLocalIterator():
         chains.add(tuple(map(tuple, kind.folders)))
         if kind.shape is not None:
             file_format = file_format or "json"
@@ -87,21 +96,50 @@ def with_folder_columns(spark: SparkSession, path: str, layout: Layout) -> Layou
     return _with_folders(layout, {tuple(map(tuple, chain)) for (chain,) in chains})
 
 
-def _kinds_of_file(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct combinations of JSON shape, CSV header and folder chain, with their numbers of files."""
-    position = "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"
-    header = F.expr("if(shape IS NULL, make_valid_utf8(first_line), NULL) AS header")
-    folders = _folder_chain(object_key_sql(spark, path, "file_path")).alias("folders")
+def describe_files(spark: SparkSession, path: str, memory: str | None = None) -> DataFrame:
+    """Each text file's ``object_key``, size and time, with the ``shape`` of its JSON and its ``first_line``.
+
+    With a ``memory`` folder, the answer is kept there once the source has records. The next call then opens
+    no file that is older than every new or changed one.
+    """
+    spark = side_session(spark, json_shapes.SETTINGS)
+    lines = spark.read.options(**TEXT_OPTIONS).text(filesystem.without_globs(path)).filter(is_visible_sql(spark, path))
+    if memory is None:
+        return _describe_lines(lines, path)
+
+    remembered = VersionedTable(spark, memory)
+    if remembered.exists():
+        present, known = file_inventory(spark, path), remembered.read()
+        unchanged = known.join(present, _FILE_VERSION, "semi")
+        (since,) = present.join(known, _FILE_VERSION, "anti").selectExpr("string(min(modified_at))").first()
+        if since is None:
+            return unchanged
+        fresh = _describe_lines(lines.filter(f"{MODIFIED_AT} >= timestamp_ntz'{since}'"), path)
+        return remembered.replace(fresh.unionByName(unchanged.filter(f"modified_at < timestamp_ntz'{since}'")))
+    files = materialize(_describe_lines(lines, path), "files")
+    return files if files.filter("shape IS NOT NULL OR lines > 1").isEmpty() else remembered.replace(files)
+
+
+def _describe_lines(lines: DataFrame, path: str) -> DataFrame:
+    version = "_metadata.file_path", "_metadata.file_size AS size_bytes", f"{MODIFIED_AT} AS modified_at"
     return (
-        read_text(spark, path)
-        .selectExpr("_metadata.file_path", "value", position)
-        .groupBy("file_path")
-        .agg(json_shapes.shape_of(F.col("value")).alias("shape"), F.min_by("value", "position").alias("first_line"))
-        .groupBy("shape", header, folders)
-        .agg(F.count("*").alias("files"))
+        lines.selectExpr(*version, "value", f"{header_rank_sql('value')} AS rank")
+        .groupBy("file_path", "size_bytes", "modified_at")
+        .agg(
+            json_shapes.shape_of(F.col("value")).alias("shape"),
+            F.expr("make_valid_utf8(min_by(value, rank)) AS first_line"),
+            F.count("rank").alias("lines"),
+        )
+        .selectExpr(f"{object_key_sql(lines.sparkSession, path, 'file_path')} AS object_key", "* EXCEPT (file_path)")
     )
 
 
+def _kinds_of_file(files: DataFrame) -> DataFrame:
+    """The distinct combinations of JSON shape, CSV header and folder chain, with their numbers of files."""
+    header = F.expr("if(shape IS NULL, first_line, NULL) AS header")
+    return files.groupBy("shape", header, _folder_chain("object_key").alias("folders")).agg(F.count("*").alias("files"))
+
+
 def _folder_chain(object_key: str) -> Column:
     value = "substring(folder, instr(folder, '=') + 1)"
     return F.expr(f"""
@@ -126,11 +164,17 @@ def _with_folders(layout: Layout, chains: Collection[FolderChain]) -> Layout:
     return replace(layout, folder_schema=folder_schema, is_partitioned=bool(folder_schema) and is_regular)
 
 
+def header_names(header: str) -> list[str]:
+    """The names in a CSV header line."""
+    return next(csv.reader([header.replace("\r", "")]))
+
+
 def _csv_layout(headers: Counter[str]) -> Layout:
     """Take the header of most files, or the longest one that only appends columns to it."""
     ranked = sorted(headers, key=lambda header: (-headers[header], header))
-    parsed = [next(csv.reader([header.replace("\r", "")])) for header in ranked] or [[]]
+    parsed = list(map(header_names, ranked)) or [[]]
     names = max((header for header in parsed if header[: len(parsed[0])] == parsed[0]), key=len)
     strays = dict.fromkeys(name for header in parsed for name in header if name and name not in names)
+    others = (header for header, own in zip(ranked, parsed) if own != names[: len(own)])
     schema = StructType([StructField(name, StringType()) for name in distinct_names(names)])
-    return Layout("csv", schema, stray_columns=tuple(strays))
+    return Layout("csv", schema, stray_columns=tuple(strays), other_headers=tuple(others))

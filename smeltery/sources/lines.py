@@ -15,8 +15,16 @@ from smeltery.sources.inventory import is_visible_sql, object_key_sql
 OBJECT_KEY = "_object_key"
 CORRUPT_RECORD = "_corrupt_record"
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-# Most lines are settled by their first byte, without a pattern match.
-_IS_NOT_BLANK = r"(value >= '!' OR value RLIKE '[^ \t\r]')"
+
+
+def header_rank_sql(line: str) -> str:
+    """SQL for a number that is least, within a file, at its first non-blank line."""
+    return f"if(_metadata.file_block_start = 0 AND {_is_not_blank_sql(line)}, monotonically_increasing_id(), NULL)"
+
+
+def _is_not_blank_sql(line: str) -> str:
+    # Most lines are settled by their first byte, without a pattern match.
+    return rf"({line} >= '!' OR {line} RLIKE '[^ \t\r]')"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +34,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def data_lines(text: DataFrame, path: str) -> DataFrame:
     """Leave blank lines and hidden files out of a text scan or stream of ``path``."""
-    return text.filter(f"{_IS_NOT_BLANK} AND {is_visible_sql(text.sparkSession, path)}")
+    return text.filter(f"{_is_not_blank_sql('value')} AND {is_visible_sql(text.sparkSession, path)}")
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, root: str) -> DataFrame:

@@ -8,22 +8,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import filesystem
+from smeltery.sources import csv_records
 from smeltery.sources.inventory import folder_column_sql, is_visible_sql, object_key_sql
 from smeltery.sources.layouts import PARQUET_OPTIONS, Layout, UnreadableSource, detect_layout, text_layout
-from smeltery.sources.lines import OBJECT_KEY, parse_json_lines, read_text
-from smeltery.workspace import as_struct, run_concurrently, small_frame, union_all
+from smeltery.sources.lines import OBJECT_KEY, header_rank_sql, parse_json_lines, read_text
+from smeltery.workspace import as_struct, materialize, run_concurrently, small_frame, union_all
 
 logger = logging.getLogger(__name__)
 
-# A header line, and quotes that are escaped by doubling them.
-CSV_OPTIONS = {"header": "true", "escape": '"'}
 _SOURCE_REPORT = "source_name string, file_format string, record_count bigint"
 
 
@@ -71,26 +70,41 @@ def scan_csv(
     folder_schema: StructType | str | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV files by position. Empty and missing fields are null; surplus ones are ignored.
+    """Read headed CSV files, a record per line. Empty and missing fields are null; surplus ones are ignored.
 
-    Without ``schema``, the columns are text under the header's names, plus those in ``key=value`` folders.
+    Fields go into a given ``schema`` by position. Without one, the columns are text under the names in each
+    file's header, which is its first non-blank line, plus those in ``key=value`` folders.
     """
-    layout = _declared_or_discovered(spark, path, "csv", schema, folder_schema)
-    records = (
-        spark.read.load(filesystem.without_globs(path), "csv", layout.schema, recursiveFileLookup=True, **CSV_OPTIONS)
-        .filter(is_visible_sql(spark, path))
-        .selectExpr(f"{object_key_sql(spark, root or path)} AS {OBJECT_KEY}", "*")
-    )
-    return _add_folder_columns(records, layout)
+    return _csv_records(spark, path, _declared_or_discovered(spark, path, "csv", schema, folder_schema), root or path)
 
 
-def scan_auto(spark: SparkSession, path: str, layout: Layout | None = None) -> Scan:
+def _csv_records(spark: SparkSession, path: str, layout: Layout, root: str) -> DataFrame:
+    object_key = f"{object_key_sql(spark, root)} AS {OBJECT_KEY}"
+    reader = spark.read.options(recursiveFileLookup=True, **csv_records.LINE_OPTIONS).schema("value string")
+    lines = reader.csv(filesystem.without_globs(path)).filter(is_visible_sql(spark, path)).selectExpr(object_key, "value")
+    if layout.other_headers:
+        ranked = read_text(spark, path).selectExpr(object_key, "value", f"{header_rank_sql('value')} AS rank")
+        headers = ranked.groupBy(OBJECT_KEY).agg(F.expr("make_valid_utf8(min_by(value, rank)) AS _header"))
+        lines = lines.join(materialize(headers, "headers"), OBJECT_KEY)
+    split = lines.selectExpr("*", csv_records.fields_sql("value", layout))
+    return _add_folder_columns(split.selectExpr(OBJECT_KEY, *csv_records.columns_sql(layout)), layout)
+
+
+def scan_auto(
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None = None,
+    *,
+    memory: str | None = None,
+    by_position: bool = False,
+) -> Scan:
     """Read a source in whichever format its content shows, unless its ``layout`` is known already.
 
-    An empty or unreadable source is skipped with a warning.
+    An empty or unreadable source is skipped with a warning. Detection skips the files that the folder
+    ``memory`` remembers. With ``by_position``, all CSV files are read as if they had the prevailing header.
     """
     try:
-        layout = layout or detect_layout(spark, path)
+        layout = layout or detect_layout(spark, path, memory)
     except UnreadableSource as error:
         logger.warning("Skipping the unreadable source at %s: %s", path, error)
         return Scan(error=str(error))
@@ -99,8 +113,11 @@ def scan_auto(spark: SparkSession, path: str, layout: Layout | None = None) -> S
         return Scan()
     if layout.file_format == "parquet":
         return Scan(layout, scan_parquet(spark, path, layout.schema))
-    scan = scan_json if layout.file_format == "json" else scan_csv
-    return Scan(layout, scan(spark, path, layout.schema, folder_schema=layout.folder_schema))
+    if layout.file_format == "json":
+        return Scan(layout, scan_json(spark, path, layout.schema, folder_schema=layout.folder_schema))
+    if by_position:
+        layout = replace(layout, stray_columns=(), other_headers=())
+    return Scan(layout, _csv_records(spark, path, layout, path))
 
 
 def source_report(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -130,7 +147,7 @@ def _declared_or_discovered(
     folder_schema: StructType | str | None,
 ) -> Layout:
     layout = text_layout(spark, path, file_format) if schema is None else Layout(file_format, as_struct(schema))
-    return layout if folder_schema is None else Layout(file_format, layout.schema, as_struct(folder_schema))
+    return layout if folder_schema is None else replace(layout, folder_schema=as_struct(folder_schema))
 
 
 def _add_folder_columns(records: DataFrame, layout: Layout) -> DataFrame:
