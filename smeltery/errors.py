@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# Spark's conditions for files that are damaged or do not fit together.
+_BAD_FILES = re.compile(r"\[(?:FAILED_READ_FILE\.(?!FILE_NOT_EXIST)|CANNOT_MERGE_|PARQUET_|UNABLE_TO_INFER_SCHEMA)")
+
+
+def blames_files(error: BaseException) -> bool:
+    """Whether a job failed on the content of its input, rather than on something like a lost executor."""
+    return _BAD_FILES.search(str(error)) is not None
 
 
 def error_message(error: BaseException) -> str:

@@ -20,13 +20,17 @@ from smeltery.sources import catalog
 from smeltery.sources.crawler import crawl_source
 from smeltery.sources.layouts import Layout
 from smeltery.sources.run_log import new_run_id
-from smeltery.sources.scans import Scan, scan_auto
+from smeltery.sources.scans import Scan
 from smeltery.workspace import run_concurrently
 
 # The reply that the front end expects when there is nothing to refresh.
 NO_DATA_REPLY = "No Bronze data to process."
 
 
+class RefreshFailed(RuntimeError):
+    """A source could not be loaded, so the refresh stopped before gold."""
+
+
 @dataclass(frozen=True)
 class Refresh:
     """The reply to a refresh, its ``silver`` and ``gold`` run ids, and the catalog tables of the lake."""
@@ -50,7 +54,8 @@ def refresh_lake(
     """Catalog bronze, build and catalog silver, then build and catalog gold from ``gold_source``.
 
     A stage starts when the one before has finished, and each load is recorded in the run log. A failure
-    stops the refresh and leaves the published gold tables as they were. To restart, call this again.
+    stops the refresh. Gold then stays as it was, and so do the silver table and the joins of an unreadable
+    source. To restart, call this again.
     """
     sources = as_sources(sources)
     if gold_source not in sources:
@@ -58,7 +63,7 @@ def refresh_lake(
     # A bad join map is refused before any work is done.
     parse_join_map(join_map, sources)
 
-    scans = run_concurrently(spark, lambda source: scan_auto(spark, source.path, source.layout), sources.values())
+    scans = run_concurrently(spark, lambda name: sources[name].scan(spark, lake.checkpoint(f"crawl/{name}")), sources)
     if all(map(_is_empty, scans)):
         return Refresh(NO_DATA_REPLY)
     sources = {name: replace(sources[name], layout=scan.layout) for name, scan in zip(sources, scans)}
@@ -71,8 +76,10 @@ def refresh_lake(
     )
     with log.run("crawl-silver", NOT_APPLICABLE):
         tables += _catalog_silver(spark, loads, lake)
+    if failures := [f"{name}: {load.error}" for name, load in loads.items() if load.error]:
+        raise RefreshFailed(f"Gold is kept as it was, because bronze is unreadable. {' '.join(failures)}")
     with log.run("to-gold", run_ids["gold"], GOLD_TABLE) as run:
-        run.row_count = silver_to_gold(_gold_input(spark, loads[gold_source]), lake, check_gold).products.count()
+        run.row_count = silver_to_gold(loads[gold_source].rows(spark), lake, check_gold).products.count()
         tables += [f"{lake.gold_database}.gold", f"{lake.gold_database}.brand_summary"]
     return Refresh("The lake is up to date.", run_ids, tables)
 
@@ -116,9 +123,3 @@ def _silver_layout(load: Load) -> Layout:
         return Layout("parquet", load.stored.schema)
     by_date = StructType().add(INGEST_DATE, DateType())
     return Layout("parquet", load.stored.drop(INGEST_DATE).schema, by_date, is_partitioned=True)
-
-
-def _gold_input(spark: SparkSession, load: Load) -> DataFrame:
-    if load.error is not None:
-        raise RuntimeError(f"Gold is kept as it was, because {load.table_name} is unreadable: {load.error}")
-    return load.rows(spark)

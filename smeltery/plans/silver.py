@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from smeltery.errors import SPARK_ERRORS, error_message
+from smeltery.errors import SPARK_ERRORS, blames_files, error_message
 from smeltery.functions.sql_text import literal
 from smeltery.operators.cleaning import clean, take_census
 from smeltery.operators.dedupe import infer_key
@@ -20,7 +21,7 @@ from smeltery.operators.runs import SILVER_TABLE
 from smeltery.plans.lake import Lake
 from smeltery.sources.layouts import Layout
 from smeltery.sources.lines import CORRUPT_RECORD, OBJECT_KEY
-from smeltery.sources.scans import scan_auto
+from smeltery.sources.scans import Scan, scan_auto
 from smeltery.sources.sinks import write_joined, write_snapshot
 from smeltery.workspace import materialize, run_concurrently, small_frame, store, union_all
 
@@ -41,6 +42,12 @@ class Source:
     prefer: Sequence[str] = ()
     # The format and schema, which spares a pass over the files.
     layout: Layout | None = None
+    # Whether CSV fields go by their position even in files with another header.
+    by_position: bool = False
+
+    def scan(self, spark: SparkSession, memory: str | None = None) -> Scan:
+        """Read the source. A layout that is not given is detected, reading only files that ``memory`` lacks."""
+        return scan_auto(spark, self.path, self.layout, memory=memory, by_position=self.by_position)
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,11 @@ def bronze_to_silver(
         return logged(name, lambda: load_silver(spark, name, sources[name], lake, ingest_date, keep_history))
 
     def load_join(rule: JoinRule) -> Load:
-        return logged(f"joined/{rule.name}", lambda: _load_join(rule, loads, lake, ingest_date))
+        join = partial(_load_join, rule, loads, lake, ingest_date)
+        sides = loads[rule.left], loads[rule.right]
+        # A join that is skipped for want of rows neither succeeded nor failed, so it leaves no record.
+        is_due = any(side.error for side in sides) or all(side.stored is not None for side in sides)
+        return logged(f"joined/{rule.name}", join) if is_due else join()
 
     loads = {load.table_name: load for load in run_concurrently(spark, load_source, sources)}
     return loads | {load.table_name: load for load in run_concurrently(spark, load_join, rules)}
@@ -109,7 +120,7 @@ def load_silver(
     spark: SparkSession, name: str, source: Source, lake: Lake, ingest_date: date, keep_history: bool = False
 ) -> Load:
     """Clean one source into its silver table. Malformed JSON lines go to the lake's rejects."""
-    scan = scan_auto(spark, source.path, source.layout)
+    scan = source.scan(spark)
     if scan.rows is None:
         return Load(name, error=scan.error)
     rows = _set_malformed_aside(scan.rows, lake.rejects(name)) if scan.layout.file_format == "json" else scan.rows
@@ -117,6 +128,8 @@ def load_silver(
     try:
         census = take_census(rows)
     except SPARK_ERRORS as error:
+        if not blames_files(error):
+            raise
         logger.warning("Skipping the unreadable source %s: %s", name, error_message(error))
         return Load(name, error=error_message(error))
 
@@ -161,7 +174,8 @@ def _load_join(rule: JoinRule, loads: Mapping[str, Load], lake: Lake, ingest_dat
     rows_in = 0 if left.stored is None else left.stored.count()
     if left.stored is None or right.stored is None:
         logger.warning("Skipping %s: one of its tables was skipped", name)
-        return Load(name, rows_in)
+        unreadable = [f"{side.table_name} is unreadable" for side in (left, right) if side.error]
+        return Load(name, rows_in, error="; ".join(unreadable) or None)
     joined = left_join(
         _with_key(left, rule.left_key), _with_key(right, rule.right_key), rule.left_key, rule.right_key, rule.right
     )

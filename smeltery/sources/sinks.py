@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from smeltery import filesystem
 from smeltery.operators.cleaning import INGEST_DATE, stamp_ingest_date
-from smeltery.workspace import store
+from smeltery.workspace import read_stored
 
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,21 +33,32 @@ _EXPORT_OPTIONS = {
 }
 
 
+def replace_table(df: DataFrame, path: str, subfolder: str = "") -> DataFrame:
+    """Make ``df`` all that the folder ``path`` holds, perhaps in a ``subfolder``, and return the stored rows.
+
+    The rows are written aside first, so a failed write leaves the folder as it was. Its earlier content
+    is kept below ``_superseded`` beside it, for a retention job to remove.
+    """
+    spark = df.sparkSession
+    target = filesystem.qualified(spark, path)
+    aside = f"{target.rpartition('/')[0]}/_superseded/{uuid.uuid4().hex}"
+    df.write.parquet(f"{aside}/new/{subfolder}")
+    filesystem.swap_in(spark, f"{aside}/new", target, f"{aside}/old")
+    return read_stored(spark, f"{target}/{subfolder}", df.schema)
+
+
 def write_snapshot(df: DataFrame, path: str, ingest_date: date, keep_history: bool = False) -> DataFrame:
     """Store ``df`` as the snapshot of ``ingest_date`` and return the stored rows of that date.
 
     The write replaces the whole table, or with ``keep_history`` only its own date, so a rerun adds nothing.
     """
-    spark = df.sparkSession
-    stamped = stamp_ingest_date(df, ingest_date)
-    partition = f"{path}/{INGEST_DATE}={ingest_date}"
-    earlier_file = filesystem.first_data_file(spark, partition) if keep_history else None
-    overwrite = "dynamic" if keep_history else "static"
-    stamped.write.save(path, "parquet", "overwrite", INGEST_DATE, partitionOverwriteMode=overwrite)
-    if earlier_file and filesystem.exists(spark, earlier_file.path):
-        # A dynamic overwrite without rows touches no partition, so the date is emptied explicitly.
-        store(stamped.drop(INGEST_DATE).filter("false"), partition, "overwrite")
-    return read_snapshots(spark, path, stamped.schema).filter(F.col(INGEST_DATE) == ingest_date)
+    rows, partition = df.drop(INGEST_DATE), f"{INGEST_DATE}={ingest_date}"
+    if keep_history:
+        replace_table(rows, f"{path}/{partition}")
+    else:
+        replace_table(rows, path, partition)
+    stored = read_snapshots(df.sparkSession, path, stamp_ingest_date(rows, ingest_date).schema)
+    return stored.filter(F.col(INGEST_DATE) == ingest_date)
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -57,7 +69,7 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType | None = N
 def write_joined(df: DataFrame, silver_root: str, left: str, right: str, ingest_date: date) -> DataFrame:
     """Replace the unpartitioned table ``joined/<left>_<right>`` and return the stored rows."""
     stamped = stamp_ingest_date(df.drop(INGEST_DATE), ingest_date)
-    return store(stamped, f"{silver_root}/joined/{left}_{right}", "overwrite")
+    return replace_table(stamped, f"{silver_root}/joined/{left}_{right}")
 
 
 def export_result(df: DataFrame, path: str, file_format: str = "csv") -> DataFrame:

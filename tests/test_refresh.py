@@ -8,7 +8,8 @@ import pytest
 from smeltery.errors import SPARK_ERRORS
 from smeltery.operators.quality import snapshot_diff
 from smeltery.operators.runs import run_status, stale_gold_runs
-from smeltery.plans.refresh import NO_DATA_REPLY, Refresh, refresh_lake
+from smeltery.plans import silver
+from smeltery.plans.refresh import NO_DATA_REPLY, Refresh, RefreshFailed, refresh_lake
 from smeltery.plans.silver import Source, bronze_to_silver, load_report, load_silver
 from smeltery.sources.catalog import table_sizes
 from smeltery.sources.inventory import list_sources
@@ -73,7 +74,7 @@ def test_a_refresh_catalogs_and_logs_every_layer_and_can_be_repeated(spark, writ
     for day in (TODAY, TOMORROW):
         done = refresh_lake(spark, sources, lake, day, "phones", _JOIN_MAP)
         assert {row.table_name: row.row_count for row in table_sizes(spark, done.tables).collect()} == {
-            **{"bronze_accounts": 1, "bronze_contacts": 4, "bronze_phones": 3},
+            **{"bronze_accounts": 1, "bronze_contacts": 3, "bronze_phones": 3},
             **{"accounts": 1, "contacts": 1, "phones": 2, "joined_contacts_accounts": 1},
             **{"gold": 2, "brand_summary": 2},
         }
@@ -115,10 +116,35 @@ def test_gold_stays_published_through_failures(spark, write_files, lake):
         refresh()
     assert brands() == [["A", "B"], ["A", "B"]]
     runs = run_status(lake.log(spark).read()).orderBy("started_at").collect()
-    assert [run.status for run in runs if run.job_name == "to-gold"] == ["SUCCEEDED", "FAILED", "SUCCEEDED", "FAILED"]
+    assert [run.status for run in runs if run.job_name == "to-gold"] == ["SUCCEEDED", "FAILED", "SUCCEEDED"]
     assert [run.status for run in runs if run.job_name == "to-silver/phones"] == ["SUCCEEDED"] * 3 + ["FAILED"]
 
 
+def test_an_unreadable_source_stops_the_refresh_before_gold_and_loses_no_table(spark, write_files, lake):
+    sources = list_sources(spark, write_files(_FILES))
+    tables = refresh_lake(spark, sources, lake, TODAY, "phones", _JOIN_MAP).tables[len(sources) :]
+    sizes = bag(table_sizes(spark, tables))
+    write_files({"accounts/a": "PAR1 cut off"})
+    with pytest.raises(RefreshFailed, match="accounts"):
+        refresh_lake(spark, sources, lake, TOMORROW, "phones", _JOIN_MAP)
+    assert bag(table_sizes(spark, tables)) == sizes
+    runs = run_status(lake.log(spark).read()).filter("job_name RLIKE 'gold|joined'").select("job_name", "status")
+    join = "to-silver/joined/contacts_accounts"
+    assert bag(runs) == bag([("to-gold", "SUCCEEDED"), (join, "SUCCEEDED"), (join, "FAILED")])
+
+
+def test_a_failure_of_the_cluster_is_not_blamed_on_the_source(spark, write_files, lake, monkeypatch):
+    monkeypatch.setattr(silver, "take_census", lambda rows: rows.selectExpr("raise_error('executor lost')").first())
+    with pytest.raises(SPARK_ERRORS, match="executor lost"):
+        load_silver(spark, "phones", Source(write_files({"a": "id\n1\n"})), lake, TODAY)
+
+
+def test_members_beside_a_repeated_nested_name_reach_silver(spark, write_files, lake):
+    root = write_files({"a": '{"id":1}\n{"id":2,"subject":"kept?","device":{"m":1,"m":2}}\n'})
+    stored = load_silver(spark, "tickets", Source(root), lake, TODAY).stored
+    assert bag(stored.select("id", "subject", "device.m")) == bag([(1, None, None), (2, "kept?", 2)])
+
+
 def test_a_diff_finds_added_changed_and_removed_keys(frame):
     schema = "id int, a string, b string"
     old = frame(schema, (None, "x", None), (1, None, None), (2, "x", "y"), (3, None, None))

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from smeltery import filesystem
 from smeltery.errors import SPARK_ERRORS
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.sources.run_log import audited_write
 from smeltery.sources.sinks import export_result, read_snapshots, write_joined, write_snapshot
-from smeltery.sources.versioned import MergedTable, VersionedTable
+from smeltery.sources.versioned import MergedTable, VersionedTable, open_table
 from tests.awkward import march
 from tests.comparing import bag
 
@@ -107,13 +108,44 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == ["v00000001", "v00000002"]
 
 
-def test_a_large_table_takes_change_sets_until_they_are_folded_in(spark, frame, tmp_path):
-    table = MergedTable(spark, str(tmp_path), ["id"], dedupe_by_key, rewrite_bytes=0, change_share=1.5)
-    deliveries = [[(1, 5), (2, 5), (None, 5)], [(1, 4), (None, 4)], [(1, 6), (3, 6)], [(1, 4), (None, 4)]]
-    compact = []
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda df, root: write_snapshot(df, f"{root}/joined/a_b", MONDAY),
+        lambda df, root: write_snapshot(df, f"{root}/joined/a_b", MONDAY, keep_history=True),
+        lambda df, root: write_joined(df, root, "a", "b", MONDAY),
+    ],
+)
+def test_a_failed_write_leaves_the_earlier_table(spark, new_folder, write):
+    write(spark.range(2), new_folder)
+    with pytest.raises(SPARK_ERRORS):
+        write(_doomed(spark.range(5)), new_folder)
+    assert bag(spark.read.parquet(f"{new_folder}/joined/a_b")) == bag([(0, MONDAY), (1, MONDAY)])
+
+
+def test_a_merge_rewrites_only_its_buckets_and_leaves_plain_parquet(spark, frame, tmp_path):
+    deliveries = [[], [(key, 5) for key in [*range(50), None]], [(1, 4)], [(None, 4)], [(1, 6)], []]
+    files, rewritten = set(), []
     for count, delivery in enumerate(deliveries, 1):
+        # Only the number of buckets that the first rows were written with counts.
+        table = MergedTable(spark, str(tmp_path), ["id"], dedupe_by_key, buckets=2 + count)
         table.merge(frame("id int, price int", *delivery))
         so_far = frame("id int, price int", *(row for rows in deliveries[:count] for row in rows))
-        assert bag(table.read()) == bag(dedupe_by_key(so_far))
-        compact.append(table.is_compact())
-    assert compact == [True, False, False, True]
+        plain = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+        assert bag(table.read()) == bag(plain) == bag(dedupe_by_key(so_far))
+        rewritten.append(len({file.parent for file in set(tmp_path.glob("bucket*/*.parquet")) - files}))
+        files.update(tmp_path.glob("bucket*/*.parquet"))
+    assert rewritten == [0, 4, 1, 1, 1, 0]
+
+
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+    def archive_and_stop(spark, source, target, archive):
+        filesystem.move(spark, target, f"{archive}/stopped")
+        raise OSError("made to fail")
+
+    table = MergedTable(spark, str(tmp_path), ["id"], dedupe_by_key)
+    table.merge(spark.range(30))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(filesystem, "swap_in", archive_and_stop)
+        table.merge(spark.range(20, 60))
+    assert bag(open_table(spark, str(tmp_path)).read()) == bag(spark.range(60))
