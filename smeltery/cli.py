@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from pkgutil import resolve_name
@@ -20,7 +20,7 @@ from smeltery.operators.runs import run_status
 from smeltery.plans.answers import answer_questions, live_model
 from smeltery.plans.gold import attach_gold
 from smeltery.plans.lake import BRONZE_PREFIX, Lake
-from smeltery.plans.refresh import refresh_lake
+from smeltery.plans.refresh import Refresh, RefreshFailed, refresh_lake
 from smeltery.plans.silver import bronze_to_silver, load_report
 from smeltery.plans.statements import run_sql
 from smeltery.queries import cleaning, lake, learning, products, quality, questions, runs
@@ -57,11 +57,16 @@ STREAMING_JOBS = (
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
+def _refresh_lake(spark: SparkSession, args: argparse.Namespace) -> Refresh:
+    sources = list_sources(spark, args.bronze)
+    return refresh_lake(
+        spark, sources, args.lake, args.ingest_date, args.gold_source, args.join_map, keep_history=args.keep_history
+    )
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catalog bronze, then build, catalog and log silver and gold."""
-    sources = list_sources(spark, args.bronze)
-    done = refresh_lake(spark, sources, args.lake, args.ingest_date, args.gold_source, args.join_map)
-    print(json.dumps(asdict(done)))
+    print(json.dumps(asdict(_refresh_lake(spark, args))))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,7 +78,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Infer the schema of each source in a folder and register it as a table."""
-    return discover_tables(spark, args.folder, args.database, args.prefix).columns(spark)
+    return discover_tables(spark, args.folder, args.database, args.prefix, args.memory).columns(spark)
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,6 +94,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a live table up to date with the files that have landed since the last run."""
     feeds = {name: FileFeed(f"{args.landing}/{name}", schema) for name, schema in SCHEMAS.items()}
+    args.lake = replace(args.lake, buckets=args.buckets)
     match args.job:
         case "silver-products":
             return stream_silver_products(spark, feeds["phone_products"], args.lake)
@@ -121,11 +127,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a table of requests with a language model that writes SQL."""
+    if args.bronze and not args.gold_source:
+        raise ValueError("--refresh-from needs --gold-source.")
     attach_gold(spark, args.lake)
     examples = spark.read.parquet(args.examples) if args.examples else starter_examples(spark)
     requests = spark.read.parquet(args.requests)
     options = {"embedder": args.embedder, "time_limit": timedelta(minutes=args.minutes)}
-    return answer_questions(requests, examples, live_model(args.model), args.folder, **options).replies
+    answers = answer_questions(requests, examples, live_model(args.model), args.folder, **options)
+    if args.bronze:
+        answers = answers.with_refresh(lambda: _refresh_lake(spark, args))
+    return answers.with_rows() if args.with_rows else answers.replies
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,19 +165,23 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
+    def add_load_options(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--ingest-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+        options.add_argument("--join-map", type=_file_text, metavar="FILE", help="JSON file that configures joins")
+        options.add_argument("--keep-history", action="store_true", help="keep the snapshots of other dates")
+
     refresh, silver = command("refresh", _refresh), command("silver", _silver)
     for options in (refresh, silver):
         options.add_argument("bronze", help="folder with one subfolder per source")
         options.add_argument("lake", type=Lake, help="root folder of the lake")
-        options.add_argument("--ingest-date", type=date.fromisoformat, default=datetime.now(UTC).date())
-        options.add_argument("--join-map", type=_file_text, metavar="FILE", help="JSON file that configures joins")
+        add_load_options(options)
     refresh.add_argument("--gold-source", required=True, help="the source that holds the products")
-    silver.add_argument("--keep-history", action="store_true", help="keep the snapshots of other dates")
 
     options = command("crawl", _crawl)
     options.add_argument("folder")
     options.add_argument("--database", default=Lake.bronze_database)
     options.add_argument("--prefix", default=BRONZE_PREFIX)
+    options.add_argument("--memory", metavar="FOLDER", help="where to remember files, so that later crawls skip them")
 
     command("inventory", _inventory).add_argument("folder")
 
@@ -181,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=STREAMING_JOBS)
     options.add_argument("landing", help="folder with one subfolder of Parquet files per input table")
     options.add_argument("lake", type=Lake)
+    options.add_argument("--buckets", type=int, default=Lake.buckets, help="key buckets of a new live table")
 
     options = command("copy-table", _copy_table)
     options.add_argument("url", help="JDBC URL")
@@ -202,6 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--embedder", type=resolve_name, metavar="MODULE:NAME")
     options.add_argument("--minutes", type=float, default=30, help="time limit of each statement (default: 30)")
     options.add_argument("--examples", help="Parquet table of examples (default: a small built-in bank)")
+    options.add_argument("--with-rows", action="store_true", help="give each reply together with its result rows")
+    options.add_argument("--refresh-from", dest="bronze", help="refresh once from this folder if any request is etl")
+    options.add_argument("--gold-source", help="the source that holds the products, for that refresh")
+    add_load_options(options)
 
     command("runs", _runs).add_argument("lake", type=Lake)
 
@@ -224,5 +244,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             export_result(result, args.output, args.format)
         elif result is not None:
             result.show(truncate=80)
-    except (ValueError, *SPARK_ERRORS) as error:
+    except (ValueError, RefreshFailed, *SPARK_ERRORS) as error:
         raise SystemExit(f"smeltery: {error_message(error)}") from error

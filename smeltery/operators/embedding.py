@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -23,12 +24,14 @@ _BUCKET_NAMES = [f"{bucket:02x}" for bucket in range(256)]
 def embed_text(df: DataFrame, column: str, embedder: Embedder | None = None, batch_size: int = 64) -> DataFrame:
     """Add or replace ``embedding``, a float array for the whole text in ``column``. Null stays null.
 
-    ``embedder`` runs on the executors and gets up to ``batch_size`` distinct texts per call. Without
-    one, the vector counts the text's words in 256 hashed buckets, which needs no Python.
+    ``embedder`` runs on the executors and gets up to ``batch_size`` distinct texts per call. A call that
+    fails is repeated text by text, and a text that fails alone gets an ``embedding_error`` instead of a vector.
+    Without an embedder, the vector counts the text's words in 256 hashed buckets, which needs no Python.
     """
     text = F.col(quote(column))
     if embedder is not None:
-        return df.withColumn("embedding", _embedding_udf(embedder, batch_size)(text))
+        embedded = _embedding_udf(embedder, batch_size)(text)
+        return df.drop("embedding", "embedding_error").select("*", F.inline(F.array(embedded)))
 
     # A word's bucket is the first 32 bits of its MD5 modulo 256: the seventh and eighth hex digits.
     buckets = F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.substring(F.md5(word), 7, 2))
@@ -46,12 +49,20 @@ def nonzero_weights(embedded: DataFrame, id_column: str) -> DataFrame:
 
 
 def _embedding_udf(embedder: Embedder, batch_size: int):
+    def attempt(texts: Sequence[str]) -> list[tuple[np.ndarray | None, bytes | None]]:
+        try:
+            vectors = zip(texts, embedder(list(texts)), strict=True)
+            return [(None if vector is None else np.fromiter(vector, np.float32), None) for _, vector in vectors]
+        except Exception as error:
+            if len(texts) == 1:
+                return [(None, (str(error) or type(error).__name__).encode(errors="replace"))]
+            return [result for text in texts for result in attempt([text])]
+
     def embed(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        vectors = []
-        for batch in batched(encoded.dictionary.to_pylist(), batch_size):
-            vectors += [vector for _, vector in zip(batch, embedder(list(batch)), strict=True)]
-        return pa.array(vectors).cast(pa.list_(pa.float32()), safe=False).take(encoded.indices)
+        results = [result for batch in batched(encoded.dictionary.to_pylist(), batch_size) for result in attempt(batch)]
+        fields = pa.struct({"embedding": pa.list_(pa.float32()), "embedding_error": pa.string()})
+        return pa.array([*results, (None, None)], fields).take(encoded.indices.fill_null(len(results)))
 
     # Marked non-deterministic so that the optimizer never evaluates a paid call twice.
-    return F.arrow_udf(embed, "array<float>").asNondeterministic()
+    return F.arrow_udf(embed, "embedding array<float>, embedding_error string").asNondeterministic()

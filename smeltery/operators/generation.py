@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.workspace import store
+from smeltery.operators.joins import look_up
+from smeltery.workspace import materialize, store
 
 # The settings of every call: repeatable answers of bounded length.
 TEMPERATURE = 0
 MAX_TOKENS = 512
-_REMEMBERED_PROMPTS = 1024
+PROMPTS_PER_TASK = 1000
 
 
 class LanguageModel(Protocol):
@@ -29,26 +31,27 @@ class LanguageModel(Protocol):
 
 
 def generate_responses(
-    prompts: DataFrame, model: LanguageModel, path: str, *, tasks: int | None = None, calls_per_task: int = 4
+    prompts: DataFrame,
+    model: LanguageModel,
+    path: str,
+    *,
+    prompts_per_task: int = PROMPTS_PER_TASK,
+    calls_per_task: int = 4,
 ) -> DataFrame:
     """Replace each row's ``prompt`` by the model's ``output_text``, or by ``error_text`` if the call raised.
 
-    The rows are stored at ``path`` and returned from there, so reading them never calls the model again.
-    At most ``tasks`` times ``calls_per_task`` calls are in flight; ``tasks`` defaults to the number of
-    cores. A task reuses its recent answers for equal prompts, but never a failure.
+    Equal prompts share one call. A task takes about ``prompts_per_task`` of them, which is all that a lost
+    task repeats, and has ``calls_per_task`` in flight. The rows are stored at ``path`` and returned from
+    there, so reading them never calls the model again.
     """
 
-    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(_REMEMBERED_PROMPTS)
-        def complete(prompt: str) -> bytes:
-            return model(prompt, temperature=TEMPERATURE, max_tokens=MAX_TOKENS).encode(errors="replace")
-
-        def attempt(prompt: str) -> tuple[bytes | None, bytes | None]:
-            try:
-                return complete(prompt), None
-            except Exception as error:
-                return None, str(error).encode(errors="replace")
+    def attempt(prompt: str) -> tuple[bytes | None, bytes | None]:
+        try:
+            return model(prompt, temperature=TEMPERATURE, max_tokens=MAX_TOKENS).encode(errors="replace"), None
+        except Exception as error:
+            return None, str(error).encode(errors="replace")
 
+    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
                 results = list(pool.map(attempt, batch["prompt"].to_pylist()))
@@ -58,6 +61,8 @@ def generate_responses(
                     .drop_columns("prompt")
                 )
 
-    schema = prompts.drop("prompt").schema.toNullable().add("output_text", "string").add("error_text", "string")
-    spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
-    return store(spread.mapInArrow(respond, schema), path)
+    keyed = prompts.withColumn("_digest", F.unhex(F.coalesce(F.sha2("prompt", 256), F.lit(""))))
+    distinct = materialize(keyed.select("_digest", "prompt").distinct(), "prompts")
+    spread = distinct.repartition(math.ceil(distinct.count() / prompts_per_task) or 1, "_digest")
+    outputs = materialize(spread.mapInArrow(respond, "_digest binary, output_text string, error_text string"), "outputs")
+    return store(look_up(keyed.drop("prompt"), outputs, "_digest").drop("_digest"), path)

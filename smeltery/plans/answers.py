@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,9 @@ from smeltery.operators.requests import classify_requests, questions
 from smeltery.operators.responses import extract_responses, latest_calls
 from smeltery.operators.results import RESULT_KEY, dedupe_keep_first, row_json_sql
 from smeltery.plans.lake import GOLD_DATABASE
+from smeltery.plans.refresh import Refresh
 from smeltery.plans.statements import run_statements
-from smeltery.workspace import store
+from smeltery.workspace import small_frame, store
 
 # Takes the prompts and a path to store at, and gives each request's output_text and error_text.
 Responder = Callable[[DataFrame, str], DataFrame]
@@ -28,7 +29,7 @@ Responder = Callable[[DataFrame, str], DataFrame]
 class Answers:
     """The stored outcome of a batch of requests.
 
-    ``replies`` has one row per request. Requests that led to the same SQL share one copy of its
+    ``replies`` has one row per request. Requests that led to the same query share one copy of its
     ``result_rows``, which their ``statement_id`` names and ``position`` orders.
     """
 
@@ -41,6 +42,20 @@ class Answers:
         statement = self.replies.filter(F.col("request_id") == request_id).select("statement_id").scalar()
         return self.result_rows.filter(F.col("statement_id") == statement).orderBy("position").select("row_json")
 
+    def with_rows(self) -> DataFrame:
+        """Each reply once per result row, or once with a null ``row_json``, ordered by request and then as the result."""
+        rows = look_up(self.replies, self.result_rows, "statement_id")
+        return rows.orderBy("request_id", "position").drop("statement_id", "position")
+
+    def with_refresh(self, refresh: Callable[[], Refresh]) -> Answers:
+        """Call ``refresh`` once if any request asked for ``etl``, and give those requests its reply and run ids."""
+        is_etl = F.col("outcome") == "etl"
+        done = Refresh("") if self.replies.filter(is_etl).isEmpty() else refresh()
+        columns = {"reply": F.when(is_etl, done.reply).otherwise(F.col("reply"))}
+        for layer in ("silver", "gold"):
+            columns[f"{layer}_run_id"] = F.when(is_etl, F.lit(done.run_ids.get(layer))).cast("string")
+        return replace(self, replies=self.replies.withColumns(columns))
+
 
 def live_model(model: LanguageModel) -> Responder:
     """Answer prompts by calling ``model``."""
@@ -71,14 +86,19 @@ def answer_questions(
 
     Questions and examples are compared by their ``embedding`` columns. They are embedded from their text
     if an ``embedder`` is given or a column is missing. ``etl`` and invalid requests never reach the model,
-    and a statement that fails or runs over ``time_limit`` fails only its own requests. Every step is stored
-    below a new ``folder``.
+    and a statement that fails or runs over ``time_limit`` fails only its own requests. So does a text that the
+    embedder refuses, with status 500. Every step is stored below a new ``folder``.
     """
+    unembedded = small_frame(requests.sparkSession, [], "request_id bigint, embedding_error string")
     if embedder is None and "embedding" in requests.columns and "embedding" in examples.columns:
         asked = questions(requests, "user_message", "embedding")
     else:
         asked = embed_text(questions(requests, "user_message"), "user_message", embedder)
         examples = embed_examples(examples, f"{folder}/examples", embedder)
+    if embedder is not None:
+        asked = store(asked, f"{folder}/questions")
+        unembedded = asked.filter("embedding_error IS NOT NULL").select(*unembedded.columns)
+        asked = asked.filter("embedding_error IS NULL")
     prompts = store(build_prompts(asked, examples), f"{folder}/prompts")
 
     extracted = extract_responses(model(prompts.select("request_id", "prompt"), f"{folder}/outputs"))
@@ -87,24 +107,25 @@ def answer_questions(
         f"{folder}/responses",
     )
     results = run_statements(responses, _as_answer_rows, f"{folder}/results", database, time_limit)
-    replies = store(_replies(requests, responses, results.statements), f"{folder}/replies")
+    replies = store(_replies(requests, responses, unembedded, results.statements), f"{folder}/replies")
     return Answers(replies, results.rows, prompts)
 
 
-def _replies(requests: DataFrame, responses: DataFrame, statements: DataFrame) -> DataFrame:
-    responses = responses.withColumn("statement_id", F.sha2("sql_text", 256)).drop("sql_text")
+def _replies(requests: DataFrame, responses: DataFrame, unembedded: DataFrame, statements: DataFrame) -> DataFrame:
+    responses = responses.unionByName(unembedded, allowMissingColumns=True)
     routed = classify_requests(requests).join(responses, "request_id", "left")
     outcome = """
-        CASE WHEN route != 'query' THEN route WHEN model_reply IS NULL THEN 'unanswered'
+        CASE WHEN route != 'query' THEN route WHEN embedding_error IS NOT NULL THEN 'failed'
+             WHEN model_reply IS NULL THEN 'unanswered'
              WHEN statement_id IS NULL THEN 'chat' WHEN error IS NULL THEN 'answered' ELSE 'failed' END"""
-    return look_up(routed, statements.select("statement_id", "error", "row_count"), "statement_id").selectExpr(
+    return look_up(routed, statements, "sql_text").selectExpr(
         "request_id",
-        "status_code",
+        "if(embedding_error IS NULL, status_code, 500) AS status_code",
         f"{outcome} AS outcome",
         "coalesce(reply, model_reply) AS reply",
         "coalesce(row_count, 0) AS data_rows",
         "statement_id",
-        "error",
+        "coalesce(embedding_error, error) AS error",
     )
 
 

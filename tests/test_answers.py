@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from smeltery.operators.analytics import brand_summary
@@ -33,6 +34,7 @@ _COMMANDS = [
     "SELECT 1) UNION (SELECT 2",
     "SELECT TRANSFORM(brand) USING 'cat' FROM gold",
     "SELECT (SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'nanoTime'))",
+    "RESET",
     " ",
 ]
 
@@ -59,6 +61,39 @@ def test_files_and_java_methods_are_out_of_reach(spark, gold, lake):
         run_sql(spark, "SELECT java_method('java.lang.System', 'nanoTime')", lake.gold_database)
 
 
+_MANY = ", ".join(map(str, range(2000)))
+
+
+@pytest.mark.parametrize(
+    "call",
+    [
+        *(f"SELECT {name}('java.lang.Math', 'abs', -7)" for name in ("java_method", "REFLECT", "`try_reflect`")),
+        "SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', -7)",
+        f"SELECT concat({_MANY}, reflect('java.lang.Math', 'abs', -7))",
+        "SELECT TRANSFORM(1) USING 'cat' AS (a)",
+    ],
+)
+def test_outside_code_is_refused_wherever_it_hides(spark, call):
+    for sql in (call, f"SELECT {_MANY}, ({call})", f"WITH a AS (SELECT 1 WHERE EXISTS ({call})) SELECT * FROM a"):
+        with pytest.raises(RefusedStatement):
+            run_sql(spark, sql, "default")
+
+
+def test_equal_plans_run_once_on_cached_gold(spark, frame, gold, lake, new_folder):
+    ran = []
+
+    def render(result):
+        if "n" in result.columns:
+            ran.append("InMemoryRelation" in result._jdf.queryExecution().optimizedPlan().toString())
+        return as_cells(result)
+
+    cells = {"SELECT max(profit) AS n FROM gold": "8.00", "select MAX(g.profit) n from gold g;": "8.00"}
+    cells["SELECT min(profit) AS n FROM gold"] = "4.00"
+    results = run_statements(frame("sql_text string", *zip(cells)), render, new_folder, lake.gold_database)
+    assert bag(results.listing().select("sql_text", "cells")) == bag(list(cells.items()))
+    assert ran == [True, True] and not spark.catalog.isCached(f"{lake.gold_database}.gold")
+
+
 def test_failures_are_kept_apart_and_change_nothing(spark, frame, gold, lake, tmp_path):
     failing = [*_COMMANDS, "SELECT int(model) FROM gold"]
     repeated, empty = "SELECT NULL AS a, profit AS a, '${env:HOME}' FROM gold WHERE model = 'X'", "TABLE gold LIMIT 0"
@@ -179,10 +214,32 @@ def test_model_calls_fail_alone_and_are_not_repeated(frame, tmp_path):
         return f"{prompt} {temperature} {max_tokens}"
 
     prompts = frame("id int, prompt string", *enumerate("abab"))
-    outputs = generate_responses(prompts, model, str(tmp_path / "outputs"), tasks=1, calls_per_task=1)
+    outputs = generate_responses(prompts, model, str(tmp_path / "outputs"), prompts_per_task=1)
     expected = [(0, "a 0 512", None), (1, None, "too slow"), (2, "a 0 512", None), (3, None, "too slow")]
     assert bag(outputs) == bag(outputs) == bag(expected)
-    assert sorted(calls.read_text()) == ["a", "b", "b"]
+    assert sorted(calls.read_text()) == ["a", "b"]
+
+
+def test_the_number_of_model_tasks_grows_with_the_prompts(spark, new_folder):
+    def model(prompt, **settings):
+        return str(TaskContext.get().partitionId())
+
+    prompts = spark.range(400).selectExpr("string(id) AS prompt")
+    assert generate_responses(prompts, model, new_folder, prompts_per_task=20).distinct().count() == 20
+
+
+def test_a_text_that_the_embedder_refuses_fails_only_its_request(spark, frame, gold, lake, new_folder):
+    def embedder(texts):
+        if "refused" in texts:
+            raise ValueError("too long")
+        return [[1.0, len(text)] for text in texts]
+
+    requests = frame("request_id bigint, action string, user_message string", (1, "query", "hi"), (2, "query", "refused"))
+    model, options = live_model(lambda prompt, **settings: "Hello."), {"database": lake.gold_database}
+    answers = answer_questions(requests, starter_examples(spark), model, new_folder, embedder=embedder, **options)
+    assert bag(answers.replies.select("request_id", "status_code", "outcome", "error")) == bag(
+        [(1, 200, "chat", None), (2, 500, "failed", "too long")]
+    )
 
 
 def test_insight_prompts_hold_the_brand_and_the_average(spark, gold, lake):

@@ -51,6 +51,15 @@ def test_from_landed_files_to_an_answer(spark, run, write_files, tmp_path):
     assert "answered" in run("ask", lake, requests, tmp_path / "answers", f"--model={__name__}:counting_model")
     assert spark.read.parquet(f"{tmp_path}/answers/results/rows").first().row_json == '{"phones":"2"}'
 
+    write_table(requests, "request_id bigint, action string, user_message string", [(1, "query", "?"), (2, "etl", None)])
+    asking = "ask", lake, requests, tmp_path / "again", f"--model={__name__}:counting_model", "--with-rows"
+    refreshing = f"--refresh-from={lake}/bronze", "--gold-source=phones", "--ingest-date=2025-01-01", "--keep-history"
+    run("--output", tmp_path / "replies", "--format=parquet", *asking, *refreshing)
+    question, etl = sorted(spark.read.parquet(f"{tmp_path}/replies").collect())
+    assert (question.row_json, question.gold_run_id) == ('{"phones":"2"}', None)
+    assert etl.reply == "The lake is up to date." and etl.gold_run_id in run("runs", lake)
+    assert len(list((lake / "silver" / "phones").glob("ingest_date=*"))) == 2
+
 
 def test_a_streaming_job_is_run_by_name(run, tmp_path):
     write_table(tmp_path / "landing" / "run_log" / "a", SCHEMAS["run_log"], AWKWARD_ROWS["run_log"])
