@@ -21,10 +21,6 @@ from smeltery.operators.grid import GRID_CELL, deal_to_columns, deal_to_rows
 from smeltery.operators.joins import look_up
 from smeltery.workspace import materialize
 
-# These two bound what is broadcast: the centres, and the questions that are searched exhaustively.
-_MAX_CELLS = 1 << 16
-_TRIAL_QUESTIONS = 500
-
 
 def similar_questions(
     questions: DataFrame,
@@ -32,12 +28,16 @@ def similar_questions(
     dimensions: int = 32,
     recall: float = 0.97,
     tolerance: float = 0.01,
+    visits: int | None = None,
+    trial_questions: int = 500,
     tile_vectors: int = 20_000,
 ) -> DataFrame:
     """For each question with a complete embedding: a close question with another text, and their cosine.
 
-    For about the share ``recall`` of them, the score is within ``tolerance`` of the best there is. One
-    task compares about ``tile_vectors`` vectors with as many, however crowded a cell is.
+    Every vector is indexed, in as many cells as the square root of their number, and searches its ``visits``
+    nearest cells. Unless that depth is given, it is measured: ``trial_questions`` are searched exhaustively,
+    and the depth is the least at which the share ``recall`` of them comes within ``tolerance`` of its best
+    score. One task compares about ``tile_vectors`` vectors with as many, however crowded a cell is.
     """
     complete = questions.filter(is_complete(F.col("embedding"), dimensions))
     asked = materialize(
@@ -51,9 +51,10 @@ def similar_questions(
     )
     vectors = materialize(_distinct_vectors(asked), "vectors")
     centres = _draw_centres(vectors)
-    trial = asked.orderBy(F.xxhash64("request_id")).limit(_TRIAL_QUESTIONS).toArrow()
-    visits = _visits_needed(vectors, centres, trial, recall, tolerance) if len(trial) else 1
-    found = _search_cells(_locate(vectors.drop("vector_key"), centres, visits), tile_vectors)
+    if visits is None:
+        trial = asked.orderBy(F.xxhash64("request_id")).limit(trial_questions).toArrow()
+        visits = _visits_needed(vectors, centres, trial, recall, tolerance) if len(trial) else 1
+    found = _search_cells(_locate(vectors.drop("vector_key"), centres, min(visits, len(centres.value))), tile_vectors)
 
     # Where two wordings share a vector, each is the other's perfect match.
     matches = vectors.join(found, "vector_id", "left").selectExpr(
@@ -85,8 +86,11 @@ def _distinct_vectors(asked: DataFrame) -> DataFrame:
 
 
 def _draw_centres(vectors: DataFrame) -> Broadcast:
-    """The square root of the vectors' number of them. Dense regions get more, which keeps cells even."""
-    cells = min(_MAX_CELLS, math.isqrt(vectors.count()))
+    """The square root of the vectors' number of them. Dense regions get more, which keeps cells even.
+
+    That is small enough to broadcast for any table: ten billion vectors of 32 dimensions give 26 MB.
+    """
+    cells = math.isqrt(vectors.count())
     drawn = vectors.orderBy("vector_key").select("embedding").limit(cells).toArrow()
     return vectors.sparkSession.sparkContext.broadcast(unit_embeddings(drawn))
 
@@ -158,7 +162,7 @@ def _search_cells(located: DataFrame, tile_vectors: int) -> DataFrame:
             F.expr(f"count_if(NOT is_visitor) DIV {tile_vectors} + 1 AS grid_columns"),
         )
     )
-    # There is one grid for each of at most _MAX_CELLS cells.
+    # There is one grid for each centre.
     grid = F.col("grid_rows"), F.col("grid_columns")
     visitors = deal_to_rows(visitors.join(F.broadcast(grids), "cell"), *grid)
     members = deal_to_columns(members.join(F.broadcast(grids), "cell"), *grid)

@@ -77,11 +77,9 @@ def _step(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple
             topic = _nearest(matrix, centres)
             has_moved = topic != _nearest(matrix, previous)
             totals += np.eye(topics)[topic].T @ np.column_stack([matrix, np.ones(len(matrix)), has_moved])
-        yield pa.record_batch({"totals": [totals.ravel()]})
+        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
-    # One small row of totals comes back from each core, whatever the number of points.
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    partial = points.select("embedding").coalesce(cores).mapInArrow(add_up, "totals array<double>").collect()
-    totals = np.sum([row.totals for row in partial], axis=0).reshape(topics, -1)
+    summed = points.select("embedding").mapInArrow(add_up, "slot bigint, total double").groupBy("slot").sum("total")
+    totals = np.array([total for _, total in sorted(summed.collect())]).reshape(topics, -1)
     sums, sizes, moved = totals[:, :-2], totals[:, -2:-1], totals[:, -1]
     return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), moved.sum() / sizes.sum()

@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for leaders in reversed(contractions):
         expanded = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(expanded.selectExpr("node", "coalesce(component, leader) AS component"), "components")
-    return labels
+        labels = expanded.selectExpr("node", "coalesce(component, leader) AS component")
+    return materialize(labels, "components")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

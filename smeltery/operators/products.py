@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import decimal_sql
 from smeltery.functions.sql_text import quote
-from smeltery.operators.cleaning import clean
+from smeltery.operators.cleaning import clean, drop_null_rows
 
 # The columns of the gold table, in order, and the types of its measures.
 MONEY = "decimal(18,2)"
@@ -55,8 +55,16 @@ def to_gold(silver: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def silver_products(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The surviving version of each product in the raw feed, with its measures still text."""
-    return clean(feed, PRODUCT_KEY, columns=[*PRODUCT_KEY, *OFFER_COLUMNS, *carry])
+    """The surviving version of each product in the raw feed, with its measures still text.
+
+    The columns after the last returned one only decide whether a row without any other value counts. That
+    matters only if no better row lacks an id, so two probes that stop at their first row usually spare them.
+    """
+    columns = [*PRODUCT_KEY, *OFFER_COLUMNS, *carry]
+    narrow = feed.drop(*feed.columns[max(map(feed.columns.index, columns)) + 1 :])
+    unidentified = narrow.filter("product_id IS NULL")
+    is_settled = not drop_null_rows(unidentified).isEmpty() or unidentified.isEmpty()
+    return clean(narrow if is_settled else feed, PRODUCT_KEY, columns=columns)
 
 
 def gold_products(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from smeltery.operators.identity import connected_components
+from smeltery.operators.components import connected_components
 from smeltery.queries.quality import contact_identity_groups
 from smeltery.tables import load_table
 from tests.comparing import bag
@@ -36,6 +36,6 @@ def test_contraction_handles_chains_stars_and_tangles(frame):
     edges = [*pairwise(range(100)), *((500, leaf) for leaf in range(400, 480)), (600, 601), (601, 600)]
     edges += [tuple(chance.sample(range(1000, 1080), 2)) for _ in range(50)]
     components = defaultdict(set)
-    for node, component in connected_components(frame("a bigint, b bigint", *edges), local_edges=60).collect():
+    for node, component in connected_components(frame("a bigint, b bigint", *edges)).collect():
         components[component].add(node)
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, _merged(edges)))

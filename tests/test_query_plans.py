@@ -49,11 +49,10 @@ def test_reports_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_ta
     assert not _PYTHON.search(plan) and not _ALL_PAIRS.search(plan)
 
 
-def test_versions_are_combined_and_long_remarks_dropped_before_the_shuffle(spark, small_tables, plan_of):
+def test_versions_are_combined_before_the_shuffle_and_long_remarks_never_read(spark, small_tables, plan_of):
     plan = plan_of(REPORTS["gold_products"](spark, small_tables))
     assert "partial_min" in plan
-    ranked = plan[plan.index("AS __rank") :]
-    assert "trim(remarks" not in plan and "remarks" not in ranked[ranked.index(") Sort") :]
+    assert "remarks" not in plan and "updated_at" not in plan
 
 
 def test_a_filter_does_not_parse_model_outputs_again(spark, small_tables, plan_of):
