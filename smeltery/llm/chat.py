@@ -46,7 +46,7 @@ def expand_replies(
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows all stay. A null role
     or text is empty, and the rows with a null ``conv_id`` are one conversation. Nothing is truncated, so a
     conversation must fit in a row. Its examples grow with the square of its length, so those beyond the
-    first ``examples_per_chunk`` are dealt to other tasks in chunks of that many.
+    first ``examples_per_chunk`` are dealt to other tasks in chunks of that many. No turns give no examples.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("lacks_turn"), "turn", role, text)))
@@ -69,8 +69,10 @@ def expand_replies(
     )
     chunks = chunks.filter("first = 1").union(chunks.filter("first > 1").repartition("conv_id", "first"))
 
-    examples = chunks.select("conv_id", "total", "rendered", F.inline("targets")).withColumns(
-        {"text": F.array_join(F.slice("rendered", 1, "n_turns"), ""), "reply": F.element_at("rendered", F.col("n_turns"))}
+    examples = (
+        chunks.select("conv_id", "total", "rendered", F.inline("targets"))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, "n_turns"), ""))
+        .withColumn("reply", F.element_at("rendered", F.col("n_turns")))
     )
     reply_start = F.length("text") - F.length("reply") + F.instr("reply", "\n")
     reply_end = F.length("text") - len("\n" if train_end_marker else f"{TURN_END}\n")

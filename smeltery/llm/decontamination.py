@@ -37,6 +37,8 @@ def find_contamination(
     words matches nothing. The results are ``n_words``; ``n_hit``, the words inside any occurrence;
     ``hit_spans``, the runs of those with their offsets in the original text; ``item_ids``, distinct and sorted
     as strings; and ``contaminated``. An item with a null id hits but is not listed. A null text has no words.
+    Repeated items count once and repeated documents all stay. Without items nothing is hit, without documents
+    there are no rows, and input columns with the new names are replaced.
 
     The items are measured first. Up to ``automaton_bytes`` of them make one broadcast automaton, which takes
     about 200 times that in each worker and scans every whole text once, without a shuffle. A larger

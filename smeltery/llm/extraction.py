@@ -33,6 +33,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     References are decoded, white space in a block becomes one space, and blocks are joined by a blank line.
     One ``<br>`` is a space, and two end a block. A null or empty page, or one with nothing but furniture,
     gives an empty text. Pages are read one by one without a shuffle, in time linear in length and depth.
+    Repeated rows all stay, an empty table stays empty, and input columns with the two names are replaced.
     """
 
     def extract(markup: bytes) -> tuple[str, int]:
@@ -44,7 +45,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
-    page = Page(markup.removeprefix("﻿"))
+    page = Page(markup.removeprefix("\ufeff"))
     fused = _fused_scores(page)
     blocks = [block for block in page.blocks if block.path in fused]
     scores = _smoothed_scores(blocks, fused)
@@ -110,13 +111,28 @@ def _smoothed_scores(blocks: list[Block], fused: dict[TagPath, float]) -> list[f
     enclosing = best = max(regions, key=regions.get, default=None)
     while enclosing and enclosing not in headlined:
         enclosing = enclosing.parent
+    shares = {}
     if enclosing and enclosing.parent:
         regions[enclosing] = regions[best]
+    elif best and best.is_nameless:
+        shares = _box_shares([block for block in blocks if block.path.region is best])
 
     # A block between two stronger ones rises to the weaker of them, and a heading to the block that it heads.
-    own = [regions[block.path.region] for block in blocks]
+    own = [regions[block.path.region] * shares.get(block.box, 1) for block in blocks]
     scores = list(map(min, accumulate(own, max), reversed(list(accumulate(reversed(own), max)))))
     for position in reversed(range(len(blocks) - 1)):
         if blocks[position].path.tag in HEADINGS and blocks[position + 1].path.tag != "h1":
             scores[position] = max(scores[position : position + 2])
     return scores
+
+
+def _box_shares(blocks: list[Block]) -> dict[int, float]:
+    """The length of each container's text relative to the longest, unless they merely wrap single paragraphs.
+
+    Containers without names share a path, even if one holds the article and the next a notice.
+    """
+    lengths, counts = Counter(), Counter(block.box for block in blocks)
+    for block in blocks:
+        lengths[block.box] += len(block.text)
+    ((longest, length),) = lengths.most_common(1)
+    return {box: own / length for box, own in lengths.items()} if counts[longest] > 2 else {}

@@ -29,8 +29,9 @@ from smeltery.workspace import materialize
 ORDER = 5
 SHARD_ENTRIES = 1 << 16
 BROADCAST_ENTRIES = 1 << 23
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 64 << 20
 
+_SLICE_BYTES = 4 << 20
 # Two bytes that UTF-8 never uses pad the start of a text and mark its end.
 _BEGIN, _END = 0xFE, 0xFF
 _SYMBOLS = 256
@@ -232,20 +233,27 @@ def score_texts(
 def _score_in_blocks(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
     order = model.order
 
+    def slices(block: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
+        for rows in block.to_batches(len(block) * _SLICE_BYTES // block.nbytes + 1):
+            yield rows["language"], rows["text"]
+
     def needed_hashes(block: pa.Table) -> pa.Table:
-        hashes = []
-        for language, _, grams, _ in _grams_by_language(block["language"], block["text"], order):
-            for n in range(order, 0, -1):
-                grams = pd.unique(grams)
-                hashes += [_entry_hashes(language, n, grams), pd.unique(_context_hashes(language, n, grams))]
-                grams = grams >> 8
-        hashes = np.concatenate(hashes)
+        hashes = np.empty(0, np.int64)
+        for columns in slices(block):
+            found = [hashes]
+            for language, _, grams, _ in _grams_by_language(*columns, order):
+                for n in range(order, 0, -1):
+                    grams = pd.unique(grams)
+                    found += [_entry_hashes(language, n, grams), _context_hashes(language, n, grams)]
+                    grams = grams >> 8
+            hashes = pd.unique(np.concatenate(found))
         return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("hash")
         arrays = entries["hash"].to_numpy(), entries["weight"].to_numpy()
-        return pa.table({"key": block["key"], "bits": _bits(arrays, block["language"], block["text"], order)})
+        bits = pa.chunked_array([_bits(arrays, *columns, order) for columns in slices(block)])
+        return pa.table({"key": block["key"], "bits": bits})
 
     size = docs.select(F.sum(F.length(utf8("text")) + order)).first()[0] or 0
     texts = docs.select(document_key("lang"), *_texts()).dropDuplicates(["key"])

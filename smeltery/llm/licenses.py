@@ -35,6 +35,7 @@ def scan_licenses(
     The most restrictive license governs, and of equally restrictive ones the earliest. "All rights reserved"
     governs only if nothing is granted. Without a match, as in a null or empty text, there are no spans and
     the other three are null. Rows are scanned one by one, whole, in linear time and without a shuffle.
+    Repeated rows all stay, an empty table stays empty, and input columns with the four names are replaced.
     """
     wordings = defaultdict(list)
     for template in templates:

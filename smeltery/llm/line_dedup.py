@@ -42,7 +42,9 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
 
     Appended are ``n_lines`` and ``n_removed_lines``, which leave out blank lines, and ``removed_runs``: the
     original line numbers from 0, and the document in which the run's start first occurred. Null, empty and
-    untouched texts stay as they are. A whole copy of an earlier text is left with no lines.
+    untouched texts stay as they are. A whole copy of an earlier text is left with no lines, but rows with the
+    same id and text are one document and all get its result. Texts of any length are taken whole. An empty
+    table stays empty, and input columns with the new names are replaced.
 
     Every window of ``length`` gives its least line hash as a fingerprint, so the occurrences of a run are
     sure to share one. Positions whose fingerprints join are extended both ways, and equal extensions are

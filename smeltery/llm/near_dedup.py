@@ -54,13 +54,19 @@ class Similarity:
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    tile_shingles: int = TILE_SHINGLES,
+    drop_repeated_rows: bool = False,
 ) -> DataFrame:
-    """Append ``n_shingles``, the least ``doc_id`` that links reach as ``component_id``, and ``kept`` if that is its own.
+    """Append ``n_shingles``, the least ``doc_id`` that links reach as ``component_id``, and ``kept`` for that one.
 
     Words are separated by ASCII white space, with A-Z lower-cased, and texts of any length are taken whole.
     A null or wordless text has no shingles and is linked with nothing. A null id is never the least, so
     such a row is kept only in a component without ids. Different texts under one id are separate documents.
+    Rows that repeat an id and text all get the same result, or come back once with ``drop_repeated_rows``.
+    An empty table stays empty, and input columns with the three names are replaced.
 
     Copies are collapsed first. Each remaining text is then compared with the hub of each of its buckets,
     which settles a large group of near copies in linear time. Bucket mates that this leaves apart meet in
@@ -80,13 +86,13 @@ def group_near_duplicates(
     classes = suspects.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
     # A text without words has no digest; its own number keeps such rows from meeting in one task.
     own_digest = F.coalesce("digest", F.col("node").cast("string").cast("binary"))
-    members = sketches.withColumn("digest", own_digest).join(materialize(classes, "classes"), "digest", "left")
+    members = sketches.withColumn("digest", own_digest).join(classes, "digest", "left")
     members = materialize(members.selectExpr("key", "n_shingles", "coalesce(component, node) AS component"), "members")
     leaders = materialize(members.groupBy("component").agg(F.min("key.doc_id").alias("component_id")), "least-ids")
     verdicts = members.join(leaders, "component").selectExpr(
         "key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept"
     )
-    return attach(docs, materialize(verdicts.distinct(), "near-duplicates"))
+    return attach(docs, verdicts.dropDuplicates(["key"]), drop_repeated_rows=drop_repeated_rows)
 
 
 def _words(text: bytes) -> list[bytes]:

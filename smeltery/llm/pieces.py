@@ -214,4 +214,4 @@ class Decoder:
         try:
             return encoded.decode()
         except UnicodeDecodeError:
-            return _UNDECODED_BYTE.sub("�", encoded.decode(errors="surrogateescape"))
+            return _UNDECODED_BYTE.sub("\ufffd", encoded.decode(errors="surrogateescape"))

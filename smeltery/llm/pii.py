@@ -42,6 +42,7 @@ def find_personal_data(
 
     Spans are ordered by start and then as in ``KINDS``; those of different kinds may overlap. A null or
     empty text has none. Texts are searched one by one, whole, in near-linear time and without a shuffle.
+    Repeated rows all stay, an empty table stays empty, and an input column ``pii_spans`` is replaced.
     """
     candidates = _candidates()
     classifier = classifier or _learn(docs, candidates, TRAINING_EXAMPLES)
@@ -53,7 +54,8 @@ def find_personal_data(
         probability = classifier.probability(span["features"]).alias("probability")
         return F.struct(*fields(span, "start", "rank", "end", "kind", "is_certain"), probability)
 
-    found = F.filter(F.transform(candidates, judge), lambda span: span["is_certain"] | (span["probability"] >= threshold))
+    judged = F.transform(candidates, judge)
+    found = F.filter(judged, lambda span: span["is_certain"] | (span["probability"] >= threshold))
     spans = F.transform(
         F.sort_array(found), lambda span: F.struct(*fields(span, "kind", "start", "end", "probability", "is_certain"))
     )
@@ -108,10 +110,10 @@ def _matches(text: Column, shape: Shape) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(_running_sums(steps), lambda end, at: describe(values[at], end, gaps[at], gaps[at + 1]))
 
-    return _let(
-        F.regexp_extract_all(text, F.lit(shape.pattern), 0),
-        lambda values: F.when(F.size(values) > 0, _let(F.split(text, shape.pattern), lambda gaps: locate(values, gaps))),
-    )
+    def locate_any(values: Column) -> Column:
+        return F.when(F.size(values) > 0, _let(F.split(text, shape.pattern), lambda gaps: locate(values, gaps)))
+
+    return _let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), locate_any)
 
 
 def _features(span: Column) -> Column:

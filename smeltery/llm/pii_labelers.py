@@ -160,7 +160,8 @@ SHAPES = (
     Shape(
         "birth_date",
         needs="[0-9]",
-        pattern="[0-9](?<![0-9./-][0-9])(?:[0-9]{3}-[01][0-9]-[0-3][0-9]|[0-9]?[./][0-3]?[0-9][./][12][0-9]{3})(?![0-9])",
+        pattern="[0-9](?<![0-9./-][0-9])"
+        "(?:[0-9]{3}-[01][0-9]-[0-3][0-9]|[0-9]?[./][0-3]?[0-9][./][12][0-9]{3})(?![0-9])",
         cue=_any_word("birth birthday born dob geboren nacida nacido nacimiento naissance"),
     ),
     Shape(

@@ -57,7 +57,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     Without a ``model``, one is trained on all of ``docs``. It then knows much-copied passages by heart, which is no
     fault of theirs: the lower limit applies only to the share of a document that is its own, and near copies
     count once towards a band. A null language has its own band. A null or empty text has zero measures and no
-    perplexity, and is not kept. Texts of any length are scored whole.
+    perplexity, and is not kept. Texts of any length are scored whole. Every row gets its verdict, even if it repeats
+    or has a null id. An empty table stays empty, and input columns with the new names are replaced.
     """
     scored = score_texts(docs.select("doc_id", "text", "lang"), model or train_model(docs))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -67,9 +67,14 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text", *content).alias("content")).alias("key")
 
 
-def attach(docs: DataFrame, findings: DataFrame, *content: str) -> DataFrame:
-    """Append ``findings``, which has at most one row per document ``key``. Other documents get nulls."""
+def attach(docs: DataFrame, findings: DataFrame, *content: str, drop_repeated_rows: bool = False) -> DataFrame:
+    """Append ``findings``, which has at most one row per document ``key``. Other documents get nulls.
+
+    With ``drop_repeated_rows``, one row of each key stays, which takes no shuffle besides the join's.
+    """
     (key,) = distinct_names(["document_key"], [*docs.columns, *findings.columns])
     keyed = docs.select("*", document_key(*content).alias(key))
     keyed = keyed.drop(*_columns_named(docs, set(findings.columns) - {"key"}))
+    if drop_repeated_rows:
+        keyed = keyed.dropDuplicates([key])
     return keyed.join(findings.withColumnRenamed("key", key), key, "left").drop(key)

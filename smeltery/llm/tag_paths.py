@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from itertools import count
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -31,7 +32,8 @@ _ENDS = {
 # Every branch runs to the end of the page if it is never closed, which keeps the scan linear.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|title|textarea|noscript|noframes|iframe)(?=[\s>])(?![^>]*/>) .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (script|style|title|textarea|noscript|noframes|iframe)(?=[\s>])(?![^>]*/>)
+             .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
            | (?P<end>/?) (?P<tag>[a-z][^\s/>]*+) (?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -53,32 +55,38 @@ _FURNITURE_WORDS = frozenset(
 
 
 class TagPath:
-    """A path of block elements. Elements with the same tags and layout classes all the way up share one."""
+    """A path of block elements. Only layout elements have a ``label``, usually their class, to tell paths apart.
 
-    def __init__(self, parent: TagPath | None, tag: str, is_layout: bool, is_suspect: bool) -> None:
+    A path's ``region`` is the path of its article, or else of its nearest layout element.
+    """
+
+    def __init__(self, parent: TagPath | None, tag: str, label: str | int | None, is_suspect: bool) -> None:
         self.parent, self.tag = parent, tag
         self.is_suspect = is_suspect
+        self.is_nameless = tag == "div" and not label
         self.is_furniture = tag in _FURNITURE
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.is_declared = tag in ("article", "main") or bool(parent and parent.is_declared)
-        starts_region = parent is None or (is_layout and not parent.in_article)
+        starts_region = parent is None or (label is not None and not parent.in_article)
         self.region = self if starts_region else parent.region
         self.has_paragraphs = False
         self.region.has_paragraphs |= tag == "p"
 
 
 class Block(NamedTuple):
-    """A run of text between two block tags, and how many of its characters lie in links."""
+    """A run of text between two block tags, its characters in links, and the number of its layout element."""
 
     path: TagPath
     text: str
     linked: int
+    box: int
 
 
 class _Element(NamedTuple):
     tag: str
     path: TagPath
     block_depth: int
+    box: int
     is_unread: bool
     is_link: bool
 
@@ -91,10 +99,11 @@ class Page:
     """
 
     def __init__(self, markup: str) -> None:
-        root = TagPath(None, "body", is_layout=True, is_suspect=False)
+        root = TagPath(None, "body", label=None, is_suspect=False)
         self.blocks: list[Block] = []
         self._paths = {None: root}
-        self._open = [_Element("body", root, 0, False, False)]
+        self._open = [_Element("body", root, 0, 0, False, False)]
+        self._boxes = count(1)
         self._depths = defaultdict(list)
         self._pieces, self._linked, self._after_break = [], 0, False
 
@@ -126,7 +135,8 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1].path, text, min(self._linked, len(text))))
+                element = self._open[-1]
+                self.blocks.append(Block(element.path, text, min(self._linked, len(text)), element.box))
             self._pieces, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -165,9 +175,15 @@ class Page:
             is_unread |= _is_hidden(attributes)
             is_suspect = not (self._depths["pre"] or self._depths["code"]) and _is_named_furniture(tag, attributes)
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        if tag in _BLOCKS:
-            return _Element(tag, self._path(parent.path, tag, attributes, is_suspect), len(self._open), is_unread, is_link)
-        return _Element(tag, parent.path, parent.block_depth, is_unread or is_suspect, is_link)
+        if tag not in _BLOCKS:
+            return _Element(tag, parent.path, parent.block_depth, parent.box, is_unread or is_suspect, is_link)
+        if tag == "h1" and parent.tag == "div" and parent.path.is_nameless:
+            # Holding the headline is what tells this container from its neighbours.
+            named = self._path(parent.path.parent, "div", {"class": "headline"}, parent.path.is_suspect)
+            parent = self._open[-1] = parent._replace(path=named)
+        path = self._path(parent.path, tag, attributes, is_suspect)
+        box = next(self._boxes) if path.region is path else parent.box
+        return _Element(tag, path, len(self._open), box, is_unread, is_link)
 
     def _path(self, parent: TagPath, tag: str, attributes: dict[str, str], is_suspect: bool) -> TagPath:
         if attributes.get("role") in ("article", "main"):
@@ -182,7 +198,7 @@ class Page:
         is_suspect |= tag == "article" and parent.in_article
         key = parent, tag, label, is_suspect
         if key not in self._paths:
-            self._paths[key] = TagPath(parent, tag, label is not None, is_suspect)
+            self._paths[key] = TagPath(parent, tag, label, is_suspect)
         return self._paths[key]
 
 

@@ -119,6 +119,7 @@ def filter_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Dat
     A rule fits its host and all subdomains if the path starts with its own. The longest fitting rule wins,
     and of equally long ones that with the longer host. Without one, ``rule`` is null and the verdict is
     ``default``. Rows are judged one by one without a shuffle, and a long URL costs no more probes than a short one.
+    Repeated rows all stay, an empty table stays empty, and input columns with the four names are replaced.
     """
 
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:

@@ -26,6 +26,9 @@ _LAYOUTS = {
         <div class=ad-slot>{_NOISE}</div>{_BODY}</div><div class=sidebar><p>{_NOISE * 20}</div>""",
     "meaningless names": f"""<div class=x1>{_MENU}</div><div class=x2>{_NOISE}</div><div class=x3><h1>Title</h1>
         <div class=x4>{_BODY}</div></div><div class=x5><h3>Also</h3>{f"<div><p>{_NOISE}</div>" * 6}</div>""",
+    "no names": f"""<div><div><p>{_NOISE}</div><div><h1>Title</h1>{_BODY}</div>
+        <div>{f"<div><p>{_NOISE * 2}</div>" * 8}</div><div><p>{_NOISE}</div></div>""",
+    "no names, bare title": f"<div><p>{_NOISE}</div><h1>Title</h1><div>{_BODY}</div><div><p>{_NOISE}</div>",
     "long comments": f"<article><h1>Title</h1>{_BODY}</article><section id=comments>{_COMMENTS}</section>",
     "nested comments": f"<article><h1>Title</h1>{_BODY}<section>{_COMMENTS}</section></article>",
     "wrappers": f"""<form><div class=content-sidebar-wrap><div><h1>Title</h1>{_BODY}</div>
@@ -56,6 +59,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p><b>a<br><p>b</p></b></div>c", "a\n\nb\n\nc"),
         ("<p>See <a href=x>this</a> as well.<p><a href=x>x</a>", "See this as well.\n\nx"),
         ("<pre><span class=comment># kept</span></pre>", "# kept"),
+        (f"<div><div><p>{_ONE}</div><div><p>{_TWO}</div><div><p>End</div></div>", f"{_ONE}\n\n{_TWO}\n\nEnd"),
         ("<p>a<script>never closed", "a"),
         ("<nav>a</nav><div class=ad>b</div><article></article>", ""),
     ],

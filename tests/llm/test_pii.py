@@ -75,7 +75,8 @@ def _sentences(seed, count):
 
 def test_certain_spans_are_those_of_the_plain_rules(frame):
     chance = random.Random(10)
-    pieces = [*"0129", *"..  --++@@()_a\né\U0001f4f1", "255.", "256.", "0001.", "a@b.c", "1.2.3.4", "4111 1111", "0" * 6]
+    pieces = [*"0129", *"..  --++@@()_a\né\U0001f4f1", "255.", "256.", "0001."]
+    pieces += ["a@b.c", "1.2.3.4", "4111 1111", "0" * 6]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "+4111 1111 1117@a.b", "1.2.3.4.5.6.7.8", "0" * 19, "0" * 20, "0" * 40 + "1.1.1.1"]
     found = find_personal_data(frame("text string", *zip(texts)))

@@ -14,7 +14,7 @@ _ITEM = prose(500, 15)
 
 
 def _folder(path, texts):
-    rows = [(doc_id, text, "en", "web", text and len(text) or 0) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in texts.items()]
     write_table(path / "documents.parquet", _TABLE, rows)
     write_table(path / "benchmark.parquet", "item_id long, text string", [(1, _ITEM)])
     return str(path)
@@ -35,11 +35,12 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert bag([(row.doc_id, decoder.decode(np.array(row.ids)), row.n_chars) for row in results]) == bag(
         [(doc_id, text, len(text)) for doc_id, text in expected.items()]
     )
+    assert all(row.round_trips for row in results)
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = run(spark, _folder(tmp_path, {}))
-    assert result.collect() == [] and result.columns[-2:] == ["ids", "n_tokens"]
+    assert result.collect() == [] and result.columns[-3:] == ["ids", "n_tokens", "round_trips"]
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)

@@ -55,7 +55,7 @@ def _measured_plainly(text):
     places = defaultdict(list)
     for start in range(len(words) - 4):
         places[tuple(words[start : start + 5])].append(start)
-    repeated = {at for starts in places.values() if len(starts) > 1 for start in starts for at in range(start, start + 5)}
+    repeated = {start + at for starts in places.values() if len(starts) > 1 for start in starts for at in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -88,7 +88,8 @@ def test_junk_is_rejected_and_clean_text_kept_however_often_it_is_copied(frame):
         f"{prose(201, 30)}\n" * 3,
         prose(202, 9),
     ]
-    borderline = [f"a b c d e {prose(203, length)} a b c d e" for length in (39, 40)] + ["#*$%&|<> " * 3, "a\n\na \na\n\n"]
+    borderline = [f"a b c d e {prose(203, length)} a b c d e" for length in (39, 40)]
+    borderline += ["#*$%&|<> " * 3, "a\n\na \na\n\n"]
     rows = [(number, text, "en") for number, text in enumerate(clean + junk + borderline)] + ODD_DOCUMENTS
     judged = judge_quality(with_clashes(frame(DOCUMENTS, *rows)))
     assert_extras_survive(judged)
