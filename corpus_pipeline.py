@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.decontamination import find_contamination
 from smeltery.llm.line_dedup import remove_repeated_runs
 from smeltery.llm.near_dedup import group_near_duplicates
-from smeltery.llm.pieces import Vocabulary, encode_texts
+from smeltery.llm.pieces import Vocabulary, decode_ids, encode_texts
 from smeltery.llm.quality import judge_quality
 from smeltery.llm.queries import read_table
 from smeltery.workspace import materialize
@@ -20,7 +20,7 @@ from smeltery.workspace import materialize
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns, and the others under positional names that no operator's result can replace."""
-    return docs.toDF(*(name if name.lower() in needed else f"_{position}" for position, name in enumerate(docs.columns)))
+    return docs.toDF(*(name if name.lower() in needed else f"_{at}" for at, name in enumerate(docs.columns)))
 
 
 def _restored(result: DataFrame, shielded: DataFrame, docs: DataFrame, keep: Column | str) -> DataFrame:
@@ -52,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null or empty text is a group of its own.
     """
     shielded = _shielded(docs, "doc_id", "text")
-    return _restored(group_near_duplicates(shielded), shielded, docs, "kept").dropDuplicates(["doc_id", "text"])
+    return _restored(group_near_duplicates(shielded, drop_repeated_rows=True), shielded, docs, "kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Append each document's token ``ids`` and ``n_tokens``, in place of columns so named; a null text has none."""
-    return encode_texts(docs, Vocabulary())
+    """Append the token ``ids``, ``n_tokens``, and whether decoding gives the text back as ``round_trips``.
+
+    Columns with those names give way. A null text counts as empty and has no ids.
+    """
+    added, vocabulary = ("ids", "n_tokens", "round_trips"), Vocabulary()
+    docs = docs.drop(*added)
+    decoded = decode_ids(encode_texts(_shielded(docs, "text"), vocabulary), vocabulary)
+    return decoded.withColumn("decoded", F.expr("decoded = coalesce(text, '')")).toDF(*docs.columns, *added)
 
 
 STAGES = [
