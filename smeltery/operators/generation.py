@@ -64,5 +64,5 @@ def generate_responses(
     keyed = prompts.withColumn("_digest", F.unhex(F.coalesce(F.sha2("prompt", 256), F.lit(""))))
     distinct = materialize(keyed.select("_digest", "prompt").distinct(), "prompts")
     spread = distinct.repartition(math.ceil(distinct.count() / prompts_per_task) or 1, "_digest")
-    outputs = materialize(spread.mapInArrow(respond, "_digest binary, output_text string, error_text string"), "outputs")
-    return store(look_up(keyed.drop("prompt"), outputs, "_digest").drop("_digest"), path)
+    outputs = spread.mapInArrow(respond, "_digest binary, output_text string, error_text string")
+    return store(look_up(keyed.drop("prompt"), materialize(outputs, "outputs"), "_digest").drop("_digest"), path)

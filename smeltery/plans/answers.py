@@ -43,7 +43,7 @@ class Answers:
         return self.result_rows.filter(F.col("statement_id") == statement).orderBy("position").select("row_json")
 
     def with_rows(self) -> DataFrame:
-        """Each reply once per result row, or once with a null ``row_json``, ordered by request and then as the result."""
+        """Each reply once per result row, or once with a null ``row_json``, by request and then in result order."""
         rows = look_up(self.replies, self.result_rows, "statement_id")
         return rows.orderBy("request_id", "position").drop("statement_id", "position")
 

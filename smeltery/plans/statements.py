@@ -104,9 +104,10 @@ def run_statements(
         read_stored(spark, pieces, row_schema).write.parquet(f"{folder}/rows", "append")
 
     spelling = F.lower(F.regexp_replace("sql_text", r"[\s;]", ""))
-    distinct = statements.select("sql_text").dropna().distinct().repartition(spelling)
+    distinct = statements.select("sql_text").dropna().distinct()
+    ordered = distinct.repartition(spelling).sortWithinPartitions(spelling, "sql_text")
     with _caching(session, cached_tables):
-        for batch in batched(distinct.sortWithinPartitions(spelling, "sql_text").toLocalIterator(), _STATEMENTS_PER_BATCH):
+        for batch in batched(ordered.toLocalIterator(), _STATEMENTS_PER_BATCH):
             run_batch([row.sql_text for row in batch])
 
     rows = read_stored(spark, f"{folder}/rows", row_schema)

@@ -12,7 +12,7 @@ from smeltery.functions.sql_text import distinct_names, literal, quote
 from smeltery.sources.layouts import Layout, header_names
 
 # The separator is a Unicode non-character, so that a whole line is one field.
-LINE_OPTIONS = {"header": "true", "lineSep": "\n", "sep": "￿", "quote": ""}
+LINE_OPTIONS = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": ""}
 
 
 def fields_sql(line: str, layout: Layout) -> str:

@@ -234,7 +234,8 @@ def test_a_text_that_the_embedder_refuses_fails_only_its_request(spark, frame, g
             raise ValueError("too long")
         return [[1.0, len(text)] for text in texts]
 
-    requests = frame("request_id bigint, action string, user_message string", (1, "query", "hi"), (2, "query", "refused"))
+    schema = "request_id bigint, action string, user_message string"
+    requests = frame(schema, (1, "query", "hi"), (2, "query", "refused"))
     model, options = live_model(lambda prompt, **settings: "Hello."), {"database": lake.gold_database}
     answers = answer_questions(requests, starter_examples(spark), model, new_folder, embedder=embedder, **options)
     assert bag(answers.replies.select("request_id", "status_code", "outcome", "error")) == bag(

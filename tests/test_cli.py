@@ -46,12 +46,12 @@ def test_from_landed_files_to_an_answer(spark, run, write_files, tmp_path):
     with pytest.raises(SystemExit, match="Not a single query"):
         run("sql", lake, "DROP TABLE gold")
 
-    requests = tmp_path / "requests.parquet"
-    write_table(requests, "request_id bigint, action string, user_message string", [(1, "query", "How many phones?")])
+    requests, schema = tmp_path / "requests.parquet", "request_id bigint, action string, user_message string"
+    write_table(requests, schema, [(1, "query", "How many phones?")])
     assert "answered" in run("ask", lake, requests, tmp_path / "answers", f"--model={__name__}:counting_model")
     assert spark.read.parquet(f"{tmp_path}/answers/results/rows").first().row_json == '{"phones":"2"}'
 
-    write_table(requests, "request_id bigint, action string, user_message string", [(1, "query", "?"), (2, "etl", None)])
+    write_table(requests, schema, [(1, "query", "?"), (2, "etl", None)])
     asking = "ask", lake, requests, tmp_path / "again", f"--model={__name__}:counting_model", "--with-rows"
     refreshing = f"--refresh-from={lake}/bronze", "--gold-source=phones", "--ingest-date=2025-01-01", "--keep-history"
     run("--output", tmp_path / "replies", "--format=parquet", *asking, *refreshing)

@@ -51,7 +51,7 @@ def test_gold_and_its_summary_stay_in_step_through_a_stopped_merge(spark, awkwar
 
 
 @pytest.mark.parametrize("stops_after_writing_gold", [False, True])
-def test_the_summary_is_adjusted_or_else_added_up_again(spark, awkward_tables, lake, monkeypatch, stops_after_writing_gold):
+def test_the_summary_is_adjusted_or_rebuilt(spark, awkward_tables, lake, monkeypatch, stops_after_writing_gold):
     def stop(*_):
         raise OSError("made to fail")
 
