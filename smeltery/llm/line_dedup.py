@@ -110,7 +110,7 @@ def _later_occurrences(stretches: DataFrame) -> DataFrame:
     firsts = materialize(firsts.filter("count > 1").drop("count"), "first-stretches")
     later = stretches.join(firsts, "digest").filter(place > F.col("first"))
     run = F.struct("start", "end", F.col("first.doc_id").cast("long").alias("source"))
-    return materialize(later.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("removed_runs")), "later-runs")
+    return later.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("removed_runs"))
 
 
 def _delete(text: bytes | None, stretches: list[dict] | None) -> tuple:

@@ -92,7 +92,7 @@ def group_near_duplicates(
     verdicts = members.join(leaders, "component").selectExpr(
         "key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept"
     )
-    return attach(docs, verdicts.dropDuplicates(["key"]), drop_repeated_rows=drop_repeated_rows)
+    return attach(docs, verdicts.distinct(), drop_repeated_rows=drop_repeated_rows)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -192,6 +192,8 @@ def _links_in_tiles(tiled: DataFrame, bodies: DataFrame, similarity: Similarity)
     """Enough links ``(a, b)`` to connect all linked texts in each pair of tiles."""
 
     def link(cell: pa.Table) -> pa.Table:
+        # Which links are chosen depends on the order, and a retried task must choose the same.
+        cell = cell.sort_by("node")
         registers = _registers(cell["bands"].combine_chunks())
         bands = registers.view("<i8") & _BAND_MASK
         nodes, sizes, tiles = (cell[name].to_numpy() for name in ("node", "n_shingles", "tile"))

@@ -71,7 +71,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
         F.try_divide("bits", "n_terms").alias("rate"),
         F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0))).alias("noise"),
     )
-    measured = materialize(measured, "quality-scores")
+    firsts = (F.first(name).alias(name) for name in measured.columns[1:])
+    measured = materialize(measured.groupBy("key").agg(F.count("*").alias("rows"), *firsts), "quality-scores")
 
     reach = F.greatest(rules.deviations * _NORMAL_SCALE * F.col("spread"), rules.min_width * F.col("centre"))
     low, high = F.col("centre") - F.col("noise") * reach, F.col("centre") + F.col("noise") * reach
@@ -87,7 +88,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
         F.pow(2.0, low).alias("min_perplexity"),
         F.pow(2.0, high).alias("max_perplexity"),
     )
-    return attach(docs, verdicts.dropDuplicates(["key"]), "lang")
+    return attach(docs, verdicts, "lang")
 
 
 def _bands(scores: DataFrame) -> DataFrame:
@@ -109,9 +110,9 @@ def _copied_shares(predictable: DataFrame) -> DataFrame:
 
     Those are only a sample of its windows, so the share is raised by two standard errors.
     """
-    prints = predictable.selectExpr("key", "size(fingerprints) AS size", "explode(fingerprints) AS fingerprint")
-    shared = prints.groupBy("fingerprint").count().filter("count > 1").drop("count")
-    copied = prints.join(materialize(shared, "shared-windows"), "fingerprint").distinct()
+    prints = predictable.selectExpr("key", "rows", "size(fingerprints) AS size", "explode(fingerprints) AS window")
+    shared = prints.groupBy("window").agg(F.sum("rows").alias("rows")).filter("rows > 1").drop("rows")
+    copied = prints.join(materialize(shared, "shared-windows"), "window")
     return copied.groupBy("key").agg(F.expr("least((count(*) + 2 * sqrt(count(*))) / max(size), 1.0D) AS copied"))
 
 

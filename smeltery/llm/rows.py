@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from smeltery.functions.sql_text import distinct_names, quote
-from smeltery.workspace import as_struct
+from smeltery.workspace import as_struct, materialize
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "4m"
@@ -70,6 +70,7 @@ def document_key(*content: str) -> Column:
 def attach(docs: DataFrame, findings: DataFrame, *content: str, drop_repeated_rows: bool = False) -> DataFrame:
     """Append ``findings``, which has at most one row per document ``key``. Other documents get nulls.
 
+    The findings are stored first, which lets Spark broadcast few of them and split the rows of a hot key.
     With ``drop_repeated_rows``, one row of each key stays, which takes no shuffle besides the join's.
     """
     (key,) = distinct_names(["document_key"], [*docs.columns, *findings.columns])
@@ -77,4 +78,4 @@ def attach(docs: DataFrame, findings: DataFrame, *content: str, drop_repeated_ro
     keyed = keyed.drop(*_columns_named(docs, set(findings.columns) - {"key"}))
     if drop_repeated_rows:
         keyed = keyed.dropDuplicates([key])
-    return keyed.join(findings.withColumnRenamed("key", key), key, "left").drop(key)
+    return keyed.join(materialize(findings, "findings").withColumnRenamed("key", key), key, "left").drop(key)
