@@ -220,9 +220,7 @@ def score_texts(
     if model.shards.selectExpr("coalesce(sum(size(hashes)), 0)").first()[0] > broadcast_entries:
         return attach(docs, _score_in_blocks(docs, model, block_bytes), "lang")
 
-    shards = model.shards.toArrow().sort_by("shard")
-    arrays = tuple(shards[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights"))
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    shared = docs.sparkSession.sparkContext.broadcast(_end_to_end(model.shards.toArrow()))
 
     def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([_bits(shared.value, languages, texts, order)], ["bits"])
@@ -230,6 +228,14 @@ def score_texts(
     return map_batches(docs, score, "bits double", *_texts())
 
 
+def _end_to_end(shards: pa.Table) -> SortedArrays:
+    ascending = np.argsort(shards["shard"].to_numpy())
+    return tuple(
+        np.concatenate([shards[name][row].values.to_numpy() for row in ascending] or [[]])
+        for name in ("hashes", "weights")
+    )
+
+
 def _score_in_blocks(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
     order = model.order
 

@@ -29,8 +29,9 @@ class Similarity:
     """When two texts are linked: their sets of ``shingle_words`` words overlap by ``percent`` of their union.
 
     A pair is checked in full if it shares ``min_bands`` of the 64 bands and its estimate is within
-    ``deviations`` standard errors of the threshold. With the defaults, about one pair in a million that lies
-    exactly on the threshold is missed, and far fewer above it. Lower ``min_bands`` along with ``percent``.
+    ``deviations`` standard errors of the threshold. With the defaults, the chance of missing a pair that lies
+    exactly on the threshold is about one in a million, or one in 50,000 for texts of a few words. It falls
+    steeply above the threshold. Lower ``min_bands`` along with ``percent``.
     """
 
     shingle_words: int = 5
