@@ -2,10 +2,14 @@
 
 Each stage takes the documents that the one before it kept. All but the last return them with the columns
 that they came with. An empty table passes through every stage as an empty table.
+
+Usage: spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from smeltery.llm.near_dedup import group_near_duplicates
 from smeltery.llm.pieces import Vocabulary, decode_ids, encode_texts
 from smeltery.llm.quality import judge_quality
 from smeltery.llm.queries import read_table
+from smeltery.session import build_session
 from smeltery.workspace import materialize
 
 
@@ -88,3 +93,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
