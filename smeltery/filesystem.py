@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -82,13 +83,27 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def _create_own_folder(spark: SparkSession, parent: str):
+    files, location = _locate(spark, f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}")
+    files.mkdirs(location)
+    return files, location
+
+
 def create_transient_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in ``parent``, which is removed again when the application ends."""
-    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    files, location = _locate(spark, folder)
-    files.mkdirs(location)
+    files, location = _create_own_folder(spark, parent)
     files.deleteOnExit(location)
-    return folder
+    return location.toString()
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name in ``parent``, which is removed again when the block ends."""
+    files, location = _create_own_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        files.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -23,7 +23,7 @@ from smeltery.sources.layouts import Layout
 from smeltery.sources.lines import CORRUPT_RECORD, OBJECT_KEY
 from smeltery.sources.scans import Scan, scan_auto
 from smeltery.sources.sinks import write_joined, write_snapshot
-from smeltery.workspace import materialize, run_concurrently, small_frame, store, union_all
+from smeltery.workspace import materialized_briefly, run_concurrently, small_frame, store, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -123,7 +123,17 @@ def load_silver(
     scan = source.scan(spark)
     if scan.rows is None:
         return Load(name, error=scan.error)
-    rows = _set_malformed_aside(scan.rows, lake.rejects(name)) if scan.layout.file_format == "json" else scan.rows
+    if scan.layout.file_format != "json":
+        return _load_rows(scan.rows, name, source, lake, ingest_date, keep_history)
+    # The files are parsed once, into a table from which the side table and the cleaning steps read.
+    with materialized_briefly(scan.rows) as parsed:
+        is_malformed = F.col(CORRUPT_RECORD).isNotNull()
+        store(parsed.filter(is_malformed).select(OBJECT_KEY, CORRUPT_RECORD), lake.rejects(name), "overwrite")
+        records = parsed.filter(~is_malformed).drop(CORRUPT_RECORD)
+        return _load_rows(records, name, source, lake, ingest_date, keep_history)
+
+
+def _load_rows(rows: DataFrame, name: str, source: Source, lake: Lake, ingest_date: date, keep_history: bool) -> Load:
     rows = rows.drop(OBJECT_KEY)
     try:
         census = take_census(rows)
@@ -161,13 +171,6 @@ def load_report(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
     return union_all(spark, map(describe, loads), _LOAD_REPORT)
 
 
-def _set_malformed_aside(records: DataFrame, path: str) -> DataFrame:
-    """Parse the files once, into a table from which the side table and the cleaning steps read."""
-    parsed = materialize(records, "parsed")
-    store(parsed.filter(f"{CORRUPT_RECORD} IS NOT NULL").select(OBJECT_KEY, CORRUPT_RECORD), path, "overwrite")
-    return parsed.filter(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
-
-
 def _load_join(rule: JoinRule, loads: Mapping[str, Load], lake: Lake, ingest_date: date) -> Load:
     left, right = loads[rule.left], loads[rule.right]
     name = f"joined/{rule.name}"

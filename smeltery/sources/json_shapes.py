@@ -19,6 +19,11 @@ from smeltery.functions.strict_json import is_json_object
 SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _LONG_INTEGER = T.DecimalType(38, 0)
+_TOKEN = re.compile(r"(?P<name>`(?:[^`]|``)*+`|\w+): |(?P<kind>[A-Z]+)(?:\(\d+,(?P<scale>\d+)\))?|>")
+_SCALARS = {
+    kind.simpleString().upper(): kind
+    for kind in (T.NullType(), T.BooleanType(), T.LongType(), T.DoubleType(), T.StringType(), T.VariantType())
+}
 
 
 def shape_of(line: Column) -> Column:
@@ -30,8 +35,22 @@ def shape_of(line: Column) -> Column:
 
 
 def parse_shape(text: str) -> T.DataType:
-    """Read the result of ``shape_of``, which is DDL with OBJECT for STRUCT."""
-    return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", text))
+    """Read a result of ``shape_of``, such as ``OBJECT<a: ARRAY<BIGINT>>``. Spark's own parser is not there in tasks."""
+    tokens = _TOKEN.finditer(text)
+
+    def read() -> T.DataType:
+        token = next(tokens)
+        if token["kind"] == "OBJECT":
+            members = T.StructType()
+            while name := next(tokens)["name"]:
+                members.add(name[1:-1].replace("``", "`") if name.startswith("`") else name, read())
+            return members
+        if token["kind"] == "ARRAY":
+            element, _ = read(), next(tokens)
+            return T.ArrayType(element)
+        return T.DecimalType(38, int(token["scale"])) if token["scale"] else _SCALARS[token["kind"]]
+
+    return read()
 
 
 def widen(one: T.DataType, other: T.DataType) -> T.DataType:

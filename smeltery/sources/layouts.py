@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import csv
-from collections import Counter
-from collections.abc import Collection
+import json
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -79,7 +82,7 @@ def text_layout(spark: SparkSession, path: str, file_format: str | None = None,
         chains.add(tuple(map(tuple, kind.folders)))
         if kind.shape is not None:
             file_format = file_format or "json"
-            shape = json_shapes.widen(shape, json_shapes.parse_shape(kind.shape))
+            shape = json_shapes.widen(shape, StructType.fromJson(json.loads(kind.shape)))
         if kind.header is not None:
             headers[kind.header] += kind.files
     if any(header.startswith(_PARQUET_SIGNATURE.decode()) for header in headers):
@@ -135,9 +138,22 @@ def _describe_lines(lines: DataFrame, path: str) -> DataFrame:
 
 
 def _kinds_of_file(files: DataFrame) -> DataFrame:
-    """The distinct combinations of JSON shape, CSV header and folder chain, with their numbers of files."""
+    """The combinations of CSV header and folder chain with their numbers of files, and JSON shapes merged by task."""
+
+    def merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = defaultdict(list)
+            for kind in batch.to_pylist():
+                kinds[kind["header"], repr(kind["folders"])].append(kind)
+            for first, *others in kinds.values():
+                if shapes := [json_shapes.parse_shape(kind["shape"]) for kind in (first, *others) if kind["shape"]]:
+                    first["shape"] = reduce(json_shapes.widen, shapes).json()
+                yield pa.RecordBatch.from_pylist([first], batch.schema)
+
     header = F.expr("if(shape IS NULL, first_line, NULL) AS header")
-    return files.groupBy("shape", header, _folder_chain("object_key").alias("folders")).agg(F.count("*").alias("files"))
+    folders = _folder_chain("object_key").alias("folders")
+    distinct = files.groupBy("shape", header, folders).agg(F.count("*").alias("files"))
+    return distinct.mapInArrow(merge_shapes, distinct.schema)
 
 
 def _folder_chain(object_key: str) -> Column:

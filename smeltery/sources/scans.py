@@ -81,7 +81,7 @@ def scan_csv(
 def _csv_records(spark: SparkSession, path: str, layout: Layout, root: str) -> DataFrame:
     object_key = f"{object_key_sql(spark, root)} AS {OBJECT_KEY}"
     reader = spark.read.options(recursiveFileLookup=True, **csv_records.LINE_OPTIONS).schema("value string")
-    lines = reader.csv(filesystem.without_globs(path)).filter(is_visible_sql(spark, path)).selectExpr(object_key, "value")
+    lines = reader.csv(filesystem.without_globs(path)).filter(is_visible_sql(spark, path)).selectExpr(object_key, "*")
     if layout.other_headers:
         ranked = read_text(spark, path).selectExpr(object_key, "value", f"{header_rank_sql('value')} AS rank")
         headers = ranked.groupBy(OBJECT_KEY).agg(F.expr("make_valid_utf8(min_by(value, rank)) AS _header"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from smeltery import filesystem
 from smeltery.functions.sql_text import quote
-from smeltery.workspace import materialize, small_frame, union_by_name
+from smeltery.workspace import materialized_briefly, small_frame, union_by_name
 
 BUCKETS = 8
 
@@ -135,13 +135,13 @@ class MergedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Let ``rows`` compete with the stored rows of their keys."""
-        rows = materialize(rows, "delivery")
-        merged = self.resolve(union_by_name([self._read_buckets_of(rows), rows]))
-        if not self.exists() and rows.isEmpty():
-            # Without rows there are no buckets, and readers still need the columns.
-            merged.write.parquet(f"{self.path}/columns", "append")
-        bucket = f"bucket_of_{self.buckets}"
-        self.merges.write(merged.withColumn(bucket, self._bucket()).hint("rebalance", bucket), bucket)
+        with materialized_briefly(rows) as delivery:
+            merged = self.resolve(union_by_name([self._read_buckets_of(delivery), delivery]))
+            if not self.exists() and delivery.isEmpty():
+                # Without rows there are no buckets, and readers still need the columns.
+                merged.write.parquet(f"{self.path}/columns", "append")
+            bucket = f"bucket_of_{self.buckets}"
+            self.merges.write(merged.withColumn(bucket, self._bucket()).hint("rebalance", bucket), bucket)
         self._schemas = {self.merges.revision(): merged.schema}
         self._finish_swap()
 

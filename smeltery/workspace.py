@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -61,6 +62,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return store(df, scratch_folder(df.sparkSession, label))
 
 
+@contextmanager
+def materialized_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a copy that nothing reads after the block and that is then removed."""
+    with filesystem.working_folder(df.sparkSession, _scratch_root(df.sparkSession)) as folder:
+        yield store(df, f"{folder}/rows")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """Make a DataFrame of a few metadata records without starting a Spark job."""
     struct = as_struct(schema)
