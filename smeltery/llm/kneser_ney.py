@@ -1,7 +1,7 @@
 """A modified Kneser-Ney model of each language, counted by Spark and stored in sorted hash arrays.
 
 The smoothing is that of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). The symbols are the bytes of UTF-8, so no word is out of vocabulary, nothing is pruned,
+modeling" (1998). The symbols are the bytes of UTF-8, so no word is out of vocabulary,
 and no context has more than 256 continuations that could crowd a task.
 
 An n-gram is an integer whose lowest byte is its first symbol. Its context is then a mask away, and the
@@ -21,17 +21,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from smeltery.llm.rows import attach, document_key, in_small_batches, map_batches, utf8
-from smeltery.workspace import materialize
+from smeltery.workspace import as_struct, materialize
 
 ORDER = 5
+MIN_COUNT = 2
 SHARD_ENTRIES = 1 << 16
 BROADCAST_ENTRIES = 1 << 23
 BLOCK_BYTES = 64 << 20
 
 _SLICE_BYTES = 4 << 20
+_PASSAGE_BYTES = 64
+_SCORES = "bits double, bits_error double"
 # Two bytes that UTF-8 never uses pad the start of a text and mark its end.
 _BEGIN, _END = 0xFE, 0xFF
 _SYMBOLS = 256
@@ -52,12 +54,16 @@ class NgramModel:
     order: int
 
 
-def train_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
-    """Estimate one model per ``lang`` from every n-gram of every ``text``. A null language is a language."""
+def train_model(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> NgramModel:
+    """Estimate one model per ``lang`` from every n-gram of every ``text``. A null language is a language.
+
+    An n-gram seen fewer than ``min_count`` times counts towards discounts and totals, but leaves all its mass
+    to the shorter ones. Otherwise gibberish would vouch for itself when the corpus is scored by its own model.
+    """
     if not 2 <= order <= 7:
         raise ValueError("The order must be between 2 and 7.")
     counts = materialize(_adjusted_counts(_raw_counts(docs, order), order), "ngram-counts")
-    entries = _interpolate(materialize(_discount(counts), "ngram-shares"), order)
+    entries = _interpolate(materialize(_discount(counts, min_count), "ngram-shares"), order)
     shard_bits = max((counts.count() // SHARD_ENTRIES).bit_length(), 1)
     shards = (
         entries.groupBy(F.shiftright("hash", 64 - shard_bits).alias("shard"))
@@ -104,16 +110,16 @@ def _raw_counts(docs: DataFrame, order: int) -> DataFrame:
 def _adjusted_counts(raw: DataFrame, order: int) -> DataFrame:
     """The longest n-grams keep their counts. A shorter one counts the different symbols seen before it."""
     continuations = (
-        raw.selectExpr("language", "gram", f"explode(sequence(2, {order})) AS n")
-        .selectExpr("language", "n", f"shiftright(gram, 8 * ({order} - n)) AS gram")
-        .distinct()
+        raw.withColumn("n", F.expr(f"explode(sequence(2, {order}))"))
+        .groupBy("language", "n", F.expr(f"shiftright(gram, 8 * ({order} - n)) AS gram"))
+        .agg(F.sum("count").alias("occurrences"))
         .groupBy("language", F.expr("n - 1 AS n"), F.expr("shiftright(gram, 8) AS gram"))
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
     )
-    return continuations.unionByName(raw.withColumn("n", F.lit(order)))
+    return continuations.unionByName(raw.selectExpr("*", f"{order} AS n", "count AS occurrences"))
 
 
-def _discount(counts: DataFrame) -> DataFrame:
+def _discount(counts: DataFrame, min_count: int) -> DataFrame:
     """Each n-gram's discounted ``share`` of its context, and the mass that the context leaves as ``backoff``."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -127,7 +133,7 @@ def _discount(counts: DataFrame) -> DataFrame:
     discounted = counts.join(materialize(discounts, "ngram-discounts"), ["language", "n"]).selectExpr(
         "* EXCEPT (discounts)",
         "gram & (shiftleft(1L, 8 * (n - 1)) - 1) AS context",
-        "discounts[int(least(count, 3)) - 1] AS discount",
+        f"if(occurrences < {min_count}, count, discounts[int(least(count, 3)) - 1]) AS discount",
     )
     context = Window.partitionBy("language", "n", "context")
     total = F.sum("count").over(context)
@@ -141,13 +147,16 @@ def _discount(counts: DataFrame) -> DataFrame:
 
 def _interpolate(shares: DataFrame, order: int) -> DataFrame:
     """The model's entries: each n-gram's probability, mixed with that of its suffix, and each context's backoff."""
-    levels = [shares.filter("n = 1").selectExpr("language", "n", "gram", f"share + backoff / {_SYMBOLS} AS value")]
+    # An n-gram without a share needs no entry, since backing off gives the same probability.
+    grams = shares.filter("share > 0")
+    levels = [grams.filter("n = 1").selectExpr("language", "n", "gram", f"share + backoff / {_SYMBOLS} AS value")]
     for n in range(2, order + 1):
         shorter = levels[-1].selectExpr("language", "gram AS suffix", "value AS shorter")
-        own = shares.filter(F.col("n") == n).withColumn("suffix", F.shiftright("gram", 8))
+        own = grams.filter(F.col("n") == n).withColumn("suffix", F.shiftright("gram", 8))
         mixed = own.join(shorter, ["language", "suffix"])
         levels.append(mixed.selectExpr("language", "n", "gram", "share + backoff * shorter AS value"))
-    backoffs = shares.filter("leads_context").selectExpr("language", f"n - 1 + {_BACKOFF}", "context", "backoff")
+    contexts = shares.filter("leads_context AND backoff < 1")
+    backoffs = contexts.selectExpr("language", f"n - 1 + {_BACKOFF}", "context", "backoff")
     return reduce(DataFrame.union, [*levels, backoffs]).selectExpr(
         "xxhash64(language, gram | shiftleft(bigint(n), 56)) AS hash", "float(log2(value)) AS weight"
     )
@@ -199,18 +208,28 @@ def _log_probabilities(arrays: SortedArrays, language: int, grams: np.ndarray, o
     return result
 
 
-def _bits(arrays: SortedArrays, languages: pa.Array, texts: pa.Array, order: int) -> pa.Array:
-    bits = np.zeros(len(texts))
+def _scores(arrays: SortedArrays, languages: pa.Array, texts: pa.Array, order: int) -> pa.Array:
+    bits, errors = np.zeros((2, len(texts)))
     for language, rows, grams, starts in _grams_by_language(languages, texts, order):
         codes, distinct = pd.factorize(grams, size_hint=1 << 16)
-        bits[rows] = -np.add.reduceat(_log_probabilities(arrays, language, distinct, order)[codes], starts)
-    return pa.array(bits)
+        costs = -_log_probabilities(arrays, language, distinct, order)
+        bits[rows], errors[rows] = _sums_and_errors(costs[codes], starts)
+    return pa.StructArray.from_arrays([bits, errors], ["bits", "bits_error"])
+
+
+def _sums_and_errors(costs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each text, and its standard error going by how much the text's passages differ."""
+    sums, ends = np.add.reduceat(costs, starts), np.append(starts[1:], len(costs))
+    passages = np.concatenate([np.arange(start, end, _PASSAGE_BYTES) for start, end in zip(starts, ends)])
+    text_of = np.searchsorted(starts, passages, "right") - 1
+    expected = np.diff(passages, append=len(costs)) * (sums / (ends - starts))[text_of]
+    return sums, np.sqrt(np.bincount(text_of, (np.add.reduceat(costs, passages) - expected) ** 2))
 
 
 def score_texts(
     docs: DataFrame, model: NgramModel, broadcast_entries: int = BROADCAST_ENTRIES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Append ``bits``: minus the binary logarithm of the probability of each whole ``text`` and its end.
+    """Append ``bits``, minus the binary logarithm of the probability of each whole ``text``, and ``bits_error``.
 
     A null text is empty, and a language that the model lacks costs eight bits a byte. A model of up to
     ``broadcast_entries``, at 12 bytes each, is broadcast. A larger one stays distributed, and each block
@@ -223,9 +242,9 @@ def score_texts(
     shared = docs.sparkSession.sparkContext.broadcast(_end_to_end(model.shards.toArrow()))
 
     def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([_bits(shared.value, languages, texts, order)], ["bits"])
+        return _scores(shared.value, languages, texts, order)
 
-    return map_batches(docs, score, "bits double", *_texts())
+    return map_batches(docs, score, _SCORES, *_texts())
 
 
 def _end_to_end(shards: pa.Table) -> SortedArrays:
@@ -258,13 +277,13 @@ def _score_in_blocks(docs: DataFrame, model: NgramModel, block_bytes: int) -> Da
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("hash")
         arrays = entries["hash"].to_numpy(), entries["weight"].to_numpy()
-        bits = pa.chunked_array([_bits(arrays, *columns, order) for columns in slices(block)])
-        return pa.table({"key": block["key"], "bits": bits})
+        scores = pa.concat_arrays([_scores(arrays, *columns, order) for columns in slices(block)])
+        return pa.Table.from_struct_array(scores).append_column("key", block["key"])
 
     size = docs.select(F.sum(F.length(utf8("text")) + order)).first()[0] or 0
     texts = docs.select(document_key("lang"), *_texts()).dropDuplicates(["key"])
     texts = materialize(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(size // block_bytes + 1))), "blocks")
     needed = materialize(texts.groupBy("block").applyInArrow(needed_hashes, "block long, hash long"), "needed-ngrams")
     stored = model.shards.selectExpr("inline(arrays_zip(hashes, weights))").toDF("hash", "weight")
-    schema = StructType([texts.schema["key"]]).add("bits", DoubleType())
+    schema = as_struct(_SCORES).add(texts.schema["key"])
     return texts.groupBy("block").cogroup(needed.join(stored, "hash").groupBy("block")).applyInArrow(score, schema)

@@ -34,7 +34,8 @@ class QualityRules:
 
     A band reaches ``deviations`` robust standard deviations to either side of the language's median
     bits per word, and at least ``min_width`` times that median. A mean over fewer than ``steady_words``
-    is noisier, so the band of such a document widens by the square root of the shortfall.
+    is noisier, so the band of such a document widens by the square root of the shortfall. It also spans
+    ``deviations`` of the document's own standard errors, so that one foreign quotation or key rejects nothing.
     """
 
     min_words: int = 10
@@ -69,13 +70,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
         "fingerprints",
         ((F.col("n_words") < rules.min_words) | is_repetitive).alias("base_failed"),
         F.try_divide("bits", "n_terms").alias("rate"),
+        F.try_divide("bits_error", "n_terms").alias("rate_error"),
         F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0))).alias("noise"),
     )
     firsts = (F.first(name).alias(name) for name in measured.columns[1:])
     measured = materialize(measured.groupBy("key").agg(F.count("*").alias("rows"), *firsts), "quality-scores")
 
     reach = F.greatest(rules.deviations * _NORMAL_SCALE * F.col("spread"), rules.min_width * F.col("centre"))
-    low, high = F.col("centre") - F.col("noise") * reach, F.col("centre") + F.col("noise") * reach
+    reach = F.greatest(reach * F.col("noise"), rules.deviations * F.col("rate_error"))
+    low, high = F.col("centre") - reach, F.col("centre") + reach
     banded = measured.join(_bands(measured.filter("NOT base_failed")), "language", "left")
     copied = _copied_shares(banded.filter(F.col("rate") < low))
     low *= 1 - F.coalesce("copied", F.lit(0.0))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from smeltery.llm.kneser_ney import score_texts, train_model
+from smeltery.llm.kneser_ney import MIN_COUNT, score_texts, train_model
 from smeltery.llm.quality import MEASURES, judge_quality
 from smeltery.llm.queries import quality_verdicts, read_table
 from tests.comparing import bag
@@ -25,9 +25,10 @@ def _grams(text):
 def _textbook_model(texts):
     """The interpolated modified Kneser-Ney probability of an n-gram's last byte, straight from the definition."""
     levels = [Counter(gram for text in texts for gram in _grams(text))]
+    occurrences = Counter(gram[start:] for gram in levels[0].elements() for start in range(_ORDER))
     for _ in range(_ORDER - 1):
         levels.append(Counter(gram[1:] for gram in levels[-1]))
-    followers, discounts = defaultdict(Counter), defaultdict(float)
+    followers, discounts = defaultdict(Counter), {}
     for n, counts in zip(range(_ORDER, 0, -1), levels):
         seen = Counter(counts.values())
         for k in (1, 2, 3):
@@ -37,13 +38,16 @@ def _textbook_model(texts):
         for gram, count in counts.items():
             followers[gram[:-1]][gram] = count
 
+    def discount(gram, count):
+        return count if occurrences[gram] < MIN_COUNT else discounts[len(gram), min(count, 3)]
+
     def probability(gram):
         if not gram:
             return 1 / 256
         if not (counts := followers[gram[:-1]]):
             return probability(gram[1:])
-        spare = sum(discounts[len(gram), min(count, 3)] for count in counts.values())
-        own = counts[gram] - discounts[len(gram), min(counts[gram], 3)]
+        spare = sum(discount(*follower) for follower in counts.items())
+        own = counts[gram] - discount(gram, counts[gram])
         return (own + spare * probability(gram[1:])) / counts.total()
 
     return probability
