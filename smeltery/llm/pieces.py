@@ -11,8 +11,8 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Hashable
 from itertools import groupby, pairwise
+from operator import eq
 
 import ahocorasick
 import numpy as np
@@ -34,28 +34,34 @@ _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 40
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Append the token ``ids`` of each whole ``text``, without begin or end ids, and their number ``n_tokens``.
 
-    The ids are those of the sentencepiece library, also where scores tie. A null or empty text has none.
-    Rows are encoded one by one without a shuffle.
+    The ids are those of the sentencepiece library, also where scores tie. With ``verify``, they are decoded
+    again, and ``round_trips`` says whether that gave the text back. A null text counts as empty and has no ids.
+    Rows are encoded one by one without a shuffle, so repeated rows all stay and an empty table stays empty.
+    Input columns with the new names are replaced.
     """
-    encoder = Encoder(vocabulary)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary) if verify else None
 
-    def encode(texts: pa.Array) -> pa.Array:
-        rows = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        bounds = np.cumsum([0, *map(len, rows)])
-        ids = pa.ListArray.from_arrays(bounds.astype(np.int32), np.concatenate([np.empty(0, np.int32), *rows]))
-        return pa.StructArray.from_arrays([ids, pa.array(np.diff(bounds))], ["ids", "n_tokens"])
+    def encode(batch: pa.Array) -> pa.Array:
+        texts = [text.decode(errors="replace") for text in batch.to_pylist()]
+        rows = list(map(encoder.encode, texts))
+        columns = {"ids": pa.array(rows, pa.list_(pa.int32())), "n_tokens": pa.array(map(len, rows), pa.int64())}
+        if verify:
+            columns["round_trips"] = pa.array(map(eq, map(decoder.decode, rows), texts), pa.bool_())
+        return pa.record_batch(columns).to_struct_array()
 
-    return map_batches(docs, encode, "ids array<int>, n_tokens long", utf8("text"))
+    schema = "ids array<int>, n_tokens long" + (", round_trips boolean" if verify else "")
+    return map_batches(docs, encode, schema, utf8("text"))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Append the text of each row's ``ids`` as ``decoded``, as the sentencepiece library gives it.
 
     Null ids decode to an empty text. An element that is null or outside the vocabulary counts as the
-    unknown id, control ids show nothing, and each byte that is no UTF-8 becomes U+FFFD.
+    unknown id, control ids show nothing, and each byte that is no UTF-8 becomes U+FFFD. An input column
+    ``decoded`` is replaced.
     """
     decoder = Decoder(vocabulary)
 
@@ -95,42 +101,27 @@ class Vocabulary:
             raise ValueError(f"{model_path} is no BPE model with byte fallback and an identity normaliser.")
 
 
-class _Memo(dict):
-    """The results of a function for a bounded number of short arguments."""
-
-    def __init__(self, function: Callable) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, argument: Hashable) -> object:
-        result = self.function(argument)
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(argument) <= _LONGEST_REMEMBERED:
-            self[argument] = result
-        return result
-
-
 class Encoder:
-    """Turns texts into ids. No piece spans two words, so each distinct word is encoded once."""
+    """Turns texts into ids. No piece spans two words, so the ids of a bounded number of short words are remembered."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._byte_ids = vocabulary.byte_ids
-        self._lengths = list(map(len, vocabulary.pieces))
-        self._scores = {vocabulary.pieces[id_]: score for id_, score in vocabulary.scores.items()}
-        self._histories = {}
+        self._pieces, self._byte_ids = vocabulary.pieces, vocabulary.byte_ids
+        self._lengths = list(map(len, self._pieces))
+        self._scores = {self._pieces[id_]: score for id_, score in vocabulary.scores.items()}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for id_ in vocabulary.scores:
-            if history := self._history(vocabulary.pieces[id_]):
-                self._histories[id_] = history
-                self._automaton.add_word(vocabulary.pieces[id_], id_)
+            if self._history(self._pieces[id_]):
+                self._automaton.add_word(self._pieces[id_], id_)
         self._automaton.make_automaton()
-        self._compatible, self._encoded = _Memo(self._is_compatible), _Memo(self._encode_word)
+        self._histories, self._compatible, self._encoded = {}, {}, {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        words = _WORDS.findall(" " + text.replace(_SPACE_SYMBOL, " ")) if text else []
-        return np.frombuffer(b"".join(map(self._encoded.__getitem__, words)), np.int32)
+        for remembered in (self._compatible, self._encoded):
+            if len(remembered) > _REMEMBERED:
+                remembered.clear()
+        words, known = _WORDS.findall(" " + text.replace(_SPACE_SYMBOL, " ")) if text else [], self._encoded.get
+        return np.frombuffer(b"".join([known(word) or self._encode_word(word) for word in words]), np.int32)
 
     def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """Before each merge inside a piece: its first part, its last part and the merge's score.
@@ -147,8 +138,11 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*history, (piece, piece, _NEVER)]
 
-    def _is_compatible(self, pair: tuple[int, int]) -> bool:
+    def _is_compatible(self, *pair: int) -> bool:
         """Whether two neighbours both form before any merge across their border. Ties go to the leftmost merge."""
+        for id_ in pair:
+            if id_ not in self._histories:
+                self._histories[id_] = self._history(self._pieces[id_])
         left, right = (iter(self._histories[id_]) for id_ in pair)
         (_, tail, left_score), (head, _, right_score) = next(left), next(right)
         while True:
@@ -163,14 +157,17 @@ class Encoder:
                 head, _, right_score = next(right)
 
     def _encode_word(self, word: str) -> bytes:
-        lengths, compatible = self._lengths, self._compatible
+        lengths, compatible, size = self._lengths, self._compatible, len(self._pieces)
         # The last token of the prefix that ends at each character. It stays None for a character outside the
         # vocabulary, and in the extra final slot, which index -1 reads as the empty prefix.
         last = [None] * (len(word) + 1)
         for end, id_ in self._automaton.iter(word):
             if last[end] is None:
                 before = last[end - lengths[id_]]
-                if before is None or compatible[before, id_]:
+                fits = before is None or compatible.get(before * size + id_)
+                if fits is None:
+                    fits = compatible[before * size + id_] = self._is_compatible(before, id_)
+                if fits:
                     last[end] = id_
 
         ids, end = array("i"), len(word) - 1
@@ -182,7 +179,10 @@ class Encoder:
                 ids.append(id_)
                 end -= lengths[id_]
         ids.reverse()
-        return ids.tobytes()
+        encoded = ids.tobytes()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._encoded[word] = encoded
+        return encoded
 
 
 class Decoder:

@@ -62,6 +62,11 @@ def test_odd_rows_make_an_exact_round_trip_beside_clashing_columns(frame, librar
         assert (row.ids, row.n_tokens, row.decoded) == (library.encode(row.text or ""), len(row.ids), row.text or "")
 
 
+def test_verifying_reports_the_one_symbol_that_does_not_come_back(frame, vocabulary):
+    verified = encode_texts(frame("text string", ("a b",), (None,), ("a▁b",)), vocabulary, verify=True)
+    assert [row.round_trips for row in verified.collect()] == [True, True, False]
+
+
 def test_missing_and_invalid_ids_have_a_text(frame, library, vocabulary):
     decoded = decode_ids(frame("ids array<int>", (None,), ([],), ([None, -1, 10**6],)), vocabulary)
     assert [row.decoded for row in decoded.collect()] == ["", "", library.decode([library.unk_id()] * 3)]
