@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.decontamination import find_contamination
 from smeltery.llm.line_dedup import remove_repeated_runs
 from smeltery.llm.near_dedup import group_near_duplicates
-from smeltery.llm.pieces import Vocabulary, decode_ids, encode_texts
+from smeltery.llm.pieces import Vocabulary, encode_texts
 from smeltery.llm.quality import judge_quality
 from smeltery.llm.queries import read_table
 from smeltery.session import build_session
@@ -72,10 +72,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Columns with those names give way. A null text counts as empty and has no ids.
     """
-    added, vocabulary = ("ids", "n_tokens", "round_trips"), Vocabulary()
-    docs = docs.drop(*added)
-    decoded = decode_ids(encode_texts(_shielded(docs, "text"), vocabulary), vocabulary)
-    return decoded.withColumn("decoded", F.expr("decoded = coalesce(text, '')")).toDF(*docs.columns, *added)
+    return encode_texts(docs, Vocabulary(), verify=True)
 
 
 STAGES = [
