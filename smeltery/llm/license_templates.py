@@ -83,11 +83,20 @@ _GRANTS = {
     "AGPL-3.0": _gnu_header("Affero General", "3"),
 }
 
+# The openings of licenses whose full text is often copied without such a header.
+_OPENINGS = {
+    "Apache-2.0": """{Apache License} Version {2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS
+        FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use,
+        reproduction, and distribution as defined by Sections 1 through 9 of this document.""",
+    "LGPL-3.0": """This version of the {GNU Lesser General Public License} incorporates the terms and conditions of
+        {version 3} of the GNU General Public License, supplemented by the additional permissions listed below.""",
+}
+
 TEMPLATES = (
-    *(Template(spdx, _LICENSES[spdx][0], text) for spdx, text in _GRANTS.items()),
+    *(Template(spdx, _LICENSES[spdx][0], text) for spdx, text in (*_GRANTS.items(), *_OPENINGS.items())),
     *(Template(spdx, category, f"{{SPDX-License-Identifier: {spdx}}}") for spdx, (category, *_) in _LICENSES.items()),
     *(
-        Template(spdx, category, f"{verb} under {name}")
+        Template(spdx, category, f"{verb} {{under}} {name}")
         for spdx, (category, *names) in _LICENSES.items()
         for name in names
         for verb in ("Licensed", "Released", "Distributed", "Available")

@@ -44,6 +44,7 @@ def scan_licenses(
     vocabulary = frozenset().union(*wordings)
 
     def scan(text: bytes) -> tuple:
+        # The British spelling is as long as the American, so offsets stay right.
         words = plain_words(text.replace(b"icence", b"icense"))
         present = vocabulary.intersection(words)
         possible = [wording for required, group in wordings.items() if required <= present for wording in group]

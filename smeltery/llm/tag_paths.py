@@ -208,8 +208,10 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    # The id of a heading repeats its words, and its class may well be "header".
+    # A heading's class may well be "header", and its id repeats its words, as does the long id of a section.
     if tag in HEADINGS:
         return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names = f"{attributes.get('class', '')} {attributes.get('role', '')}"
+    if tag != "section" or attributes.get("id", "").count("-") < 2:
+        names += f" {attributes.get('id', '')}"
     return any(part.lower() in _FURNITURE_WORDS for part in _NAME_PART.findall(_NEUTRAL_CLASS.sub("", names)))

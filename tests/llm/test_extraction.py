@@ -60,6 +60,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>See <a href=x>this</a> as well.<p><a href=x>x</a>", "See this as well.\n\nx"),
         ("<pre><span class=comment># kept</span></pre>", "# kept"),
         (f"<div><div><p>{_ONE}</div><div><p>{_TWO}</div><div><p>End</div></div>", f"{_ONE}\n\n{_TWO}\n\nEnd"),
+        ("<main><p>a</p><section id=how-to-search><p>b</section><section id=search><p>c</section>", "a\n\nb"),
         ("<p>a<script>never closed", "a"),
         ("<nav>a</nav><div class=ad>b</div><article></article>", ""),
     ],

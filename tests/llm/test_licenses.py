@@ -72,8 +72,9 @@ def test_the_most_restrictive_grant_governs_and_mentions_do_not_count(scan):
         "Released under the MIT License. The pictures are licensed under CC BY-NC 4.0.",
         "She studied at MIT under the best teachers, and lost her license.",
         "Licensed under the Apache License, Version 1.1.",
+        "It is compatible with the GNU Affero General Public License, version 3.",
     )
-    assert [row.license for row in found] == ["MIT", "CC-BY-NC-4.0", None, None]
+    assert [row.license for row in found] == ["MIT", "CC-BY-NC-4.0", None, None, None]
 
 
 def test_odd_rows_have_no_license(frame):
