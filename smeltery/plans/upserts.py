@@ -15,7 +15,7 @@ from smeltery.operators.products import GOLD_COLUMNS, LABELS, MEASURE_TYPES, PRO
 from smeltery.plans.gold import register_gold
 from smeltery.plans.lake import Lake
 from smeltery.sources.versioned import MergedTable, VersionedTable
-from smeltery.workspace import materialize, run_concurrently, store
+from smeltery.workspace import run_concurrently, store
 
 _PRODUCTS, _SUMMARY = "live_products", "live_brand_summary"
 _MEASURE_TEXTS = {f"{name}_text": name for name in MEASURE_TYPES}
@@ -59,19 +59,17 @@ class LiveGold:
         self._summary = VersionedTable(spark, lake.gold(_SUMMARY))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge rows of the raw phone feed, adjust the summary by the products that they touch, and catalog both.
+        """Merge rows of the raw phone feed, adjust the summary by the buckets that they touch, and catalog both.
 
         The summary is added up afresh only the first time, or when an earlier merge stopped before updating it.
         """
         texts = (f"string({name}) AS {text}" for text, name in _MEASURE_TEXTS.items())
         rows = to_gold(tidy(delivery).selectExpr("*", *texts), carry=["updated_at", *_MEASURE_TEXTS])
         is_in_step = self._summary.exists() and self._summarised_revision() == self._products.merges.revision()
-        before = materialize(self._products.read_keys_of(rows), "touched-products") if is_in_step else None
-        self._products.merge(rows)
+        before, after = self._products.merge(rows)
         register_gold(self._products.read(), self._lake, _PRODUCTS)
 
         if is_in_step:
-            after = self._newest_versions(before.unionByName(rows))
             totals = analytics.adjust_brand_totals(self._summary.read(), removed=before, added=after)
         else:
             totals = analytics.brand_totals(self._products.read())

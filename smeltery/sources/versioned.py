@@ -21,6 +21,7 @@ BUCKETS = 8
 
 _VERSION = re.compile(r"v(\d{8})")
 _BUCKET = re.compile(r"bucket_of_(\d+)=\d+")
+_REPLACED = "_replaced"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -133,17 +134,23 @@ class MergedTable:
         wanted = rows.select(key.alias("_wanted")).distinct()
         return self._read_buckets_of(rows).join(wanted, key == F.col("_wanted"), "semi")
 
-    def merge(self, rows: DataFrame) -> None:
-        """Let ``rows`` compete with the stored rows of their keys."""
+    def merge(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Let ``rows`` compete with the stored rows of their keys. Returns their buckets' rows before and after."""
         with materialized_briefly(rows) as delivery:
             merged = self.resolve(union_by_name([self._read_buckets_of(delivery), delivery]))
             if not self.exists() and delivery.isEmpty():
                 # Without rows there are no buckets, and readers still need the columns.
                 merged.write.parquet(f"{self.path}/columns", "append")
             bucket = f"bucket_of_{self.buckets}"
-            self.merges.write(merged.withColumn(bucket, self._bucket()).hint("rebalance", bucket), bucket)
+            staged = self.merges.write(merged.withColumn(bucket, self._bucket()).hint("rebalance", bucket), bucket)
         self._schemas = {self.merges.revision(): merged.schema}
+        rewritten = [f"{self.path}/{name}" for name in self._buckets_in(staged)]
         self._finish_swap()
+        replaced = [f"{staged}/{_REPLACED}/{name}" for name in self._buckets_in(f"{staged}/{_REPLACED}")]
+        return self._read(replaced), self._read(rewritten)
+
+    def _buckets_in(self, folder: str) -> set[str]:
+        return set(filter(_BUCKET.fullmatch, (entry.name for entry in filesystem.children(self.spark, folder))))
 
     def _bucket(self) -> Column:
         # As text, a key stays in its bucket when a later delivery widens its type.
@@ -151,13 +158,13 @@ class MergedTable:
 
     def _read_buckets_of(self, rows: DataFrame) -> DataFrame:
         self._finish_swap()
-        stored = {entry.name for entry in filesystem.children(self.spark, self.path) if _BUCKET.fullmatch(entry.name)}
+        stored = self._buckets_in(self.path)
         if not stored:
             return rows.limit(0)
         self.buckets = int(_BUCKET.fullmatch(min(stored))[1])
         numbers = rows.select(self._bucket()).distinct().collect()
         touched = stored.intersection(f"bucket_of_{self.buckets}={number}" for (number,) in numbers)
-        return self._read([f"{self.path}/{name}" for name in touched]) if touched else self.read().limit(0)
+        return self._read([f"{self.path}/{name}" for name in touched])
 
     def _read(self, folders: list[str]) -> DataFrame:
         reader, revision = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True), self.merges.revision()
@@ -168,9 +175,8 @@ class MergedTable:
     def _finish_swap(self) -> None:
         if self.exists():
             staged = self.merges.location()
-            for entry in list(filesystem.children(self.spark, staged)):
-                if _BUCKET.fullmatch(entry.name):
-                    filesystem.swap_in(self.spark, entry.path, f"{self.path}/{entry.name}", f"{staged}/_replaced")
+            for name in self._buckets_in(staged):
+                filesystem.swap_in(self.spark, f"{staged}/{name}", f"{self.path}/{name}", f"{staged}/{_REPLACED}")
 
 
 def open_table(spark: SparkSession, path: str) -> MergedTable | VersionedTable:
