@@ -1,7 +1,7 @@
 """Registering folders in the Spark catalog.
 
-Parquet becomes an external table. JSON Lines and CSV become a view over an external table of their lines,
-which parses them as strictly as the scans do.
+Parquet becomes an external table. JSON Lines and CSV become a view over an external table of their lines
+or fields, which reads them as strictly as the scans do.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -69,9 +68,11 @@ def _needs_view(layout: Layout) -> bool:
 
 def _files_layout(layout: Layout) -> Layout:
     """The layout of the table below a view."""
-    file_format = "text" if layout.file_format == "json" else layout.file_format
     folders = layout.folder_schema if layout.is_partitioned else StructType()
-    return Layout(file_format, layout.schema if file_format == "parquet" else _LINES, folders, layout.is_partitioned)
+    if layout.file_format == "json":
+        return Layout("text", _LINES, folders, layout.is_partitioned)
+    schema = csv_records.field_schema(layout) if layout.file_format == "csv" else layout.schema
+    return Layout(layout.file_format, schema, folders, layout.is_partitioned)
 
 
 def _register_files(spark: SparkSession, table: str, path: str, layout: Layout, options: Mapping[str, str]) -> None:
@@ -177,7 +178,7 @@ def _add_partitions(spark: SparkSession, table: str, location: str, layout: Layo
 
 
 def _register_view(spark: SparkSession, table: str, path: str, layout: Layout) -> None:
-    options = {"csv": csv_records.LINE_OPTIONS, "json": TEXT_OPTIONS}.get(layout.file_format, {})
+    options = {"csv": csv_records.READER_OPTIONS, "json": TEXT_OPTIONS}.get(layout.file_format, {})
     _register_files(spark, table + _FILES, path, _files_layout(layout), options)
     object_key = f"{object_key_sql(spark, path)} AS {OBJECT_KEY}"
     rows = f"(SELECT *, {object_key} FROM {_quoted(table + _FILES)} WHERE {is_visible_sql(spark, path)})"
@@ -192,7 +193,6 @@ def _register_view(spark: SparkSession, table: str, path: str, layout: Layout) -
             ranked = f"SELECT {object_key}, _line, {header_rank_sql('_line')} AS rank FROM {_quoted(table + _HEADERS)}"
             headers = f"SELECT {OBJECT_KEY}, make_valid_utf8(min_by(_line, rank)) AS _header FROM ({ranked}) GROUP BY 1"
             rows = f"{rows} JOIN ({headers}) USING ({OBJECT_KEY})"
-        rows = f"(SELECT *, {csv_records.fields_sql('_line', layout)} FROM {rows})"
         columns = csv_records.columns_sql(layout)
 
     for field in layout.folder_schema:

@@ -1,41 +1,46 @@
-"""SQL that turns the lines of headed CSV files into records. Scans and catalog views share it.
-
-Spark's CSV reader ends a record either at every carriage return or at none, not even before a line feed.
-So it only drops headers and blank lines here, and each remaining line is split into fields afterwards.
-"""
+"""How the fields of headed CSV files become columns. Scans and catalog views share it."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.functions.sql_text import distinct_names, literal, quote
 from smeltery.sources.layouts import Layout, header_names
 
-# The separator is a Unicode non-character, so that a whole line is one field.
-LINE_OPTIONS = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": ""}
+# A header line, quotes that are escaped by doubling them, and records that only a line feed ends.
+READER_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 
-def fields_sql(line: str, layout: Layout) -> str:
-    """SQL for the struct ``_fields`` of a line. As a generator it is not copied into later filters."""
-    types = [field.dataType for field in layout.schema]
-    width = max([1, *(len(header_names(header)) for header in layout.other_headers)])
-    types += [StringType()] * (width - len(types))
-    schema = ", ".join(f"_{position} {kind.simpleString()}" for position, kind in enumerate(types))
-    record = rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-    return rf"""explode(array(from_csv({record}, {literal(schema)}, map('escape', '"', 'lineSep', '\n')))) AS _fields"""
+def field_schema(layout: Layout) -> StructType:
+    """A text field for each position in the widest header."""
+    width = max((len(header_names(header)) for header in layout.other_headers), default=0)
+    names = distinct_names([*layout.schema.names, *[""] * (width - len(layout.schema))])
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def columns_sql(layout: Layout) -> list[str]:
-    """SQL for each column: by position in ``_fields``, or by name where the file's ``_header`` is another one."""
-    names = [*layout.schema.names, *layout.stray_columns]
+    """SQL for each column from the fields: by position, or by name where the file's ``_header`` is another one."""
+    fields = list(map(quote, field_schema(layout).names))
+    values = list(map(_without_line_end_sql, fields, [*fields[1:], "NULL"]))
     others = {header: distinct_names(header_names(header)) for header in layout.other_headers}
+    types = {field.name: field.dataType.simpleString() for field in layout.schema}
 
-    def field(name: str, among: list[str]) -> str:
-        return f"_fields._{among.index(name)}" if name in among else "string(NULL)"
+    def value(name: str, among: list[str]) -> str:
+        return values[among.index(name)] if name in among else "NULL"
 
     def column(name: str) -> str:
-        cases = " ".join(f"WHEN {literal(header)} THEN {field(name, own)}" for header, own in others.items())
-        usual = field(name, layout.schema.names)
+        cases = " ".join(f"WHEN {literal(header)} THEN {value(name, own)}" for header, own in others.items())
+        usual = value(name, layout.schema.names)
         return f"CASE _header {cases} ELSE {usual} END" if others else usual
 
-    return [f"{column(name)} AS {quote(label)}" for name, label in zip(names, distinct_names(names))]
+    names = [*types, *layout.stray_columns]
+    return [
+        f"try_cast({column(name)} AS {types.get(name, 'string')}) AS {quote(label)}"
+        for name, label in zip(names, distinct_names(names))
+    ]
+
+
+def _without_line_end_sql(field: str, following: str) -> str:
+    """In a file with CRLF line ends, the reader leaves the carriage return on a record's last field."""
+    shortened = f"nullif(left({field}, length({field}) - 1), '')"
+    return rf"if(endswith({field}, '\r') AND {following} IS NULL, {shortened}, {field})"

@@ -80,14 +80,14 @@ def scan_csv(
 
 def _csv_records(spark: SparkSession, path: str, layout: Layout, root: str) -> DataFrame:
     object_key = f"{object_key_sql(spark, root)} AS {OBJECT_KEY}"
-    reader = spark.read.options(recursiveFileLookup=True, **csv_records.LINE_OPTIONS).schema("value string")
-    lines = reader.csv(filesystem.without_globs(path)).filter(is_visible_sql(spark, path)).selectExpr(object_key, "*")
+    reader = spark.read.options(recursiveFileLookup=True, **csv_records.READER_OPTIONS)
+    files = reader.csv(filesystem.without_globs(path), csv_records.field_schema(layout))
+    fields = files.filter(is_visible_sql(spark, path)).selectExpr(object_key, "*")
     if layout.other_headers:
         ranked = read_text(spark, path).selectExpr(object_key, "value", f"{header_rank_sql('value')} AS rank")
         headers = ranked.groupBy(OBJECT_KEY).agg(F.expr("make_valid_utf8(min_by(value, rank)) AS _header"))
-        lines = lines.join(materialize(headers, "headers"), OBJECT_KEY)
-    split = lines.selectExpr("*", csv_records.fields_sql("value", layout))
-    return _add_folder_columns(split.selectExpr(OBJECT_KEY, *csv_records.columns_sql(layout)), layout)
+        fields = fields.join(materialize(headers, "headers"), OBJECT_KEY)
+    return _add_folder_columns(fields.selectExpr(OBJECT_KEY, *csv_records.columns_sql(layout)), layout)
 
 
 def scan_auto(

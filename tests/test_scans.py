@@ -109,9 +109,9 @@ def test_csv_is_text_with_the_columns_of_its_folders(spark, write_files):
 
 
 def test_only_a_line_feed_ends_a_csv_record(spark, write_files):
-    root = write_files({"a": 'id,memo\n1,a\rb\n2,"c\rd"\r\n3\r\n'})
+    root = write_files({"a": 'id,memo\n1,a\rb\n2,"c\rd"\r\n3\r\n\0,\uffff\n'})
     rows = scan_csv(spark, root, "id int, memo string").drop("_object_key")
-    assert bag(rows) == bag([(1, "a\rb"), (2, "c\rd"), (3, None)])
+    assert bag(rows) == bag([(1, "a\rb"), (2, "c\rd"), (3, None), (None, "\uffff")])
 
 
 @pytest.mark.parametrize(
