@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import decimal_sql
 from smeltery.functions.sql_text import quote
-from smeltery.operators.cleaning import clean, drop_null_rows
+from smeltery.operators.cleaning import clean
 
 # The columns of the gold table, in order, and the types of its measures.
 MONEY = "decimal(18,2)"
@@ -63,7 +63,7 @@ def silver_products(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     columns = [*PRODUCT_KEY, *OFFER_COLUMNS, *carry]
     narrow = feed.drop(*feed.columns[max(map(feed.columns.index, columns)) + 1 :])
     unidentified = narrow.filter("product_id IS NULL")
-    is_settled = not drop_null_rows(unidentified).isEmpty() or unidentified.isEmpty()
+    is_settled = not unidentified.filter("brand IS NOT NULL").isEmpty() or unidentified.isEmpty()
     return clean(narrow if is_settled else feed, PRODUCT_KEY, columns=columns)
 
 
