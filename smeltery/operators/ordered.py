@@ -1,4 +1,4 @@
-"""Row numbers, running totals and medians that never put a whole table or group into one task.
+"""Row numbers, neighbours, running totals and medians that never put a whole table or group into one task.
 
 All of them sort by range, which spreads a hot group over many tasks, and store the sorted rows so
 that their positions hold even if an executor is lost.
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from smeltery.workspace import materialize
 
+CHUNK_ROWS = 65_536
+
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _PARTITION_SPAN = 1 << 33
 
@@ -22,6 +24,10 @@ def _positioned(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return materialize(df.orderBy(*order_by).withColumn("_position", F.monotonically_increasing_id()), "sorted")
 
 
+def _chunked(df: DataFrame, order_by: Sequence[Column | str], chunk_rows: int) -> DataFrame:
+    return _positioned(df, order_by).withColumn("_chunk", F.expr(f"_position DIV {chunk_rows}"))
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Put a first column ``name`` on ``df`` that counts its rows from 1, without gaps, in this order."""
     positioned = _positioned(df, order_by)
@@ -33,6 +39,38 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> D
     return positioned.select(number.alias(name), "*").drop("_position")
 
 
+def with_neighbours(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], value: Column, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, and the ``value`` of the ``previous`` and ``following`` rows.
+
+    A group is cut into chunks of ``chunk_rows``, each of which is told only what lies just beyond its borders.
+    At most two groups reach beyond any one chunk, so there is little to tell.
+    """
+    rows = _chunked(df, [*keys, *order_by], chunk_rows).withColumn("_group", F.struct(*keys))
+    part = ["_group", "_chunk"]
+    across, within = Window.partitionBy("_group").orderBy("_chunk"), Window.partitionBy(*part).orderBy("_position")
+    ends = F.min_by(value, "_position").alias("first"), F.max_by(value, "_position").alias("last")
+    beyond = {
+        "_earlier": F.sum("rows").over(across) - F.col("rows"),
+        "_before": F.lag("last").over(across),
+        "_after": F.lead("first").over(across),
+    }
+    borders = rows.groupBy(*part).agg(F.count("*").alias("rows"), *ends).withColumns(beyond)
+    borders = materialize(borders.filter("_earlier > 0 OR _after IS NOT NULL").select(*part, *beyond), "borders")
+
+    def neighbour(offset: int, outside: str) -> Column:
+        is_outside = F.lead("_position", offset).over(within).isNull()
+        return F.when(is_outside, F.col(outside)).otherwise(F.lead(value, offset).over(within))
+
+    return rows.join(borders, part, "left").select(
+        *df.columns,
+        (F.coalesce("_earlier", F.lit(0)) + F.row_number().over(within)).alias("place"),
+        neighbour(-1, "_before").alias("previous"),
+        neighbour(1, "_after").alias("following"),
+    )
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,7 +78,7 @@ def running_totals(
     *,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
-    chunk_rows: int = 65_536,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Replace the ``sums`` and ``maxima`` columns by their running values within each group.
 
@@ -48,7 +86,7 @@ def running_totals(
     row that carries the totals of the chunks before it.
     """
     folds = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    rows = _positioned(df, [*keys, *order_by]).withColumn("_chunk", F.expr(f"_position DIV {chunk_rows}"))
+    rows = _chunked(df, [*keys, *order_by], chunk_rows)
 
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     openings = (

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators import analytics, joins, products
+from smeltery.operators import analytics, history, joins, products
 from smeltery.operators.cleaning import clean, select_schema, tidy
 from smeltery.plans import gold, refresh, silver
 from smeltery.plans.lake import scratch_lake
@@ -109,6 +109,11 @@ def spec_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish(cube, scratch_lake(spark), "spec_cube")
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history of every product's labels, rating and prices, with the period each held."""
+    return gold.publish(history.product_history(_feed(spark, data_dir)), scratch_lake(spark), "product_history")
+
+
 def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of ratings and prices that are missing, unreadable or off the scale."""
     survivors = products.silver_products(_feed(spark, data_dir))

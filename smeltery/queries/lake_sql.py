@@ -4,7 +4,9 @@ from smeltery.queries.products_sql import (
     FIGURES,
     FILLED_FEED,
     GOLD_PRODUCTS,
+    OFFER,
     SILVER_PRODUCTS,
+    TIDY_FEED,
     as_decimal,
     trimmed,
     typed,
@@ -73,6 +75,18 @@ SPEC_CUBE = f"""
            brand, memory, "storage", {FIGURES}
     FROM ({GOLD_PRODUCTS}) GROUP BY CUBE (brand, memory, "storage") HAVING count(*) > 0"""
 
+_DATED_STATES = f"""
+    SELECT * FROM ({TIDY_FEED}) WHERE product_id IS NOT NULL AND updated_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id, updated_at ORDER BY {OFFER}) = 1"""
+
+PRODUCT_HISTORY = f"""
+    WITH changes AS (
+        SELECT * FROM (SELECT *, to_json(struct_pack({OFFER}))::VARCHAR AS offer FROM ({typed(_DATED_STATES)}))
+        QUALIFY offer IS DISTINCT FROM lag(offer) OVER (PARTITION BY product_id ORDER BY updated_at))
+    SELECT product_id, row_number() OVER in_time AS version_no, updated_at AS valid_from,
+           lead(updated_at) OVER in_time AS valid_to, {OFFER}, profit
+    FROM changes WINDOW in_time AS (PARTITION BY product_id ORDER BY updated_at)"""
+
 GOLD_VALIDATION = f"""
     WITH silver AS ({SILVER_PRODUCTS})
     SELECT product_id, column_name,

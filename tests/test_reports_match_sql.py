@@ -15,7 +15,7 @@ STATED_IN_SQL = {
     for name in REPORTS
     if hasattr(module, name.upper())
 }
-_SHARING_THE_CATALOG = {"publish_gold", "refresh_lake", "silver_to_gold", "spec_cube"}
+_SHARING_THE_CATALOG = {"product_history", "publish_gold", "refresh_lake", "silver_to_gold", "spec_cube"}
 
 
 @pytest.fixture(scope="module", params=["small_tables", "awkward_tables", "empty_tables"])
