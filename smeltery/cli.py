@@ -20,7 +20,9 @@ from smeltery.operators.runs import run_status
 from smeltery.plans.answers import answer_questions, live_model
 from smeltery.plans.gold import attach_gold
 from smeltery.plans.lake import BRONZE_PREFIX, Lake
+from smeltery.plans.outbox import Outbox
 from smeltery.plans.refresh import Refresh, RefreshFailed, refresh_lake
+from smeltery.plans.refresh_requests import refresh_on_request
 from smeltery.plans.silver import bronze_to_silver, load_report
 from smeltery.plans.statements import run_sql
 from smeltery.queries import cleaning, lake, learning, products, quality, questions, runs
@@ -69,6 +71,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(_refresh_lake(spark, args))))
 
 
+def _serve_etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh once if a table of requests asks for it, and answer those with the run ids and row counts."""
+    requests = spark.read.parquet(args.requests)
+    # A bronze area in which nothing has landed yet has no folders, and is answered as empty.
+    sources = list_sources(spark, args.bronze) or {args.gold_source: f"{args.bronze}/{args.gold_source}"}
+    return refresh_on_request(
+        requests, sources, args.lake, args.ingest_date, args.gold_source, args.join_map, keep_history=args.keep_history
+    )
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean every bronze source into a silver table and write the configured joins."""
     sources = list_sources(spark, args.bronze)
@@ -134,11 +146,17 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     requests = spark.read.parquet(args.requests)
     options = {"embedder": args.embedder, "time_limit": timedelta(minutes=args.minutes)}
     answers = answer_questions(requests, examples, live_model(args.model), args.folder, **options)
+    Outbox(spark, f"{args.folder}/outbox").fill(answers)
     if args.bronze:
         answers = answers.with_refresh(lambda: _refresh_lake(spark, args))
     return answers.with_rows() if args.with_rows else answers.replies
 
 
+def _response(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch one answered request's reply together with its ordered rows."""
+    return Outbox(spark, f"{args.folder}/outbox").response_to(args.request_id)
+
+
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show how each logged load of a lake ended."""
     return run_status(args.lake.log(spark).read()).orderBy("started_at", ascending=False)
@@ -170,12 +188,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--join-map", type=_file_text, metavar="FILE", help="JSON file that configures joins")
         options.add_argument("--keep-history", action="store_true", help="keep the snapshots of other dates")
 
-    refresh, silver = command("refresh", _refresh), command("silver", _silver)
-    for options in (refresh, silver):
+    refresh, serve_etl = command("refresh", _refresh), command("serve-etl", _serve_etl)
+    for options in (refresh, serve_etl, command("silver", _silver)):
         options.add_argument("bronze", help="folder with one subfolder per source")
         options.add_argument("lake", type=Lake, help="root folder of the lake")
         add_load_options(options)
-    refresh.add_argument("--gold-source", required=True, help="the source that holds the products")
+    for options in (refresh, serve_etl):
+        options.add_argument("--gold-source", required=True, help="the source that holds the products")
+    serve_etl.add_argument("requests", help="Parquet table of request_id and action")
 
     options = command("crawl", _crawl)
     options.add_argument("folder")
@@ -223,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--gold-source", help="the source that holds the products, for that refresh")
     add_load_options(options)
 
+    options = command("response", _response)
+    options.add_argument("folder", help="the folder that ask has filled")
+    options.add_argument("request_id", type=int)
+
     command("runs", _runs).add_argument("lake", type=Lake)
 
     options = command("report", _report)

@@ -41,11 +41,17 @@ def starter_examples(spark: SparkSession) -> DataFrame:
 
 
 def build_prompts(
-    questions: DataFrame, examples: DataFrame, table_description: str = GOLD_DESCRIPTION, k: int = 2
+    questions: DataFrame,
+    examples: DataFrame,
+    table_description: str = GOLD_DESCRIPTION,
+    k: int = 2,
+    *,
+    with_example_ids: bool = False,
 ) -> DataFrame:
     """Each question's ``prompt``: instructions, the table, its closest examples, the question and the format.
 
-    An ``sql`` column of the bank, if there is one, is shown with each example.
+    An ``sql`` column of the bank, if there is one, is shown with each example. ``with_example_ids`` adds
+    ``example_ids``, best first.
     """
     shown = [*EXAMPLE_FIELDS, *(["sql"] if "sql" in examples.columns else [])]
     bank = examples.select("example_id", "embedding", F.to_json(F.struct(*shown), _WITH_NULLS).alias("json"))
@@ -56,10 +62,11 @@ def build_prompts(
         "user_message",
         F.lit(f"\n\n{_OUTPUT_FORMAT}"),
     )
+    ids = [F.col("matches.example_id").alias("example_ids")] if with_example_ids else []
     return (
         nearest_examples(questions.select("request_id", "user_message", "embedding"), bank, k)
         .withColumn("examples_json", F.expr("'[' || array_join(matches.json, ',') || ']'"))
-        .select("request_id", "examples_json", prompt.alias("prompt"))
+        .select("request_id", "examples_json", prompt.alias("prompt"), *ids)
     )
 
 

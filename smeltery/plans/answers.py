@@ -17,6 +17,7 @@ from smeltery.operators.requests import classify_requests, questions
 from smeltery.operators.responses import extract_responses, latest_calls
 from smeltery.operators.results import RESULT_KEY, dedupe_keep_first, row_json_sql
 from smeltery.plans.lake import GOLD_DATABASE
+from smeltery.plans.preparation import prepare_questions
 from smeltery.plans.refresh import Refresh
 from smeltery.plans.statements import run_statements
 from smeltery.workspace import small_frame, store
@@ -89,17 +90,16 @@ def answer_questions(
     and a statement that fails or runs over ``time_limit`` fails only its own requests. So does a text that the
     embedder refuses, with status 500. Every step is stored below a new ``folder``.
     """
-    unembedded = small_frame(requests.sparkSession, [], "request_id bigint, embedding_error string")
-    if embedder is None and "embedding" in requests.columns and "embedding" in examples.columns:
-        asked = questions(requests, "user_message", "embedding")
+    is_embedded = embedder is None and "embedding" in requests.columns and "embedding" in examples.columns
+    bank = examples if is_embedded else embed_examples(examples, f"{folder}/examples", embedder)
+    if embedder is None:
+        asked = questions(requests, "user_message", *(["embedding"] if is_embedded else []))
+        asked = asked if is_embedded else embed_text(asked, "user_message")
+        prompts = store(build_prompts(asked, bank), f"{folder}/prompts")
+        unembedded = small_frame(requests.sparkSession, [], "request_id bigint, embedding_error string")
     else:
-        asked = embed_text(questions(requests, "user_message"), "user_message", embedder)
-        examples = embed_examples(examples, f"{folder}/examples", embedder)
-    if embedder is not None:
-        asked = store(asked, f"{folder}/questions")
-        unembedded = asked.filter("embedding_error IS NOT NULL").select(*unembedded.columns)
-        asked = asked.filter("embedding_error IS NULL")
-    prompts = store(build_prompts(asked, examples), f"{folder}/prompts")
+        prepared = prepare_questions(requests, bank, embedder, folder)
+        prompts, unembedded = prepared.prompts, prepared.refusals
 
     extracted = extract_responses(model(prompts.select("request_id", "prompt"), f"{folder}/outputs"))
     responses = store(
@@ -125,6 +125,7 @@ def _replies(requests: DataFrame, responses: DataFrame, unembedded: DataFrame, s
         "coalesce(reply, model_reply) AS reply",
         "coalesce(row_count, 0) AS data_rows",
         "statement_id",
+        "sql_text",
         "coalesce(embedding_error, error) AS error",
     )
 

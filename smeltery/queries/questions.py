@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators import embedding, prompts, requests, responses, retrieval
 from smeltery.plans import answers, statements
+from smeltery.plans.lake import scratch_lake
+from smeltery.plans.outbox import Outbox
+from smeltery.plans.output_memory import OutputMemory
 from smeltery.queries.lake import publish_gold
 from smeltery.tables import load_table
 from smeltery.workspace import materialize, scratch_folder
@@ -83,13 +86,31 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.listing().select("sql_text", "status", "cells")
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply to every request, with the recorded model outputs answering the prompts."""
+def _recorded_answers(spark: SparkSession, data_dir: str, examples: DataFrame) -> answers.Answers:
     publish_gold(spark, data_dir)
-    answered = answers.answer_questions(
+    return answers.answer_questions(
         load_table(spark, data_dir, "chat_requests"),
-        _examples(spark, data_dir),
+        examples,
         answers.recorded_model(load_table(spark, data_dir, "model_outputs")),
         scratch_folder(spark, "answers"),
     )
-    return answered.replies.drop("statement_id", "error")
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every request, with the recorded model outputs answering the prompts."""
+    answered = _recorded_answers(spark, data_dir, _examples(spark, data_dir))
+    return answered.replies.drop("statement_id", "sql_text", "error")
+
+
+def answers_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct response with its result rows in order, and how many requests get it."""
+    outbox = Outbox(spark, scratch_folder(spark, "outbox"))
+    outbox.fill(_recorded_answers(spark, data_dir, prompts.starter_examples(spark)))
+    return outbox.responses()
+
+
+def reuse_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question, the earlier model output that can serve it, or that it needs a call."""
+    return OutputMemory(spark, scratch_lake(spark)).serve(
+        load_table(spark, data_dir, "chat_requests"), load_table(spark, data_dir, "model_outputs")
+    )

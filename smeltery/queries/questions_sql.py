@@ -99,3 +99,13 @@ ANSWER_OUTCOMES_DAILY = f"""
     FROM (SELECT DISTINCT request_id, received_at FROM chat_requests) JOIN ({CLASSIFY_REQUESTS}) USING (request_id)
          LEFT JOIN last_calls USING (request_id)
     GROUP BY ALL"""
+
+REUSE_MODEL_OUTPUTS = f"""
+    WITH asked AS ({QUESTIONS}),
+         reusable AS (SELECT user_message, returned_at, call_id, request_id AS source_request_id, output_text
+                      FROM ({_PARSED_OUTPUTS}) JOIN asked USING (request_id)
+                      WHERE {_string_member("action")} IN ('query', 'chat'))
+    SELECT request_id, call_id IS NULL AS needs_model, call_id, source_request_id, output_text
+    FROM asked LEFT JOIN reusable
+         ON asked.user_message = reusable.user_message AND returned_at < received_at AND source_request_id != request_id
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY returned_at DESC, call_id DESC) = 1"""

@@ -160,7 +160,7 @@ class MergedTable:
         self._finish_swap()
         stored = self._buckets_in(self.path)
         if not stored:
-            return rows.limit(0)
+            return self.read_or_empty(rows.schema)
         self.buckets = int(_BUCKET.fullmatch(min(stored))[1])
         numbers = rows.select(self._bucket()).distinct().collect()
         touched = stored.intersection(f"bucket_of_{self.buckets}={number}" for (number,) in numbers)

@@ -16,6 +16,8 @@ from smeltery.operators.products import to_gold
 from smeltery.operators.prompts import FIGURES_LABEL, QUESTION_LABEL, starter_examples
 from smeltery.plans.answers import answer_questions, live_model
 from smeltery.plans.gold import publish, publish_brand_insights
+from smeltery.plans.outbox import Outbox
+from smeltery.plans.preparation import prepare_questions
 from smeltery.plans.statements import RefusedStatement, as_cells, run_sql, run_statements
 from smeltery.queries import questions as reports
 from smeltery.queries.products_sql import GOLD_PRODUCTS
@@ -179,6 +181,7 @@ def test_recorded_outputs_answer_every_kind_of_request(spark, awkward_tables):
 def test_no_requests_give_no_answers(spark, empty_tables):
     assert reports.answer_questions(spark, empty_tables).isEmpty()
     assert reports.run_sql(spark, empty_tables).isEmpty()
+    assert reports.answers_with_rows(spark, empty_tables).isEmpty()
 
 
 def test_a_live_model_leads_to_ordered_deduplicated_rows(spark, frame, gold, lake, new_folder):
@@ -203,6 +206,55 @@ def test_a_live_model_leads_to_ordered_deduplicated_rows(spark, frame, gold, lak
     assert answers.prompts.count() == 3
 
 
+def test_equal_answers_share_a_response_with_numbered_rows(spark, frame, gold, lake, tmp_path):
+    def echo_model(prompt, **settings):
+        sql = prompt.partition(QUESTION_LABEL)[2].partition("\n")[0]
+        return json.dumps({"action": "chat" if sql == "hi" else "query", "sql": sql, "reply": "Here."})
+
+    ranked, none = "SELECT brand, model, profit FROM gold ORDER BY product_id DESC", "TABLE gold LIMIT 0"
+    messages = [ranked, ranked, f"{ranked};", none, "DROP TABLE gold", "hi", "", None]
+    rows = [(number, "query", message) for number, message in enumerate(messages, 1)] + [(9, "etl", None)]
+    requests = frame("request_id bigint, action string, user_message string", *rows, *rows)
+    model, folder, outbox = live_model(echo_model), str(tmp_path / "answers"), Outbox(spark, str(tmp_path / "outbox"))
+    outbox.fill(answer_questions(requests, starter_examples(spark), model, folder, database=lake.gold_database))
+
+    data = [(1, '{"brand":"","model":"Y","profit":"4.00"}'), (2, '{"brand":"A","model":"X","profit":"8.00"}')]
+    shared = [(1, 2, "answered", "Here.", ranked, *row) for row in data]
+    assert bag(outbox.responses()) == bag(
+        [
+            *shared,
+            *((3, 1, "answered", "Here.", f"{ranked};", *row) for row in data),
+            (4, 1, "answered", "Here.", none, None, None),
+            (5, 1, "failed", "Here.", "DROP TABLE gold", None, None),
+            (6, 1, "chat", "Here.", None, None, None),
+            (7, 2, "invalid", "Invalid action or missing user_message", None, None, None),
+        ]
+    )
+    assert bag(outbox.recipients()) == bag(list(enumerate([1, 1, 3, 4, 5, 6, 7, 7], 1)))
+    assert outbox.response_to(2).collect() == shared and outbox.response_to(9).isEmpty()
+    assert bag(outbox.export(2, str(tmp_path / "export"))) == bag(shared)
+
+
+def test_only_accepted_questions_get_examples_and_a_prompt(spark, frame, new_folder):
+    def embedder(texts):
+        if "refused" in texts:
+            raise ValueError("too long")
+        return [[1.0, len(text)] for text in texts]
+
+    rows = [(number, "query", message) for number, message in enumerate([" ", "refused", "", None])] + [(4, "etl", "")]
+    requests = frame("request_id bigint, action string, user_message string", *rows, *rows)
+    bank = starter_examples(spark).filter("example_id = 3").selectExpr("*", "array(1.0F, 1.0F) AS embedding")
+    prepared = prepare_questions(requests, bank, embedder, new_folder)
+    assert bag(prepared.statuses()) == bag(
+        [
+            (0, 200, "success", None, 3, None),
+            (1, 500, "error", "too long", None, None),
+            *((number, 400, "error", "Missing 'user_message'", None, None) for number in (2, 3)),
+        ]
+    )
+    assert prepared.prompts.select("request_id").collect() == [(0,)]
+
+
 def test_model_calls_fail_alone_and_are_not_repeated(frame, tmp_path):
     calls = tmp_path / "calls.txt"
 

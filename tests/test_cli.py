@@ -60,6 +60,10 @@ def test_from_landed_files_to_an_answer(spark, run, write_files, tmp_path):
     assert etl.reply == "The lake is up to date." and etl.gold_run_id in run("runs", lake)
     assert len(list((lake / "silver" / "phones").glob("ingest_date=*"))) == 2
 
+    assert '{"phones":"2"}' in run("response", tmp_path / "again", 1)
+    assert "ETL triggered" in run("serve-etl", lake / "bronze", lake, requests, "--gold-source=phones")
+    assert "No Bronze data" in run("serve-etl", tmp_path / "nothing", lake, requests, "--gold-source=phones")
+
 
 def test_a_streaming_job_is_run_by_name(run, tmp_path):
     write_table(tmp_path / "landing" / "run_log" / "a", SCHEMAS["run_log"], AWKWARD_ROWS["run_log"])
