@@ -45,8 +45,19 @@ def expand_replies(
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows all stay. A null role
     or text is empty, and the rows with a null ``conv_id`` are one conversation. Nothing is truncated, so a
-    conversation must fit in a row. Its examples grow with the square of its length, so those beyond the
-    first ``examples_per_chunk`` are dealt to other tasks in chunks of that many. No turns give no examples.
+    conversation must fit in a row. Its examples grow with the square of its length, so if it has more
+    than ``examples_per_chunk``, they are dealt to many tasks in chunks of that many. No turns give no examples.
+    """
+    short, long = expand_by_length(turns, train_end_marker, examples_per_chunk)
+    return short.union(long)
+
+
+def expand_by_length(
+    turns: DataFrame, train_end_marker: bool = False, examples_per_chunk: int = EXAMPLES_PER_CHUNK
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of ``expand_replies`` in two parts: of the conversations within one chunk, and of the others.
+
+    The first part is still partitioned by ``conv_id``, so grouping it by conversation takes no further shuffle.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("lacks_turn"), "turn", role, text)))
@@ -62,13 +73,19 @@ def expand_replies(
         F.filter(targets, lambda target: target["trainable"] | (target["n_turns"] == total)).alias("targets"),
     )
 
+    is_long = F.size("targets") > examples_per_chunk
     chunks = (
-        conversations.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_chunk))))
+        conversations.filter(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_chunk))))
         .withColumn("targets", F.slice("targets", "first", examples_per_chunk))
         .withColumn("rendered", F.slice("rendered", 1, F.element_at("targets", -1)["n_turns"]))
+        .repartition("conv_id", "first")
     )
-    chunks = chunks.filter("first = 1").union(chunks.filter("first > 1").repartition("conv_id", "first"))
+    return _examples(conversations.filter(~is_long), train_end_marker), _examples(chunks, train_end_marker)
+
 
+def _examples(chunks: DataFrame, train_end_marker: bool) -> DataFrame:
+    """Explode each of a row's ``targets`` into an example of the ``rendered`` turns up to it."""
     examples = (
         chunks.select("conv_id", "total", "rendered", F.inline("targets"))
         .withColumn("text", F.array_join(F.slice("rendered", 1, "n_turns"), ""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.chat import expand_replies, read_loss, read_turns
+from smeltery.llm.chat import expand_by_length, read_loss, read_turns
 from smeltery.llm.decontamination import find_contamination
 from smeltery.llm.extraction import extract_main_text
 from smeltery.llm.licenses import scan_licenses
@@ -108,8 +108,13 @@ def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trainable text as they are read back from the examples."""
+    short, long = map(_digest_examples, expand_by_length(turns))
+    return short.union(long)
+
+
+def _digest_examples(examples: DataFrame) -> DataFrame:
     loss = read_loss(F.col("text"), F.col("loss_start"), F.col("loss_end"))
-    read = expand_replies(turns).withColumn("turns", F.when(F.col("is_last"), read_turns(F.col("text"))))
+    read = examples.withColumn("turns", F.when(F.col("is_last"), read_turns(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     conversations = read.groupBy("conv_id").agg(
         F.max(F.array_size("turns")).cast("long").alias("n_turns"),

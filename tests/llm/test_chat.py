@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.llm.chat import expand_replies, read_loss, read_turns
+from smeltery.llm.chat import expand_by_length, expand_replies, read_loss, read_turns
 from smeltery.llm.queries import chat_digests
 from tests.comparing import bag
 from tests.llm.corpus import assert_runs_in_the_jvm, prose, with_clashes
@@ -72,3 +72,16 @@ def test_a_long_conversation_is_expanded_by_many_tasks(shuffling_spark):
     examples = expand_replies(turns, examples_per_chunk=8).select("n_turns", loss, F.spark_partition_id()).collect()
     assert bag([row[:2] for row in examples]) == bag([(turn + 1, str(turn)) for turn in range(1, 600, 2)])
     assert max(bag([row[2:] for row in examples]).values()) < len(examples) / 3
+
+
+def test_conversations_on_both_sides_of_the_chunk_size_are_digested_whole(frame):
+    said = {length: [f"reply {turn}" for turn in range(length)] for length in (1, 31, 32, 33, 64, 65)}
+    rows = [(length, turn, "assistant", text) for length, texts in said.items() for turn, text in enumerate(texts)]
+    digests = chat_digests(frame(_TURNS, *rows)).select("conv_id", "n_turns", "n_examples", "loss_sha256")
+    assert bag(digests) == bag([(length, length, length, _sha256(texts)) for length, texts in said.items()])
+
+
+def test_short_conversations_are_regrouped_without_another_shuffle(frame):
+    short, _ = expand_by_length(frame(_TURNS, (1, 0, "assistant", "Yes."), (2, 0, "assistant", "No.")))
+    plan = short.groupBy("conv_id").agg(F.max("text"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
