@@ -83,6 +83,12 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with any missing parents, unless it exists."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def _create_own_folder(spark: SparkSession, parent: str):
     files, location = _locate(spark, f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}")
     files.mkdirs(location)
