@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import repeat
 
 import ahocorasick
@@ -12,8 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.sql_text import distinct_names
 from smeltery.llm.rows import map_rows, utf8
 from smeltery.llm.words import plain_words, word_offsets
+from smeltery.operators.joins import look_up
 from smeltery.workspace import materialize
 
 WINDOW = 10
@@ -42,18 +45,39 @@ def find_contamination(
 
     The items are measured first. Up to ``automaton_bytes`` of them make one broadcast automaton, which takes
     about 200 times that in each worker and scans every whole text once, without a shuffle. A larger
-    benchmark takes one pass per such share, with the same result.
+    benchmark takes one pass per such share, with the same result; only the hits are stored in between.
     """
     texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, text_columns))).alias("text"))
     size = texts.selectExpr("sum(length(text) + coalesce(length(item_id), 1))").first()[0] or 1
     passes = math.ceil(size / automaton_bytes)
 
-    found = [F.lit(None).cast(_SPANS), F.lit(None).cast("array<string>")]
-    for number in range(passes):
+    def scan_share(number: int, rows: DataFrame, earlier: Column) -> DataFrame:
         share = texts.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().collect()
-        docs = _scan(materialize(docs, "scanned") if number else docs, _compile(share, window), found)
-        found = [F.col("hit_spans"), F.col("item_ids")]
-    return docs
+        return _scan(rows, _compile(share, window), earlier)
+
+    nothing = F.lit(None).cast(f"struct<hit_spans: {_SPANS}, item_ids: array<string>>")
+    if passes == 1:
+        return scan_share(0, docs, nothing)
+    hits = _merged_hits(scan_share(number, docs.select("text"), nothing) for number in range(1, passes))
+    digest, earlier = distinct_names(["digest", "earlier_hits"], docs.columns)
+    marked = look_up(docs.withColumn(digest, _text_digest()), hits.toDF(digest, earlier), digest)
+    return scan_share(0, marked, F.col(earlier)).drop(digest, earlier)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(utf8("text"), 256))
+
+
+def _merged_hits(scans: Iterable[DataFrame]) -> DataFrame:
+    """The digest of each contaminated text with what all ``scans`` found in it. Copies collapse before they meet."""
+    findings = "hit_spans", "item_ids"
+    # Each scan ends before the next automaton is built, so a worker holds one at a time.
+    stored = (
+        materialize(scan.filter("contaminated").select(_text_digest().alias("digest"), *findings).distinct(), "hits")
+        for scan in scans
+    )
+    merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in findings))
+    return materialize(reduce(DataFrame.union, stored).groupBy("digest").agg(merged.alias("hits")), "merged-hits")
 
 
 def _compile(items: Iterable[tuple[str | None, bytes]], window: int) -> tuple:
@@ -79,8 +103,8 @@ def _compile(items: Iterable[tuple[str | None, bytes]], window: int) -> tuple:
     return spellings, automaton, [(len(pattern) // 2, tuple(ids - {None})) for pattern, ids in owners.items()]
 
 
-def _scan(docs: DataFrame, compiled: tuple, found: list[Column]) -> DataFrame:
-    """Scan with one automaton, and merge its hits with the spans and items ``found`` before."""
+def _scan(docs: DataFrame, compiled: tuple, earlier: Column) -> DataFrame:
+    """Scan with one automaton, and merge its hits with the ``earlier`` spans and items."""
     shared = docs.sparkSession.sparkContext.broadcast(compiled)
 
     def scan(text: bytes, earlier_spans: list[dict] | None, earlier_items: list[str] | None) -> tuple:
@@ -103,4 +127,4 @@ def _scan(docs: DataFrame, compiled: tuple, found: list[Column]) -> DataFrame:
         return len(words), int(is_hit.sum()), spans, sorted(item_ids), True
 
     schema = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>, contaminated boolean"
-    return map_rows(docs, scan, schema, utf8("text"), *found)
+    return map_rows(docs, scan, schema, utf8("text"), earlier["hit_spans"], earlier["item_ids"])

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from smeltery import workspace
 from smeltery.llm.decontamination import find_contamination
 from smeltery.llm.queries import benchmark_overlap, read_table
 from tests.comparing import bag
@@ -62,6 +63,16 @@ def test_questions_and_answers_are_located_in_the_original_text(frame):
     assert row.item_ids == ["q1"]
 
 
+def test_several_passes_store_the_hits_and_no_copy_of_the_corpus(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_scratch_root", lambda spark: str(tmp_path))
+    items = [(number, prose(number, 12)) for number in range(8)]
+    leak = " | ".join(text for _, text in items)
+    texts = [prose(100 + number, 5000) for number in range(40)] + [leak] * 200
+    found = find_contamination(frame("text string", *zip(texts)), frame(_ITEMS, *items), automaton_bytes=200)
+    assert bag(found.selectExpr("n_hit", "size(item_ids)")) == {(0, 0): 40, (96, 8): 200}
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 50
+
+
 def test_empty_tables(frame):
     assert find_contamination(frame("text string", ("a b",)), frame(_ITEMS)).collect() == [("a b", 2, 0, [], [], False)]
     assert find_contamination(frame(DOCUMENTS), frame(_ITEMS, (1, "a"))).collect() == []
