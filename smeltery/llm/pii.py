@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 from itertools import groupby
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ THRESHOLD = 0.6
 CONTEXT_CHARACTERS = 32
 KINDS = tuple(dict.fromkeys(shape.kind for shape in SHAPES))
 
+_UTF32_BYTES = 4
+
 
 def learn_personal_data(docs: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> SpanClassifier:
     """Let the labelers vote on every candidate in every ``text``, and train a classifier on their consensus.
@@ -62,19 +66,47 @@ def find_personal_data(
     return with_fields(docs, F.struct(spans.alias("pii_spans")))
 
 
+def redact_personal_data(found: DataFrame) -> DataFrame:
+    """Append ``redacted``: each ``text`` with its ``pii_spans`` replaced by their kinds, as in ``<EMAIL>``.
+
+    Spans that overlap become one placeholder, named after the first. A text without spans, a null or empty one
+    included, stays as it is. Texts of any length take near-linear time and no shuffle. Repeated rows all stay,
+    an empty table stays empty, and an input column ``redacted`` is replaced.
+    """
+    text, spans = F.col("text").cast("string"), F.col("pii_spans")
+
+    def splice(wide: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # At a fixed width a cut needs no walk from the start. The decoder drops one byte order mark.
+            piece = F.substr(wide, (start * _UTF32_BYTES + 1).cast("int"), ((end - start) * _UTF32_BYTES).cast("int"))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to(span: Column, at: Column) -> Column:
+            resume = F.coalesce(F.get(covered, at - 1), F.lit(0))
+            placeholder = F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(span["start"] >= resume, F.concat(between(resume, span["start"]), placeholder))
+
+        rest = between(F.element_at(covered, -1), F.length(wide) / _UTF32_BYTES)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    ends = _running(spans["end"], F.greatest)
+    spliced = _let(F.encode(text, "UTF-32"), lambda wide: _let(ends, lambda covered: splice(wide, covered)))
+    return with_fields(found, F.struct(F.when(F.size(spans) > 0, spliced).otherwise(text).alias("redacted")))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), body)[0]
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums in a logarithmic number of passes, since appending to an array would copy it every time."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Prefix sums or maxima in a logarithmic number of passes, since appending to an array would copy it every time."""
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    def widen(totals: Column, step: Column) -> Column:
         reach = F.pow(2.0, step).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
-    return _let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, add_earlier))
+    return _let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, widen))
 
 
 def _candidates() -> Column:
@@ -108,7 +140,7 @@ def _matches(text: Column, shape: Shape) -> Column:
 
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(_running_sums(steps), lambda end, at: describe(values[at], end, gaps[at], gaps[at + 1]))
+        return F.transform(_running(steps, add), lambda end, at: describe(values[at], end, gaps[at], gaps[at + 1]))
 
     def locate_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, _let(F.split(text, shape.pattern), lambda gaps: locate(values, gaps)))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from smeltery.llm.pii import find_personal_data, learn_personal_data
+from smeltery.llm.pii import find_personal_data, learn_personal_data, redact_personal_data
 from smeltery.llm.queries import personal_data, read_table
 from smeltery.llm.weak_supervision import estimate_reliabilities
 from tests.comparing import bag
@@ -116,8 +116,31 @@ def test_odd_rows_and_endless_runs_beside_clashing_columns(frame):
     assert bag(found.selectExpr("text", "size(pii_spans)")) == bag([(row[1], long.get(row[1], 0)) for row in rows])
 
 
+def test_redaction_covers_overlapping_spans_and_keeps_every_other_character(frame):
+    chance, rows = random.Random(12), [(None, [], None), ("", [], ""), ("plain", None, "plain")]
+    for length, count in [(chance.randint(1, 30), chance.randint(1, 6)) for _ in range(300)] + [(400_000, 20_000)]:
+        text = "".join(chance.choices("ab é\0\n\ufeff\ufffe\U0001f4f1", k=length))
+        starts = sorted(chance.choices(range(length), k=count))
+        spans = [(chance.choice(["ip", "card"]), start, min(start + chance.randint(1, 8), length)) for start in starts]
+        pieces, resume = [], 0
+        for kind, start, end in spans:
+            pieces += [text[resume:start], f"<{kind.upper()}>"] if start >= resume else []
+            resume = max(resume, end)
+        rows.append((text, spans, "".join([*pieces, text[resume:]])))
+    schema = "text string, pii_spans array<struct<kind: string, start: long, end: long>>, redacted string"
+    redacted = redact_personal_data(with_clashes(frame(schema, *((*row[:2], "stale") for row in rows * 2))))
+    assert_runs_in_the_jvm(redacted)
+    assert_extras_survive(redacted)
+    assert bag(redacted.select("text", "redacted")) == bag([row[::2] for row in rows * 2])
+
+
+def test_found_spans_are_redacted(frame):
+    docs = frame("text string", ("Écris à a@b.org, or call +4111 1111 1117.",))
+    assert redact_personal_data(find_personal_data(docs)).first().redacted == "Écris à <EMAIL>, or call <PHONE>."
+
+
 def test_an_empty_table_has_no_spans(frame):
-    assert find_personal_data(frame(DOCUMENTS)).collect() == []
+    assert redact_personal_data(find_personal_data(frame(DOCUMENTS))).collect() == []
 
 
 def test_the_sample_documents_match_the_plain_rules_and_clean_ones_are_left_alone(spark, small_tables):
