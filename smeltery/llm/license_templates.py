@@ -16,6 +16,25 @@ class Template(NamedTuple):
     text: str
 
 
+# The Creative Commons licenses by their codes, each with its category and full name, and their versions.
+_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("no-derivatives", "Attribution-NoDerivatives"),
+    "BY-NC": ("non-commercial", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("non-commercial", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("non-commercial", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _commons_names(code: str, name: str, version: str) -> tuple[str, ...]:
+    if version != "4.0":
+        name = name.replace("NoDerivatives", "NoDerivs")
+    address = f"{{creativecommons.org/licenses/{code}/{version}}}"
+    return f"{{CC {code} {version}}}", f"a {{Creative Commons {name} {version}}}", address
+
+
 # SPDX identifiers, each with its category and the names by which short notices call it.
 _LICENSES = {
     "CC0-1.0": ("public-domain", "{CC0}", "{Creative Commons Zero}"),
@@ -25,18 +44,20 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the {BSD 2-Clause} License", "the {2-Clause BSD} License"),
     "BSD-3-Clause": ("permissive", "the {BSD 3-Clause} License", "the {3-Clause BSD} License"),
     "Apache-2.0": ("permissive", "the {Apache} License, Version {2.0}", "the {Apache 2.0} License"),
-    "CC-BY-4.0": ("permissive", "{CC BY 4.0}", "a {Creative Commons Attribution 4.0}"),
+    "BSL-1.0": ("permissive", "the {Boost Software License}, Version {1.0}"),
+    "EPL-2.0": ("copyleft", "the {Eclipse Public License} {2.0}"),
+    "GFDL-1.3": ("copyleft", "the {GNU Free Documentation License}, Version {1.3}"),
     "MPL-2.0": ("copyleft", "the {Mozilla Public License}, version {2.0}"),
     "GPL-2.0": ("copyleft", "the {GNU General Public License}, version {2}", "the {GPLv2}", "the {GPL v2}"),
     "GPL-3.0": ("copyleft", "the {GNU General Public License}, version {3}", "the {GPLv3}", "the {GPL v3}"),
     "LGPL-2.1": ("copyleft", "the {GNU Lesser General Public License}, version {2.1}"),
     "LGPL-3.0": ("copyleft", "the {GNU Lesser General Public License}, version {3}", "the {LGPLv3}"),
     "AGPL-3.0": ("copyleft", "the {GNU Affero General Public License}, version {3}", "the {AGPLv3}"),
-    "CC-BY-SA-4.0": ("copyleft", "{CC BY-SA 4.0}", "a {Creative Commons Attribution-ShareAlike 4.0}"),
-    "CC-BY-ND-4.0": ("no-derivatives", "{CC BY-ND 4.0}", "a {Creative Commons Attribution-NoDerivatives 4.0}"),
-    "CC-BY-NC-4.0": ("non-commercial", "{CC BY-NC 4.0}", "a {Creative Commons Attribution-NonCommercial 4.0}"),
-    "CC-BY-NC-SA-4.0": ("non-commercial", "{CC BY-NC-SA 4.0}"),
-    "CC-BY-NC-ND-4.0": ("non-commercial", "{CC BY-NC-ND 4.0}"),
+    **{
+        f"CC-{code}-{version}": (category, *_commons_names(code, name, version))
+        for code, (category, name) in _COMMONS.items()
+        for version in _COMMONS_VERSIONS
+    },
 }
 
 _BSD_GRANT = """{Redistribution and use} in source and binary forms, with or without modification, are permitted

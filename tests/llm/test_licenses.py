@@ -95,3 +95,18 @@ def test_the_sample_notices_are_all_found_and_nothing_else(spark, medium_tables)
     noticed = read_table(spark, medium_tables, "documents").filter("text RLIKE '[Ll]icense|rights reserved'")
     found = document_licenses(spark, medium_tables).filter("license IS NOT NULL")
     assert bag(found.select("doc_id")) == bag(noticed.select("doc_id")) != bag([])
+
+
+def test_creative_commons_variants_and_versions_are_told_apart(frame):
+    notices = {
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": "CC-BY-NC-SA-4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License.": "CC-BY-NC-ND-2.5",
+        "Photo released under CC BY 2.0": "CC-BY-2.0",
+        "Distributed under https://creativecommons.org/licenses/by-nd/4.0/": "CC-BY-ND-4.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "An essay on CC BY-SA 3.0 and what came of it.": None,
+    }
+    scanned = scan_licenses(frame("text string", *zip(notices)))
+    assert dict(scanned.select("text", "license").collect()) == notices
