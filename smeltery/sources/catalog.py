@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,6 +20,7 @@ from smeltery import filesystem
 from smeltery.functions.sql_text import distinct_names, literal, quote
 from smeltery.functions.strict_json import is_json_object_sql, parse_members_sql
 from smeltery.sources import csv_records
+from smeltery.sources.compression import codec_options
 from smeltery.sources.inventory import file_inventory, folder_column_sql, is_visible_sql, object_key_sql
 from smeltery.sources.layouts import Layout
 from smeltery.sources.lines import OBJECT_KEY, TEXT_OPTIONS, header_rank_sql
@@ -70,9 +72,9 @@ def _files_layout(layout: Layout) -> Layout:
     """The layout of the table below a view."""
     folders = layout.folder_schema if layout.is_partitioned else StructType()
     if layout.file_format == "json":
-        return Layout("text", _LINES, folders, layout.is_partitioned)
+        return replace(layout, file_format="text", schema=_LINES, folder_schema=folders)
     schema = csv_records.field_schema(layout) if layout.file_format == "csv" else layout.schema
-    return Layout(layout.file_format, schema, folders, layout.is_partitioned)
+    return replace(layout, schema=schema, folder_schema=folders)
 
 
 def _register_files(spark: SparkSession, table: str, path: str, layout: Layout, options: Mapping[str, str]) -> None:
@@ -88,6 +90,7 @@ def _register_files(spark: SparkSession, table: str, path: str, layout: Layout,
     else:
         unregister_table(spark, table)
         options = {**options, "recursiveFileLookup": str(not layout.is_partitioned)}
+        options |= codec_options(layout.plain_extension)
         option_list = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
         partitioning = f"PARTITIONED BY ({', '.join(map(quote, layout.folder_schema.names))})"
         spark.sql(f"""
@@ -153,10 +156,11 @@ def _table_schema(layout: Layout) -> StructType:
 
 def _description(spark: SparkSession, path: str, layout: Layout) -> str:
     """The table's comment, which names everything but the schema that cannot be altered in place."""
+    files = f"{layout.file_format} files" + (f" (plain {layout.plain_extension})" if layout.plain_extension else "")
     if not layout.is_partitioned:
-        return f"{layout.file_format} files"
+        return files
     folders = "/".join(layout.folder_schema.names)
-    return f"{layout.file_format} files by {folders} in {filesystem.qualified(spark, path)}"
+    return f"{files} by {folders} in {filesystem.qualified(spark, path)}"
 
 
 def _stored_description(spark: SparkSession, table: str) -> str | None:
@@ -189,7 +193,8 @@ def _register_view(spark: SparkSession, table: str, path: str, layout: Layout) -
         rows = f"(SELECT *, {members} FROM {rows} WHERE {is_json_object_sql('_line')})"
     elif layout.file_format == "csv":
         if layout.other_headers:
-            _register_files(spark, table + _HEADERS, path, Layout("text", _LINES), TEXT_OPTIONS)
+            lines = Layout("text", _LINES, plain_extension=layout.plain_extension)
+            _register_files(spark, table + _HEADERS, path, lines, TEXT_OPTIONS)
             ranked = f"SELECT {object_key}, _line, {header_rank_sql('_line')} AS rank FROM {_quoted(table + _HEADERS)}"
             headers = f"SELECT {OBJECT_KEY}, make_valid_utf8(min_by(_line, rank)) AS _header FROM ({ranked}) GROUP BY 1"
             rows = f"{rows} JOIN ({headers}) USING ({OBJECT_KEY})"

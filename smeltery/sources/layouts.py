@@ -19,6 +19,7 @@ from smeltery.errors import SPARK_ERRORS, blames_files, error_message
 from smeltery.functions.sql_text import distinct_names
 from smeltery.session import side_session
 from smeltery.sources import json_shapes
+from smeltery.sources.compression import codec_options, find_plain_extension
 from smeltery.sources.inventory import MODIFIED_AT, file_inventory, is_visible_sql, iso_date_sql, object_key_sql
 from smeltery.sources.lines import TEXT_OPTIONS, header_rank_sql
 from smeltery.sources.versioned import VersionedTable
@@ -50,6 +51,8 @@ class Layout:
     stray_columns: tuple[str, ...] = ()
     # Those differing header lines. Their files are read by name.
     other_headers: tuple[str, ...] = ()
+    # An extension such as .gz whose files are plain text all the same.
+    plain_extension: str | None = None
 
 
 def detect_layout(spark: SparkSession, path: str, memory: str | None = None) -> Layout | None:
@@ -78,7 +81,8 @@ def text_layout(spark: SparkSession, path: str, file_format: str | None = None,
     shape = StructType()
     headers: Counter[str] = Counter()
     chains: set[FolderChain] = set()
-    for kind in _kinds_of_file(describe_files(spark, path, memory)).toLocalIterator():
+    plain_extension = find_plain_extension(spark, path)
+    for kind in _kinds_of_file(describe_files(spark, path, memory, plain_extension)).toLocalIterator():
         chains.add(tuple(map(tuple, kind.folders)))
         if kind.shape is not None:
             file_format = file_format or "json"
@@ -88,7 +92,7 @@ def text_layout(spark: SparkSession, path: str, file_format: str | None = None,
     if any(header.startswith(_PARQUET_SIGNATURE.decode()) for header in headers):
         raise UnreadableSource("Parquet files lie among the text files.")
     layout = Layout("json", json_shapes.as_schema(shape)) if file_format == "json" else _csv_layout(headers)
-    return _with_folders(layout, chains)
+    return _with_folders(replace(layout, plain_extension=plain_extension), chains)
 
 
 def with_folder_columns(spark: SparkSession, path: str, layout: Layout) -> Layout:
@@ -99,14 +103,17 @@ def with_folder_columns(spark: SparkSession, path: str, layout: Layout) -> Layou
     return _with_folders(layout, {tuple(map(tuple, chain)) for (chain,) in chains})
 
 
-def describe_files(spark: SparkSession, path: str, memory: str | None = None) -> DataFrame:
+def describe_files(
+    spark: SparkSession, path: str, memory: str | None = None, plain_extension: str | None = None
+) -> DataFrame:
     """Each text file's ``object_key``, size and time, with the ``shape`` of its JSON and its ``first_line``.
 
     With a ``memory`` folder, the answer is kept there once the source has records. The next call then opens
     no file that is older than every new or changed one.
     """
     spark = side_session(spark, json_shapes.SETTINGS)
-    lines = spark.read.options(**TEXT_OPTIONS).text(filesystem.without_globs(path)).filter(is_visible_sql(spark, path))
+    reader = spark.read.options(**TEXT_OPTIONS, **codec_options(plain_extension))
+    lines = reader.text(filesystem.without_globs(path)).filter(is_visible_sql(spark, path))
     if memory is None:
         return _describe_lines(lines, path)
 

@@ -10,6 +10,7 @@ from smeltery import filesystem
 from smeltery.functions.numbers import decimal_sql
 from smeltery.functions.sql_text import distinct_names, quote
 from smeltery.functions.strict_json import evaluated_once, parse_object
+from smeltery.sources.compression import codec_options
 from smeltery.sources.inventory import is_visible_sql, object_key_sql
 
 OBJECT_KEY = "_object_key"
@@ -27,9 +28,10 @@ def _is_not_blank_sql(line: str) -> str:
     return rf"({line} >= '!' OR {line} RLIKE '[^ \t\r]')"
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
+def read_text(spark: SparkSession, path: str, plain_extension: str | None = None) -> DataFrame:
     """The non-blank lines, as ``value``, of the data files at any depth below ``path``."""
-    return data_lines(spark.read.options(**TEXT_OPTIONS).text(filesystem.without_globs(path)), path)
+    reader = spark.read.options(**TEXT_OPTIONS, **codec_options(plain_extension))
+    return data_lines(reader.text(filesystem.without_globs(path)), path)
 
 
 def data_lines(text: DataFrame, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from smeltery import filesystem
 from smeltery.sources import csv_records
+from smeltery.sources.compression import codec_options, find_plain_extension
 from smeltery.sources.inventory import folder_column_sql, is_visible_sql, object_key_sql
 from smeltery.sources.layouts import PARQUET_OPTIONS, Layout, UnreadableSource, detect_layout, text_layout
 from smeltery.sources.lines import OBJECT_KEY, header_rank_sql, parse_json_lines, read_text
@@ -59,7 +60,8 @@ def scan_json(
     Without ``schema``, the members and the columns in ``key=value`` folders are discovered from all files.
     """
     layout = _declared_or_discovered(spark, path, "json", schema, folder_schema)
-    return _add_folder_columns(parse_json_lines(read_text(spark, path), layout.schema, root or path), layout)
+    lines = read_text(spark, path, layout.plain_extension)
+    return _add_folder_columns(parse_json_lines(lines, layout.schema, root or path), layout)
 
 
 def scan_csv(
@@ -80,11 +82,13 @@ def scan_csv(
 
 def _csv_records(spark: SparkSession, path: str, layout: Layout, root: str) -> DataFrame:
     object_key = f"{object_key_sql(spark, root)} AS {OBJECT_KEY}"
-    reader = spark.read.options(recursiveFileLookup=True, **csv_records.READER_OPTIONS)
+    codecs = codec_options(layout.plain_extension)
+    reader = spark.read.options(recursiveFileLookup=True, **csv_records.READER_OPTIONS, **codecs)
     files = reader.csv(filesystem.without_globs(path), csv_records.field_schema(layout))
     fields = files.filter(is_visible_sql(spark, path)).selectExpr(object_key, "*")
     if layout.other_headers:
-        ranked = read_text(spark, path).selectExpr(object_key, "value", f"{header_rank_sql('value')} AS rank")
+        lines = read_text(spark, path, layout.plain_extension)
+        ranked = lines.selectExpr(object_key, "value", f"{header_rank_sql('value')} AS rank")
         headers = ranked.groupBy(OBJECT_KEY).agg(F.expr("make_valid_utf8(min_by(value, rank)) AS _header"))
         fields = fields.join(materialize(headers, "headers"), OBJECT_KEY)
     return _add_folder_columns(fields.selectExpr(OBJECT_KEY, *csv_records.columns_sql(layout)), layout)
@@ -146,7 +150,10 @@ def _declared_or_discovered(
     schema: StructType | str | None,
     folder_schema: StructType | str | None,
 ) -> Layout:
-    layout = text_layout(spark, path, file_format) if schema is None else Layout(file_format, as_struct(schema))
+    if schema is None:
+        layout = text_layout(spark, path, file_format)
+    else:
+        layout = Layout(file_format, as_struct(schema), plain_extension=find_plain_extension(spark, path))
     return layout if folder_schema is None else replace(layout, folder_schema=as_struct(folder_schema))
 
 

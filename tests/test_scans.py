@@ -152,3 +152,17 @@ def test_parquet_among_text_files_is_unreadable_whichever_is_met_first(spark, wr
     assert scan_auto(spark, root).error
     with pytest.raises(UnreadableSource):
         text_layout(spark, root)
+
+
+def test_plain_text_is_read_though_named_like_a_compressed_file(spark, write_files, tmp_path):
+    root = write_files({"csv/a": "id\n1\n", "csv/b c.gz": "x,id\n0,2\n", "json/a.bz2": '{"id":3}\n'})
+    (tmp_path / "files" / "json" / "b.gz").write_bytes(gzip.compress(b'{"id":4}\n'))
+    assert bag(scan_auto(spark, f"{root}/csv").rows.select("id")) == bag([("1",), ("2",)])
+    assert bag(scan_csv(spark, f"{root}/csv", "id int").select("id")) == bag([(1,), (0,)])
+    assert bag(scan_auto(spark, f"{root}/json").rows.select("id")) == bag([(3,), (4,)])
+
+
+def test_a_compressed_file_among_misnamed_ones_is_never_read_as_text(spark, write_files, tmp_path):
+    root = write_files({"a.gz": "id\n" + "1\n" * 100})
+    (tmp_path / "files" / "b.gz").write_bytes(gzip.compress(b"id\n2\n"))
+    assert scan_auto(spark, root).error
