@@ -21,6 +21,7 @@ from smeltery.plans.answers import answer_questions, live_model
 from smeltery.plans.gold import attach_gold
 from smeltery.plans.lake import BRONZE_PREFIX, Lake
 from smeltery.plans.outbox import Outbox
+from smeltery.plans.output_memory import OutputMemory
 from smeltery.plans.refresh import Refresh, RefreshFailed, refresh_lake
 from smeltery.plans.refresh_requests import refresh_on_request
 from smeltery.plans.silver import bronze_to_silver, load_report
@@ -145,7 +146,10 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     examples = spark.read.parquet(args.examples) if args.examples else starter_examples(spark)
     requests = spark.read.parquet(args.requests)
     options = {"embedder": args.embedder, "time_limit": timedelta(minutes=args.minutes)}
-    answers = answer_questions(requests, examples, live_model(args.model), args.folder, **options)
+    model = live_model(args.model)
+    if args.remember:
+        model = OutputMemory(spark, args.lake).in_front_of(model, requests)
+    answers = answer_questions(requests, examples, model, args.folder, **options)
     Outbox(spark, f"{args.folder}/outbox").fill(answers)
     if args.bronze:
         answers = answers.with_refresh(lambda: _refresh_lake(spark, args))
@@ -239,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--minutes", type=float, default=30, help="time limit of each statement (default: 30)")
     options.add_argument("--examples", help="Parquet table of examples (default: a small built-in bank)")
     options.add_argument("--with-rows", action="store_true", help="give each reply together with its result rows")
+    options.add_argument("--remember", action="store_true", help="call the model only for wordings not answered before")
     options.add_argument("--refresh-from", dest="bronze", help="refresh once from this folder if any request is etl")
     options.add_argument("--gold-source", help="the source that holds the products, for that refresh")
     add_load_options(options)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.operators.joins import look_up
 from smeltery.operators.requests import questions
 from smeltery.operators.reuse import latest_outputs, match_earlier_outputs, reusable_outputs
+from smeltery.plans.answers import Responder
 from smeltery.plans.lake import Lake
 from smeltery.sources.versioned import MergedTable
-from smeltery.workspace import materialize
+from smeltery.workspace import materialize, union_by_name
 
 
 class OutputMemory:
@@ -31,6 +35,31 @@ class OutputMemory:
         self._table.merge(known)
         return match_earlier_outputs(asked, known)
 
+    def in_front_of(self, model: Responder, requests: DataFrame) -> Responder:
+        """Answer the remembered wordings among ``requests`` from memory, and pass only the others on to ``model``.
+
+        Its well-formed outputs are remembered, with the request's id as that of the call. After an error or
+        an unreadable output, the next batch asks again. Remembered SQL still runs on the current tables.
+        """
+
+        def respond(prompts: DataFrame, path: str) -> DataFrame:
+            asked = questions(requests, "user_message").join(prompts, "request_id", "semi")
+            asked = materialize(self._with_remembered_output(asked), "remembered-outputs")
+            fresh = model(prompts.join(asked.filter("output_text IS NULL"), "request_id", "semi"), path)
+            fresh = fresh.select("request_id", "output_text", "error_text")
+            now = datetime.now(UTC).replace(tzinfo=None)
+            calls = fresh.selectExpr("*", "request_id AS call_id", f"timestamp_ntz'{now}' AS returned_at")
+            self._table.merge(reusable_outputs(asked, calls))
+            return union_by_name([fresh, asked.filter("output_text IS NOT NULL").drop("user_message")])
+
+        return respond
+
     def outputs(self) -> DataFrame:
         """One row per remembered wording."""
         return self._table.read()
+
+    def _with_remembered_output(self, asked: DataFrame) -> DataFrame:
+        if not self._table.exists():
+            return asked.selectExpr("*", "string(NULL) AS output_text")
+        known = self._table.read_keys_of(asked).select("user_message", "output_text")
+        return look_up(asked, materialize(known, "known-outputs"), "user_message")

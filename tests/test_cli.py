@@ -54,7 +54,8 @@ def test_from_landed_files_to_an_answer(spark, run, write_files, tmp_path):
     write_table(requests, schema, [(1, "query", "?"), (2, "etl", None)])
     asking = "ask", lake, requests, tmp_path / "again", f"--model={__name__}:counting_model", "--with-rows"
     refreshing = f"--refresh-from={lake}/bronze", "--gold-source=phones", "--ingest-date=2025-01-01", "--keep-history"
-    run("--output", tmp_path / "replies", "--format=parquet", *asking, *refreshing)
+    run("--output", tmp_path / "replies", "--format=parquet", *asking, *refreshing, "--remember")
+    assert (lake / "silver" / "reusable_outputs").exists()
     question, etl = sorted(spark.read.parquet(f"{tmp_path}/replies").collect())
     assert (question.row_json, question.gold_run_id) == ('{"phones":"2"}', None)
     assert etl.reply == "The lake is up to date." and etl.gold_run_id in run("runs", lake)

@@ -4,6 +4,7 @@ import random
 
 from smeltery.operators.requests import questions
 from smeltery.operators.reuse import match_earlier_outputs, reusable_outputs
+from smeltery.plans.answers import live_model
 from smeltery.plans.output_memory import OutputMemory
 from smeltery.queries.questions_sql import REUSE_MODEL_OUTPUTS
 from smeltery.tables import SCHEMAS, load_table
@@ -40,3 +41,19 @@ def test_a_later_batch_is_served_from_memory(spark, frame, lake):
     assert serve([(1, "top")], calls) == bag([(1, True, None, None, None)])
     assert serve([(2, "top"), (3, "TOP")], []) == bag([(2, False, 10, 1, new), (3, True, None, None, None)])
     assert bag(memory.outputs()) == bag([("top", march(1, 2), 10, 1, new)])
+
+
+def test_a_live_model_is_called_only_for_wordings_without_a_usable_output(spark, frame, lake, tmp_path):
+    old, new = query_output("SELECT 1"), query_output("SELECT 2")
+
+    def ask(batch, model, *messages):
+        rows = [(10 * batch + number, "query", message) for number, message in enumerate(messages)]
+        requests = frame("request_id long, action string, user_message string", *rows * 2)
+        respond = OutputMemory(spark, lake).in_front_of(live_model(model), requests)
+        prompts = requests.selectExpr("request_id", "user_message AS prompt").distinct()
+        return bag(respond(prompts, f"{tmp_path}/{batch}").select("request_id", "output_text"))
+
+    first = ask(1, lambda prompt, **settings: {"top": old, "odd": "prose"}[prompt], "top", "odd", "down")
+    assert first == bag([(10, old), (11, "prose"), (12, None)])
+    second = ask(2, lambda prompt, **settings: new, "top", "odd", "down", "top")
+    assert second == bag([(20, old), (21, new), (22, new), (23, old)])
