@@ -16,6 +16,7 @@ from smeltery.llm.rows import attach, document_key, map_rows, utf8
 from smeltery.workspace import materialize
 
 _HASH_BYTES = 16
+_STRETCHES = "array<struct<start: int, end: int, digest: binary>>"
 _RESULT = """
     text string, n_lines long, n_removed_lines long,
     removed_runs array<struct<first_line: int, last_line: int, source_doc_id: long>>"""
@@ -23,17 +24,24 @@ _RESULT = """
 
 @dataclass(frozen=True)
 class RunLength:
-    """A repeated run is worth deleting once it has this many ``lines``, or this many ``words``."""
+    """A repeated run is worth deleting once it has this many ``lines``, or this many ``words``.
+
+    A shorter line may match by chance and stays, unless a number of ``documents`` is given and as many hold it.
+    """
 
     lines: int = 3
-    words: int = 50
+    words: int = 4
+    documents: int | None = None
 
     def is_reached_by(self, word_counts: list[int]) -> bool:
         """Whether lines with these numbers of words make such a run."""
         return len(word_counts) >= self.lines or sum(word_counts) >= self.words
 
 
-def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
+BEYOND_CHANCE = RunLength(documents=20)
+
+
+def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) -> DataFrame:
     """Delete from each ``text`` every run of lines of at least ``length`` that also starts at an earlier place.
 
     Places are ordered by ``doc_id`` with nulls last, then by a hash of the text, then by line, so a run may
@@ -55,31 +63,37 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
         lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
         hashes, word_counts = list(map(xxhash.xxh3_128_digest, lines)), [len(line.split()) for line in lines]
         minima = [(at, int.from_bytes(hashes[at][8:], signed=True)) for at in winnow(hashes, word_counts, length)]
-        return b"".join(hashes), word_counts, minima
+        short_lines = [(at, at + 1, hashes[at]) for at, words in enumerate(word_counts) if words < length.words]
+        return b"".join(hashes), word_counts, minima, short_lines
 
     def extend(hashes: bytes, word_counts: list[int], positions: list[int]) -> tuple:
         bounds = {stretch for position in positions for stretch in _stretches_around(position, word_counts, length)}
         return ([(a, b, xxhash.xxh3_128_digest(hashes[a * _HASH_BYTES : b * _HASH_BYTES])) for a, b in bounds],)
 
     schema = "hashes binary, word_counts array<int>, minima array<struct<position: int, fingerprint: long>>"
+    schema += f", short_lines {_STRETCHES}"
     outlines = map_rows(docs.select(document_key(), "text"), outline, schema, utf8("text"))
     outlines = materialize(outlines.drop("text"), "line-hashes")
 
     matched = outlines.join(_matched_positions(outlines), "key")
-    schema = "stretches array<struct<start: int, end: int, digest: binary>>"
-    extended = map_rows(matched, extend, schema, "hashes", "word_counts", "positions")
+    extended = map_rows(matched, extend, f"stretches {_STRETCHES}", "hashes", "word_counts", "positions")
     stretches = materialize(extended.select("key", F.inline("stretches")), "line-stretches")
+    if length.documents is not None:
+        stretches = stretches.unionByName(_common_short_lines(outlines, length.documents))
 
     marked = attach(docs, _later_occurrences(stretches))
     return map_rows(marked, _delete, _RESULT, F.col("text").cast("binary"), "removed_runs")
 
 
 def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]:
-    """The position of the least hash in each shortest window that reaches ``length``; of equals, the last."""
+    """The position of the least hash in each shortest window that reaches ``length``; of equals, the last.
+
+    A text that is too short for that is one window, so that its whole copies are found too.
+    """
     positions = set()
     for start in range(len(hashes)):
         for end in range(start + 1, min(start + length.lines, len(hashes)) + 1):
-            if length.is_reached_by(word_counts[start:end]):
+            if length.is_reached_by(word_counts[start:end]) or end - start == len(hashes):
                 positions.add(min(reversed(range(start, end)), key=hashes.__getitem__))
                 break
     return sorted(positions)
@@ -100,10 +114,17 @@ def _stretches_around(position: int, word_counts: list[int], length: RunLength)
     """
     for start in range(max(position + 1 - length.lines, 0), position + 1):
         for end in range(position + 1, min(start + length.lines, len(word_counts)) + 1):
-            if length.is_reached_by(word_counts[start:end]):
+            if length.is_reached_by(word_counts[start:end]) or end - start == len(word_counts):
                 yield start, end
 
 
+def _common_short_lines(outlines: DataFrame, documents: int) -> DataFrame:
+    """Every occurrence, as a stretch, of the short lines that at least so many ``documents`` hold."""
+    lines = outlines.select("key", F.inline("short_lines"))
+    holders = lines.select("digest", "key").distinct().groupBy("digest").count()
+    return lines.join(materialize(holders.filter(F.col("count") >= documents).drop("count"), "common-lines"), "digest")
+
+
 def _later_occurrences(stretches: DataFrame) -> DataFrame:
     place = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key.doc_id", "key.content", "start")
     firsts = stretches.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))

@@ -1,13 +1,14 @@
 """The documents here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from smeltery.llm.line_dedup import RunLength, remove_repeated_runs, winnow
+from smeltery.llm.line_dedup import BEYOND_CHANCE, RunLength, remove_repeated_runs, winnow
 from smeltery.llm.queries import read_table, texts_without_repeats
 from tests.comparing import bag
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, assert_extras_survive, prose, with_clashes
@@ -21,11 +22,13 @@ def _lines(text):
 
 def _brute_force(texts, length):
     """The lines of each text that lie in no long enough run that has started before, trying runs of every length."""
-    seen = set()
+    seen, holders = set(), Counter(line for text in texts for line in set(_lines(text)))
     for lines in map(_lines, texts):
         removed, words = set(), [len(line.split()) for line in lines]
         for start, end in combinations(range(len(lines) + 1), 2):
-            if end - start >= length.lines or sum(words[start:end]) >= length.words:
+            is_long = end - start >= length.lines or sum(words[start:end]) >= length.words
+            is_common = length.documents and end - start == 1 and holders[lines[start]] >= length.documents
+            if is_long or is_common or end - start == len(lines):
                 if lines[start:end] in seen:
                     removed.update(range(start, end))
                 seen.add(lines[start:end])
@@ -68,6 +71,24 @@ def test_runs_name_their_source_and_odd_rows_stay_as_they_are(frame):
     )
 
 
+def _remainders(frame, texts):
+    cut = remove_repeated_runs(frame("doc_id long, text string", *enumerate(texts)))
+    return [row.text for row in sorted(cut.collect())]
+
+
+def test_a_footer_stays_only_in_the_first_document_that_has_it(frame):
+    footers = [f"\n{prose(100, 9)}", "\nShare this", ""]
+    bodies = [prose(seed, 30) for seed in range(60)]
+    texts = [body + footers[number % 3] for number, body in enumerate(bodies)]
+    assert _remainders(frame, texts) == texts[:3] + bodies[3:]
+
+
+def test_short_repeats_and_whole_copies_go_but_chance_matches_stay(frame):
+    first = [f"Yes.\n{prose(1, 20)}\nka ri\nto men", "Hello"]
+    later = [f"x\n{prose(1, 20)}", "y\nka ri\nto men", "Hello", "z\nYes."]
+    assert _remainders(frame, first + later) == [*first, "x", "y", "", "z\nYes."]
+
+
 def test_an_empty_table_stays_empty(frame):
     assert remove_repeated_runs(frame(DOCUMENTS)).collect() == []
 
@@ -75,5 +96,5 @@ def test_an_empty_table_stays_empty(frame):
 def test_the_sample_documents_match_brute_force(spark, small_tables):
     texts = [doc.text for doc in sorted(read_table(spark, small_tables, "documents").collect())]
     results = sorted(texts_without_repeats(spark, small_tables).collect())
-    assert [_lines(row.text) for row in results] == list(_brute_force(texts, RunLength()))
+    assert [_lines(row.text) for row in results] == list(_brute_force(texts, BEYOND_CHANCE))
     assert any(row.n_removed_lines for row in results)
