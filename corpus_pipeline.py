@@ -40,14 +40,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and update ``n_chars`` where a text changes.
+    """Delete runs of lines and passages that came earlier, and update ``n_chars`` where a text changes.
 
     A document that loses all its lines goes. Null and empty texts have none to lose, and stay.
     """
     shielded = _shielded(docs, "doc_id", "text", "n_chars")
     cut = remove_repeated_runs(shielded)
     if "n_chars" in shielded.columns:
-        cut = cut.withColumn("n_chars", F.expr("if(n_removed_lines > 0, length(text), n_chars)"))
+        is_cut = "n_removed_lines > 0 OR size(removed_passages) > 0"
+        cut = cut.withColumn("n_chars", F.expr(f"if({is_cut}, length(text), n_chars)"))
     return _restored(cut, shielded, docs, "n_removed_lines = 0 OR n_removed_lines < n_lines")
 
 

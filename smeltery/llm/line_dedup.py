@@ -1,25 +1,34 @@
-"""Deleting runs of lines that occurred earlier in the corpus, found by winnowing.
+"""Deleting runs of lines and passages of words that occurred earlier in the corpus, found by winnowing.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003).
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import itemgetter
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.llm.passages import windows_in, winnow_words
 from smeltery.llm.rows import attach, document_key, map_rows, utf8
 from smeltery.workspace import materialize
 
 _HASH_BYTES = 16
+_WORD = re.compile(rb"\S+\s*")
 _STRETCHES = "array<struct<start: int, end: int, digest: binary>>"
+_SPANS = "array<struct<start: int, end: int, digest: binary, fingerprint: long>>"
 _RESULT = """
     text string, n_lines long, n_removed_lines long,
-    removed_runs array<struct<first_line: int, last_line: int, source_doc_id: long>>"""
+    removed_runs array<struct<first_line: int, last_line: int, source_doc_id: long>>,
+    removed_passages array<struct<first_word: int, last_word: int, source_doc_id: long>>"""
 
 
 @dataclass(frozen=True)
@@ -27,27 +36,32 @@ class RunLength:
     """A repeated run is worth deleting once it has this many ``lines``, or this many ``words``.
 
     A shorter line may match by chance and stays, unless a number of ``documents`` is given and as many hold it.
+    With ``passage_words``, so many repeated words in a row go too, even if they start or end inside a line.
     """
 
     lines: int = 3
     words: int = 4
     documents: int | None = None
+    passage_words: int | None = None
 
     def is_reached_by(self, word_counts: list[int]) -> bool:
         """Whether lines with these numbers of words make such a run."""
         return len(word_counts) >= self.lines or sum(word_counts) >= self.words
 
 
-BEYOND_CHANCE = RunLength(documents=20)
+BEYOND_CHANCE = RunLength(documents=20, passage_words=50)
 
 
 def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) -> DataFrame:
     """Delete from each ``text`` every run of lines of at least ``length`` that also starts at an earlier place.
 
     Places are ordered by ``doc_id`` with nulls last, then by a hash of the text, then by line, so a run may
-    also repeat within one document. The first occurrence of every line stays. Lines are compared without
+    also repeat within one document. Only what has occurred before goes. Lines are compared without
     their outer white space. Blank lines neither count nor interrupt a run, and go only from inside one.
 
+    Passages are compared word by word, whatever white space lies between. A line that one covers in part keeps
+    its other words and does not count as removed. ``removed_passages`` has their original word numbers from 0.
+
     Appended are ``n_lines`` and ``n_removed_lines``, which leave out blank lines, and ``removed_runs``: the
     original line numbers from 0, and the document in which the run's start first occurred. Null, empty and
     untouched texts stay as they are. A whole copy of an earlier text is left with no lines, but rows with the
@@ -64,15 +78,17 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) ->
         hashes, word_counts = list(map(xxhash.xxh3_128_digest, lines)), [len(line.split()) for line in lines]
         minima = [(at, int.from_bytes(hashes[at][8:], signed=True)) for at in winnow(hashes, word_counts, length)]
         short_lines = [(at, at + 1, hashes[at]) for at, words in enumerate(word_counts) if words < length.words]
-        return b"".join(hashes), word_counts, minima, short_lines
+        spans = winnow_words(text, length.passage_words) if length.passage_words else []
+        return b"".join(hashes), word_counts, minima, short_lines, spans
 
     def extend(hashes: bytes, word_counts: list[int], positions: list[int]) -> tuple:
         bounds = {stretch for position in positions for stretch in _stretches_around(position, word_counts, length)}
         return ([(a, b, xxhash.xxh3_128_digest(hashes[a * _HASH_BYTES : b * _HASH_BYTES])) for a, b in bounds],)
 
     schema = "hashes binary, word_counts array<int>, minima array<struct<position: int, fingerprint: long>>"
-    schema += f", short_lines {_STRETCHES}"
-    outlines = map_rows(docs.select(document_key(), "text"), outline, schema, utf8("text"))
+    schema += f", short_lines {_STRETCHES}, spans {_SPANS}"
+    texts = docs.select(document_key(), "text")
+    outlines = map_rows(texts, outline, schema, utf8("text"))
     outlines = materialize(outlines.drop("text"), "line-hashes")
 
     matched = outlines.join(_matched_positions(outlines), "key")
@@ -81,8 +97,14 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) ->
     if length.documents is not None:
         stretches = stretches.unionByName(_common_short_lines(outlines, length.documents))
 
-    marked = attach(docs, _later_occurrences(stretches))
-    return map_rows(marked, _delete, _RESULT, F.col("text").cast("binary"), "removed_runs")
+    later = _by_document(_later_occurrences(stretches, _first_places(stretches)), "removed_runs")
+    if length.passage_words:
+        passages = _later_passages(texts, outlines, length.passage_words)
+        later = later.join(_by_document(passages, "removed_passages"), "key", "full")
+    else:
+        later = later.withColumn("removed_passages", F.lit(None).cast(later.schema["removed_runs"].dataType))
+    marked = attach(docs, later)
+    return map_rows(marked, _delete, _RESULT, F.col("text").cast("binary"), "removed_runs", "removed_passages")
 
 
 def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]:
@@ -99,11 +121,14 @@ def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]
     return sorted(positions)
 
 
+def _with_repeated_fingerprint(rows: DataFrame) -> DataFrame:
+    repeated = rows.groupBy("fingerprint").count().filter("count > 1").drop("count")
+    return rows.join(materialize(repeated, "repeated-fingerprints"), "fingerprint")
+
+
 def _matched_positions(outlines: DataFrame) -> DataFrame:
     """For each document, the ``positions`` of those fingerprints that also occur somewhere else."""
-    minima = outlines.select("key", F.inline("minima"))
-    repeated = minima.groupBy("fingerprint").count().filter("count > 1").drop("count")
-    matched = minima.join(materialize(repeated, "repeated-fingerprints"), "fingerprint")
+    matched = _with_repeated_fingerprint(outlines.select("key", F.inline("minima")))
     return materialize(matched.groupBy("key").agg(F.collect_set("position").alias("positions")), "matched-lines")
 
 
@@ -125,31 +150,93 @@ def _common_short_lines(outlines: DataFrame, documents: int) -> DataFrame:
     return lines.join(materialize(holders.filter(F.col("count") >= documents).drop("count"), "common-lines"), "digest")
 
 
-def _later_occurrences(stretches: DataFrame) -> DataFrame:
-    place = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key.doc_id", "key.content", "start")
-    firsts = stretches.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    firsts = materialize(firsts.filter("count > 1").drop("count"), "first-stretches")
-    later = stretches.join(firsts, "digest").filter(place > F.col("first"))
+def _place() -> Column:
+    return F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key.doc_id", "key.content", "start")
+
+
+def _first_places(stretches: DataFrame, *equal: Column | str) -> DataFrame:
+    return stretches.groupBy("digest", *equal).agg(F.min(_place()).alias("first"), F.count("*").alias("count"))
+
+
+def _later_occurrences(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
+    repeated = materialize(firsts.filter("count > 1").select("digest", "first"), "first-stretches")
+    later = stretches.join(repeated, "digest").filter(_place() > F.col("first"))
     run = F.struct("start", "end", F.col("first.doc_id").cast("long").alias("source"))
-    return later.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("removed_runs"))
+    return later.select("key", run.alias("run"))
 
 
-def _delete(text: bytes | None, stretches: list[dict] | None) -> tuple:
-    """Fuse a document's touching stretches into runs, and cut those out."""
-    if text is None:
-        return None, 0, 0, []
-    lines = text.split(b"\n")
-    numbers = [number for number, line in enumerate(lines) if line.strip()]
+def _by_document(later: DataFrame, name: str) -> DataFrame:
+    return later.groupBy("key").agg(F.sort_array(F.collect_set("run")).alias(name))
+
+
+def _later_passages(texts: DataFrame, outlines: DataFrame, window: int) -> DataFrame:
+    """Ranges of words that together cover exactly the later occurrences of every ``window`` of words.
+
+    A span that equals an earlier one goes whole. Only where different spans share a fingerprint, as at the
+    ends of a passage, is the first of each kind compared window by window.
+    """
+
+    def split(text: bytes, spans: list[dict]) -> tuple:
+        return (windows_in(text, spans, window),)
+
+    spans = outlines.select("key", F.inline("spans"))
+    spans = materialize(_with_repeated_fingerprint(spans), "matched-spans")
+    size = (F.col("end") - F.col("start")).alias("size")
+    firsts = materialize(_first_places(spans, "fingerprint", size), "first-spans")
+    unequal = _with_repeated_fingerprint(firsts).selectExpr(
+        "struct(first.doc_id, first.content) AS key", "struct(first.start, first.start + size AS end) AS run"
+    )
+    unequal = texts.join(materialize(_by_document(unequal, "spans"), "unequal-spans"), "key")
+    windows = map_rows(unequal, split, f"windows {_STRETCHES}", utf8("text"), "spans")
+    windows = materialize(windows.select("key", F.inline("windows")), "word-windows")
+    return _later_occurrences(spans, firsts).union(_later_occurrences(windows, _first_places(windows)))
+
+
+def _fused(stretches: list[dict]) -> list[dict]:
+    """Stretches that touch or overlap as one, with the source of the first."""
     fused = []
-    for stretch in stretches or ():
+    for stretch in sorted(stretches, key=itemgetter("start")):
         if fused and stretch["start"] <= fused[-1]["end"]:
             fused[-1]["end"] = max(fused[-1]["end"], stretch["end"])
         else:
             fused.append(stretch)
+    return fused
+
+
+def _cut_passages(lines: list[bytes], passages: list[dict]) -> tuple[list[dict], dict[int, bytes]]:
+    """The lines that lie wholly in a passage, as stretches, and what is left of those that do in part."""
+    offsets = [0, *accumulate(len(line.split()) for line in lines)]
+    whole, cuts, shortened = [], defaultdict(set), {}
+    for passage in passages:
+        for at in range(bisect_right(offsets, passage["start"]) - 1, bisect_left(offsets, passage["end"])):
+            covered = range(max(passage["start"], offsets[at]), min(passage["end"], offsets[at + 1]))
+            if len(covered) == offsets[at + 1] - offsets[at]:
+                whole.append({"start": at, "end": at + 1, "source": passage["source"]})
+            else:
+                cuts[at].update(covered)
+    for at, covered in cuts.items():
+        line = lines[at]
+        words = (word for number, word in enumerate(_WORD.findall(line), offsets[at]) if number not in covered)
+        shortened[at] = line[: -len(line.lstrip())] + b"".join(words).rstrip() + line[len(line.rstrip()) :]
+    return whole, shortened
+
+
+def _delete(text: bytes | None, stretches: list[dict] | None, passages: list[dict] | None) -> tuple:
+    """Fuse a document's touching stretches into runs, and cut those and its passages out."""
+    if text is None:
+        return None, 0, 0, [], []
+    lines = text.split(b"\n")
+    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    passages = _fused(passages or [])
+    whole, shortened = _cut_passages([lines[number] for number in numbers], passages) if passages else ([], {})
+    for at, line in shortened.items():
+        lines[numbers[at]] = line
+    fused = _fused((stretches or []) + whole)
     runs = [(numbers[run["start"]], numbers[run["end"] - 1], run["source"]) for run in fused]
     kept, resume = [], 0
     for first, last, _ in runs:
         kept += lines[resume:first]
         resume = last + 1
     remainder = b"\n".join(kept + lines[resume:]).decode(errors="replace")
-    return remainder, len(numbers), sum(run["end"] - run["start"] for run in fused), runs
+    word_ranges = [(passage["start"], passage["end"] - 1, passage["source"]) for passage in passages]
+    return remainder, len(numbers), sum(run["end"] - run["start"] for run in fused), runs, word_ranges

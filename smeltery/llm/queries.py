@@ -81,12 +81,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that came earlier, listed as ``first line:last line:source``."""
-    runs = F.transform(
-        "removed_runs", lambda run: F.concat_ws(":", run["first_line"], run["last_line"], run["source_doc_id"])
-    )
+    """Each document without the runs of lines that came earlier, listed as ``first line:last line:source``.
+
+    Passages that came earlier go too, and are listed as ``first word:last word:source``.
+    """
+
+    def listed(name: str, unit: str) -> Column:
+        fields = (f"first_{unit}", f"last_{unit}", "source_doc_id")
+        runs = F.transform(name, lambda run: F.concat_ws(":", *(run[field] for field in fields)))
+        return F.array_join(runs, ",").alias(name)
+
     return remove_repeated_runs(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "text", "n_lines", "n_removed_lines", F.array_join(runs, ",").alias("removed_runs")
+        *("doc_id", "text", "n_lines", "n_removed_lines"),
+        listed("removed_runs", "line"),
+        listed("removed_passages", "word"),
     )
 
 

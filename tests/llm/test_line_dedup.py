@@ -1,8 +1,9 @@
 """The documents here are made up for the tests."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 from hypothesis import given
@@ -20,10 +21,23 @@ def _lines(text):
     return tuple(filter(None, map(str.strip, text.split("\n"))))
 
 
+def _outside_passages(texts, window):
+    """The lines of each text without the words of any window that has started before, trying every window."""
+    seen = set()
+    for text in texts:
+        words, removed, numbers = text.split(), set(), count()
+        for start in range(len(words) - window + 1) if window else ():
+            if (passage := tuple(words[start : start + window])) in seen:
+                removed.update(range(start, start + window))
+            seen.add(passage)
+        spaced = (re.findall(r"\S+\s*", line) for line in _lines(text))
+        yield ["".join(word for word in line if next(numbers) not in removed).strip() for line in spaced]
+
+
 def _brute_force(texts, length):
     """The lines of each text that lie in no long enough run that has started before, trying runs of every length."""
     seen, holders = set(), Counter(line for text in texts for line in set(_lines(text)))
-    for lines in map(_lines, texts):
+    for lines, rests in zip(map(_lines, texts), _outside_passages(texts, length.passage_words)):
         removed, words = set(), [len(line.split()) for line in lines]
         for start, end in combinations(range(len(lines) + 1), 2):
             is_long = end - start >= length.lines or sum(words[start:end]) >= length.words
@@ -32,7 +46,7 @@ def _brute_force(texts, length):
                 if lines[start:end] in seen:
                     removed.update(range(start, end))
                 seen.add(lines[start:end])
-        yield tuple(line for number, line in enumerate(lines) if number not in removed)
+        yield tuple(line for number, line in enumerate(rests) if line and number not in removed)
 
 
 @given(_HASHES, st.lists(st.integers(0, 9), min_size=4, max_size=4), _HASHES)
@@ -89,6 +103,32 @@ def test_short_repeats_and_whole_copies_go_but_chance_matches_stay(frame):
     assert _remainders(frame, first + later) == [*first, "x", "y", "", "z\nYes."]
 
 
+def test_fifty_repeated_words_go_wherever_their_lines_break(frame):
+    words = prose(1, 59).split()
+    head, middle, tail = " ".join(words[:17]), " ".join(words[17:42]), " ".join(words[42:])
+    fifty, fewer = " ".join(words[4:54]), " ".join(words[:49])
+    first = f"a {head}\n{middle}\n{tail} b"
+    texts = [first, f" c {head}\n{middle}\n{tail} d\r", f"e {fifty} f", f"g {fewer} h"]
+    assert _remainders(frame, texts) == [first, " c\nd\r", "e f", texts[3]]
+
+
+@pytest.mark.parametrize("window", [7, 50])
+def test_exactly_the_later_passages_are_deleted(shuffling_spark, window):
+    chance, stock = random.Random(7), f"{prose(7, 900)} {'on and ' * 60}{prose(8, 900)}".split()
+
+    def excerpts():
+        starts = chance.sample(range(len(stock)), 3)
+        words = (word for start in starts for word in stock[start : start + chance.randint(30, 120)])
+        return "".join(word + chance.choices([" ", "  ", "\n", "\n\n"], [30, 1, 1, 1])[0] for word in words)
+
+    texts, length = [excerpts() for _ in range(40)], RunLength(passage_words=window)
+    rows = [*enumerate(texts[:-1]), (None, texts[-1])]
+    cut = remove_repeated_runs(shuffling_spark.createDataFrame(rows, "doc_id long, text string"), length)
+    results = sorted(cut.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
+    assert [_lines(row.text) for row in results] == list(_brute_force(texts, length))
+    assert all(row.n_lines - row.n_removed_lines == len(_lines(row.text)) for row in results)
+
+
 def test_an_empty_table_stays_empty(frame):
     assert remove_repeated_runs(frame(DOCUMENTS)).collect() == []
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_lines, run
 from smeltery.llm.pieces import Decoder, Vocabulary
 from tests.awkward import write_table
 from tests.comparing import bag
@@ -38,6 +38,13 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert all(row.round_trips for row in results)
 
 
+def test_a_cut_inside_a_line_updates_the_length(spark, frame, tmp_path):
+    texts = [prose(1, 60), f"before {prose(1, 60)} after"]
+    docs = frame(_TABLE, *((doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)))
+    results = sorted(cut_repeated_lines(spark, docs, str(tmp_path)).collect())
+    assert [(row.text, row.n_chars) for row in results] == [(texts[0], len(texts[0])), ("before after", 12)]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = run(spark, _folder(tmp_path, {}))
     assert result.collect() == [] and result.columns[-3:] == ["ids", "n_tokens", "round_trips"]
