@@ -53,7 +53,7 @@ class RuleIndex:
         digests = digests.view(np.int64) >> (64 - self.digest_bits)
         wanted, verdicts = pa.array(rules, pa.binary()), {}
         for name in self.files:
-            stored = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+            stored = pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch()
             keys = stored["digest"].to_numpy()
             slots, ends = np.searchsorted(keys, digests, "left"), np.searchsorted(keys, digests, "right")
             # Rules that share a digest are neighbours; each turn compares one more of them in full.
@@ -74,7 +74,7 @@ def index_rules(rules: DataFrame, file_bytes: int = FILE_BYTES, digest_bits: int
 
     A null path is empty and fits every path. Rules are ignored if they lack a host or a known verdict, or
     if no URL could fit them. A rule listed with both verdicts blocks. The list is measured first, and
-    only one file of it is in memory at a time. Fewer ``digest_bits`` mean more string comparisons.
+    tasks sort and write its files side by side. Fewer ``digest_bits`` mean more string comparisons.
     """
     spark = rules.sparkSession
     usable = (
@@ -91,23 +91,23 @@ def index_rules(rules: DataFrame, file_bytes: int = FILE_BYTES, digest_bits: int
         "coalesce(sum(length(rule) + 24), 0)", "coalesce(max(octet_length(host)), 0)", "collect_set(octet_length(path))"
     ).first()
 
-    folder, files = scratch_folder(spark, "url-index"), []
-    parts = math.ceil(size / file_bytes)
-    for part in range(parts):
-        own = usable.filter(F.pmod("digest", F.lit(parts)) == part).select("digest", "rule", "verdict")
-        table = own.orderBy("digest").toArrow().combine_chunks()
-        if table.num_rows:
-            files.append(f"url-rules-{uuid.uuid4().hex}.arrow")
-            filesystem.create_file(spark, folder, files[-1], _arrow_file(table))
-            spark.sparkContext.addFile(filesystem.qualified(spark, f"{folder}/{files[-1]}"))
-    return RuleIndex(files, longest_host, sorted(path_lengths), digest_bits)
-
-
-def _arrow_file(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
+    folder, parts = scratch_folder(spark, "url-index"), math.ceil(size / file_bytes) or 1
+    dealt = usable.select(F.pmod("digest", F.lit(parts)).alias("part"), "digest", "rule", "verdict")
+    streams = dealt.repartition(parts, "part").groupBy("part").applyInArrow(_sorted_stream, "stream binary")
+    # The text writer passes bytes on unchanged, and Arrow stops reading before the line feed that it adds.
+    writer = streams.select(F.col("stream").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none")
+    files = [entry for entry in filesystem.children(spark, folder) if entry.size and not entry.is_hidden]
+    for entry in files:
+        spark.sparkContext.addFile(entry.path)
+    return RuleIndex([entry.name for entry in files], longest_host, sorted(path_lengths), digest_bits)
+
+
+def _sorted_stream(rules: pa.Table) -> pa.Table:
+    table, sink = rules.drop_columns("part").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    return pa.table({"stream": [sink.getvalue().to_pybytes()]})
 
 
 def filter_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:

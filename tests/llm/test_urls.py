@@ -61,6 +61,17 @@ def test_colliding_digests_and_several_files_change_no_verdict(frame, options):
     assert bag(judged) == bag([(url, *_judged_by_scanning(url, rules)) for url in urls])
 
 
+def test_rules_are_indexed_without_leaving_the_executors(frame, monkeypatch):
+    rules = frame(_RULES, *((f"host{number}.example", "/", "block") for number in range(300)))
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(rules), name, lambda *_: pytest.fail("The rules were fetched."))
+        index = index_rules(rules, file_bytes=4000)
+    pages = frame("url string", *((f"http://host{number}.example/",) for number in range(301)))
+    assert len(index.files) > 1
+    assert bag(filter_urls(pages, index).select("verdict")) == bag([("block",)] * 300 + [("allow",)])
+
+
 def test_unusable_rules_are_ignored_and_a_null_path_fits_all(frame):
     rules = [(None, "/", "block"), ("a", "/", None), ("a/b", "", "block"), ("a", "b", "block"), ("C", None, "allow")]
     pages = frame("url string", ("x://a/b",), ("x://ab",), ("x://c",))
