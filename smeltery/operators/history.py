@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.cleaning import trim_strings
 from smeltery.operators.dedupe import dedupe_by_key
-from smeltery.operators.ordered import CHUNK_ROWS, with_neighbours
+from smeltery.operators.ordered import CHUNK_ROWS, by_group_size, with_neighbours
 from smeltery.operators.products import OFFER_COLUMNS, PRODUCT_KEY, to_gold
 
+_MOMENT = (*PRODUCT_KEY, "updated_at")
+
 
 def product_history(feed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row for each period in which a product's labels, rating and prices stayed the same.
@@ -18,11 +20,14 @@ def product_history(feed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     one. Measures compare as typed values, so ``100`` after ``100.0`` is no change; a return to earlier values
     is one. Rows without an id or an ``updated_at`` are left out, and of those that share both, the least counts.
     The order and repetition of deliveries do not matter. A busy product is read in chunks of ``chunk_rows``.
+    The rows of all other products are shuffled once.
     """
-    moment = [*PRODUCT_KEY, "updated_at"]
-    dated = trim_strings(feed.select(*moment, *OFFER_COLUMNS).dropna(subset=moment))
-    states = to_gold(dedupe_by_key(dated, moment), carry=["updated_at"])
+    dated = trim_strings(feed.select(*_MOMENT, *OFFER_COLUMNS).dropna(subset=_MOMENT))
+    return by_group_size(dated, PRODUCT_KEY, _versions, chunk_rows)
+
 
+def _versions(dated: DataFrame, chunk_rows: int | None) -> DataFrame:
+    states = to_gold(dedupe_by_key(dated, _MOMENT), carry=["updated_at"])
     offer = F.struct(*OFFER_COLUMNS)
     compared = with_neighbours(states, PRODUCT_KEY, ["updated_at"], offer, chunk_rows)
     changes = compared.filter(~offer.eqNullSafe(F.col("previous"))).select(*states.columns)

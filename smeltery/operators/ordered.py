@@ -1,17 +1,18 @@
 """Row numbers, neighbours, running totals and medians that never put a whole table or group into one task.
 
 All of them sort by range, which spreads a hot group over many tasks, and store the sorted rows so
-that their positions hold even if an executor is lost.
+that their positions hold even if an executor is lost. ``by_group_size`` spares small groups that cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.sql_text import quote
 from smeltery.workspace import materialize
 
 CHUNK_ROWS = 65_536
@@ -20,6 +21,28 @@ CHUNK_ROWS = 65_536
 _PARTITION_SPAN = 1 << 33
 
 
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, int | None], DataFrame],
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Run a ``job`` that treats each group on its own, apart for small and large groups, and stack the results.
+
+    Groups of up to ``chunk_rows`` go to ``job(rows, None)`` already partitioned by ``keys``, so that all its
+    aggregates and windows share one shuffle. Larger ones go to ``job(rows, chunk_rows)``, which must spread
+    them. Null keys are equal. ``df`` is read more than once.
+    """
+    columns = [F.col(quote(key)) for key in keys]
+    group = F.struct(*columns)
+    sizes = df.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.filter(F.col("_rows") > chunk_rows).select(group.alias("_large")), "large-groups")
+    if large.isEmpty():
+        return job(df.repartition(*columns), None)
+    in_small, in_large = (df.join(large, group == F.col("_large"), how) for how in ("anti", "semi"))
+    return job(in_small.repartition(*columns), None).union(job(in_large, chunk_rows))
+
+
 def _positioned(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return materialize(df.orderBy(*order_by).withColumn("_position", F.monotonically_increasing_id()), "sorted")
 
@@ -40,13 +63,24 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> D
 
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], value: Column, chunk_rows: int = CHUNK_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    value: Column,
+    chunk_rows: int | None = CHUNK_ROWS,
 ) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``value`` of the ``previous`` and ``following`` rows.
 
     A group is cut into chunks of ``chunk_rows``, each of which is told only what lies just beyond its borders.
-    At most two groups reach beyond any one chunk, so there is little to tell.
+    At most two groups reach beyond any one chunk, so there is little to tell. With None, which ``by_group_size``
+    gives for groups known to be small, each group is read whole and nothing is stored.
     """
+    if chunk_rows is None:
+        whole = Window.partitionBy(*keys).orderBy(*order_by)
+        picks = {"place": F.row_number(), "previous": F.lag(value), "following": F.lead(value)}
+        placed = df.withColumns({name: pick.over(whole) for name, pick in picks.items()})
+        return placed.withColumn("place", F.col("place").cast("long"))
+
     rows = _chunked(df, [*keys, *order_by], chunk_rows).withColumn("_group", F.struct(*keys))
     part = ["_group", "_chunk"]
     across, within = Window.partitionBy("_group").orderBy("_chunk"), Window.partitionBy(*part).orderBy("_position")

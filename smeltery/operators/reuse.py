@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import look_up
-from smeltery.operators.ordered import CHUNK_ROWS, running_totals, with_neighbours
+from smeltery.operators.ordered import CHUNK_ROWS, by_group_size, running_totals, with_neighbours
 from smeltery.operators.responses import extract_responses
 
 # What identifies a call, in the order in which a later one beats an earlier one.
@@ -37,9 +37,13 @@ def match_earlier_outputs(asked: DataFrame, reusable: DataFrame, chunk_rows: int
     than once. Questions and calls are never paired up: they share one timeline per message, which is read in
     chunks of ``chunk_rows``, so a wording that makes up a third of all questions costs linear work.
     """
+
+    def in_order(rows: DataFrame, chunk_rows: int | None) -> DataFrame:
+        return with_neighbours(rows, ["message"], ["latest"], F.col("latest"), chunk_rows)
+
     message = F.unhex(F.sha2("user_message", 256)).alias("message")
     calls = reusable.select(message, F.struct(*_CALL).alias("latest"))
-    calls = with_neighbours(calls, ["message"], ["latest"], F.col("latest"), chunk_rows).selectExpr(
+    calls = by_group_size(calls, ["message"], in_order, chunk_rows).selectExpr(
         *("message", "latest.returned_at AS time", "true AS is_call", "latest.call_id AS id", "latest"),
         # Where the latest calls are a question's own, it falls back on the call just before them.
         "if(previous.source_request_id != latest.source_request_id, previous, NULL) AS fallback",

@@ -46,3 +46,18 @@ def test_neighbours_equal_those_of_one_window_despite_nulls(shuffling_spark):
     whole = Window.partitionBy("key").orderBy("id")
     expected = rows.select("*", *(pick.over(whole) for pick in (F.row_number(), F.lag("value"), F.lead("value"))))
     assert bag(with_neighbours(rows, ["key"], ["id"], F.col("value"), chunk_rows=4)) == bag(expected)
+
+
+def test_the_history_of_ordinary_products_takes_one_shuffle(spark, awkward_tables, capsys):
+    product_history(load_table(spark, awkward_tables, "phone_products")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "_position" not in plan
+
+
+def test_busy_and_ordinary_products_share_one_history(spark, tmp_path):
+    chance = random.Random(2)
+    ids = [1] * 60 + [chance.randrange(2, 40) for _ in range(140)]
+    rows = [_offer(product_id, march(chance.randint(1, 28)), chance.choice(["100", "90", None])) for product_id in ids]
+    data_dir = write_tables(tmp_path, {"phone_products": rows})
+    history = product_history(load_table(spark, data_dir, "phone_products"), chunk_rows=5)
+    assert_matches_sql(history, PRODUCT_HISTORY, data_dir)
