@@ -19,13 +19,16 @@ from smeltery.workspace import run_concurrently, store
 
 _PRODUCTS, _SUMMARY = "live_products", "live_brand_summary"
 _MEASURE_TEXTS = {f"{name}_text": name for name in MEASURE_TYPES}
+_CARRIED = ("updated_at", *_MEASURE_TEXTS)
 
 
 class LiveContacts:
     """A silver table with the newest version of each contact, and the batch that first brought its id."""
 
     def __init__(self, spark: SparkSession, lake: Lake, name: str = "live_contacts"):
-        self._table = MergedTable(spark, lake.silver(name), ["id"], self._newest_versions, lake.buckets)
+        self._table = MergedTable(
+            spark, lake.silver(name), ["id"], self._newest_versions, lake.buckets, keeps_lone_rows=True
+        )
         self._rejects = lake.rejects(name)
 
     def merge(self, delivery: DataFrame, batch: int) -> None:
@@ -55,7 +58,9 @@ class LiveGold:
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self._lake = lake
-        self._products = MergedTable(spark, lake.gold(_PRODUCTS), PRODUCT_KEY, self._newest_versions, lake.buckets)
+        self._products = MergedTable(
+            spark, lake.gold(_PRODUCTS), PRODUCT_KEY, self._newest_versions, lake.buckets, keeps_lone_rows=True
+        )
         self._summary = VersionedTable(spark, lake.gold(_SUMMARY))
 
     def merge(self, delivery: DataFrame) -> None:
@@ -64,7 +69,7 @@ class LiveGold:
         The summary is added up afresh only the first time, or when an earlier merge stopped before updating it.
         """
         texts = (f"string({name}) AS {text}" for text, name in _MEASURE_TEXTS.items())
-        rows = to_gold(tidy(delivery).selectExpr("*", *texts), carry=["updated_at", *_MEASURE_TEXTS])
+        rows = to_gold(tidy(delivery).selectExpr("*", *texts), carry=_CARRIED)
         is_in_step = self._summary.exists() and self._summarised_revision() == self._products.merges.revision()
         before, after = self._products.merge(rows)
         register_gold(self._products.read(), self._lake, _PRODUCTS)
@@ -90,4 +95,7 @@ class LiveGold:
 
     @staticmethod
     def _newest_versions(rows: DataFrame) -> DataFrame:
-        return dedupe_by_key(rows, PRODUCT_KEY, newest="updated_at", prefer=[*LABELS, *_MEASURE_TEXTS])
+        """The typed measures follow from their texts, so they stay out of the shuffle."""
+        untyped = rows.select(*PRODUCT_KEY, *LABELS, *_CARRIED)
+        winners = dedupe_by_key(untyped, PRODUCT_KEY, newest="updated_at", prefer=[*LABELS, *_MEASURE_TEXTS])
+        return to_gold(winners.withColumns({name: F.col(text) for text, name in _MEASURE_TEXTS.items()}), _CARRIED)

@@ -21,7 +21,7 @@ def stream_silver_products(spark: SparkSession, feed: FileFeed, lake: Lake) -> D
     The stored table is the only state, so copies are recognised however far apart they arrive.
     """
     survivors = partial(dedupe_by_key, keys=PRODUCT_KEY)
-    table = MergedTable(spark, lake.silver("live_products"), PRODUCT_KEY, survivors, lake.buckets)
+    table = MergedTable(spark, lake.silver("live_products"), PRODUCT_KEY, survivors, lake.buckets, keeps_lone_rows=True)
     for_each_batch(tidy(feed.stream(spark)), lake.checkpoint("silver-products"), lambda batch, _: table.merge(batch))
     return table.read_or_empty(feed.schema)
 

@@ -2,6 +2,7 @@ import pytest
 
 from smeltery.errors import SPARK_ERRORS
 from smeltery.operators.analytics import brand_summary
+from smeltery.operators.lone_keys import split_lone_rows
 from smeltery.plans.gold import attach_gold
 from smeltery.plans.upserts import LiveContacts, LiveGold
 from smeltery.queries.products_sql import NEWEST_PRODUCTS
@@ -75,3 +76,34 @@ def test_a_brand_that_loses_its_last_price_has_no_revenue(spark, frame, lake):
     gold.merge(frame(schema, (1, "A", march(1), 5, 10, 10), (2, "B", march(1), 5, 10, 10)))
     gold.merge(frame(schema, (1, "A", march(2), None, None, None), (2, "A", march(2), None, None, None)))
     assert gold.brand_summary().collect() == [("A", 2, None, None, None)]
+
+
+def test_a_merge_shuffles_little_more_than_the_products_that_compete(spark, lake, monkeypatch):
+    competing, newest_versions = [], LiveGold._newest_versions
+
+    def counted(rows):
+        competing.append(rows.count())
+        return newest_versions(rows)
+
+    def delivery(first, last, day):
+        return spark.range(first, last).selectExpr(
+            *("id AS product_id", "'A' AS brand", f"timestamp_ntz'2025-03-0{day}' AS updated_at"),
+            *("4 AS rating", f"{day} AS selling_price", "5 AS original_price"),
+        )
+
+    monkeypatch.setattr(LiveGold, "_newest_versions", staticmethod(counted))
+    gold = LiveGold(spark, lake)
+    gold.merge(delivery(0, 1000, 1))
+    gold.merge(delivery(980, 1500, 2))
+    assert bag(gold.products().select("product_id", "profit")) == bag(
+        spark.range(1500).selectExpr("id", "if(id < 980, -4, -3)::decimal(18,2)")
+    )
+    assert 40 <= sum(competing) < 250
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_no_row_with_a_repeated_key_counts_as_lone_however_full_the_filter(spark, most_words):
+    rows = spark.range(500).selectExpr("nullif(id % 400, 0) AS word", "id AS bits")
+    lone, rest = (part.collect() for part in split_lone_rows(rows, ["word"], most_words))
+    assert bag(lone + rest) == bag(rows)
+    assert lone and all(100 <= row.bits < 400 for row in lone)
