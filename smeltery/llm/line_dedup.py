@@ -5,26 +5,40 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, pairwise
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from smeltery.llm.passages import windows_in, winnow_words
-from smeltery.llm.rows import attach, document_key, map_rows, utf8
-from smeltery.workspace import materialize
+from smeltery.llm.passages import repeated_windows, windows_in, winnow_words
+from smeltery.llm.rows import attach, document_key, map_batches, map_rows, utf8
+from smeltery.operators.lone_keys import split_unlisted
+from smeltery.workspace import as_struct, materialize
+
+# Up to so many different spans of one fingerprint are compared in one row, and more of them in a join.
+SPANS_PER_ROW = 256
+
+# A start, an exclusive end and the source document.
+_Range = tuple[int, int, int | None]
 
 _HASH_BYTES = 16
-_WORD = re.compile(rb"\S+\s*")
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _STRETCHES = "array<struct<start: int, end: int, digest: binary>>"
-_SPANS = "array<struct<start: int, end: int, digest: binary, fingerprint: long>>"
+_OUTLINE = f"""
+    hashes binary, word_counts array<int>, minima array<struct<position: int, fingerprint: long>>,
+    short_lines {_STRETCHES}, spans array<struct<start: int, end: int, digest: long, fingerprint: long>>"""
+_WINDOWS = "windows array<struct<start: int, fingerprint: long, is_common: boolean, digests: binary>>"
 _RESULT = """
     text string, n_lines long, n_removed_lines long,
     removed_runs array<struct<first_line: int, last_line: int, source_doc_id: long>>,
@@ -73,22 +87,12 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) ->
     grouped rather than compared in pairs, so a line in a third of all documents costs linear work.
     """
 
-    def outline(text: bytes) -> tuple:
-        lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
-        hashes, word_counts = list(map(xxhash.xxh3_128_digest, lines)), [len(line.split()) for line in lines]
-        minima = [(at, int.from_bytes(hashes[at][8:], signed=True)) for at in winnow(hashes, word_counts, length)]
-        short_lines = [(at, at + 1, hashes[at]) for at, words in enumerate(word_counts) if words < length.words]
-        spans = winnow_words(text, length.passage_words) if length.passage_words else []
-        return b"".join(hashes), word_counts, minima, short_lines, spans
-
     def extend(hashes: bytes, word_counts: list[int], positions: list[int]) -> tuple:
         bounds = {stretch for position in positions for stretch in _stretches_around(position, word_counts, length)}
         return ([(a, b, xxhash.xxh3_128_digest(hashes[a * _HASH_BYTES : b * _HASH_BYTES])) for a, b in bounds],)
 
-    schema = "hashes binary, word_counts array<int>, minima array<struct<position: int, fingerprint: long>>"
-    schema += f", short_lines {_STRETCHES}, spans {_SPANS}"
     texts = docs.select(document_key(), "text")
-    outlines = map_rows(texts, outline, schema, utf8("text"))
+    outlines = map_batches(texts, partial(_outline, length, to_arrow_type(as_struct(_OUTLINE))), _OUTLINE, utf8("text"))
     outlines = materialize(outlines.drop("text"), "line-hashes")
 
     matched = outlines.join(_matched_positions(outlines), "key")
@@ -97,14 +101,42 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = BEYOND_CHANCE) ->
     if length.documents is not None:
         stretches = stretches.unionByName(_common_short_lines(outlines, length.documents))
 
-    later = _by_document(_later_occurrences(stretches, _first_places(stretches)), "removed_runs")
+    later = _by_document(_later_occurrences(stretches, _first_of_repeats(stretches)), "removed_runs")
     if length.passage_words:
         passages = _later_passages(texts, outlines, length.passage_words)
         later = later.join(_by_document(passages, "removed_passages"), "key", "full")
     else:
         later = later.withColumn("removed_passages", F.lit(None).cast(later.schema["removed_runs"].dataType))
+    delete = partial(_delete_all, to_arrow_type(as_struct(_RESULT)))
     marked = attach(docs, later)
-    return map_rows(marked, _delete, _RESULT, F.col("text").cast("binary"), "removed_runs", "removed_passages")
+    return map_batches(marked, delete, _RESULT, F.col("text").cast("binary"), "removed_runs", "removed_passages")
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The trimmed lines of a batch, their words, and where each text's lines begin. White space is ASCII only."""
+    split = pc.split_pattern(texts.cast(pa.large_binary()), b"\n")
+    lines = pc.ascii_trim_whitespace(split.values.view(pa.large_string()))
+    filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    lines = lines.take(filled)
+    return lines, pc.ascii_split_whitespace(lines), np.searchsorted(filled, split.offsets.to_numpy())
+
+
+def _outline(length: RunLength, struct: pa.StructType, texts: pa.Array) -> pa.Array:
+    """The line hashes, fingerprints and spans of a batch of texts."""
+    lines, words, offsets = _split(texts)
+    all_hashes = list(map(xxhash.xxh3_128_digest, lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+    all_counts = np.diff(words.offsets.to_numpy()).tolist()
+
+    def of_lines(hashes: list[bytes], word_counts: list[int]) -> tuple:
+        minima = [(at, int.from_bytes(hashes[at][8:], signed=True)) for at in winnow(hashes, word_counts, length)]
+        short_lines = [(at, at + 1, hashes[at]) for at, count in enumerate(word_counts) if count < length.words]
+        return b"".join(hashes), word_counts, minima, short_lines, []
+
+    outlines = pa.array([of_lines(all_hashes[a:b], all_counts[a:b]) for a, b in pairwise(offsets.tolist())], struct)
+    if not length.passage_words:
+        return outlines
+    spans = winnow_words(words.values, words.offsets.to_numpy()[offsets], length.passage_words)
+    return pa.StructArray.from_arrays([*outlines.flatten()[:-1], spans], struct.names)
 
 
 def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]:
@@ -114,6 +146,9 @@ def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]
     """
     positions = set()
     for start in range(len(hashes)):
+        if word_counts[start] >= length.words:
+            positions.add(start)
+            continue
         for end in range(start + 1, min(start + length.lines, len(hashes)) + 1):
             if length.is_reached_by(word_counts[start:end]) or end - start == len(hashes):
                 positions.add(min(reversed(range(start, end)), key=hashes.__getitem__))
@@ -122,7 +157,7 @@ def winnow(hashes: list, word_counts: list[int], length: RunLength) -> list[int]
 
 
 def _with_repeated_fingerprint(rows: DataFrame) -> DataFrame:
-    repeated = rows.groupBy("fingerprint").count().filter("count > 1").drop("count")
+    repeated = rows.groupBy("fingerprint").agg(F.count("*").alias("sharers")).filter("sharers > 1")
     return rows.join(materialize(repeated, "repeated-fingerprints"), "fingerprint")
 
 
@@ -135,11 +170,15 @@ def _matched_positions(outlines: DataFrame) -> DataFrame:
 def _stretches_around(position: int, word_counts: list[int], length: RunLength) -> Iterator[tuple[int, int]]:
     """Each extension of a line, backwards and forwards, that reaches ``length`` within ``length.lines``.
 
-    A longer run is covered by such stretches, each of which holds a fingerprint of its own.
+    A longer run is covered by such stretches, each of which holds a fingerprint of its own. So is an extension
+    that reaches ``length`` both without its first line and without its last, which is therefore left out.
     """
     for start in range(max(position + 1 - length.lines, 0), position + 1):
         for end in range(position + 1, min(start + length.lines, len(word_counts)) + 1):
-            if length.is_reached_by(word_counts[start:end]) or end - start == len(word_counts):
+            counts = word_counts[start:end]
+            if len(counts) > 1 and length.is_reached_by(counts[1:]) and length.is_reached_by(counts[:-1]):
+                break
+            if length.is_reached_by(counts) or len(counts) == len(word_counts):
                 yield start, end
 
 
@@ -158,15 +197,18 @@ def _first_places(stretches: DataFrame, *equal: Column | str) -> DataFrame:
     return stretches.groupBy("digest", *equal).agg(F.min(_place()).alias("first"), F.count("*").alias("count"))
 
 
-def _later_occurrences(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
-    repeated = materialize(firsts.filter("count > 1").select("digest", "first"), "first-stretches")
-    later = stretches.join(repeated, "digest").filter(_place() > F.col("first"))
+def _first_of_repeats(stretches: DataFrame, *equal: str) -> DataFrame:
+    return materialize(_first_places(stretches, *equal).filter("count > 1").drop("count"), "first-stretches")
+
+
+def _later_occurrences(stretches: DataFrame, firsts: DataFrame, *equal: str) -> DataFrame:
+    later = stretches.join(firsts, ["digest", *equal]).filter(_place() > F.col("first"))
     run = F.struct("start", "end", F.col("first.doc_id").cast("long").alias("source"))
     return later.select("key", run.alias("run"))
 
 
 def _by_document(later: DataFrame, name: str) -> DataFrame:
-    return later.groupBy("key").agg(F.sort_array(F.collect_set("run")).alias(name))
+    return later.groupBy("key").agg(F.collect_set("run").alias(name))
 
 
 def _later_passages(texts: DataFrame, outlines: DataFrame, window: int) -> DataFrame:
@@ -176,67 +218,111 @@ def _later_passages(texts: DataFrame, outlines: DataFrame, window: int) -> DataF
     ends of a passage, is the first of each kind compared window by window.
     """
 
-    def split(text: bytes, spans: list[dict]) -> tuple:
-        return (windows_in(text, spans, window),)
+    def digest(batch: pa.Array, spans: pa.Array) -> pa.Array:
+        _, words, offsets = _split(batch)
+        windows = windows_in(words.values, words.offsets.to_numpy()[offsets], spans, window)
+        return pa.StructArray.from_arrays([windows], ["windows"])
 
     spans = outlines.select("key", F.inline("spans"))
-    spans = materialize(_with_repeated_fingerprint(spans), "matched-spans")
+    spans = materialize(_with_repeated_fingerprint(spans).drop("sharers"), "matched-spans")
     size = (F.col("end") - F.col("start")).alias("size")
     firsts = materialize(_first_places(spans, "fingerprint", size), "first-spans")
     unequal = _with_repeated_fingerprint(firsts).selectExpr(
-        "struct(first.doc_id, first.content) AS key", "struct(first.start, first.start + size AS end) AS run"
+        "struct(first.doc_id, first.content) AS key",
+        f"struct(first.start, first.start + size AS end, fingerprint, sharers > {SPANS_PER_ROW} AS is_common) AS run",
     )
-    unequal = texts.join(materialize(_by_document(unequal, "spans"), "unequal-spans"), "key")
-    windows = map_rows(unequal, split, f"windows {_STRETCHES}", utf8("text"), "spans")
+    unequal = materialize(_by_document(unequal, "spans"), "unequal-spans")
+    _, holders = split_unlisted(texts, unequal.select("key"))
+    windows = map_batches(holders.join(unequal, "key"), digest, _WINDOWS, utf8("text"), "spans")
     windows = materialize(windows.select("key", F.inline("windows")), "word-windows")
-    return _later_occurrences(spans, firsts).union(_later_occurrences(windows, _first_places(windows)))
+    common = windows.filter("is_common").selectExpr("*", f"start + {window} AS end", "digests AS digest")
+    return (
+        _later_occurrences(spans, firsts.filter("count > 1"), "fingerprint")
+        .union(_later_windows_by_row(windows.filter("NOT is_common"), window))
+        .union(_later_occurrences(common, _first_of_repeats(common, "fingerprint"), "fingerprint"))
+    )
+
+
+def _later_windows_by_row(spans: DataFrame, window: int) -> DataFrame:
+    """The later windows of each span, which all overlap, as one range. A fingerprint's spans meet in one row."""
+
+    def compare(digests: list[bytes]) -> tuple:
+        return (list(repeated_windows(digests)),)
+
+    span = F.struct(_place().alias("place"), "digests")
+    groups = spans.groupBy("fingerprint").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    schema = "repeats array<struct<span: int, first: int, last: int, source: int>>"
+    repeats = map_rows(groups.selectExpr("spans.place AS places", "spans.digests"), compare, schema, "digests")
+    return repeats.select("places", F.inline("repeats")).selectExpr(
+        "struct(places[span].doc_id AS doc_id, places[span].content AS content) AS key",
+        f"""struct(places[span].start + first AS start, places[span].start + last + {window} AS end,
+                   bigint(places[source].doc_id) AS source) AS run""",
+    )
 
 
-def _fused(stretches: list[dict]) -> list[dict]:
+def _fused(stretches: list[_Range]) -> list[_Range]:
     """Stretches that touch or overlap as one, with the source of the first."""
     fused = []
-    for stretch in sorted(stretches, key=itemgetter("start")):
-        if fused and stretch["start"] <= fused[-1]["end"]:
-            fused[-1]["end"] = max(fused[-1]["end"], stretch["end"])
-        else:
-            fused.append(stretch)
+    for start, end, source in sorted(stretches, key=itemgetter(0)):
+        if not fused or start > fused[-1][1]:
+            fused.append((start, end, source))
+        elif end > fused[-1][1]:
+            fused[-1] = (fused[-1][0], end, fused[-1][2])
     return fused
 
 
-def _cut_passages(lines: list[bytes], passages: list[dict]) -> tuple[list[dict], dict[int, bytes]]:
+def _without_words(line: bytes, bounds: list[int]) -> bytes:
+    """A line without some ranges of its words, whose starts and ends alternate in ``bounds``."""
+    is_space = np.frombuffer((b" " + line + b" .").translate(_IS_SPACE), bool)
+    # The word added at the end gives the place after the line's last word.
+    offsets = (is_space[:-1] > is_space[1:]).nonzero()[0][[0, *bounds, -1]].tolist()
+    kept = b"".join(line[start:end] for start, end in zip(offsets[::2], offsets[1::2]))
+    return line[: offsets[0]] + kept.rstrip() + line[len(line.rstrip()) :]
+
+
+def _cut_passages(lines: list[bytes], passages: list[_Range]) -> tuple[list[_Range], dict[int, bytes]]:
     """The lines that lie wholly in a passage, as stretches, and what is left of those that do in part."""
     offsets = [0, *accumulate(len(line.split()) for line in lines)]
-    whole, cuts, shortened = [], defaultdict(set), {}
-    for passage in passages:
-        for at in range(bisect_right(offsets, passage["start"]) - 1, bisect_left(offsets, passage["end"])):
-            covered = range(max(passage["start"], offsets[at]), min(passage["end"], offsets[at + 1]))
-            if len(covered) == offsets[at + 1] - offsets[at]:
-                whole.append({"start": at, "end": at + 1, "source": passage["source"]})
+    whole, cuts = [], defaultdict(list)
+    for start, end, source in passages:
+        for at in range(bisect_right(offsets, start) - 1, bisect_left(offsets, end)):
+            if start <= offsets[at] and offsets[at + 1] <= end:
+                whole.append((at, at + 1, source))
             else:
-                cuts[at].update(covered)
-    for at, covered in cuts.items():
-        line = lines[at]
-        words = (word for number, word in enumerate(_WORD.findall(line), offsets[at]) if number not in covered)
-        shortened[at] = line[: -len(line.lstrip())] + b"".join(words).rstrip() + line[len(line.rstrip()) :]
-    return whole, shortened
+                cuts[at] += max(start, offsets[at]) - offsets[at], min(end, offsets[at + 1]) - offsets[at]
+    return whole, {at: _without_words(lines[at], bounds) for at, bounds in cuts.items()}
 
 
-def _delete(text: bytes | None, stretches: list[dict] | None, passages: list[dict] | None) -> tuple:
+def _delete(text: bytes | None, stretches: list[_Range], passages: list[_Range]) -> tuple:
     """Fuse a document's touching stretches into runs, and cut those and its passages out."""
     if text is None:
         return None, 0, 0, [], []
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
-    passages = _fused(passages or [])
+    passages = _fused(passages)
     whole, shortened = _cut_passages([lines[number] for number in numbers], passages) if passages else ([], {})
     for at, line in shortened.items():
         lines[numbers[at]] = line
-    fused = _fused((stretches or []) + whole)
-    runs = [(numbers[run["start"]], numbers[run["end"] - 1], run["source"]) for run in fused]
+    fused = _fused(sorted(stretches, key=itemgetter(1)) + whole)
+    runs = [(numbers[start], numbers[end - 1], source) for start, end, source in fused]
     kept, resume = [], 0
     for first, last, _ in runs:
         kept += lines[resume:first]
         resume = last + 1
     remainder = b"\n".join(kept + lines[resume:]).decode(errors="replace")
-    word_ranges = [(passage["start"], passage["end"] - 1, passage["source"]) for passage in passages]
-    return remainder, len(numbers), sum(run["end"] - run["start"] for run in fused), runs, word_ranges
+    word_ranges = [(start, end - 1, source) for start, end, source in passages]
+    return remainder, len(numbers), sum(end - start for start, end, _ in fused), runs, word_ranges
+
+
+def _ranges(lists: pa.Array) -> list[list[_Range]]:
+    """Each row's ranges, none for a null. Read by column, which is many times faster than ``to_pylist``."""
+    starts, ends, sources = lists.flatten().flatten()
+    ids = sources.fill_null(0).to_numpy().astype(object)
+    ids[sources.is_null().to_numpy(zero_copy_only=False)] = None
+    ranges = list(zip(starts.to_numpy().tolist(), ends.to_numpy().tolist(), ids))
+    return [ranges[a:b] for a, b in pairwise([0, *lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist()])]
+
+
+def _delete_all(struct: pa.StructType, texts: pa.Array, stretches: pa.Array, passages: pa.Array) -> pa.Array:
+    results = map(_delete, texts.to_numpy(zero_copy_only=False), _ranges(stretches), _ranges(passages))
+    return pa.array(list(results), struct)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _GRAM_WORDS = 16
-_DIGEST_BYTES = 12
 _MULTIPLIER = 0x9E3779B185EBCA87
+_DIGEST_MULTIPLIER = 0xC2B2AE3D27D4EB4F
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).take(coded.indices.to_numpy())
 
 
 def _doublings(width: int) -> list[int]:
@@ -20,35 +25,91 @@ def _doublings(width: int) -> list[int]:
     return [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
 
 
-def winnow_words(text: bytes, window: int) -> list[tuple[int, int, bytes, int]]:
-    """Spans ``(start, end, digest, fingerprint)``, in words, of which exactly one holds each ``window`` of words.
+def _gram_hashes(hashes: np.ndarray, width: int, multiplier: int) -> np.ndarray:
+    for shift in _doublings(width):
+        mixed = hashes[:-shift] >> 29
+        mixed ^= hashes[:-shift]
+        mixed *= multiplier
+        hashes = np.add(mixed, hashes[shift:], out=mixed)
+    return hashes
+
+
+def _lists_of(fields: dict[str, np.ndarray | pa.Array], offsets: np.ndarray) -> pa.Array:
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), structs)
 
-    A window's fingerprint is the least hash of its word n-grams, so equal windows have the same one.
-    A span is made of the neighbouring windows that take theirs from the same place.
+
+def winnow_words(words: pa.Array, offsets: np.ndarray, window: int) -> pa.Array:
+    """Each text's spans ``(start, end, digest, fingerprint)``, of which exactly one holds each ``window`` of words.
+
+    ``words`` are those of many texts in a row, divided at ``offsets``. A window's fingerprint is the least hash
+    of its word n-grams, so equal windows have the same one. A span is made of the neighbouring windows that take
+    theirs from the same place. Its digest tells it from the other spans with that fingerprint.
     """
-    words = text.split()
-    if len(words) < window:
-        return []
-    grams = hashes = _word_hashes(words)
-    gram_words = min(_GRAM_WORDS, window)
-    for shift in _doublings(gram_words):
-        grams = (grams[:-shift] ^ grams[:-shift] >> 29) * _MULTIPLIER + grams[shift:]
+    hashes, gram_words = _word_hashes(words), min(_GRAM_WORDS, window)
+    grams = _gram_hashes(hashes, gram_words, _MULTIPLIER)
     # With the position in its low bits, a minimum also says where it lies.
     least = grams & ~_POSITION | np.arange(len(grams), dtype=np.uint64)
     for shift in _doublings(window - gram_words + 1):
         least = np.minimum(least[:-shift], least[shift:])
-    starts = [0, *((least[1:] != least[:-1]).nonzero()[0] + 1).tolist()]
-    ends = [*(start + window - 1 for start in starts[1:]), len(words)]
-    fingerprints, packed = grams[least[starts] & _POSITION].view(np.int64).tolist(), hashes.tobytes()
-    return [(a, b, _digest(packed, a, b), fingerprint) for a, b, fingerprint in zip(starts, ends, fingerprints)]
 
+    # From its text's limit on, a window would reach into the next text.
+    limits = np.maximum(offsets[:-1], offsets[1:] - window + 1)
+    is_border = np.zeros(len(hashes) + 1, bool)
+    is_border[1 : len(least)] = least[1:] != least[:-1]
+    is_border[offsets] = is_border[limits] = True
+    borders = np.flatnonzero(is_border)
+    texts = np.searchsorted(offsets, borders[:-1], "right") - 1
+    is_inside = borders[:-1] < limits[texts]
+    starts, ends, origins = borders[:-1][is_inside], borders[1:][is_inside] + window - 1, offsets[texts[is_inside]]
+
+    contents = map(hashes.tobytes().__getitem__, map(slice, (8 * starts).tolist(), (8 * ends).tolist()))
+    fields = {
+        "start": (starts - origins).astype(np.int32),
+        "end": (ends - origins).astype(np.int32),
+        "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts)).view(np.int64),
+        "fingerprint": grams[least[starts] & _POSITION].view(np.int64),
+    }
+    return _lists_of(fields, np.searchsorted(starts, offsets))
 
-def windows_in(text: bytes, spans: list[dict], window: int) -> list[tuple[int, int, bytes]]:
-    """Every ``window`` of words inside the given spans of a text, as ``(start, end, digest)``."""
-    packed = _word_hashes(text.split()).tobytes()
-    starts = (start for span in spans for start in range(span["start"], span["end"] - window + 1))
-    return [(start, start + window, _digest(packed, start, start + window)) for start in starts]
 
+def windows_in(words: pa.Array, offsets: np.ndarray, spans: pa.Array, window: int) -> pa.Array:
+    """Every ``window`` of words in each text's spans ``(start, end, fingerprint, is_common)``.
 
-def _digest(word_hashes: bytes, start: int, end: int) -> bytes:
-    return xxhash.xxh3_128_digest(word_hashes[8 * start : 8 * end])[:_DIGEST_BYTES]
+    They come as ``(start, fingerprint, is_common, digests)``, with eight bytes of ``digests`` for each window.
+    A span's windows stay together, but those of a common span come one by one.
+    """
+    starts, ends, fingerprints, is_common = (part.to_numpy(zero_copy_only=False) for part in spans.flatten().flatten())
+    counts = ends - starts - window + 1
+    owners = np.repeat(np.arange(len(counts)), counts)
+    texts = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())[owners]
+    numbers = np.arange(len(owners)) - (counts.cumsum() - counts)[owners]
+    places = starts[owners] + numbers
+    digests = _gram_hashes(_word_hashes(words), window, _DIGEST_MULTIPLIER)[offsets[texts] + places]
+
+    firsts = np.flatnonzero((numbers == 0) | is_common[owners])
+    bounds = 8 * np.append(firsts, len(owners)).astype(np.int32)
+    fields = {
+        "start": places[firsts].astype(np.int32),
+        "fingerprint": fingerprints[owners[firsts]],
+        "is_common": is_common[owners[firsts]],
+        "digests": pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(bounds), pa.py_buffer(digests)]),
+    }
+    return _lists_of(fields, np.searchsorted(texts[firsts], np.arange(len(offsets))))
+
+
+def repeated_windows(spans: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+    """``(span, first window, last window, source span)`` for each span with windows that have come before.
+
+    ``spans`` are the window digests of spans, in the order of their places. The source holds the first window.
+    """
+    holders: dict[int, int] = {}
+    for number, digests in enumerate(spans):
+        windows, repeats = memoryview(digests).cast("q"), []
+        for at, digest in enumerate(windows):
+            if digest in holders:
+                repeats.append(at)
+            else:
+                holders[digest] = number
+        if repeats:
+            yield number, repeats[0], repeats[-1], holders[windows[repeats[0]]]

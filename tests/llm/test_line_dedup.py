@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from smeltery.llm import line_dedup
 from smeltery.llm.line_dedup import BEYOND_CHANCE, RunLength, remove_repeated_runs, winnow
 from smeltery.llm.queries import read_table, texts_without_repeats
+from smeltery.workspace import materialize
 from tests.comparing import bag
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, assert_extras_survive, prose, with_clashes
 
@@ -129,6 +131,32 @@ def test_exactly_the_later_passages_are_deleted(shuffling_spark, window):
     assert all(row.n_lines - row.n_removed_lines == len(_lines(row.text)) for row in results)
 
 
+def test_near_copies_are_compared_without_a_row_for_each_window(frame, monkeypatch):
+    stored = {}
+
+    def recorded(df, label):
+        stored[label] = materialize(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    words = prose(3, 200).split()
+    texts = [" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]) for at in range(60, 140, 4)]
+    assert list(map(_lines, _remainders(frame, texts))) == list(_brute_force(texts, BEYOND_CHANCE))
+    assert stored["word-windows"].count() <= stored["first-spans"].count()
+
+
+def test_a_passage_in_hundreds_of_surroundings_stays_only_in_the_first(frame):
+    passage, numbers = prose(4, 60), range(600)
+    rows = [(number, f"before{number} {passage} after{number}") for number in numbers]
+    rows += [(600 + number, f"a{number} {prose(5, 60)} z{number}") for number in range(2)]
+    cut = remove_repeated_runs(frame("doc_id long, text string", *rows, *rows))
+    expected = [(number, f"before{number} after{number}", (1, 60, 0)) for number in numbers[1:]]
+    expected += [rows[0], rows[600], (601, "a1 z1", (1, 60, 600))]
+    assert bag([(row.doc_id, row.text, *map(tuple, row.removed_passages)) for row in cut.collect()]) == bag(
+        expected * 2
+    )
+
+
 def test_an_empty_table_stays_empty(frame):
     assert remove_repeated_runs(frame(DOCUMENTS)).collect() == []
 
